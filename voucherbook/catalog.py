@@ -17,6 +17,12 @@ AREAS = (
     "fulfillment",
     "shops",
     "marketing",
+    "models",
+    "quality",
+    "ingest",
+    "sources",
+    "plans",
+    "streaming",
 )
 
 

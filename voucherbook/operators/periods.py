@@ -6,6 +6,7 @@ The windows here are partitioned by a series and hold one row per day, so the ca
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +20,23 @@ def pay_date(orders: DataFrame) -> Column:
     return F.col("pay_date") if "pay_date" in orders.columns else F.to_date("pay_time")
 
 
+def _stored_pay_column(orders: DataFrame) -> tuple[Column, str]:
+    """The stored column, and its type, through which a filter skips partitions or row groups."""
+    return (F.col("pay_date"), "date") if "pay_date" in orders.columns else (F.col("pay_time"), "timestamp_ntz")
+
+
+def paid_between(orders: DataFrame, first: date | None, last: date) -> DataFrame:
+    """Keep the orders paid from ``first``, if given, to ``last``, both included."""
+    paid, kind = _stored_pay_column(orders)
+    until_last = orders.where(paid < F.date_add(F.lit(last), 1).cast(kind))
+    return until_last if first is None else until_last.where(paid >= F.lit(first).cast(kind))
+
+
+def last_pay_date(orders: DataFrame) -> date:
+    """The latest pay date as a value, for jobs of several steps; any date serves if there are no orders."""
+    return orders.agg(F.max(pay_date(orders))).first()[0] or date(1970, 1, 1)
+
+
 def latest_day(rows: DataFrame, day: ColumnOrName, days_back: int = 0) -> Column:
     """The latest date in ``rows``, less ``days_back``, as a scalar subquery."""
     return rows.agg(F.date_sub(F.max(day), days_back)).scalar()
@@ -40,12 +58,11 @@ def recent_orders(orders: DataFrame, days: int = 30, calendar: DataFrame | None
     """Keep the orders paid in the ``days`` days that end at the latest pay date.
 
     With a ``calendar``, a table of one date column, the period ends at its latest date instead.
-    The start is compared with a stored column, so that the scan skips partitions or row groups.
     """
     dates = orders.select(pay_date(orders)) if calendar is None else calendar
     end = dates.toDF("day").agg(F.max("day").alias("day"))
-    column, kind = ("pay_date", "date") if "pay_date" in orders.columns else ("pay_time", "timestamp_ntz")
-    recent = orders.where(F.col(column) >= end.select(F.date_sub("day", days - 1).cast(kind)).scalar())
+    paid, kind = _stored_pay_column(orders)
+    recent = orders.where(paid >= end.select(F.date_sub("day", days - 1).cast(kind)).scalar())
     return recent if calendar is None else recent.where(pay_date(orders) <= end.scalar())
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherbook.sources.conform import conform_table, no_rows
+from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.files import Folder
 from voucherbook.sources.schemas import VOUCHER_ORDER, WAREHOUSE_TABLES
 from voucherbook.sources.scratch import materialize, scratch_path
@@ -70,7 +71,7 @@ class Warehouse:
         """
         entry = self._contents()["tables"].get(name)
         if entry is not None:
-            return self._scan(name, entry["columns"], entry["folders"])
+            return self._scan(name, **entry)
         if columns is None and name not in WAREHOUSE_TABLES:
             raise KeyError(f"No table {name!r} has been published in {self.location}")
         return no_rows(self.spark, columns or WAREHOUSE_TABLES[name].columns)
@@ -126,12 +127,14 @@ class Warehouse:
             }
             self._log.create_text(_log_name(contents["number"]), json.dumps(contents, indent=1))
 
-    def _scan(self, name: str, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, columns: Mapping[str, str], folders: list[str], is_csv: bool = False) -> DataFrame:
         if not folders:
             return no_rows(self.spark, columns)
         root = f"{self.location}/{name}"
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in {**columns, LOAD_ID: "string"}.items())
-        reader = self.spark.read.schema(schema).option("basePath", root)
+        schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
+        if is_csv:
+            return read_csv(self.spark, f"{root}/{folders[0]}", schema)
+        reader = self.spark.read.schema(f"{schema}, {LOAD_ID} string").option("basePath", root)
         return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(*columns)
 
 
@@ -153,6 +156,13 @@ class Load:
         self.tables[name] = {"columns": {}, "folders": []}
         return self.append(name, rows)
 
+    def replace_csv(self, name: str, report: DataFrame) -> str:
+        """Make a sorted report the CSV snapshot ``name``, and return the folder of its files."""
+        folder, path = self._new_folder(name)
+        export_report_csv(report, path)
+        self.tables[name] = {"columns": dict(report.dtypes), "folders": [folder], "is_csv": True}
+        return path
+
     def truncate(self, name: str) -> None:
         """Make a declared table empty."""
         empty = _storable(name, no_rows(self.warehouse.spark, WAREHOUSE_TABLES[name].columns))
@@ -192,9 +202,13 @@ class Load:
         entry = self._entry(name)
         return self.warehouse._scan(name, entry["columns"] or dict(like.dtypes), entry["folders"])
 
+    def _new_folder(self, name: str) -> tuple[str, str]:
+        folder = f"{LOAD_ID}={uuid4().hex}"
+        return folder, f"{self.warehouse.location}/{name}/{folder}"
+
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        folder, day = f"{LOAD_ID}={uuid4().hex}", day_column(name)
-        path = f"{self.warehouse.location}/{name}/{folder}"
+        folder, path = self._new_folder(name)
+        day = day_column(name)
         if day is None:
             rows.write.parquet(path)
             return [folder]
