@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherbook.session import build_session
+from voucherbook.sources.files import Folder
 from voucherbook.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -143,3 +148,23 @@ def texts(rows: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, as text; nulls stay ``None``."""
     collected = [tuple(row) for row in rows.select([rows[name].cast("string") for name in columns]).collect()]
     return [row[0] for row in collected] if len(columns) == 1 else collected
+
+
+@contextmanager
+def stopped_after(loads: int) -> Iterator[None]:
+    """Let so many loads be published, then stop the job when the next has written everything else."""
+    create_text, published = Folder.create_text, count(1)
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if next(published) > loads:
+            raise OSError("stopped by the test")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after running the query."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()

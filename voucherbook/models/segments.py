@@ -48,13 +48,16 @@ def shop_segments(orders: DataFrame, segments: int = 4, restarts: int = 3) -> Da
         .persist()
     )
     try:
-        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(training) for seed in range(restarts)]
-        centres = sorted(map(list, min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9)).clusterCenters()))
+        # Unlike the default solver, this one copes with fewer distinct shops than segments.
+        kmeans = KMeans(k=segments, maxIter=50, tol=0.01, solver="row")
+        fits = [kmeans.setSeed(seed).fit(training) for seed in range(restarts)]
     finally:
         training.unpersist()
 
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
     distances = F.array(
-        *[sum((F.col("point")[axis] - float(at)) ** 2 for axis, at in enumerate(centre)) for centre in centres]
+        *[sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres]
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return points.select(*shops.columns, nearest.cast("int").alias("segment"))

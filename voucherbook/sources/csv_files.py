@@ -5,7 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 # RFC 4180 quoting, in UTF-8 with a header and LF endings. Spaces belong to the value.
 _DIALECT = {
@@ -24,7 +24,10 @@ def export_report_csv(report: DataFrame, path: str) -> None:
 
     Decimals keep all their places. A null is an empty field and empty text is ``""``.
     """
-    report.write.options(**_DIALECT).csv(path)
+    # The CSV writer itself would print a small value with many places as 0E-10.
+    decimals = [field.name for field in report.schema if isinstance(field.dataType, DecimalType)]
+    plain = report.withColumns({name: report[name].try_cast("string") for name in decimals})
+    plain.write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
