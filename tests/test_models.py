@@ -48,10 +48,10 @@ def test_refund_risk_ranks_and_calibrates_on_later_orders(spark):
 
 
 def test_stored_refund_model_scores_orders_that_have_no_outcome_yet(spark, warehouse, odd_dir):
-    orders, shop, sku = read_tables(spark, odd_dir, "voucher_order", "shop", "sku")
-    refund_risk.train_refund_model(warehouse, paid_between(orders, None, CUTOFF), shop, sku)
+    orders, shop = read_tables(spark, odd_dir, "voucher_order", "shop")
+    refund_risk.train_refund_model(warehouse, paid_between(orders, None, CUTOFF), shop)
     at_payment = orders.select([name for name in orders.columns if not name.startswith(("writeoff", "refund"))])
-    scored = refund_risk.score_refund_risk(Warehouse(spark, warehouse.location), at_payment, shop, sku)
+    scored = refund_risk.score_refund_risk(Warehouse(spark, warehouse.location), at_payment, shop)
     assert scored.where("risk > 0 AND risk < 1").count() == orders.count()
 
 

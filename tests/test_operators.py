@@ -43,15 +43,16 @@ def test_rows_are_numbered_in_order_without_gaps(scores):
     assert [row[POSITION] for row in numbered] == list(range(1, 201))
 
 
-@pytest.mark.parametrize("block_rows", [9, 10, 37, 1000])
-def test_blocks_give_the_results_of_one_window(scores, block_rows):
+@pytest.mark.parametrize("tasks", [1, 5, 21, 60])
+def test_blocks_give_the_results_of_one_window(scores, configure, tasks):
+    configure({"spark.sql.shuffle.partitions": str(tasks)})
     columns = {
         "total": Running(F.sum, F.col("score")),
         "trailing": Running(F.sum, F.col("score"), lag=9),
         "previous_odd": latest(F.col("id"), where=F.col("id") % 2 == 1, lag=1),
     }
     numbered = number_rows(scores, ["team", F.desc("score"), "id"])
-    blocked = with_rank(numbered, ["team"], F.col("score"), "rank", columns, block_rows)
+    blocked = with_rank(numbered, ["team"], F.col("score"), "rank", columns)
 
     team = Window.partitionBy("team").orderBy(F.desc("score"), "id")
     expected = scores.select(
@@ -66,14 +67,16 @@ def test_blocks_give_the_results_of_one_window(scores, block_rows):
 
 def test_running_count_works_on_a_subset_of_numbered_rows(scores):
     subset = number_rows(scores, ["team", "id"]).where("score > 10")
-    counted = with_running(subset, ["team"], {"n": Running(F.sum, F.lit(1))}, block_rows=4)
+    counted = with_running(subset, ["team"], {"n": Running(F.sum, F.lit(1))})
     expected = subset.select("id", F.row_number().over(Window.partitionBy("team").orderBy("id")))
     assert_same_rows(counted.select("id", "n").collect(), expected.collect())
 
 
-def test_lag_longer_than_a_block_is_refused(scores):
-    with pytest.raises(ValueError, match="longer than a block"):
-        with_running(scores, [], {"n": Running(F.sum, F.lit(1), lag=9)}, block_rows=8)
+def test_hot_group_is_spread_evenly_over_the_tasks(scores):
+    counted = with_running(number_rows(scores, ["team", "id"]), ["team"], {"n": Running(F.sum, F.lit(1))})
+    sizes = [row["count"] for row in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) <= 26
 
 
 def test_dense_rank_leaves_no_gaps(scores):

@@ -14,7 +14,7 @@ from voucherbook.sources.conform import conform_table
 from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.namespace import create_warehouse, describe_tables, register_tables
 from voucherbook.sources.schemas import TRAFFIC_DAILY, WAREHOUSE_TABLES
-from voucherbook.sources.scratch import materialize, scratch_path
+from voucherbook.sources.scratch import materialize, scratch_path, scratch_scope
 from voucherbook.sources.tables import load_table, read_table, scan_table
 from voucherbook.sources.warehouse import ConcurrentLoadError, Warehouse
 
@@ -72,10 +72,14 @@ def test_table_is_appended_to_or_replaced(spark, warehouse):
     assert warehouse.superseded() == []
 
     earlier_reader = warehouse.read("shop_metric")
+    warehouse.compact("shop_metric")
+    assert stored_ledger(warehouse) == [(1, 1, 10), (1, 2, 20), (2, 1, 30)]
+    assert len(warehouse.folders("shop_metric")) == 2
+
     load_table(ledger(spark, (3, 1, 40)), "shop_metric", warehouse)
     assert stored_ledger(warehouse) == [(3, 1, 40)]
     assert earlier_reader.count() == 3
-    assert len(warehouse.superseded()) == 2
+    assert len(warehouse.superseded()) == 3
 
 
 def test_upsert_rewrites_only_the_days_that_it_touches(spark, warehouse):
@@ -135,6 +139,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path, config
     assert all(Path(file.removeprefix("file:")).is_relative_to(tmp_path) for file in files)
 
 
+def test_scope_frees_only_its_own_intermediate_tables(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(file.removeprefix("file:")) for file in materialize(earlier).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert materialize(earlier).count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

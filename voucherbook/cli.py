@@ -42,6 +42,7 @@ STREAMS = {
 PARAMETERS = {
     "query": ("query", {"choices": all_queries(), "metavar": "QUERY", "help": "a name from the list command"}),
     "feed": ("feed", {"choices": UPSERTS}),
+    "table": ("table", {}),
     "stream": ("stream", {"choices": STREAMS}),
     "reports": ("reports", {"nargs": "*", "metavar": "REPORT", "help": "default: all twelve"}),
     "data": ("--data", {"required": True, "help": "a folder of NAME.parquet tables, or a warehouse"}),
@@ -147,6 +148,11 @@ def _stream(stream: str, warehouse: Warehouse, data: str, every: str | None) ->
         catch_up(writer)
 
 
+def _compact(table: str, warehouse: Warehouse) -> None:
+    """Rewrite a table that has gathered many small files."""
+    warehouse.compact(table)
+
+
 def _superseded(warehouse: Warehouse) -> None:
     """List the folders that no current table reads."""
     for folder in warehouse.superseded():
@@ -168,6 +174,7 @@ COMMANDS = {
     "reports": _reports,
     "export": _export,
     "stream": _stream,
+    "compact": _compact,
     "superseded": _superseded,
 }
 

@@ -19,14 +19,14 @@ REDEMPTION_PERIOD = timedelta(days=15)
 
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the refund model, then score the last 30 days; ``label`` is null until it is final."""
-    orders, shop, sku = read_tables(spark, data_dir, "voucher_order", "shop", "sku")
+    orders, shop = read_tables(spark, data_dir, "voucher_order", "shop")
     last, horizon = last_pay_date(orders), timedelta(days=REFUND_HORIZON_DAYS)
     first_scored = last - timedelta(days=29)
     # Training ends early enough for all its outcomes to be known before the first scored day.
     training = paid_between(orders, None, first_scored - horizon - timedelta(days=1))
     warehouse = Warehouse.temporary(spark)
-    refund_risk.train_refund_model(warehouse, training, shop, sku)
-    scored = refund_risk.score_refund_risk(warehouse, paid_between(orders, first_scored, last), shop, sku)
+    refund_risk.train_refund_model(warehouse, training, shop)
+    scored = refund_risk.score_refund_risk(warehouse, paid_between(orders, first_scored, last), shop)
     is_final = pay_date(orders) <= F.lit(last - horizon)
     return scored.select("order_id", F.when(is_final, refund_risk.label()).alias("label"), "risk")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from voucherbook.functions.columns import folded, is_set, total
 from voucherbook.functions.dates import STANDARD_SALES
 from voucherbook.functions.outcomes import refunded_unredeemed
 from voucherbook.sources.schemas import CREATOR_LEVELS, LISTED_VALUES
+from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Warehouse
 
 WEIGHTS = "refund_risk_weights"
@@ -26,6 +27,8 @@ RECORDS = {"shop_id": "refund_risk_shop_record", "user_id": "refund_risk_user_re
 
 # A record counts as if it began with this many orders at the overall refund rate.
 _PRIOR_ORDERS = {"shop_id": 20, "user_id": 5}
+# Features are rounded to multiples of this for training.
+_RESOLUTION = 0.25
 # Keeps every probability strictly between 0 and 1.
 _MAX_LOG_ODDS = 15.0
 
@@ -35,20 +38,16 @@ def label() -> Column:
     return refunded_unredeemed(REFUND_HORIZON_DAYS).cast("int").alias("label")
 
 
-def _with_context(orders: DataFrame, shop: DataFrame, sku: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
-    shops = shop.select("shop_id", "is_chain").join(records["shop_id"], "shop_id", "full")
-    return (
-        orders.join(shops, "shop_id", "left")
-        .join(sku.select("sku_id", "is_activity_sku"), "sku_id", "left")
-        .join(records["user_id"], "user_id", "left")
-    )
+def _with_context(orders: DataFrame, shop: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    shops = materialize(shop.select("shop_id", "is_chain").join(records["shop_id"], "shop_id", "full"))
+    return orders.join(shops, "shop_id", "left").join(records["user_id"], "user_id", "left")
 
 
 def _features(base_rate: float, leave_out_own: bool) -> dict[str, Column]:
     """The model's inputs. In training, an order's own outcome is taken out of the records."""
     level, hour = F.col("creator_level"), F.hour("pay_time")
     features = {
-        **{f"{name}_{value}": folded(name) == value for name in ("channel", "account_type") for value in LISTED_VALUES[name]},
+        **{value: folded(name) == value for name in ("channel", "account_type") for value in LISTED_VALUES[name]},
         "has_creator": level.between(*CREATOR_LEVELS),
         "creator_level": F.when(level.between(*CREATOR_LEVELS), level),
         "log_payment": F.log1p(F.greatest(F.col("user_pay").cast("double"), F.lit(0.0))),
@@ -56,7 +55,6 @@ def _features(base_rate: float, leave_out_own: bool) -> dict[str, Column]:
         "late_night": (hour >= 22) | (hour < 3),
         "sale_day": STANDARD_SALES.is_sale_day(F.to_date("pay_time")),
         "chain_shop": is_set("is_chain"),
-        "promoted_deal": is_set("is_activity_sku"),
     }
     for key, prior in _PRIOR_ORDERS.items():
         orders, refunds = F.col(f"{key}_orders"), F.col(f"{key}_refunds")
@@ -66,7 +64,15 @@ def _features(base_rate: float, leave_out_own: bool) -> dict[str, Column]:
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 
 
-def train_refund_model(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, sku: DataFrame) -> None:
+def _fit(examples: DataFrame, features: Mapping[str, Column]) -> LogisticRegressionModel:
+    """Fit on counts of coarsely rounded examples, so that the orders are read once, not once per iteration."""
+    rounded = [(F.rint(value / _RESOLUTION) * _RESOLUTION).alias(name) for name, value in features.items()]
+    counts = materialize(examples.groupBy("label", *rounded).count())
+    weighted = counts.select("label", "count", array_to_vector(F.array(*features)).alias("features"))
+    return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(weighted)
+
+
+def train_refund_model(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) -> None:
     """Learn from ``orders``, whose outcomes must be final, and publish the model."""
     labelled = orders.withColumn("label", label())
     with warehouse.load() as load:
@@ -85,20 +91,18 @@ def train_refund_model(warehouse: Warehouse, orders: DataFrame, shop: DataFrame,
         # With only one kind of outcome there is nothing to learn beyond the overall rate.
         intercept, weights = math.log(base_rate / (1 - base_rate)), [0.0] * len(features)
         if 0 < refunded < seen:
-            vector = array_to_vector(F.array(*features.values())).alias("features")
-            examples = _with_context(labelled, shop, sku, records).select("label", vector)
-            model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
+            model = _fit(_with_context(labelled, shop, records), features)
             intercept, weights = model.intercept, model.coefficients.tolist()
         parameters = {"base_rate": base_rate, "intercept": intercept, **dict(zip(features, weights))}
         one_row = warehouse.spark.range(1, numPartitions=1)
         load.replace(WEIGHTS, one_row.select([F.lit(value).alias(name) for name, value in parameters.items()]))
 
 
-def score_refund_risk(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, sku: DataFrame) -> DataFrame:
+def score_refund_risk(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) -> DataFrame:
     """Add ``risk``, the published model's probability. No outcome column of ``orders`` is read."""
     weights = warehouse.read(WEIGHTS).first()
     features = _features(weights["base_rate"], leave_out_own=False)
     log_odds = sum((weights[name] * value for name, value in features.items()), F.lit(weights["intercept"]))
     bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     records = {key: warehouse.read(table) for key, table in RECORDS.items()}
-    return _with_context(orders, shop, sku, records).select(*orders.columns, (1 / (1 + F.exp(-bounded))).alias("risk"))
+    return _with_context(orders, shop, records).select(*orders.columns, (1 / (1 + F.exp(-bounded))).alias("risk"))

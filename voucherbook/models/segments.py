@@ -12,7 +12,7 @@ from voucherbook.sources.scratch import materialize
 
 FEATURES = ("log_orders", "writeoff_share", "refund_share", "search_share", "live_share")
 
-_SHOPS_PER_TASK = 200_000
+_SHOPS_PER_TASK = 50_000
 
 
 def shop_features(orders: DataFrame) -> DataFrame:

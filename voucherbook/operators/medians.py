@@ -72,7 +72,7 @@ def median_quadrant(rows: DataFrame, sales: str, rate: str, period: str | None =
         # One row per calendar period.
         rows = rows.join(F.broadcast(medians), period)
     else:
-        rows = rows.withColumn("_medians", medians.select(F.struct("*")).scalar())
-        rows = rows.select("*", "_medians.*").drop("_medians")
+        found = medians.first()
+        rows = rows.withColumns({name: F.lit(found[name]).cast(data_type) for name, data_type in medians.dtypes})
     high_sales, high_rate = (F.col(name) >= F.col(f"{name}_median") for name in (sales, rate))
     return rows.withColumn("quadrant", quadrant(high_sales, high_rate))

@@ -1,8 +1,8 @@
 """Row numbers, ranks and running aggregates over groups too large for one task.
 
 A plain window sends each group to a single task, which fails when the group is "all shops of a
-channel". Here a range sort numbers the rows; windows then run on blocks of consecutive numbers,
-and each block starts from a one-row summary of the blocks before it.
+channel". Here a range sort numbers the rows. Windows then run on equal blocks of consecutive
+numbers, one per task, and each block starts from a one-row summary of the blocks before it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from voucherbook.functions.columns import ColumnOrName
 from voucherbook.sources.scratch import materialize
 
 POSITION = "_position"
-BLOCK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,29 +39,32 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``POSITION``, counting all rows from 1 in ``order``. The result is cheap to read again.
 
     End ``order`` with a unique column: the sort can then split even a long run of equal values.
+    The new column's metadata tells the number of ``rows`` and of the ``tasks`` that sorted them.
     """
-    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    marks = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(marks))
     # One row per sort task.
-    slices = sorted(ordered.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
-    shifts, next_position = [0] * (slices[-1][0] + 1 if slices else 0), 1
-    for index, first_serial, size in slices:
-        shifts[index] = next_position - first_serial
-        next_position += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
-    return ordered.withColumn(POSITION, F.col("_serial") + shift).drop(*marks)
+    tasks = sorted(ordered.groupBy("_task").agg(F.min("_serial"), F.count("*")).collect())
+    shifts, count = [0] * (tasks[-1][0] + 1 if tasks else 1), 0
+    for task, first_serial, size in tasks:
+        shifts[task] = count + 1 - first_serial
+        count += size
+    position = F.col("_serial") + F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_task")]
+    return ordered.select(*rows.columns, position.alias(POSITION, metadata={"rows": count, "tasks": len(shifts)}))
 
 
-def with_running(
-    numbered: DataFrame, keys: Sequence[str], columns: Mapping[str, Running], block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Add running aggregates per group to rows that were numbered in an order starting with ``keys``."""
+def with_running(numbered: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """Add running aggregates per group to rows that were numbered in an order starting with ``keys``.
+
+    The result's partitions are consecutive ranges of positions, so sorting within them sorts it all.
+    Numbered rows may have been filtered out in between, unless a lag is greater than 1.
+    """
     # A lagged frame ends among the previous block's last rows, so a block sees those as well.
     overlap = max(0, *(spec.lag - 1 for spec in columns.values()))
-    if overlap >= block_rows:
-        raise ValueError("A lag cannot be longer than a block")
-    own_block = F.expr(f"{POSITION} div {block_rows}")
-    last_block = F.expr(f"({POSITION} + {overlap}) div {block_rows}")
+    layout = numbered.schema[POSITION].metadata
+    block_rows = max(layout["rows"] // layout["tasks"], overlap) + 1
+    own_block = F.expr(f"int({POSITION} div {block_rows})")
+    last_block = F.expr(f"int(({POSITION} + {overlap}) div {block_rows})")
     valued = numbered.withColumns({name: spec.value for name, spec in columns.items()})
 
     blocks = Window.partitionBy(*keys).orderBy("_block")
@@ -84,6 +86,7 @@ def with_running(
     return (
         valued.withColumn("_block", F.explode(F.sequence(own_block, last_block)) if overlap else own_block)
         .unionByName(summaries, allowMissingColumns=True)
+        .repartitionById(layout["tasks"], "_block")
         .withColumns(results)
         .where(F.col("_block") == own_block)
         .drop("_block")
@@ -91,12 +94,7 @@ def with_running(
 
 
 def with_rank(
-    numbered: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    name: str,
-    also: Mapping[str, Running] | None = None,
-    block_rows: int = BLOCK_ROWS,
+    numbered: DataFrame, keys: Sequence[str], value: Column, name: str, also: Mapping[str, Running] | None = None
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater ``value``.
 
@@ -108,7 +106,7 @@ def with_rank(
         # The least value so far is the current one, so this finds the first row tied with it.
         "_tie_start": Running(F.min, F.struct(value.alias("value"), F.col(POSITION))),
     }
-    started = with_running(numbered, keys, {**starts, **(also or {})}, block_rows)
+    started = with_running(numbered, keys, {**starts, **(also or {})})
     return started.withColumn(name, F.col("_tie_start")[POSITION] - F.col("_group_start") + 1).drop(*starts)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from voucherbook.ingest.intake import ACCEPTED, screen_intake, store_verdicts
 from voucherbook.ingest.notices import apply_notices, first_notices, is_outcome_notice
 from voucherbook.pricing.lifecycle import order_lifecycle
-from voucherbook.sources.conform import conform_table
+from voucherbook.sources.conform import conform_table, with_missing_columns
 from voucherbook.sources.schemas import VOUCHER_EVENT, VOUCHER_ORDER
 from voucherbook.sources.scratch import materialize
-from voucherbook.sources.warehouse import Warehouse
+from voucherbook.sources.warehouse import Warehouse, distinct_days
 
 ORDERS = VOUCHER_ORDER.name
 WAITING_NOTICES = "voucher_event_waiting"
@@ -35,13 +35,17 @@ def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
     Only pay dates with such an order are rewritten. Notices about orders that are not stored yet
     wait in ``voucher_event_waiting`` and are tried again by the next run.
     """
-    orders = warehouse.read(ORDERS).drop("changed")
+    orders = with_missing_columns(warehouse.read(ORDERS), {"changed": "boolean"}).withColumnRenamed("changed", "before")
     pending = events.where(is_outcome_notice()).unionByName(warehouse.read(WAITING_NOTICES, VOUCHER_EVENT.columns))
     notices = materialize(first_notices(pending))
-    noticed = materialize(apply_notices(orders.join(notices, "order_id", "left_semi"), notices))
+    # A first look at just the ids and times finds the days that have to be rewritten.
+    noticed = apply_notices(orders.join(notices, "order_id", "left_semi"), notices)
+    matched = materialize(noticed.select("order_id", "pay_date", "changed"))
     with warehouse.load() as load:
-        load.upsert(ORDERS, noticed.where("changed"))
-        load.replace(WAITING_NOTICES, pending.distinct().join(noticed, "order_id", "left_anti").select(pending.columns))
+        load.replace(WAITING_NOTICES, pending.distinct().join(matched, "order_id", "left_anti").select(pending.columns))
+        if days := distinct_days(matched.where("changed"), "pay_date"):
+            merged = apply_notices(orders.where(F.col("pay_date").isin(days)), notices)
+            load.replace_days(ORDERS, days, merged.withColumn("changed", F.greatest("changed", "before")).drop("before"))
 
 
 def repair_outcomes(warehouse: Warehouse) -> None:

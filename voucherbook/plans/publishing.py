@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from voucherbook.functions.money import money_total
 from voucherbook.operators.ordered import POSITION, number_rows
-from voucherbook.operators.periods import latest_pay_date, trailing_days
 from voucherbook.plans.concurrency import run_together
 from voucherbook.reports import contribution, conversion, daily, settlement, tiers
-from voucherbook.settlement.ledger import settlement_ledger
+from voucherbook.settlement.ledger import recent_ledger
 from voucherbook.sources.csv_files import read_csv
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.tables import read_table, read_tables
@@ -42,10 +41,6 @@ STANDARD_REPORTS = {
 SNAPSHOT_REPORTS = (tiers.shop_fulfillment_quadrant, settlement.settlement_quality)
 
 
-def _recent_ledger(orders: DataFrame, shop: DataFrame) -> DataFrame:
-    return trailing_days(settlement_ledger(orders, shop), "stat_date", end=latest_pay_date(orders))
-
-
 def run_report_suite(target: Warehouse, source_dir: str, run_id: str, names: Sequence[str] = ()) -> list[str]:
     """Publish the named reports, or all twelve, each as its own table; return those that this call built.
 
@@ -70,7 +65,7 @@ def run_report_suite(target: Warehouse, source_dir: str, run_id: str, names: Seq
         publish(name, report(*map(source, inputs)))
 
     if target.progress(REPORT_LEDGER) != run_id and any(REPORT_LEDGER in STANDARD_REPORTS[name][1] for name in missing):
-        publish(REPORT_LEDGER, _recent_ledger(*read_tables(spark, source_dir, "voucher_order", "shop")))
+        publish(REPORT_LEDGER, recent_ledger(*read_tables(spark, source_dir, "voucher_order", "shop")))
     run_together(spark, [partial(build, name) for name in missing])
     return missing
 
@@ -96,7 +91,7 @@ def snapshot_name(report: str) -> str:
 def export_snapshots(target: Warehouse, source_dir: str) -> dict[str, str]:
     """Replace the CSV snapshots of the shop tiers and of settlement quality; return their folders."""
     orders, shop = read_tables(target.spark, source_dir, "voucher_order", "shop")
-    ledger = materialize(_recent_ledger(orders, shop))
+    ledger = materialize(recent_ledger(orders, shop))
     with target.load() as load:
         return {
             report.__name__: load.replace_csv(snapshot_name(report.__name__), report(ledger, shop))

@@ -67,7 +67,8 @@ def price_orders(orders: DataFrame, sku: DataFrame, sales: SaleCalendar = STANDA
     for name in PRICED_AMOUNTS:
         priceable &= F.col(name).try_cast(PRICE).isNotNull()
     return (
-        orders.join(deals, "sku_id", "left")
+        orders.drop("original_price", "deal_price")
+        .join(deals, "sku_id", "left")
         .withColumn("quantity", F.coalesce(quantity, F.lit(1)))
         .withColumns({"merchant_discount": unit_discount * quantity, "platform_subsidy": unit_subsidy * quantity})
         .withColumn("user_pay", F.greatest(charge, F.lit(MINIMUM_CHARGE)))

@@ -50,7 +50,9 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that the parent lacks, as ``missing_id``, with their row counts."""
     used = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parent.select(key).distinct(), key, "left_anti").withColumnRenamed(key, "missing_id")
+    known = parent.select(key).distinct().withColumn("known", F.lit(True))
+    # Spark may move an anti join below the count, where one hot id would overload a task.
+    return used.join(known, key, "left").where("known IS NULL").select(F.col(key).alias("missing_id"), "row_count")
 
 
 def check_not_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from voucherbook.functions.ratios import RATIO, ratio_or_zero
 from voucherbook.operators.keyed import top_per_key
 from voucherbook.operators.ordered import POSITION, Running, number_rows, with_rank
 from voucherbook.operators.periods import pay_date
+from voucherbook.sources.scratch import materialize
 
 CHANNEL_DAY = ["dt", "channel"]
 
@@ -34,13 +35,14 @@ def channel_shop_gmv_contribution(orders: DataFrame, shop: DataFrame) -> DataFra
     sales = _shop_sales(orders).join(shop.select("shop_id", "shop_name"), "shop_id")
     numbered = number_rows(sales, [*CHANNEL_DAY, F.desc("shop_pay_gmv"), "shop_id"])
     totals = numbered.groupBy(*CHANNEL_DAY).agg(money_total("shop_pay_gmv").alias("channel_pay_gmv"))
-    shares = numbered.join(totals, CHANNEL_DAY).withColumn(
+    shares = numbered.join(materialize(totals), CHANNEL_DAY).withColumn(
         "channel_gmv_share", ratio_or_zero("shop_pay_gmv", "channel_pay_gmv")
     )
     trailing = {"trailing_share": Running(F.sum, F.col("channel_gmv_share"), lag=9)}
     return (
         with_rank(shares, CHANNEL_DAY, F.col("shop_pay_gmv"), "channel_rank", also=trailing)
-        .orderBy(POSITION)
+        # The partitions already follow each other in report order, so this sorts the whole result.
+        .sortWithinPartitions(POSITION)
         .select(
             *CHANNEL_DAY,
             "shop_id",

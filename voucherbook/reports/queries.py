@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voucherbook.operators.periods import latest_pay_date
 from voucherbook.reports import contribution, conversion, daily, settlement, tiers
-from voucherbook.settlement.ledger import settlement_ledger
+from voucherbook.settlement.ledger import recent_ledger
 from voucherbook.sources.tables import read_table, read_tables
 
 
 def _on_ledger(report: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
     orders, shop = read_tables(spark, data_dir, "voucher_order", "shop")
     # The ledger ends on the latest pay date, which is far cheaper to find in the orders.
-    return report(settlement_ledger(orders, shop), shop, end=latest_pay_date(orders))
+    return report(recent_ledger(orders, shop), shop, end=latest_pay_date(orders))
 
 
 def shop_daily_gmv_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from voucherbook.functions.columns import is_set
 from voucherbook.functions.money import LEDGER_MONEY, MONEY
 from voucherbook.functions.outcomes import order_amounts
 from voucherbook.functions.ratios import STORED_RATE, quotient
-from voucherbook.operators.periods import first_crossing, pay_date, so_far
+from voucherbook.operators.periods import first_crossing, pay_date, recent_orders, so_far
 from voucherbook.sources.schemas import LEDGER_AMOUNTS
 
 LEDGER_KEY = ["stat_date", "shop_id"]
@@ -88,27 +88,42 @@ def post_rebates(
     )
 
 
-def settle_days(
-    daily: DataFrame, shop: DataFrame, fees: FeeRates = STANDARD_FEES, opening: DataFrame | None = None
-) -> DataFrame:
-    """Turn daily sums into ledger rows. A rate too large for the ledger's type is left null."""
+def _ledger_rows(days: DataFrame, fees: FeeRates) -> DataFrame:
+    """Settle and round daily sums that have their rebate. A rate too large for its type is left null."""
 
     def rate(amount: str) -> Column:
         return F.when(F.col("pay_gmv") > 0, quotient(amount, "pay_gmv")).otherwise(0).try_cast(STORED_RATE)
 
     return (
-        platform_fees(post_rebates(daily, shop, fees, opening), fees)
+        platform_fees(days, fees)
         .withColumn("settlement_amount", net_of_fees_and_refunds() + F.col("rebate_amount"))
-        .withColumns({"writeoff_rate": rate("writeoff_gmv"), "refund_rate": rate("refund_amount")})
         .select(
             *LEDGER_KEY,
             *[F.col(name).cast(LEDGER_MONEY) for name in LEDGER_AMOUNTS],
-            "writeoff_rate",
-            "refund_rate",
+            rate("writeoff_gmv").alias("writeoff_rate"),
+            rate("refund_amount").alias("refund_rate"),
         )
     )
 
 
+def settle_days(
+    daily: DataFrame, shop: DataFrame, fees: FeeRates = STANDARD_FEES, opening: DataFrame | None = None
+) -> DataFrame:
+    """Turn daily sums into ledger rows; see :func:`post_rebates` for the history that this needs."""
+    return _ledger_rows(post_rebates(daily, shop, fees, opening), fees)
+
+
 def settlement_ledger(orders: DataFrame, shop: DataFrame, fees: FeeRates = STANDARD_FEES) -> DataFrame:
     """The ledger of all ``orders``: one row per pay date and shop, whether the shop is known or not."""
     return settle_days(shop_daily_rollup(orders), shop, fees)
+
+
+def recent_ledger(orders: DataFrame, shop: DataFrame, days: int = 30, fees: FeeRates = STANDARD_FEES) -> DataFrame:
+    """The last ``days`` days of :func:`settlement_ledger`, without settling the days before.
+
+    Of older orders it needs only the redeemed money of shops with an agreement, to place rebates.
+    """
+    history = shop_daily_rollup(orders).join(agreements(shop), "shop_id", "left_semi")
+    rebates = post_rebates(history, shop, fees).where("reaches_target").select(*LEDGER_KEY, "rebate_amount")
+    recent = shop_daily_rollup(recent_orders(orders, days)).join(rebates, LEDGER_KEY, "left")
+    return _ledger_rows(recent.withColumn("rebate_amount", F.coalesce("rebate_amount", F.lit(0))), fees)

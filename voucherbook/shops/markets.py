@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import folded, total
@@ -15,53 +15,53 @@ from voucherbook.settlement.ledger import DAILY_AMOUNTS
 
 DIMENSIONS = ("district", "biz_type", "channel")
 
+# Each of the eight subsets of the dimensions, with a sort order that starts with it. Three orders serve all.
+_SORT_ORDERS = [DIMENSIONS[start:] + DIMENSIONS[:start] for start in range(3)]
+_SUBTOTALS = {tuple(sorted(order[:size])): order for order in _SORT_ORDERS for size in range(4)}
 
-def _in_every_subtotal(rows: DataFrame) -> DataFrame:
-    """Repeat each row for all eight subsets of the dimensions. Unlike ``cube``, this keeps the partitioning."""
-    cells = [
-        F.struct(*[F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(DIMENSIONS, subset)])
-        for subset in product((True, False), repeat=len(DIMENSIONS))
-    ]
-    return rows.select(F.inline(F.array(*cells)), *[name for name in rows.columns if name not in DIMENSIONS])
+
+def _subtotal_parts(rows: DataFrame, member: str, count: str, sums: Mapping[str, Column]) -> DataFrame:
+    """What each combination of all dimensions adds to each subtotal's ``count`` of distinct members.
+
+    ``rows`` has one row per member and combination. For every subtotal, only a member's first row
+    in a group is counted, which makes distinct counts as additive as the ``sums``.
+    """
+    firsts, parts = {}, []
+    for index, (kept, order) in enumerate(_SUBTOTALS.items()):
+        group = F.struct(member, *kept)
+        firsts[f"first_{index}"] = ~group.eqNullSafe(F.lag(group).over(Window.partitionBy(member).orderBy(*order)))
+        labels = [F.when(F.lit(name in kept), F.col(name)).alias(name) for name in DIMENSIONS]
+        parts.append(F.struct(*labels, F.col(f"first_{index}").alias(count)))
+    aggregates = {name: F.count_if(name) for name in firsts} | dict(sums)
+    return (
+        rows.withColumns(firsts)
+        .groupBy(*DIMENSIONS)
+        .agg(*[value.alias(name) for name, value in aggregates.items()])
+        .select(F.inline(F.array(*parts)), *sums)
+    )
 
 
 def district_cuisine_totals(orders: DataFrame, shop: DataFrame) -> DataFrame:
     """Orders, money and exact numbers of shops and buyers; a null dimension means "all".
 
-    A cube with two distinct counts would shuffle up to 24 copies of the orders. Instead the rows
-    are reduced and gathered by shop, and by buyer, *before* they are repeated for the subtotals.
-    Each task then removes repeats on its own, and only counts are shuffled.
+    A cube with two distinct counts would shuffle up to 24 copies of the orders. Here only finished
+    counts are repeated for the subtotals. No shop or buyer has more rows than the result has.
     """
     places = shop.select("shop_id", folded("district"), folded("biz_type"))
-    sums = [total("pay_orders").alias("pay_orders"), *[money_total(name).alias(name) for name in DAILY_AMOUNTS]]
-
-    shop_channels = (
-        orders.groupBy("shop_id", folded("channel"))
-        .agg(order_count(), *order_amounts())
-        .repartition("shop_id")
-        .join(places, "shop_id")
-    )
-    shops = _in_every_subtotal(shop_channels).groupBy(*DIMENSIONS, "shop_id").agg(*sums)
-
+    sums = {"pay_orders": total("pay_orders"), **{name: money_total(name) for name in DAILY_AMOUNTS}}
+    sales = orders.groupBy("shop_id", folded("channel")).agg(order_count(), *order_amounts()).join(places, "shop_id")
     visits = (
         orders.where(F.col("user_id").isNotNull())
         .join(places, "shop_id")
         .select("user_id", "district", "biz_type", folded("channel"))
         .distinct()
-        .repartition("user_id")
     )
-    buyers = _in_every_subtotal(visits).distinct()
-
+    counts = {"shop_cnt": total("shop_cnt"), "buyer_cnt": total("buyer_cnt")}
     return (
-        shops.unionByName(buyers, allowMissingColumns=True)
+        _subtotal_parts(sales, "shop_id", "shop_cnt", sums)
+        .unionByName(_subtotal_parts(visits, "user_id", "buyer_cnt", {}), allowMissingColumns=True)
         .groupBy(*DIMENSIONS)
-        .agg(F.count("shop_id").alias("shop_cnt"), F.count("user_id").alias("buyer_cnt"), *sums)
-        .select(
-            *DIMENSIONS,
-            "pay_orders",
-            "shop_cnt",
-            "buyer_cnt",
-            *DAILY_AMOUNTS,
-            fraction("writeoff_gmv", "pay_gmv").alias("writeoff_rate"),
-        )
+        .agg(*[value.alias(name) for name, value in (sums | counts).items()])
+        .select(*DIMENSIONS, "pay_orders", *counts, *DAILY_AMOUNTS)
+        .withColumn("writeoff_rate", fraction("writeoff_gmv", "pay_gmv"))
     )

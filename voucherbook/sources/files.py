@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,7 +30,8 @@ class Folder:
         """The names of the folder's entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(path.getName() for path in self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path)))
+        entries = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        return sorted(entry.getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -51,10 +54,23 @@ class Folder:
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when this application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.address}/{name}"
+        made = self._new_subfolder(prefix)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that goes away when the ``with`` block ends."""
+        made = self._new_subfolder(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _new_subfolder(self, prefix: str):
+        made = self._files.makeQualified(self._entry(f"{prefix}-{uuid4().hex}"))
+        self._files.mkdirs(made)
+        return made
 
     def _entry(self, name: str):
         return self._hadoop.Path(self._path, name)

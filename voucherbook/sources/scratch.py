@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -12,6 +15,7 @@ from voucherbook.sources.files import Folder
 
 _own_folders: dict[str, str] = {}
 _lock = Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,13 +29,31 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until this application ends."""
+def _own_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)
         if shared not in _own_folders:
             _own_folders[shared] = Folder(spark, shared).create_temporary("voucherbook")
-        return f"{_own_folders[shared]}/{purpose}-{uuid4().hex}"
+        return _own_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``. It lasts until its scope, or this application, ends."""
+    return f"{_scope_folder.get() or _own_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that this thread makes in the ``with`` block when the block ends.
+
+    Long-running applications need this. Results must be written or collected inside the block.
+    """
+    with Folder(spark, _own_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

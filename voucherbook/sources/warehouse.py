@@ -13,9 +13,8 @@ One application writes to a warehouse at a time; its threads and streams may loa
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -44,9 +43,9 @@ def day_column(name: str) -> str | None:
     return WAREHOUSE_TABLES[name].day if name in WAREHOUSE_TABLES else None
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column. The calendar bounds the list, and as a filter it prunes partitions."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def distinct_days(rows: DataFrame, column: str) -> list[str]:
+    """The dates in a column, as text. The calendar bounds the list, and as a filter it prunes partitions."""
+    return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
 class Warehouse:
@@ -58,6 +57,7 @@ class Warehouse:
         self._log = Folder(spark, f"{self.location}/{PUBLISHED}")
         numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
         self._number = max(numbers, default=0)
+        self._last_scans: dict[str, tuple[tuple, DataFrame]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -97,6 +97,11 @@ class Warehouse:
             ]
         return unused
 
+    def compact(self, name: str) -> None:
+        """Rewrite a Parquet table that many small loads have added to as one load of well-sized files."""
+        with self.load() as load:
+            load.replace(name, self.read(name).hint("rebalance"))
+
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Publish all that the ``with`` block writes when it ends, or nothing if it fails."""
@@ -134,8 +139,13 @@ class Warehouse:
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
         if is_csv:
             return read_csv(self.spark, f"{root}/{folders[0]}", schema)
-        reader = self.spark.read.schema(f"{schema}, {LOAD_ID} string").option("basePath", root)
-        return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(*columns)
+        # Written folders never change, so their files need to be listed only once.
+        listed, rows = self._last_scans.get(name, (None, None))
+        if listed != (schema, folders):
+            reader = self.spark.read.schema(f"{schema}, {LOAD_ID} string").option("basePath", root)
+            rows = reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(*columns)
+            self._last_scans[name] = ((schema, folders), rows)
+        return rows
 
 
 class Load:
@@ -179,21 +189,26 @@ class Load:
         """Add the rows whose ``key`` the table does not hold yet, so that a rerun adds nothing."""
         return self.append(name, rows.join(self._current(name, rows), key, "left_anti").select(rows.columns))
 
+    def replace_days(self, name: str, days: Iterable[str], rows: DataFrame) -> None:
+        """Make ``rows`` the contents of the given days of a partitioned table; other days keep their files."""
+        replaced, entry = {f"{day_column(name)}={day}" for day in days}, self._entry(name)
+        kept = [folder for folder in entry["folders"] if folder.split("/")[1] not in replaced]
+        self.tables[name] = entry | {"folders": kept}
+        self.append(name, rows)
+
     def upsert(self, name: str, changes: DataFrame) -> None:
         """Insert rows into a declared table or replace them by key, rewriting only the days touched."""
-        table = WAREHOUSE_TABLES[name]
-        changes = materialize(_storable(name, changes))
-        if changes.isEmpty():
+        if not self._entry(name)["folders"]:
+            self.append(name, changes)
             return
-        stored, untouched = self._current(name, changes), []
-        if table.day:
-            days = distinct_days(changes, table.day)
-            stored = stored.where(F.col(table.day).isin(days))
-            rewritten = {f"{table.day}={day}" for day in days}
-            untouched = [path for path in self._entry(name)["folders"] if path.split("/")[1] not in rewritten]
-        kept = stored.join(changes.select(*table.key), list(table.key), "left_anti")
-        self.tables[name] = self._entry(name) | {"folders": untouched}
-        self.append(name, kept.unionByName(changes, allowMissingColumns=True))
+        table, changes = WAREHOUSE_TABLES[name], materialize(_storable(name, changes))
+        kept = self._current(name, changes).join(changes, list(table.key), "left_anti")
+        merged = kept.unionByName(changes, allowMissingColumns=True)
+        if table.day is None:
+            if not changes.isEmpty():
+                self.replace(name, merged)
+        elif days := distinct_days(changes, table.day):
+            self.replace_days(name, days, merged.where(F.col(table.day).isin(days)))
 
     def _entry(self, name: str) -> dict[str, Any]:
         return self.tables.get(name) or self.base.get(name) or {"columns": {}, "folders": []}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voucherbook.operators.keyed import newest_per_key
+from voucherbook.sources.scratch import scratch_scope
 from voucherbook.sources.warehouse import Load, Warehouse
 
 WITHDRAWN = "withdrawn"
@@ -50,7 +51,7 @@ def warehouse_sink(
             # The batch must still be computed, or Spark would not save the state that follows it.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.load() as load:
+        with scratch_scope(warehouse.spark), warehouse.load() as load:
             write(load, batch)
             load.record(job, batch_id)
 
