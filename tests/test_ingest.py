@@ -17,7 +17,8 @@ CELL = {"date": "2025-01-02", "shop_id": 1, "channel": "LIVE ", "account_type":
 
 
 def conformed(spark, payloads):
-    return conform_traffic_feed(table(spark, "traffic_feed", *[{"payload": text} for text in payloads])).orderBy("feed_id")
+    feed = table(spark, "traffic_feed", *[{"payload": text} for text in payloads])
+    return conform_traffic_feed(feed).orderBy("feed_id")
 
 
 def uploaded(spark, lines):
@@ -90,9 +91,9 @@ def test_faulty_message_does_not_block_a_later_one_for_its_order(spark):
 def test_earliest_notice_fills_only_an_outcome_without_a_time(spark):
     orders = table(spark, "voucher_order", {"writeoff_time": "2025-01-20 10:00", "refund_reason": "stale"})
     notice = {"order_id": 1, "event_type": "refund", "event_time": "2025-01-12 10:00"}
-    events = table(spark, "voucher_event", notice, notice | {"refund_reason": "tied"}, notice | {"event_type": "writeoff"})
-    merged = apply_notices(orders, first_notices(events))
-    assert texts(merged, "writeoff_time", "writeoff_gmv", "refund_amount", "refund_reason", "changed") == [
+    events = [notice, notice | {"refund_reason": "tied"}, notice | {"event_type": "writeoff"}]
+    merged = apply_notices(orders, first_notices(table(spark, "voucher_event", *events)))
+    assert texts(merged, "writeoff_time", "writeoff_gmv", "refund_amount", "refund_reason", "applied") == [
         ("2025-01-20 10:00:00", None, "100.00", None, "true")
     ]
 
@@ -100,7 +101,8 @@ def test_earliest_notice_fills_only_an_outcome_without_a_time(spark):
 def test_terms_hold_from_the_instant_at_which_they_take_effect(spark):
     shop = table(spark, "shop", {"has_agreement": 0})
     changes = [("10:00", 0), ("10:00", 1), ("11:00", 1), ("12:00", None)]
-    updates = table(spark, "shop_update", *[{"effective_at": f"2025-01-10 {at}", "has_agreement": flag} for at, flag in changes])
+    versions = [{"effective_at": f"2025-01-10 {at}", "has_agreement": flag} for at, flag in changes]
+    updates = table(spark, "shop_update", *versions)
     assert texts(shop_terms_history(shop, updates).orderBy("version_no"), "valid_to", "has_agreement") == [
         ("2025-01-10 10:00:00", "0"),
         ("2025-01-10 12:00:00", "1"),

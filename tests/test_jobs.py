@@ -8,7 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopped_after, table, texts, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    sample_dir,
+    stopped_after,
+    table,
+    texts,
+    write_tables,
+)
 from voucherbook.ingest.intake import ACCEPTED_MESSAGES
 from voucherbook.plans import closing, orders, publishing, refresh, upserts
 from voucherbook.sources.schemas import TABLES
@@ -88,7 +97,7 @@ def test_notice_waits_until_its_order_is_stored(spark, warehouse):
         (upserts.upsert_traffic, "traffic_daily", "traffic_feed", "traffic_upsert"),
     ],
 )
-def test_upsert_takes_newer_messages_first_and_ignores_a_replay(spark, warehouse, odd_dir, job, target, feed, statement):
+def test_upsert_ignores_arrival_order_and_replays(spark, warehouse, odd_dir, job, target, feed, statement):
     for name in {"shop", target}:
         load_table(read_table(spark, odd_dir, name), name, warehouse)
     messages = read_table(spark, odd_dir, feed)
@@ -136,7 +145,8 @@ def test_restatement_moves_a_rebate_and_posts_once(spark, warehouse):
     closing.restate_ledger(warehouse, restated, shop)
     assert closing.restate_ledger(warehouse, restated, shop).isEmpty()
     adjustments = warehouse.read(closing.ADJUSTMENTS).orderBy("stat_date")
-    assert texts(adjustments, "new_rebate_amount", "adjustment") == [("0.00", "96.90"), ("1.00", "1.00"), ("0.00", "-1.00")]
+    assert texts(adjustments, "new_rebate_amount") == ["0.00", "1.00", "0.00"]
+    assert texts(adjustments, "adjustment") == ["96.90", "1.00", "-1.00"]
     assert texts(warehouse.read(closing.SHOP_STATE), "last_date", "rebate_date") == [("2025-01-03", "2025-01-02")]
 
 
@@ -155,14 +165,14 @@ def test_restarted_suite_builds_only_the_missing_reports(warehouse, odd_dir):
         publishing.run_report_suite(warehouse, odd_dir, "tuesday", ["horoscope"])
 
 
-def test_snapshot_replaces_the_last_and_keeps_its_order_across_files(warehouse, data_dirs, configure):
-    publishing.export_snapshots(warehouse, data_dirs["sample"])
+def test_snapshot_replaces_the_last_and_keeps_its_order_across_files(warehouse, odd_dir, configure):
+    publishing.export_snapshots(warehouse, sample_dir("sf0.001"))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    folders = publishing.export_snapshots(warehouse, data_dirs["odd"])
-    assert_matches_sql(publishing.snapshot_records(warehouse, folders), load_sql("report_snapshot_export"), data_dirs["odd"])
+    folders = publishing.export_snapshots(warehouse, odd_dir)
+    assert_matches_sql(publishing.snapshot_records(warehouse, folders), load_sql("report_snapshot_export"), odd_dir)
     for report, folder in folders.items():
         assert len(list(Path(folder.removeprefix("file:")).glob("*.csv"))) > 1
-        assert_matches_sql(warehouse.read(publishing.snapshot_name(report)), load_sql(report), data_dirs["odd"])
+        assert_matches_sql(warehouse.read(publishing.snapshot_name(report)), load_sql(report), odd_dir)
 
 
 def test_hostile_tables_exercise_every_verdict(odd_dir):

@@ -59,7 +59,8 @@ def test_segments_are_tight_and_repeatable(spark):
     data_dir = sample_dir("sf0.01")
     shops = queries.shop_segments(spark, data_dir).toPandas().set_index("shop_id").sort_index()
     orders = frame(data_dir, "voucher_order")
-    traits = [orders.writeoff_status == 1, orders.refund_status == 1, orders.channel == "search", orders.channel == "live"]
+    channel = orders.channel
+    traits = [orders.writeoff_status == 1, orders.refund_status == 1, channel == "search", channel == "live"]
     expected = [np.log(orders.groupby("shop_id").size()), *[trait.groupby(orders.shop_id).mean() for trait in traits]]
     features = shops[list(segments.FEATURES)]
     np.testing.assert_allclose(features, np.transpose(expected))
@@ -130,7 +131,8 @@ def test_redemption_forecast_ignores_what_follows_the_cutoff(spark, odd_dir):
         {name: F.when(F.to_date(name) <= F.lit(CUTOFF), F.col(name)) for name in times}
     )
     with_later, without = (
-        forecasts.redemption_load_forecast(rows, CUTOFF).drop("actual_redemptions").collect() for rows in (orders, as_known)
+        forecasts.redemption_load_forecast(rows, CUTOFF).drop("actual_redemptions").collect()
+        for rows in (orders, as_known)
     )
     assert_same_rows(with_later, without)
     assert all(0 <= row.predicted_redemptions <= row.open_orders for row in with_later)

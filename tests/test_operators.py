@@ -62,7 +62,8 @@ def test_blocks_give_the_results_of_one_window(scores, configure, tasks):
         F.sum("score").over(team.rowsBetween(Window.unboundedPreceding, -9)),
         F.last(F.when(F.col("id") % 2 == 1, F.col("id")), True).over(team.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    assert_same_rows(blocked.select("id", "rank", "total", "trailing", "previous_odd.value").collect(), expected.collect())
+    actual = blocked.select("id", "rank", "total", "trailing", "previous_odd.value")
+    assert_same_rows(actual.collect(), expected.collect())
 
 
 def test_running_count_works_on_a_subset_of_numbered_rows(scores):

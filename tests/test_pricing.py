@@ -32,7 +32,8 @@ def test_sale_takes_the_first_days_of_each_cycle(spark):
 
 def test_boost_days_depend_on_the_channel_however_it_is_spelled(spark):
     wednesday, thursday = "2025-01-01", "2025-01-02"
-    cells = [{"stat_date": day, "channel": name} for day in (wednesday, thursday) for name in ("SHORT_video", "live ", "x")]
+    channels = ("SHORT_video", "live ", "search")
+    cells = [{"stat_date": day, "channel": name} for day in (wednesday, thursday) for name in channels]
     boosted = tag_promotions(table(spark, "traffic_daily", *cells), "stat_date").where("is_boost_day")
     assert texts(boosted, "stat_date", "channel") == [(wednesday, "SHORT_video"), (thursday, "live ")]
 
@@ -58,7 +59,8 @@ def test_user_pays_at_least_a_cent(spark):
 
 def test_discount_is_rounded_per_unit(spark):
     deal = {"deal_price": "0.05", "merchant_discount_rate": "0.1"}
-    assert prices(spark, deal, {"quantity": 10}, {"quantity": None}) == [("0.10", "0.00", "0.40"), ("0.01", "0.00", "0.04")]
+    ten, unstated = prices(spark, deal, {"quantity": 10}, {"quantity": None})
+    assert (ten, unstated) == (("0.10", "0.00", "0.40"), ("0.01", "0.00", "0.04"))
 
 
 def test_unpriceable_orders_stay_with_null_amounts(spark):

@@ -83,7 +83,8 @@ def test_rates_are_rounded_twice_and_null_without_sales(spark):
 def test_attainment_skips_shops_without_a_target(spark):
     shop = table(spark, "shop", *[{"has_agreement": 1, "agreement_target": target} for target in (200, 0, None)])
     ledger = table(spark, "shop_metric", *[{"shop_id": n, "pay_gmv": 100} for n in (1, 2, 3)])
-    assert texts(settlement.agreement_settlement(ledger, shop), "shop_cnt", "avg_target_attainment") == [("3", "0.5000")]
+    report = settlement.agreement_settlement(ledger, shop)
+    assert texts(report, "shop_cnt", "avg_target_attainment") == [("3", "0.5000")]
 
 
 def test_a_shop_at_the_median_is_high_and_a_null_rate_is_low(spark):

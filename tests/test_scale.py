@@ -46,7 +46,8 @@ def test_trailing_period_reaches_the_scan(spark, warehouse, odd_dir):
 
 
 def test_top_rows_are_cut_down_before_the_shuffle(spark, odd_dir):
-    for rows in (reports.channel_top_n_share(spark, odd_dir), order_audit_sample(read_table(spark, odd_dir, "voucher_order"))):
+    sample = order_audit_sample(read_table(spark, odd_dir, "voucher_order"))
+    for rows in (reports.channel_top_n_share(spark, odd_dir), sample):
         assert re.search(r"WindowGroupLimit .* Partial", final_plan(rows))
 
 

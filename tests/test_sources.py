@@ -33,7 +33,8 @@ def test_omitted_columns_take_defaults_and_nulls_stay(spark):
     rows = spark.sql("SELECT '2025-01-02' AS date, '7' AS shop_id, NULL AS clicks, 'x' AS surplus")
     conformed = conform_table(rows, "traffic_daily")
     assert dict(conformed.dtypes) == TRAFFIC_DAILY.columns
-    assert texts(conformed, "stat_date", "shop_id", "channel", "exposure", "clicks") == [("2025-01-02", "7", None, "0", None)]
+    assert texts(conformed, "stat_date", "shop_id") == [("2025-01-02", "7")]
+    assert texts(conformed, "channel", "exposure", "clicks") == [(None, "0", None)]
     assert conformed.first().created_at is not None
 
 
@@ -57,7 +58,7 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
 
 
 def test_csv_is_plain_utf8_and_never_replaces_a_folder(spark, tmp_path):
-    report = spark.sql("SELECT '店' AS name, 0.7500 AS rate, CAST(0 AS decimal(24,10)) AS mean, CAST(NULL AS int) AS gap")
+    report = spark.sql("SELECT '店' AS name, 0.7500 AS rate, 0::decimal(24,10) AS mean, NULL::int AS gap")
     export_report_csv(report, str(tmp_path / "csv"))
     (file,) = (tmp_path / "csv").glob("*.csv")
     assert file.read_bytes() == "name,rate,mean,gap\n店,0.7500,0.0000000000,\n".encode()

@@ -44,7 +44,8 @@ def screen_intake(intake: DataFrame, orders: DataFrame, shop: DataFrame, sku: Da
         .when(F.col("_first") < F.col("intake_id"), "repeated_order")
         .otherwise(ACCEPTED)
     )
-    return messages.join(open_claims, "order_id", "left").withColumn("verdict", F.coalesce("verdict", outcome)).drop("_first")
+    judged = messages.join(open_claims, "order_id", "left").withColumn("verdict", F.coalesce("verdict", outcome))
+    return materialize(judged.drop("_first"))
 
 
 def store_verdicts(load: Load, screened: DataFrame) -> None:

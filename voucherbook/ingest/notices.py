@@ -35,7 +35,7 @@ def first_notices(events: DataFrame) -> DataFrame:
 def apply_notices(orders: DataFrame, notices: DataFrame) -> DataFrame:
     """All orders, with outcomes that have no time yet filled from :func:`first_notices`.
 
-    A stored outcome is never touched, so applying notices twice is harmless. ``changed`` marks the
+    A stored outcome is never touched, so applying notices twice is harmless. ``applied`` marks the
     orders that took one.
     """
     updates, applies = {}, {}
@@ -45,5 +45,5 @@ def apply_notices(orders: DataFrame, notices: DataFrame) -> DataFrame:
         for name, value in ((time, noticed), (flag, F.lit(1).cast("tinyint")), (amount, F.col("user_pay"))):
             updates[name] = F.when(applies[time], value).otherwise(F.col(name))
     updates["refund_reason"] = F.when(applies["refund_time"], F.col("noticed_reason")).otherwise(F.col("refund_reason"))
-    updates["changed"] = applies["writeoff_time"] | applies["refund_time"]
+    updates["applied"] = applies["writeoff_time"] | applies["refund_time"]
     return orders.join(notices, "order_id", "left").withColumns(updates).drop(*notices.columns[1:])

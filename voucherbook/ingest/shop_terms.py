@@ -43,7 +43,7 @@ def shop_terms_history(shop: DataFrame, updates: DataFrame) -> DataFrame:
         .drop("previous")
     )
     periods = with_running(changes, ["shop_id"], {"version_no": Running(F.sum, F.lit(1))})
-    ends = periods.select("shop_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    ends = periods.selectExpr("shop_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return periods.join(ends, ["shop_id", "version_no"], "left").select(
         "shop_id", F.col("version_no").cast("int"), "valid_from", "valid_to", *TERMS
     )

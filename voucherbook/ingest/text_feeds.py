@@ -7,8 +7,6 @@ keeps its raw text for the quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +25,11 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Quoted with inner quotes doubled, or bare up to the next comma. Possessive, so any length is safe.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damaged"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damaged",
+}
 
 
 def _typed(name: str, data_type: str) -> Column:
@@ -56,9 +58,10 @@ def _as_text(names: tuple[str, ...]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def _json_field(name: str, aliases: Mapping[str, str]) -> Column:
+def _json_field(name: str) -> Column:
+    """The field's text if it was sent, even as null; else that of its alias, or its default."""
     sent = F.col("_fields")
-    omitted = sent[aliases[name]] if name in aliases else F.lit(DEFAULTS.get(name)).cast("string")
+    omitted = sent[ALIASES[name]] if name in ALIASES else F.lit(DEFAULTS.get(name)).cast("string")
     return F.when(F.array_contains("_names", name), sent[name]).otherwise(omitted)
 
 
@@ -72,7 +75,7 @@ def conform_traffic_feed(feed: DataFrame) -> DataFrame:
         feed.distinct()
         .withColumn("_fields", computed_once(F.from_json("payload", schema, _STRICT_JSON)))
         .withColumn("_names", F.json_object_keys("payload"))
-        .withColumns({name: _json_field(name, ALIASES) for name in TRAFFIC_FIELDS})
+        .withColumns({name: _json_field(name) for name in TRAFFIC_FIELDS})
         .withColumns({name: folded(name) for name in ("channel", "account_type")})
     )
     judged = _judged(messages, TRAFFIC_DAILY, TRAFFIC_FIELDS, F.when(~is_object, "malformed"))

@@ -79,7 +79,13 @@ def promotion_exposure_model(traffic: DataFrame, sales: SaleCalendar = STANDARD_
         is_boost_day("stat_date", folded("channel")).cast("long").alias("boost"),
         F.log("exposure").alias("level"),
     )
-    products = {"ss": (sale, sale), "bb": (boost, boost), "sb": (sale, boost), "sl": (sale, level), "bl": (boost, level)}
+    products = {
+        "ss": (sale, sale),
+        "bb": (boost, boost),
+        "sb": (sale, boost),
+        "sl": (sale, level),
+        "bl": (boost, level),
+    }
     contrasts = {"sale_varies": sale, "boost_varies": boost, "sum_varies": sale + boost, "gap_varies": sale - boost}
     channels = (
         days.groupBy("channel", "shop_id", "account_type")

@@ -85,12 +85,13 @@ def _open_vouchers(orders: DataFrame, cutoff: date, weeks: int, max_age: int) ->
     paid_on, redeemed_on = pay_date(orders), F.to_date("writeoff_time")
     closed_on = F.least(redeemed_on, F.to_date("refund_time"))
     day = F.date_sub(F.lit(cutoff), WEEK * F.col("weeks_back"))
+    age = F.least(F.datediff(day, paid_on), F.lit(max_age))
     channel = F.when(folded("channel").isin(*LISTED_VALUES["channel"]), folded("channel")).otherwise("other")
     return (
         paid_between(orders, None, cutoff)
         .withColumn("weeks_back", F.explode(F.lit(list(range(weeks + 1)))))
         .where((paid_on <= day) & (closed_on.isNull() | (closed_on > day)))
-        .groupBy("shop_id", "weeks_back", channel.alias("channel"), F.least(F.datediff(day, paid_on), F.lit(max_age)).alias("age"))
+        .groupBy("shop_id", "weeks_back", channel.alias("channel"), age.alias("age"))
         .agg(F.count("*").alias("vouchers"), F.count_if(redeemed_on <= F.date_add(day, WEEK)).alias("redeemed"))
     )
 
@@ -108,11 +109,12 @@ def redemption_load_forecast(
     past, now = F.col("weeks_back") > 0, F.col("weeks_back") == 0
     same_age = Window.partitionBy("age")
     chance_at_age = F.sum("redeemed").over(same_age) / F.sum("vouchers").over(same_age)
+    chance = (F.col("redeemed") + prior * chance_at_age) / (F.col("vouchers") + prior)
     chances = (
         vouchers.where(past)
         .groupBy("channel", "age")
         .agg(F.sum("vouchers").alias("vouchers"), F.sum("redeemed").alias("redeemed"))
-        .select("channel", "age", ((F.col("redeemed") + prior * chance_at_age) / (F.col("vouchers") + prior)).alias("chance"))
+        .select("channel", "age", chance.alias("chance"))
     )
     expected = F.col("vouchers") * F.coalesce("chance", F.lit(0.5))
     tendency = (total(F.when(past, F.col("redeemed"))) + prior) / (total(F.when(past, expected)) + prior)

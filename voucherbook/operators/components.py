@@ -32,7 +32,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node is either a centre or has just one edge, to its centre."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+    nodes = ends.groupBy("node").agg(F.sum("is_high").alias("smaller_neighbours"), F.count("*").alias("neighbours"))
+    return nodes.where("smaller_neighbours > 0 AND neighbours > 1").isEmpty()
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:

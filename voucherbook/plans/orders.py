@@ -26,7 +26,7 @@ def load_orders(warehouse: Warehouse, intake: DataFrame, events: DataFrame) -> D
     accepted = conform_table(screened.where(F.col("verdict") == ACCEPTED), ORDERS)
     with warehouse.load() as load:
         store_verdicts(load, screened)
-        return load.append(ORDERS, apply_notices(accepted, first_notices(events)).drop("changed"))
+        return load.append(ORDERS, apply_notices(accepted, first_notices(events)).drop("applied"))
 
 
 def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
@@ -35,17 +35,18 @@ def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
     Only pay dates with such an order are rewritten. Notices about orders that are not stored yet
     wait in ``voucher_event_waiting`` and are tried again by the next run.
     """
-    orders = with_missing_columns(warehouse.read(ORDERS), {"changed": "boolean"}).withColumnRenamed("changed", "before")
+    orders = with_missing_columns(warehouse.read(ORDERS), {"changed": "boolean"})
     pending = events.where(is_outcome_notice()).unionByName(warehouse.read(WAITING_NOTICES, VOUCHER_EVENT.columns))
     notices = materialize(first_notices(pending))
     # A first look at just the ids and times finds the days that have to be rewritten.
     noticed = apply_notices(orders.join(notices, "order_id", "left_semi"), notices)
-    matched = materialize(noticed.select("order_id", "pay_date", "changed"))
+    matched = materialize(noticed.select("order_id", "pay_date", "applied"))
     with warehouse.load() as load:
         load.replace(WAITING_NOTICES, pending.distinct().join(matched, "order_id", "left_anti").select(pending.columns))
-        if days := distinct_days(matched.where("changed"), "pay_date"):
+        if days := distinct_days(matched.where("applied"), "pay_date"):
             merged = apply_notices(orders.where(F.col("pay_date").isin(days)), notices)
-            load.replace_days(ORDERS, days, merged.withColumn("changed", F.greatest("changed", "before")).drop("before"))
+            marked = merged.withColumn("changed", F.col("applied") | F.col("changed").eqNullSafe(True))
+            load.replace_days(ORDERS, days, marked.drop("applied"))
 
 
 def repair_outcomes(warehouse: Warehouse) -> None:

@@ -16,7 +16,8 @@ from voucherbook.sources.scratch import materialize
 
 def _contradictions() -> dict[str, Column]:
     discount, subsidy, redeemed, refunded = (
-        F.coalesce(name, F.lit(0)) for name in ("merchant_discount", "platform_subsidy", "writeoff_gmv", "refund_amount")
+        F.coalesce(name, F.lit(0))
+        for name in ("merchant_discount", "platform_subsidy", "writeoff_gmv", "refund_amount")
     )
     paid, quantity = F.col("user_pay"), F.col("quantity")
     return {

@@ -34,11 +34,11 @@ def register_tables(warehouse: Warehouse, namespace: str) -> None:
     sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {home}")
     for table in WAREHOUSE_TABLES.values():
         name = _identifier(f"{namespace}.{table.name}")
-        partitioning = {LOAD_ID: "string"} | ({table.day: "date"} if table.day else {})
-        columns = ", ".join(f"{column} {data_type}" for column, data_type in {**table.columns, **partitioning}.items())
+        columns = ", ".join(f"{column} {data_type}" for column, data_type in table.stored_columns.items())
+        partitioning = f"{LOAD_ID}, {table.day}" if table.day else LOAD_ID
         sql(f"DROP TABLE IF EXISTS {name}")
         sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partitioning)}) "
+            f"CREATE TABLE {name} ({columns}, {LOAD_ID} string) USING parquet PARTITIONED BY ({partitioning}) "
             f"LOCATION {_literal(f'{warehouse.location}/{table.name}')}"
         )
         if folders := warehouse.folders(table.name):

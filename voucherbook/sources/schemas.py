@@ -30,6 +30,11 @@ class Table:
     parents: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     day: str | None = None
 
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The declared columns, followed by the partition column if it is not one of them."""
+        return {**self.columns, self.day: "date"} if self.day else dict(self.columns)
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers accept."""

@@ -74,7 +74,7 @@ class Warehouse:
             return self._scan(name, **entry)
         if columns is None and name not in WAREHOUSE_TABLES:
             raise KeyError(f"No table {name!r} has been published in {self.location}")
-        return no_rows(self.spark, columns or WAREHOUSE_TABLES[name].columns)
+        return no_rows(self.spark, columns or WAREHOUSE_TABLES[name].stored_columns)
 
     def folders(self, name: str) -> list[str]:
         """The table's current folders, relative to its own."""
@@ -175,8 +175,7 @@ class Load:
 
     def truncate(self, name: str) -> None:
         """Make a declared table empty."""
-        empty = _storable(name, no_rows(self.warehouse.spark, WAREHOUSE_TABLES[name].columns))
-        self.tables[name] = {"columns": dict(empty.dtypes), "folders": []}
+        self.tables[name] = {"columns": WAREHOUSE_TABLES[name].stored_columns, "folders": []}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""

@@ -112,6 +112,12 @@ def refund_alerts(warehouse: Warehouse, events: DataFrame, min_refunds: int = 3)
     return warehouse_sink(periods, warehouse, "refund_alerts", "update", REFUND_ALERTS.apply)
 
 
+def _timely_pairs(payments: DataFrame, redemptions: DataFrame, allowed: Column) -> DataFrame:
+    """An inner join, because Spark can split a hot order on either side only of that kind."""
+    paid = F.col("pay_time")
+    return payments.join(redemptions, "order_id").where(F.col("event_time").between(paid, paid + allowed))
+
+
 def redemption_match(
     warehouse: Warehouse, intake: DataFrame, events: DataFrame, within_hours: int = 360
 ) -> DataStreamWriter:
@@ -124,11 +130,6 @@ def redemption_match(
     allowed = F.make_dt_interval(hours=F.lit(within_hours))
     paid, redeemed = F.col("pay_time"), F.col("event_time")
 
-    def match(payments: DataFrame, redemptions: DataFrame, how: str) -> DataFrame:
-        in_time = (F.col("order_id") == F.col("voucher")) & redeemed.between(paid, paid + allowed)
-        pairs = payments.join(redemptions.withColumnRenamed("order_id", "voucher"), in_time, how)
-        return pairs.withColumns({"delay_seconds": seconds_between(paid, redeemed), WITHDRAWN: F.lit(False)})
-
     def write(load: Load, batch: DataFrame) -> None:
         arrived = materialize(batch, warehouse.spark)
         payments = load.append(SEEN_PAYMENTS, arrived.where(paid.isNotNull()).select(*_PAYMENT))
@@ -139,16 +140,21 @@ def redemption_match(
         earlier_redemptions = warehouse.read(SEEN_REDEMPTIONS, _REDEMPTION).where(
             redeemed >= payments.agg(F.min(paid)).scalar()
         )
-        late_matches = match(earlier_payments, redemptions, "inner")
-        no_longer_open = late_matches.select("intake_id", F.lit(True).alias(WITHDRAWN)).distinct()
+        prompt = _timely_pairs(payments, redemptions.unionByName(earlier_redemptions), allowed)
+        late = _timely_pairs(earlier_payments, redemptions, allowed)
+        still_open = payments.join(prompt.select("intake_id").distinct(), "intake_id", "left_anti")
+        no_longer_open = late.select("intake_id").distinct().withColumn(WITHDRAWN, F.lit(True))
         changes = (
-            match(payments, redemptions.unionByName(earlier_redemptions), "left")
-            .unionByName(late_matches)
+            prompt.unionByName(late)
+            .withColumn("delay_seconds", seconds_between(paid, redeemed))
+            .unionByName(still_open, allowMissingColumns=True)
+            .withColumn(WITHDRAWN, F.lit(False))
             .unionByName(no_longer_open, allowMissingColumns=True)
         )
         REDEMPTION_MATCHES.apply(load, changes)
 
-    payments = distinct_messages(intake.select(*_PAYMENT).dropna(), "intake_id")
-    redemptions = distinct_messages(events.where(_is(WRITEOFF)).select(*_REDEMPTION).dropna(), "event_id")
-    both = payments.unionByName(redemptions, allowMissingColumns=True)
-    return warehouse_sink(both, warehouse, "redemption_match", "append", write)
+    both_feeds = distinct_messages(intake.select(*_PAYMENT).dropna(), "intake_id").unionByName(
+        distinct_messages(events.where(_is(WRITEOFF)).select(*_REDEMPTION).dropna(), "event_id"),
+        allowMissingColumns=True,
+    )
+    return warehouse_sink(both_feeds, warehouse, "redemption_match", "append", write)
