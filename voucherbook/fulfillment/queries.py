@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherbook.fulfillment import redemptions, refunds, tier_history
+from voucherbook.fulfillment import actions, redemptions, refunds, tier_history
 from voucherbook.sources.tables import read_table
 
 
@@ -61,3 +61,13 @@ def refund_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of users and shops with repeated refunds between them, as leads for the risk team."""
     return refunds.refund_rings(read_table(spark, data_dir, "voucher_order"))
+
+
+def traffic_limit_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which poorly redeeming top sellers have sold more than they can serve, and should get less traffic."""
+    return actions.traffic_limit_list(read_table(spark, data_dir, "voucher_order"))
+
+
+def recoverable_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What impulse buying costs in each channel, measured against the same shops' sales through search."""
+    return actions.recoverable_refunds(read_table(spark, data_dir, "voucher_order"))

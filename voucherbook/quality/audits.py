@@ -14,21 +14,19 @@ from voucherbook.sources.schemas import TRAFFIC_COUNTS
 from voucherbook.sources.scratch import materialize
 
 
-def _contradictions() -> dict[str, Column]:
-    discount, subsidy, redeemed, refunded = (
-        F.coalesce(name, F.lit(0))
-        for name in ("merchant_discount", "platform_subsidy", "writeoff_gmv", "refund_amount")
-    )
-    paid, quantity = F.col("user_pay"), F.col("quantity")
+def _amount(name: str) -> Column:
+    return F.coalesce(name, F.lit(0))
+
+
+def _self_contradictions() -> dict[str, Column]:
+    paid = F.col("user_pay")
+    charge = F.col("deal_price") * F.col("quantity") - _amount("merchant_discount") - _amount("platform_subsidy")
     return {
-        "pay_formula": paid != F.greatest(F.col("deal_price") * quantity - discount - subsidy, F.lit(MINIMUM_CHARGE)),
+        "pay_formula": paid != F.greatest(charge, F.lit(MINIMUM_CHARGE)),
         "writeoff_flag": is_set("writeoff_status") != F.col("writeoff_time").isNotNull(),
         "refund_flag": is_set("refund_status") != F.col("refund_time").isNotNull(),
         "before_payment": F.least("writeoff_time", "refund_time") < F.col("pay_time"),
-        "above_payment": F.greatest(redeemed, refunded) > paid,
-        "foreign_sku": F.col("sku_shop_id") != F.col("shop_id"),
-        "above_cap": subsidy > quantity * F.col("platform_subsidy_cap"),
-        "double_submit": F.col("order_id") > F.col("first_order_id"),
+        "above_payment": F.greatest(_amount("writeoff_gmv"), _amount("refund_amount")) > paid,
     }
 
 
@@ -46,11 +44,20 @@ def order_consistency_audit(orders: DataFrame, sku: DataFrame) -> DataFrame:
         .where("submissions > 1")
     )
     deals = sku.select("sku_id", F.col("shop_id").alias("sku_shop_id"), "platform_subsidy_cap")
-    verdicts = F.array(*[F.when(broken, rule) for rule, broken in _contradictions().items()])
+    # Judging an order on its own first leaves the joins a few flags to carry instead of all its columns.
+    own_rules = _self_contradictions()
+    joined_rules = {
+        "foreign_sku": F.col("sku_shop_id") != F.col("shop_id"),
+        "above_cap": _amount("platform_subsidy") > F.col("quantity") * F.col("platform_subsidy_cap"),
+        "double_submit": F.col("order_id") > F.col("first_order_id"),
+    }
+    broken = F.array(*[F.when(F.col(rule), rule) for rule in (*own_rules, *joined_rules)])
     return (
-        orders.join(deals, "sku_id", "left")
+        orders.withColumns(own_rules)
         .join(repeated, submission, "left")
-        .select("order_id", F.explode(verdicts).alias("rule"), "shop_id")
+        .join(deals, "sku_id", "left")
+        .withColumns(joined_rules)
+        .select("order_id", F.explode(broken).alias("rule"), "shop_id")
         .where(F.col("rule").isNotNull())
     )
 

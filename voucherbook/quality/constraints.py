@@ -27,23 +27,30 @@ def any_too_long(columns: Sequence[str]) -> Column:
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that repeat or hold a null; text compares without case and trailing spaces.
 
-    ``distinct_rows`` tells harmless redeliveries from conflicts. Whole rows are compared only for
-    the offending keys, which a first pass finds from the key columns alone.
+    ``distinct_rows`` tells harmless redeliveries from conflicts. A first pass shuffles only a hash
+    of each key to find suspects; just their rows are then spelled out and compared.
     """
     types = dict(rows.dtypes)
-    parts = [folded(name) if types[name] == "string" else F.col(name).cast("string") for name in key]
-    keyed = rows.withColumn("key_text", F.concat_ws("|", *[F.coalesce(part, F.lit("NULL")) for part in parts]))
-    offenders = materialize(
-        keyed.groupBy("key_text")
-        .agg(F.count("*").alias("row_count"), F.bool_or(any_null(key)).alias("has_null"))
-        .where("row_count > 1 OR has_null")
+    parts = {
+        name: F.coalesce(folded(name) if types[name] == "string" else F.col(name).cast("string"), F.lit("NULL"))
+        for name in key
+    }
+    words = F.concat_ws("|", *[parts[name] for name in key if types[name] == "string"])
+    hashed = rows.withColumn("_hash", F.xxhash64(words, *[name for name in key if types[name] != "string"]))
+    suspects = materialize(
+        hashed.groupBy("_hash").agg(((F.count("*") > 1) | F.bool_or(any_null(key))).alias("suspect")).where("suspect")
     )
     return (
-        keyed.join(offenders, "key_text")
-        .distinct()
-        .groupBy(*offenders.columns)
-        .agg(F.count("*").alias("distinct_rows"))
-        .select("key_text", "row_count", "distinct_rows", "has_null")
+        hashed.join(suspects, "_hash", "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(F.concat_ws("|", *parts.values()).alias("key_text"))
+        .agg(
+            F.sum("_copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.bool_or(any_null(key)).alias("has_null"),
+        )
+        .where("row_count > 1 OR has_null")
     )
 
 

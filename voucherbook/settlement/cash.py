@@ -14,6 +14,7 @@ from voucherbook.settlement.ledger import (
     net_of_fees_and_refunds,
     platform_fees,
 )
+from voucherbook.sources.schemas import LEDGER_AMOUNTS
 
 
 def event_date_settlement(orders: DataFrame, fees: FeeRates = STANDARD_FEES) -> DataFrame:
@@ -40,11 +41,11 @@ def event_date_settlement(orders: DataFrame, fees: FeeRates = STANDARD_FEES) ->
     )
 
 
-def payout_carry_forward(ledger: DataFrame) -> DataFrame:
-    """Daily payouts when a negative settlement becomes debt that later days pay off.
+def _with_payouts(ledger: DataFrame) -> DataFrame:
+    """Add ``opening_debt``, ``payout`` and ``closing_debt``.
 
     Nothing is ever claimed back, so what a shop has received is the peak of its running balance,
-    and its debt is the distance below that peak. That turns the recurrence into two windows.
+    and its debt is the distance below that peak. That turns the recurrence into plain windows.
     """
     history = so_far(["shop_id"], "stat_date")
     received = F.greatest(F.max("balance").over(history), F.lit(0))
@@ -52,12 +53,26 @@ def payout_carry_forward(ledger: DataFrame) -> DataFrame:
         ledger.withColumn("balance", F.sum("settlement_amount").over(history).cast(MONEY))
         .withColumn("closing_debt", (received - F.col("balance")).cast(MONEY))
         .withColumn("opening_debt", F.lag("closing_debt", 1, 0).over(series(["shop_id"], "stat_date")))
-        .select(
-            "shop_id",
-            "stat_date",
-            F.col("settlement_amount").cast(MONEY),
-            "opening_debt",
-            F.greatest(F.col("settlement_amount") - F.col("opening_debt"), F.lit(0)).cast(MONEY).alias("payout"),
-            "closing_debt",
+        .withColumn("payout", F.greatest(F.col("settlement_amount") - F.col("opening_debt"), F.lit(0)).cast(MONEY))
+    )
+
+
+def payout_carry_forward(ledger: DataFrame) -> DataFrame:
+    """Daily payouts when a negative settlement becomes debt that later days pay off."""
+    return _with_payouts(ledger).select(
+        "shop_id", "stat_date", F.col("settlement_amount").cast(MONEY), "opening_debt", "payout", "closing_debt"
+    )
+
+
+def shop_monthly_statement(ledger: DataFrame) -> DataFrame:
+    """Per shop and calendar month: the debt brought forward, the ledger's amounts, payouts and the debt left."""
+    paid_down = F.col("settlement_amount") - F.col("payout")
+    return (
+        _with_payouts(ledger)
+        .groupBy("shop_id", F.trunc("stat_date", "month").alias("month_start"))
+        .agg(
+            F.min_by("opening_debt", "stat_date").alias("opening_debt"),
+            *[money_total(name).alias(name) for name in (*LEDGER_AMOUNTS, "payout")],
         )
+        .withColumn("closing_debt", (F.col("opening_debt") - paid_down).cast(MONEY))
     )

@@ -43,3 +43,8 @@ def event_date_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def payout_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's daily payout, after earlier negative days have been paid off."""
     return cash.payout_carry_forward(ledger.settlement_ledger(*read_tables(spark, data_dir, "voucher_order", "shop")))
+
+
+def shop_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement that each shop gets per month, from its sales down to what it was paid."""
+    return cash.shop_monthly_statement(ledger.settlement_ledger(*read_tables(spark, data_dir, "voucher_order", "shop")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherbook.shops import markets, rankings, trends
+from voucherbook.shops import growth, markets, rankings, trends
 from voucherbook.sources.tables import read_table, read_tables
 
 
@@ -41,3 +41,8 @@ def top_skus_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_cuisine_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market size for every combination and subtotal of district, cuisine and channel."""
     return markets.district_cuisine_totals(*read_tables(spark, data_dir, "voucher_order", "shop"))
+
+
+def shop_growth_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shop's 30-day change came from exposure, conversion, order value or redemption."""
+    return growth.shop_growth_breakdown(*read_tables(spark, data_dir, "voucher_order", "traffic_daily"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -26,12 +27,14 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        entries = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        return sorted(entry.getName() for entry in entries)
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names of the entries that start with ``prefix``."""
+        return [entry.getPath().getName() for entry in self._starting_with(prefix)]
+
+    def last_name(self, prefix: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        entries = self._starting_with(prefix)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -67,6 +70,10 @@ class Folder:
         finally:
             self._files.delete(made, True)
 
+    def _starting_with(self, prefix: str):
+        literal = re.sub(r"([][{}*?\\])", r"\\\1", f"{self.address}/{prefix}")
+        return self._files.globStatus(self._hadoop.Path(f"{literal}*")) or []
+
     def _new_subfolder(self, prefix: str):
         made = self._files.makeQualified(self._entry(f"{prefix}-{uuid4().hex}"))
         self._files.mkdirs(made)

@@ -30,6 +30,7 @@ from voucherbook.sources.scratch import materialize, scratch_path
 
 PUBLISHED = "_published"
 LOAD_ID = "load_id"
+_LOG_PREFIX = "load-"
 
 _publishing = Lock()
 
@@ -55,8 +56,8 @@ class Warehouse:
         self.spark = spark
         self.location = Folder(spark, str(location)).address
         self._log = Folder(spark, f"{self.location}/{PUBLISHED}")
-        numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
-        self._number = max(numbers, default=0)
+        newest = self._log.last_name(_LOG_PREFIX)
+        self._number = json.loads(self._log.read_text(newest))["number"] if newest else 0
         self._last_scans: dict[str, tuple[tuple, DataFrame]] = {}
 
     @classmethod
@@ -89,12 +90,8 @@ class Warehouse:
         unused = []
         for name, entry in self._contents()["tables"].items():
             used = {folder.split("/")[0] for folder in entry["folders"]}
-            found = Folder(self.spark, f"{self.location}/{name}").names()
-            unused += [
-                f"{self.location}/{name}/{folder}"
-                for folder in found
-                if folder.startswith(f"{LOAD_ID}=") and folder not in used
-            ]
+            found = Folder(self.spark, f"{self.location}/{name}").names(f"{LOAD_ID}=")
+            unused += [f"{self.location}/{name}/{folder}" for folder in found if folder not in used]
         return unused
 
     def compact(self, name: str) -> None:
@@ -228,12 +225,11 @@ class Load:
             return [folder]
         # Rebalancing gathers each day into few files but splits a day too large for one task.
         rows.hint("rebalance", day).write.partitionBy(day).parquet(path)
-        written = Folder(self.warehouse.spark, path).names()
-        return [f"{folder}/{entry}" for entry in written if entry.startswith(f"{day}=")]
+        return [f"{folder}/{entry}" for entry in Folder(self.warehouse.spark, path).names(f"{day}=")]
 
 
 def _log_name(number: int) -> str:
-    return f"{number:010d}.json"
+    return f"{_LOG_PREFIX}{number:010d}.json"
 
 
 def _storable(name: str, rows: DataFrame) -> DataFrame:
