@@ -15,7 +15,7 @@ from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.namespace import create_warehouse, describe_tables, register_tables
 from voucherbook.sources.schemas import TRAFFIC_DAILY, WAREHOUSE_TABLES
 from voucherbook.sources.scratch import materialize, scratch_path, scratch_scope
-from voucherbook.sources.tables import load_table, read_table, scan_table
+from voucherbook.sources.tables import load_table, read_table, scan_database, scan_table
 from voucherbook.sources.warehouse import ConcurrentLoadError, Warehouse
 
 
@@ -48,6 +48,16 @@ def test_orders_survive_every_file_format(spark, odd_dir, tmp_path, file_format)
     assert_same_rows(scan_table(spark, "voucher_order", path, file_format).collect(), orders.collect())
 
 
+def test_database_table_is_read_in_key_ranges_and_conformed(spark):
+    reader = Mock()
+    reader.options.return_value = reader
+    reader.load.return_value = spark.sql("SELECT 7 AS shop_id, true AS is_chain")
+    shops = scan_database(Mock(read=reader), "shop", "jdbc:none", "shops", bounds=(1, 99), partitions=4)
+    assert texts(shops, "shop_id", "is_chain", "has_agreement") == [("7", "1", "0")]
+    reader.options.assert_any_call(partitionColumn="shop_id", lowerBound="1", upperBound="99")
+    reader.load.assert_called_once_with(format="jdbc", numPartitions=4)
+
+
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     # Random runs of the characters that CSV readers trip over, made up for the test.
     draw = random.Random(5)

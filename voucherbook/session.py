@@ -18,8 +18,11 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Recording a Python call site for every column expression slows down building a plan.
+    # Streams, daily closes and model fits run many small plans. These cut the fixed cost of each:
+    # no call site per Python expression, no class loader per session, and generated code is kept.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

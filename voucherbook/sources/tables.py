@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from voucherbook.sources.conform import conform_table
 from voucherbook.sources.csv_files import read_csv
 from voucherbook.sources.files import Folder
 from voucherbook.sources.schemas import TABLES, WAREHOUSE_TABLES
@@ -17,6 +20,20 @@ def scan_table(spark: SparkSession, name: str, path: str, file_format: str = "pa
     return spark.read.load(path, format=file_format, schema=TABLES[name].ddl, mode="FAILFAST")
 
 
+def scan_database(
+    spark: SparkSession, name: str, url: str, source: str, bounds: tuple[Any, Any], partitions: int, **options: str
+) -> DataFrame:
+    """Read the table ``source`` of a JDBC database, such as MySQL, as the table ``name``.
+
+    The range ``bounds`` of the first key column is divided among ``partitions`` connections; rows
+    outside it are still read. ``options``, such as credentials, go to Spark's JDBC reader.
+    """
+    lower, upper = map(str, bounds)
+    reader = spark.read.options(url=url, dbtable=source, preferTimestampNTZ=True, **options)
+    split = reader.options(partitionColumn=TABLES[name].key[0], lowerBound=lower, upperBound=upper)
+    return conform_table(split.load(format="jdbc", numPartitions=partitions), name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table from a warehouse, or from a plain folder that holds it as ``NAME.parquet``."""
     if name in WAREHOUSE_TABLES and Folder(spark, str(data_dir)).holds(PUBLISHED):

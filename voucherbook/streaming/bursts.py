@@ -6,7 +6,7 @@ bursts of the same users, so a late order can extend a burst or unite two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,7 +34,7 @@ BURSTS = KeyedTable(
 )
 
 
-def _combined() -> list:
+def _combined() -> list[Column]:
     """Aggregates that make one burst of several."""
     first = F.min(F.struct("burst_start", "first_order_id", "first_channel"))
     return [
@@ -65,13 +65,13 @@ def _fragments(orders: DataFrame, gap_minutes: int) -> DataFrame:
     return singles.groupBy("user_id", F.to_date("burst_start"), slot).agg(*_combined()).select(*BURSTS.columns)
 
 
-def _changes(fragments: DataFrame, stored: DataFrame, gap_minutes: int) -> DataFrame:
+def _changes(fragments: DataFrame, stored: DataFrame, gap: Column) -> DataFrame:
     """The bursts that contain a new fragment, and as withdrawn the stored ones that they swallow."""
     timeline = Window.partitionBy("user_id").orderBy("burst_start", "first_order_id")
     reach = F.max("burst_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     return (
-        pieces.withColumn("opens", F.col("burst_start") > reach + F.make_dt_interval(mins=F.lit(gap_minutes)))
+        pieces.withColumn("opens", F.col("burst_start") > reach + gap)
         .withColumn("burst", F.count_if("opens").over(timeline))
         .groupBy("user_id", "burst")
         .agg(
@@ -87,11 +87,14 @@ def _changes(fragments: DataFrame, stored: DataFrame, gap_minutes: int) -> DataF
 
 def purchase_bursts(warehouse: Warehouse, orders: DataFrame, gap_minutes: int = 30) -> DataStreamWriter:
     """Keep in ``BURSTS`` each user's runs of orders that lie at most ``gap_minutes`` apart."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def write(load: Load, batch: DataFrame) -> None:
         fragments = materialize(_fragments(batch, gap_minutes), warehouse.spark)
-        stored = BURSTS.read(warehouse, among=fragments.select("user_id"))
-        BURSTS.apply(load, _changes(fragments, stored, gap_minutes))
+        # A burst's end only ever moves later, so one that is recent enough stays so.
+        recent = F.col("burst_end") >= fragments.agg(F.min("burst_start") - gap).scalar()
+        stored = BURSTS.read(warehouse, lambda rows: rows.where(recent).join(fragments, "user_id", "left_semi"))
+        BURSTS.apply(load, _changes(fragments, stored, gap))
 
     purchases = orders.where(F.col("user_id").isNotNull()).select(
         "user_id", "pay_time", "order_id", "channel", "user_pay", "refund_status"

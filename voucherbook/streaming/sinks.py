@@ -82,26 +82,33 @@ class KeyedTable:
     key: tuple[str, ...]
     compact_every: int = 50
 
-    def read(self, warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; if ``among`` is given, only those matching it on its columns, part of the key."""
-        changes = warehouse.read(self.name, {**self.columns, WITHDRAWN: "boolean", _VERSION: "int"})
-        if among is not None:
-            changes = changes.join(among, among.columns, "left_semi")
+    def read(self, warehouse: Warehouse, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows.
+
+        ``narrow`` filters the stored rows before the newest are picked, which saves shuffling the
+        rest. If it keeps a row, it must keep all later rows of that key.
+        """
+        changes = narrow(warehouse.read(self.name, self._stored_columns))
         if len(warehouse.folders(self.name)) > 1:
             changes = newest_per_key(changes, self.key, [_VERSION])
         return changes.where(~F.col(WITHDRAWN)).select(*self.columns)
 
     def apply(self, load: Load, changes: DataFrame) -> None:
         """Insert or replace one row per key, or remove the key where a ``WITHDRAWN`` column is true."""
-        version = len(load.warehouse.folders(self.name))
+        version = (load.warehouse.progress(self._version_record) or 0) + 1
+        load.record(self._version_record, version)
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in changes.columns else F.lit(False)
-        changes = changes.select(
-            *[F.col(name).cast(data_type) for name, data_type in self.columns.items()],
-            withdrawn.alias(WITHDRAWN),
-            F.lit(version).alias(_VERSION),
-        )
-        earlier = load.warehouse.read(self.name, dict(changes.dtypes)) if version >= self.compact_every else None
-        written = load.append(self.name, changes)
-        if earlier is not None:
-            current = newest_per_key(earlier.unionByName(written), self.key, [_VERSION]).where(~F.col(WITHDRAWN))
-            load.replace(self.name, current.withColumn(_VERSION, F.lit(0)))
+        marked = changes.withColumns({WITHDRAWN: withdrawn, _VERSION: F.lit(version)})
+        typed = marked.select([F.col(name).cast(data_type) for name, data_type in self._stored_columns.items()])
+        written = load.append(self.name, typed)
+        if len(load.warehouse.folders(self.name)) >= self.compact_every:
+            everything = load.warehouse.read(self.name).unionByName(written)
+            load.replace(self.name, newest_per_key(everything, self.key, [_VERSION]).where(~F.col(WITHDRAWN)))
+
+    @property
+    def _stored_columns(self) -> dict[str, str]:
+        return {**self.columns, WITHDRAWN: "boolean", _VERSION: "bigint"}
+
+    @property
+    def _version_record(self) -> str:
+        return f"{self.name}_version"
