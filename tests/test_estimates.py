@@ -38,9 +38,8 @@ def test_rolling_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_rolling_buyers_stay_accurate_when_the_sketch_is_full(spark):
-    orders = spark.range(600_000).selectExpr(
-        "1L AS shop_id", "id div 2 AS user_id", "timestamp_ntz'2025-01-01' + make_dt_interval(int(id % 3)) AS pay_time"
-    )
+    pay_time = "timestamp_ntz'2025-01-01' + make_dt_interval(int(id % 3)) AS pay_time"
+    orders = spark.range(600_000).selectExpr("id AS order_id", "1L AS shop_id", "id div 2 AS user_id", pay_time)
     estimates = buyers.approx_rolling_buyers(orders, table(spark, "shop", {})).orderBy("dt").collect()
     assert [round(row.buyers_30d / 100_000, 1) for row in estimates] == [2.0, 3.0, 3.0]
 

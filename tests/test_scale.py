@@ -7,15 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, sample_dir
+from tests.support import assert_same_rows, executed_plan, sample_dir
 from voucherbook.catalog import all_queries
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import recent_orders
 from voucherbook.plans.publishing import STANDARD_REPORTS
 from voucherbook.pricing.prices import price_orders
 from voucherbook.quality.audits import order_audit_sample, order_consistency_audit
 from voucherbook.quality.constraints import check_foreign_key
 from voucherbook.reports import queries as reports
-from voucherbook.sources.scratch import materialize
 from voucherbook.sources.tables import load_table, read_table, read_tables
 
 
@@ -56,18 +56,34 @@ def test_orphans_are_counted_before_they_are_looked_up(spark, odd_dir):
     assert plan.index("Join") < plan.index("partial_count")
 
 
-def test_hot_deal_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, configure):
-    orders, sku = read_tables(spark, sample_dir("sf0.01"), "voucher_order", "sku")
-    hot_deal = F.when(F.col("order_id") % 2 == 0, sku.first().sku_id).otherwise(F.col("sku_id"))
-    skewed = materialize(orders.withColumns({"sku_id": hot_deal, "offered_subsidy": F.lit(1)}).repartition(8))
+@pytest.fixture
+def no_broadcasts(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": "40",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    for lookup in (price_orders, order_consistency_audit):
-        assert re.search(r"skew=true\) \[sku_id", final_plan(lookup(skewed, sku)))
+
+
+def largest_partition_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_lookup_equals_a_join_but_spreads_hot_and_null_keys(spark, no_broadcasts, how):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key")
+    table = spark.range(0, 9000, 7).selectExpr("int(id) AS key", "-id AS value")
+    found, joined = lookup(rows, table, ["key"], spread_by=["id"], how=how), rows.join(table, "key", how)
+    assert_same_rows(found.collect(), joined.collect())
+    assert largest_partition_share(found) < 0.12 < 0.33 < largest_partition_share(joined)
+
+
+def test_hot_deal_is_spread_when_the_catalogue_is_too_large_to_broadcast(spark, no_broadcasts):
+    orders, sku = read_tables(spark, sample_dir("sf0.01"), "voucher_order", "sku")
+    hot_deal = F.when(F.col("order_id") % 2 == 0, sku.first().sku_id).otherwise(F.col("sku_id"))
+    skewed = orders.withColumns({"sku_id": hot_deal, "offered_subsidy": F.lit(1)})
+    for job in (price_orders, order_consistency_audit):
+        assert largest_partition_share(job(skewed, sku)) < 0.15

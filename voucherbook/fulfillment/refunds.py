@@ -10,6 +10,7 @@ from voucherbook.functions.money import money_total
 from voucherbook.functions.outcomes import order_count, refund_stage, refunded_unredeemed
 from voucherbook.functions.ratios import fraction
 from voucherbook.operators.components import connected_components
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import latest_pay_date, pay_date
 from voucherbook.sources.scratch import materialize
 
@@ -61,7 +62,8 @@ def refund_reason_breakdown(orders: DataFrame) -> DataFrame:
         .withColumn("order_share", fraction("refund_orders", F.sum(ties * F.col("refund_orders")).over(stage)))
         .withColumn("reason_rank", F.sum(ties).over(stage.orderBy(F.desc("refund_orders"))) - ties + 1)
     )
-    return reasons.join(levels, [*group, "refund_orders"]).select(*reasons.columns, "order_share", "reason_rank")
+    ranked = lookup(reasons, levels, [*group, "refund_orders"], spread_by=["reason"])
+    return ranked.select(*reasons.columns, "order_share", "reason_rank")
 
 
 def refund_rings(orders: DataFrame, min_refunds: int = 3) -> DataFrame:
@@ -79,16 +81,17 @@ def refund_rings(orders: DataFrame, min_refunds: int = 3) -> DataFrame:
     users = materialize(
         links.groupBy("user_id").agg(F.min("shop_id").alias("node"), money_total("refunded").alias("refunded"))
     )
-    components = connected_components(links.join(users, "user_id").select("shop_id", "node"))
+    attached = lookup(links, users, ["user_id"], spread_by=["shop_id"])
+    components = connected_components(attached.select("shop_id", "node"))
 
     shops = links.select(F.col("shop_id").alias("member_id"), F.col("shop_id").alias("node")).distinct()
-    members = materialize(
+    everyone = (
         users.withColumnRenamed("user_id", "member_id")
         .withColumn("member_type", F.lit("user"))
         .unionByName(shops.withColumn("member_type", F.lit("shop")), allowMissingColumns=True)
-        .join(components, "node", "left")
-        .select("member_type", "member_id", F.coalesce("component", "node").alias("ring_id"), "refunded")
     )
+    placed = lookup(everyone, components, ["node"], spread_by=["member_id"])
+    members = materialize(placed.withColumn("ring_id", F.coalesce("component", "node")))
     rings = materialize(
         members.groupBy("ring_id").agg(
             F.count_if(F.col("member_type") == "user").alias("ring_users"),
@@ -96,4 +99,5 @@ def refund_rings(orders: DataFrame, min_refunds: int = 3) -> DataFrame:
             money_total("refunded").alias("ring_refund_amount"),
         )
     )
-    return members.join(rings, "ring_id").select("member_type", "member_id", *rings.columns)
+    described = lookup(members, rings, ["ring_id"], spread_by=["member_id"])
+    return described.select("member_type", "member_id", *rings.columns)

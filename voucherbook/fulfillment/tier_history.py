@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import total
 from voucherbook.functions.money import cents, from_cents, money_total
 from voucherbook.functions.outcomes import order_amounts
 from voucherbook.functions.ratios import fraction
-from voucherbook.operators.periods import fill_quiet_days, latest_pay_date, pay_date, recent_orders, series
+from voucherbook.operators.periods import fill_quiet_days, latest_pay_date, pay_date, recent_orders, series, so_far
 from voucherbook.reports.tiers import FULFILMENT_GAP, tier_shops
 
 NO_SALES = 0
@@ -22,12 +22,19 @@ def rolling_shop_quadrant(orders: DataFrame, days: int = 30) -> DataFrame:
     )
     # A shop stays in the ranking until its last sale drops out of the period.
     in_ranking = F.least(F.date_add("dt", days - 1), latest_pay_date(orders))
-    period = Window.partitionBy("shop_id").orderBy(F.unix_date("dt")).rangeBetween(1 - days, Window.currentRow)
-    totals = fill_quiet_days(daily, ["shop_id"], in_ranking).select(
-        "dt",
-        "shop_id",
-        from_cents(F.sum("paid").over(period)).alias("pay_gmv_30d"),
-        from_cents(F.sum("redeemed").over(period)).alias("writeoff_gmv_30d"),
+    # Each day adds its own amount and drops the one that leaves the period. Counting back by rows is
+    # safe, because a series has a gap only after a whole period of zeros.
+    steps = {name: F.col(name) - F.lag(name, days, 0).over(series(["shop_id"])) for name in ("paid", "redeemed")}
+    history = so_far(["shop_id"])
+    totals = (
+        fill_quiet_days(daily, ["shop_id"], in_ranking)
+        .withColumns(steps)
+        .select(
+            "dt",
+            "shop_id",
+            from_cents(F.sum("paid").over(history)).alias("pay_gmv_30d"),
+            from_cents(F.sum("redeemed").over(history)).alias("writeoff_gmv_30d"),
+        )
     )
     return tier_shops(totals, period="dt").select(
         "dt",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.ingest.quarantine import quarantine
+from voucherbook.operators.lookup import lookup
 from voucherbook.pricing.prices import price_orders
 from voucherbook.quality.constraints import any_null, any_too_long
 from voucherbook.sources.schemas import ORDER_INTAKE
@@ -29,12 +30,11 @@ def screen_intake(intake: DataFrame, orders: DataFrame, shop: DataFrame, sku: Da
         .when(F.col("sku_shop_id").isNull(), "unknown_sku")
         .when(F.col("user_pay").isNull(), "unpriceable")
     )
-    messages = materialize(
-        price_orders(intake.groupBy(*intake.columns).agg(F.count("*").alias("copies")), sku)
-        .join(shop.select("shop_id", F.lit(True).alias("_known_shop")), "shop_id", "left")
-        .withColumn("verdict", fault)
-        .drop("_known_shop", "sku_shop_id")
-    )
+    priced = price_orders(intake.groupBy(*intake.columns).agg(F.count("*").alias("copies")), sku)
+    shops = shop.select("shop_id", F.lit(True).alias("_known_shop"))
+    located = lookup(priced, shops, ["shop_id"], spread_by=["intake_id"], source=intake)
+    messages = materialize(located.withColumn("verdict", fault).drop("_known_shop", "sku_shop_id"))
+
     claims = messages.where(F.col("verdict").isNull()).groupBy("order_id").agg(F.min("intake_id").alias("_first"))
     # Probing the stored ids with the claims lets a small feed pass without shuffling the order table.
     taken = orders.select("order_id").join(claims, "order_id", "left_semi")
@@ -44,8 +44,8 @@ def screen_intake(intake: DataFrame, orders: DataFrame, shop: DataFrame, sku: Da
         .when(F.col("_first") < F.col("intake_id"), "repeated_order")
         .otherwise(ACCEPTED)
     )
-    judged = messages.join(open_claims, "order_id", "left").withColumn("verdict", F.coalesce("verdict", outcome))
-    return materialize(judged.drop("_first"))
+    claimed = lookup(messages, open_claims, ["order_id"], spread_by=["intake_id"])
+    return materialize(claimed.withColumn("verdict", F.coalesce("verdict", outcome)).drop("_first"))
 
 
 def store_verdicts(load: Load, screened: DataFrame) -> None:

@@ -14,6 +14,7 @@ from voucherbook.functions.money import money_total
 from voucherbook.functions.outcomes import order_amounts, order_count
 from voucherbook.functions.ratios import fraction
 from voucherbook.operators.keyed import newest_per_key
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.ordered import Running, latest, number_rows, with_running
 from voucherbook.operators.periods import pay_date
 from voucherbook.settlement.ledger import DAILY_AMOUNTS
@@ -65,8 +66,7 @@ def gmv_by_terms_at_payment(orders: DataFrame, shop: DataFrame, updates: DataFra
         F.col("dt").cast("timestamp_ntz")
     )
     sales = (
-        orders.withColumn("dt", pay_date(orders))
-        .join(update_days, ["shop_id", "dt"], "left")
+        lookup(orders.withColumn("dt", pay_date(orders)), update_days, ["shop_id", "dt"], spread_by=["order_id"])
         .groupBy("shop_id", moment.alias("moment"))
         .agg(order_count(), *order_amounts())
     )

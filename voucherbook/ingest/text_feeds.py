@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import computed_once, folded
+from voucherbook.operators.lookup import lookup
 from voucherbook.quality.constraints import any_null
 from voucherbook.sources.schemas import ALIASES, DEFAULTS, MAX_LENGTH, SKU, TRAFFIC_DAILY, Table
 
@@ -95,11 +96,11 @@ def read_sku_upload(upload: DataFrame) -> DataFrame:
     return _judged(lines, SKU, UPLOAD_FIELDS, unreadable).select(*upload.columns, "status", *UPLOAD_FIELDS)
 
 
-def refuse_unknown_shops(messages: DataFrame, shop: DataFrame) -> DataFrame:
+def refuse_unknown_shops(messages: DataFrame, message_id: str, shop: DataFrame) -> DataFrame:
     """Give otherwise good messages about a shop that does not exist the status ``unknown_shop``."""
     unknown = (F.col("status") == OK) & F.col("_known").isNull()
     return (
-        messages.join(shop.select("shop_id", F.lit(True).alias("_known")), "shop_id", "left")
+        lookup(messages, shop.select("shop_id", F.lit(True).alias("_known")), ["shop_id"], spread_by=[message_id])
         .withColumn("status", F.when(unknown, "unknown_shop").otherwise(F.col("status")))
         .select(messages.columns)
     )

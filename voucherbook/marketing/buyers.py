@@ -9,6 +9,7 @@ from voucherbook.functions.columns import folded
 from voucherbook.functions.dates import week_start
 from voucherbook.functions.money import money_total
 from voucherbook.functions.ratios import fraction
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import latest_pay_date, pay_date, so_far
 
 
@@ -53,9 +54,9 @@ def approx_rolling_buyers(orders: DataFrame, shop: DataFrame, days: int = 30, pr
     Buyers go once into a HyperLogLog sketch per district and day, and periods merge those sketches.
     With ``2 ** 14`` registers the standard error is 0.8%.
     """
+    purchases, districts = orders.where(F.col("user_id").isNotNull()), shop.select("shop_id", folded("district"))
     daily = (
-        orders.where(F.col("user_id").isNotNull())
-        .join(shop.select("shop_id", folded("district")), "shop_id")
+        lookup(purchases, districts, ["shop_id"], spread_by=["order_id"], how="inner")
         .groupBy("district", pay_date(orders).alias("day"))
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("user_id", precision).alias("buyers"))
     )

@@ -11,6 +11,7 @@ from voucherbook.functions.columns import folded, is_set, total
 from voucherbook.functions.dates import STANDARD_SALES, SaleCalendar
 from voucherbook.functions.money import money_total
 from voucherbook.functions.ratios import fraction
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.ordered import Running, number_rows, with_running
 from voucherbook.operators.periods import pay_date, recent_orders
 from voucherbook.pricing.prices import SUBSIDY_CAP_RATE
@@ -58,15 +59,14 @@ def subsidy_budget_allocation(
     the budget over the others. No such guess exceeds the true level and one of them equals it, so
     the level is their maximum and needs no iteration.
     """
+    recent = recent_orders(orders, days)
+    sold = recent.groupBy("shop_id", "sku_id").agg(
+        F.count_if(is_set("writeoff_status")).alias("redemptions"),
+        F.sum(F.col("original_price") * F.col("quantity")).alias("list_value"),
+        money_total("platform_subsidy").alias("subsidy"),
+    )
     deals = (
-        recent_orders(orders, days)
-        .groupBy("shop_id", "sku_id")
-        .agg(
-            F.count_if(is_set("writeoff_status")).alias("redemptions"),
-            F.sum(F.col("original_price") * F.col("quantity")).alias("list_value"),
-            money_total("platform_subsidy").alias("subsidy"),
-        )
-        .join(shop, "shop_id")
+        lookup(sold, shop.select("shop_id", "district"), ["shop_id"], spread_by=["sku_id"], how="inner", source=recent)
         .groupBy(folded("district"), "sku_id")
         .agg(
             F.sum("redemptions").alias("redemptions"),
@@ -88,12 +88,11 @@ def subsidy_budget_allocation(
         F.col("budget") - F.coalesce("full_caps", F.lit(0)), F.col("weight") - F.coalesce("full_weight", F.lit(0))
     )
     levels = materialize(
-        with_running(numbered, ["district"], already_full)
-        .join(districts, "district")
+        with_running(lookup(numbered, districts, ["district"], spread_by=["sku_id"]), ["district"], already_full)
         .groupBy("district", "budget")
         .agg(F.coalesce(F.max(guess), F.lit(0.0)).alias("level"))
     )
-    return numbered.join(levels, "district").select(
+    return lookup(numbered, levels, ["district"], spread_by=["sku_id"]).select(
         "district",
         "sku_id",
         "redemptions",

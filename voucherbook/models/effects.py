@@ -9,6 +9,7 @@ from voucherbook.functions.columns import folded
 from voucherbook.functions.dates import STANDARD_SALES, SaleCalendar, is_boost_day
 from voucherbook.functions.outcomes import order_count, writeoff_count
 from voucherbook.functions.ratios import fraction
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import pay_date
 from voucherbook.sources.scratch import materialize
 
@@ -49,7 +50,8 @@ def shop_adjusted_redemption(orders: DataFrame, sweeps: int = 10) -> DataFrame:
                 .withColumn("date_factor", _fitted_factor("dt", F.col("weight") * F.col("channel_factor")))
                 .select(*grid, "channel_factor", "date_factor")
             )
-            fitted = cells.join(factors, grid).withColumn("shop_factor", _fitted_factor("shop_id", expected))
+            weighted = lookup(cells, factors, grid, spread_by=["shop_id"])
+            fitted = weighted.withColumn("shop_factor", _fitted_factor("shop_id", expected))
         return materialize(
             fitted.groupBy("shop_id").agg(
                 F.sum("pay_orders").alias("pay_orders"),

@@ -18,6 +18,7 @@ from voucherbook.fulfillment.refunds import REFUND_HORIZON_DAYS
 from voucherbook.functions.columns import folded, is_set, total
 from voucherbook.functions.dates import STANDARD_SALES
 from voucherbook.functions.outcomes import refunded_unredeemed
+from voucherbook.operators.lookup import lookup
 from voucherbook.sources.schemas import CREATOR_LEVELS, LISTED_VALUES
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Warehouse
@@ -40,7 +41,8 @@ def label() -> Column:
 
 def _with_context(orders: DataFrame, shop: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
     shops = materialize(shop.select("shop_id", "is_chain").join(records["shop_id"], "shop_id", "full"))
-    return orders.join(shops, "shop_id", "left").join(records["user_id"], "user_id", "left")
+    located = lookup(orders, shops, ["shop_id"], spread_by=["order_id"])
+    return lookup(located, records["user_id"], ["user_id"], spread_by=["order_id"], source=orders)
 
 
 def _features(base_rate: float, leave_out_own: bool) -> dict[str, Column]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from voucherbook.functions.columns import folded, is_set, total
 from voucherbook.functions.dates import STANDARD_SALES, SaleCalendar
 from voucherbook.functions.ratios import fraction
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import paid_between, pay_date
 from voucherbook.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: da
     """Per shop: sale-day outcomes, what exposure alone would explain of them, and its ordinary business."""
     on_sale, promoted = F.col("on_sale"), is_set("is_activity_sku")
     kinds = {"promoted": promoted, "ordinary": ~promoted}
-    deals = (
+    sold = (
         paid_between(orders, None, through)
         .groupBy("shop_id", "sku_id", sales.is_sale_day(pay_date(orders)).alias("on_sale"))
         .agg(
@@ -49,8 +50,9 @@ def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: da
             F.sum("quantity").alias("units"),
             F.min(pay_date(orders)).alias("first_sale"),
         )
-        .join(sku.select("sku_id", "is_activity_sku", "platform_subsidy_cap"), "sku_id", "left")
     )
+    terms = sku.select("sku_id", "is_activity_sku", "platform_subsidy_cap")
+    deals = lookup(sold, terms, ["sku_id"], spread_by=["shop_id"], source=orders)
     shops = deals.groupBy("shop_id").agg(
         *[
             total(F.when(is_kind & days, F.col(outcome))).alias(f"{kind}_{outcome}_{period}")
@@ -140,7 +142,7 @@ def subsidy_uplift(
     gain = F.when(has_room, baseline * (F.col("redeemed_lift") - 1)).otherwise(0.0)
     cost = F.col("full_subsidy") * F.greatest("orders_lift", F.lit(1.0)) - F.col("usual_subsidy")
     return (
-        evidence.join(materialize(cuisines), "biz_type")
+        lookup(evidence, materialize(cuisines), ["biz_type"], spread_by=["shop_id"])
         .withColumns({f"{name}_lift": lift(name, F.col(f"{name}_lift")) for name in _OUTCOMES})
         .select(
             "shop_id",

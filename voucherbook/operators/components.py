@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
 
 
@@ -19,13 +20,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own least neighbour."""
     onward = materialize(_least_neighbours(edges).withColumnRenamed("high", "low"))
-    return edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(edges, onward, ["low"], spread_by=["high"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the least of them."""
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(materialize(_least_neighbours(edges)), "high")
+    joined = lookup(edges, materialize(_least_neighbours(edges)), ["high"], spread_by=["low"])
     return joined.select(other.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from voucherbook.sources.scratch import materialize
 
-# Buckets are about a thousandth of their value wide. Fewer than 90,000 cover the whole value
-# type, and a bucket holds few distinct values because decimals have a fixed number of places.
-_BUCKETS_PER_LOG_UNIT = 1024
+# A bucket is about 0.4% of its value wide. Fewer than 22,000 cover the whole value type, and each
+# holds a limited number of distinct values because decimals have a fixed number of places.
+_BUCKETS_PER_LOG_UNIT = 256
 _VALUE = "decimal(24,6)"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import ColumnOrName
+from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
 
 POSITION = "_position"
@@ -110,7 +111,9 @@ def with_rank(
     return started.withColumn(name, F.col("_tie_start")[POSITION] - F.col("_group_start") + 1).drop(*starts)
 
 
-def with_dense_rank(rows: DataFrame, columns: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def with_dense_rank(
+    rows: DataFrame, columns: Sequence[str], order: Sequence[Column], name: str, row_id: str
+) -> DataFrame:
     """Rank all rows by an ``order`` over their non-null ``columns``; ties leave no gaps."""
     levels = number_rows(rows.select(*columns).distinct(), order)
-    return rows.join(levels.withColumnRenamed(POSITION, name), list(columns))
+    return lookup(rows, levels.withColumnRenamed(POSITION, name), columns, spread_by=[row_id])

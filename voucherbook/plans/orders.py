@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voucherbook.ingest.intake import ACCEPTED, screen_intake, store_verdicts
 from voucherbook.ingest.notices import apply_notices, first_notices, is_outcome_notice
+from voucherbook.operators.lookup import lookup
 from voucherbook.pricing.lifecycle import order_lifecycle
 from voucherbook.sources.conform import conform_table, with_missing_columns
 from voucherbook.sources.schemas import VOUCHER_EVENT, VOUCHER_ORDER
@@ -41,8 +42,9 @@ def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
     # A first look at just the ids and times finds the days that have to be rewritten.
     noticed = apply_notices(orders.join(notices, "order_id", "left_semi"), notices)
     matched = materialize(noticed.select("order_id", "pay_date", "applied"))
+    placed = lookup(pending.distinct(), matched, ["order_id"], spread_by=["event_id"], source=pending)
     with warehouse.load() as load:
-        load.replace(WAITING_NOTICES, pending.distinct().join(matched, "order_id", "left_anti").select(pending.columns))
+        load.replace(WAITING_NOTICES, placed.where(F.col("pay_date").isNull()).select(pending.columns))
         if days := distinct_days(matched.where("applied"), "pay_date"):
             merged = apply_notices(orders.where(F.col("pay_date").isin(days)), notices)
             marked = merged.withColumn("changed", F.col("applied") | F.col("changed").eqNullSafe(True))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.ingest.quarantine import quarantine_name
+from voucherbook.operators.lookup import lookup
 from voucherbook.plans.closing import CLOSED_THROUGH
 from voucherbook.plans.concurrency import run_together
 from voucherbook.quality.constraints import any_null, check_foreign_key
@@ -42,7 +43,7 @@ def _with_rejection(rows: DataFrame, table: Table, parents: Mapping[str, DataFra
     for key, (parent,) in table.parents.items():
         reason = f"unknown_{parent}"
         orphans = check_foreign_key(rows, parents[parent], key).toDF(key, reason)
-        marked = marked.join(materialize(orphans), key, "left")
+        marked = lookup(marked, materialize(orphans), [key], spread_by=table.key, source=rows)
         rejection = rejection.when(F.col(reason).isNotNull(), reason)
     return marked.select(*table.columns, rejection.alias("rejection"))
 

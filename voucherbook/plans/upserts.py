@@ -57,9 +57,11 @@ def _merge(load: Load, table: Table, messages: DataFrame, version: Sequence[str]
     load.upsert(table.name, changes)
 
 
-def _sound_messages(load: Load, feed: Table, judged: DataFrame) -> DataFrame:
+def _sound_messages(load: Load, feed: Table, judged: DataFrame, shop_must_exist: bool) -> DataFrame:
     """Quarantine the messages whose status is not ``ok`` and return the others."""
     messages = materialize(judged)
+    if shop_must_exist:
+        messages = refuse_unknown_shops(messages, feed.key[0], load.warehouse.read(SHOP.name))
     quarantine(load, feed.name, messages.where(F.col("status") != OK))
     return messages.where(F.col("status") == OK)
 
@@ -72,14 +74,15 @@ def upsert_shops(warehouse: Warehouse, updates: DataFrame) -> None:
         .otherwise(OK)
     )
     with warehouse.load() as load:
-        valid = _sound_messages(load, SHOP_UPDATE, updates.distinct().withColumn("status", status))
+        judged = updates.distinct().withColumn("status", status)
+        valid = _sound_messages(load, SHOP_UPDATE, judged, shop_must_exist=False)
         _merge(load, SHOP, valid.drop("received_at", "status"), ["effective_at", "update_id"])
 
 
 def upsert_skus(warehouse: Warehouse, upload: DataFrame) -> None:
     """Give each deal the fields of its last good catalogue line, and the standard subsidy cap."""
     with warehouse.load() as load:
-        lines = _sound_messages(load, SKU_UPLOAD, refuse_unknown_shops(read_sku_upload(upload), warehouse.read("shop")))
+        lines = _sound_messages(load, SKU_UPLOAD, read_sku_upload(upload), shop_must_exist=True)
         deals = lines.select("upload_id", *UPLOAD_FIELDS, standard_subsidy_cap().alias("platform_subsidy_cap"))
         _merge(load, SKU, deals, ["upload_id"])
 
@@ -87,9 +90,8 @@ def upsert_skus(warehouse: Warehouse, upload: DataFrame) -> None:
 def upsert_traffic(warehouse: Warehouse, feed: DataFrame) -> None:
     """Give each traffic cell the counts of its last good message. Counts are replaced, never added."""
     with warehouse.load() as load:
-        judged = refuse_unknown_shops(conform_traffic_feed(feed), warehouse.read("shop"))
-        cells = _sound_messages(load, TRAFFIC_FEED, judged).select("feed_id", *TRAFFIC_FIELDS)
-        _merge(load, TRAFFIC_DAILY, cells, ["feed_id"])
+        cells = _sound_messages(load, TRAFFIC_FEED, conform_traffic_feed(feed), shop_must_exist=True)
+        _merge(load, TRAFFIC_DAILY, cells.select("feed_id", *TRAFFIC_FIELDS), ["feed_id"])
 
 
 def merged_rows(warehouse: Warehouse, table: Table, **origin: str) -> DataFrame:

@@ -7,9 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherbook.functions.columns import folded, is_set
+from voucherbook.functions.columns import computed_once, folded, is_set
 from voucherbook.functions.dates import STANDARD_SALES, SaleCalendar, is_boost_day
 from voucherbook.functions.money import CENT, MONEY, PRICE
+from voucherbook.operators.lookup import lookup
 
 SUBSIDY_CAP_RATE = Decimal("0.10")
 MINIMUM_CHARGE = CENT
@@ -61,18 +62,19 @@ def price_orders(orders: DataFrame, sku: DataFrame, sales: SaleCalendar = STANDA
     on_sale = is_set("is_activity_sku") & sales.is_sale_day(F.to_date("pay_time"))
     unit_discount = F.round(F.col("deal_price") * rate, 2)
     unit_subsidy = F.when(on_sale, cap).otherwise(F.greatest(F.least(offer, cap), F.lit(Decimal(0))))
-    charge = F.col("deal_price") * quantity - F.col("merchant_discount") - F.col("platform_subsidy")
 
-    priceable = (quantity >= 1) & F.col("pay_time").isNotNull()
-    for name in PRICED_AMOUNTS:
-        priceable &= F.col(name).try_cast(PRICE).isNotNull()
+    discount, subsidy = F.col("merchant_discount"), F.col("platform_subsidy")
+    charge = F.greatest(F.col("deal_price") * quantity - discount - subsidy, F.lit(MINIMUM_CHARGE))
+    parts_fit = discount.try_cast(PRICE).isNotNull() & subsidy.try_cast(PRICE).isNotNull()
+    user_pay = F.when((quantity >= 1) & F.col("pay_time").isNotNull() & parts_fit, charge.try_cast(PRICE))
+    is_priced = F.col("user_pay").isNotNull()
+
+    row_id = "intake_id" if "intake_id" in orders.columns else "order_id"
     return (
-        orders.drop("original_price", "deal_price")
-        .join(deals, "sku_id", "left")
+        lookup(orders.drop("original_price", "deal_price"), deals, ["sku_id"], spread_by=[row_id])
         .withColumn("quantity", F.coalesce(quantity, F.lit(1)))
         .withColumns({"merchant_discount": unit_discount * quantity, "platform_subsidy": unit_subsidy * quantity})
-        .withColumn("user_pay", F.greatest(charge, F.lit(MINIMUM_CHARGE)))
-        .withColumn("_priceable", priceable)
-        .withColumns({name: F.when(F.col("_priceable"), F.col(name)).cast(PRICE) for name in PRICED_AMOUNTS})
-        .drop("_priceable", *_DEAL_TERMS)
+        .withColumn("user_pay", computed_once(user_pay))
+        .withColumns({name: F.when(is_priced, F.col(name)).cast(PRICE) for name in PRICED_AMOUNTS})
+        .drop(*_DEAL_TERMS)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voucherbook.functions.columns import folded, is_set, total
 from voucherbook.functions.money import money_total
 from voucherbook.operators.keyed import top_per_key
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import pay_date
 from voucherbook.pricing.prices import MINIMUM_CHARGE
 from voucherbook.sources.schemas import TRAFFIC_COUNTS
@@ -52,10 +53,9 @@ def order_consistency_audit(orders: DataFrame, sku: DataFrame) -> DataFrame:
         "double_submit": F.col("order_id") > F.col("first_order_id"),
     }
     broken = F.array(*[F.when(F.col(rule), rule) for rule in (*own_rules, *joined_rules)])
+    judged = lookup(orders.withColumns(own_rules), repeated, submission, spread_by=["order_id"])
     return (
-        orders.withColumns(own_rules)
-        .join(repeated, submission, "left")
-        .join(deals, "sku_id", "left")
+        lookup(judged, deals, ["sku_id"], spread_by=["order_id"], source=orders)
         .withColumns(joined_rules)
         .select("order_id", F.explode(broken).alias("rule"), "shop_id")
         .where(F.col("rule").isNotNull())

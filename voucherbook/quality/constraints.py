@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import folded
+from voucherbook.operators.lookup import lookup
 from voucherbook.sources.schemas import CREATOR_LEVELS, LISTED_VALUES, MAX_LENGTH
 from voucherbook.sources.scratch import materialize
 
@@ -40,8 +41,10 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     suspects = materialize(
         hashed.groupBy("_hash").agg(((F.count("*") > 1) | F.bool_or(any_null(key))).alias("suspect")).where("suspect")
     )
+    # Exact copies differ in no column, so a hot key is spread by the task that reads it.
+    placed = hashed.withColumn("_task", F.spark_partition_id())
     return (
-        hashed.join(suspects, "_hash", "left_semi")
+        lookup(placed, suspects, ["_hash"], spread_by=["_task"], how="inner")
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.concat_ws("|", *parts.values()).alias("key_text"))

@@ -46,7 +46,7 @@ def shop_fulfillment_quadrant(
     tiered = tier_shops(shop_window_totals(ledger, days, end)).join(shop.select(*SHOP_PROFILE), "shop_id")
     priority = [F.asc("quadrant"), F.desc("pay_gmv_30d")]
     return (
-        with_dense_rank(tiered, ["quadrant", "pay_gmv_30d"], priority, "priority_rank")
+        with_dense_rank(tiered, ["quadrant", "pay_gmv_30d"], priority, "priority_rank", row_id="shop_id")
         .select(
             *SHOP_PROFILE,
             "pay_gmv_30d",

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Row-level lookups leave the choice of join to Spark, which broadcasts a side only under its
-    # size threshold and otherwise splits the partitions of hot shops and deals at run time.
+    # The library salts the hottest keys itself. These let Spark split the next hottest ones, and
+    # large days on writing, even when there are so many partitions that block sizes get averaged.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -11,6 +11,7 @@ from voucherbook.functions.columns import folded, total
 from voucherbook.functions.money import money_total
 from voucherbook.functions.outcomes import order_amounts, order_count
 from voucherbook.functions.ratios import fraction
+from voucherbook.operators.lookup import lookup
 from voucherbook.settlement.ledger import DAILY_AMOUNTS
 
 DIMENSIONS = ("district", "biz_type", "channel")
@@ -51,8 +52,7 @@ def district_cuisine_totals(orders: DataFrame, shop: DataFrame) -> DataFrame:
     sums = {"pay_orders": total("pay_orders"), **{name: money_total(name) for name in DAILY_AMOUNTS}}
     sales = orders.groupBy("shop_id", folded("channel")).agg(order_count(), *order_amounts()).join(places, "shop_id")
     visits = (
-        orders.where(F.col("user_id").isNotNull())
-        .join(places, "shop_id")
+        lookup(orders.where(F.col("user_id").isNotNull()), places, ["shop_id"], spread_by=["order_id"], how="inner")
         .select("user_id", "district", "biz_type", folded("channel"))
         .distinct()
     )

@@ -13,6 +13,7 @@ from voucherbook.functions.money import money_total
 from voucherbook.functions.outcomes import order_amounts
 from voucherbook.functions.ratios import fraction
 from voucherbook.operators.keyed import top_per_key
+from voucherbook.operators.lookup import lookup
 from voucherbook.operators.ordered import number_rows, with_rank
 from voucherbook.operators.periods import recent_orders
 from voucherbook.reports.tiers import CORE, GROWTH_POTENTIAL, tier_shops
@@ -48,18 +49,15 @@ def shop_peer_benchmark(orders: DataFrame, shop: DataFrame, days: int = 30) -> D
         money_total("writeoff_gmv_30d").alias("market_redeemed"),
     )
     paid, redeemed = F.col("pay_gmv_30d"), F.col("writeoff_gmv_30d")
-    return (
-        with_rank(numbered, market, -paid, "rank_from_bottom")
-        .join(materialize(markets), market)
-        .select(
-            "shop_id",
-            *market,
-            "peer_cnt",
-            "pay_gmv_30d",
-            fraction(F.col("rank_from_bottom") - 1, "peer_cnt").alias("gmv_percentile"),
-            fraction(redeemed, paid).alias("writeoff_rate"),
-            fraction(F.col("market_redeemed") - redeemed, F.col("market_paid") - paid).alias("peer_writeoff_rate"),
-        )
+    ranked = with_rank(numbered, market, -paid, "rank_from_bottom")
+    return lookup(ranked, materialize(markets), market, spread_by=["shop_id"], source=numbered).select(
+        "shop_id",
+        *market,
+        "peer_cnt",
+        "pay_gmv_30d",
+        fraction(F.col("rank_from_bottom") - 1, "peer_cnt").alias("gmv_percentile"),
+        fraction(redeemed, paid).alias("writeoff_rate"),
+        fraction(F.col("market_redeemed") - redeemed, F.col("market_paid") - paid).alias("peer_writeoff_rate"),
     )
 
 
@@ -70,20 +68,19 @@ def top_skus_per_shop(orders: DataFrame, sku: DataFrame, n: int = 3, days: int =
         .groupBy("shop_id", "sku_id")
         .agg(F.count("*").alias("orders_30d"), *order_amounts("_30d"))
     )
-    return (
-        top_per_key(deals, ["shop_id"], [F.desc("pay_gmv_30d"), "sku_id"], n, "sku_rank")
-        .join(deals.groupBy("shop_id").agg(money_total("pay_gmv_30d").alias("shop_paid")), "shop_id")
-        .join(sku.select("sku_id", "sku_name", "is_activity_sku"), "sku_id", "left")
-        .select(
-            "shop_id",
-            "sku_rank",
-            "sku_id",
-            "sku_name",
-            "is_activity_sku",
-            "orders_30d",
-            "pay_gmv_30d",
-            fraction("pay_gmv_30d", "shop_paid").alias("shop_share"),
-            fraction("writeoff_gmv_30d", "pay_gmv_30d").alias("writeoff_rate_30d"),
-            fraction("refund_amount_30d", "pay_gmv_30d").alias("refund_rate_30d"),
-        )
+    best = top_per_key(deals, ["shop_id"], [F.desc("pay_gmv_30d"), "sku_id"], n, "sku_rank").join(
+        deals.groupBy("shop_id").agg(money_total("pay_gmv_30d").alias("shop_paid")), "shop_id"
+    )
+    names = sku.select("sku_id", "sku_name", "is_activity_sku")
+    return lookup(best, names, ["sku_id"], spread_by=["shop_id"], source=deals).select(
+        "shop_id",
+        "sku_rank",
+        "sku_id",
+        "sku_name",
+        "is_activity_sku",
+        "orders_30d",
+        "pay_gmv_30d",
+        fraction("pay_gmv_30d", "shop_paid").alias("shop_share"),
+        fraction("writeoff_gmv_30d", "pay_gmv_30d").alias("writeoff_rate_30d"),
+        fraction("refund_amount_30d", "pay_gmv_30d").alias("refund_rate_30d"),
     )

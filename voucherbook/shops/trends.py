@@ -50,7 +50,7 @@ def shop_gmv_anomalies(orders: DataFrame, baseline_days: int = 28, threshold: in
 
     sales = 4 * F.col("paid")
     before = series(["shop_id"]).rowsBetween(-baseline_days, -1)
-    deviations = F.sort_array(F.transform("history", lambda day: F.abs(day - F.col("baseline"))))
+    deviations = F.sort_array(F.array(*[F.expr(f"abs(history[{day}] - baseline)") for day in range(baseline_days)]))
     gap = sales - F.col("baseline")
     return (
         _cents_per_calendar_day(orders)

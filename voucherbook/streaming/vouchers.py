@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from voucherbook.functions.dates import seconds_between
 from voucherbook.functions.ratios import fraction
 from voucherbook.ingest.notices import REFUND, WRITEOFF, is_outcome_notice
+from voucherbook.operators.lookup import lookup
 from voucherbook.sources.schemas import TIME
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Load, Warehouse
@@ -113,9 +114,8 @@ def refund_alerts(warehouse: Warehouse, events: DataFrame, min_refunds: int = 3)
 
 
 def _timely_pairs(payments: DataFrame, redemptions: DataFrame, allowed: Column) -> DataFrame:
-    """An inner join, because Spark can split a hot order on either side only of that kind."""
-    paid = F.col("pay_time")
-    return payments.join(redemptions, "order_id").where(F.col("event_time").between(paid, paid + allowed))
+    pairs = lookup(redemptions, payments, ["order_id"], spread_by=["event_id"], how="inner")
+    return pairs.where(F.col("event_time").between(F.col("pay_time"), F.col("pay_time") + allowed))
 
 
 def redemption_match(
