@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voucherbook.fulfillment.refunds import REFUND_HORIZON_DAYS
 from voucherbook.models import effects, forecasts, refund_risk, segments, uplift
-from voucherbook.operators.periods import last_pay_date, paid_between, pay_date
+from voucherbook.operators.periods import fetch_latest_pay_date, paid_between, pay_date
 from voucherbook.sources.tables import read_table, read_tables
 from voucherbook.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ REDEMPTION_PERIOD = timedelta(days=15)
 def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the refund model, then score the last 30 days; ``label`` is null until it is final."""
     orders, shop = read_tables(spark, data_dir, "voucher_order", "shop")
-    last, horizon = last_pay_date(orders), timedelta(days=REFUND_HORIZON_DAYS)
+    last, horizon = fetch_latest_pay_date(orders), timedelta(days=REFUND_HORIZON_DAYS)
     first_scored = last - timedelta(days=29)
     # Training ends early enough for all its outcomes to be known before the first scored day.
     training = paid_between(orders, None, first_scored - horizon - timedelta(days=1))
@@ -39,13 +39,13 @@ def shop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's daily sales in the latest week, as forecast a week ago and as they turned out."""
     orders = read_table(spark, data_dir, "voucher_order")
-    return forecasts.shop_gmv_forecast(orders, last_pay_date(orders) - timedelta(weeks=1))
+    return forecasts.shop_gmv_forecast(orders, fetch_latest_pay_date(orders) - timedelta(weeks=1))
 
 
 def redemption_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guests that each shop's open vouchers were expected to bring in the latest week, and did bring."""
     orders = read_table(spark, data_dir, "voucher_order")
-    return forecasts.redemption_load_forecast(orders, last_pay_date(orders) - timedelta(weeks=1))
+    return forecasts.redemption_load_forecast(orders, fetch_latest_pay_date(orders) - timedelta(weeks=1))
 
 
 def shop_adjusted_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def promotion_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def subsidy_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The redeemed sales that a full subsidy would add at each shop, its cost, and whether it pays."""
     orders, shop, sku, traffic = read_tables(spark, data_dir, "voucher_order", "shop", "sku", "traffic_daily")
-    return uplift.subsidy_uplift(orders, shop, sku, traffic, last_pay_date(orders) - REDEMPTION_PERIOD)
+    return uplift.subsidy_uplift(orders, shop, sku, traffic, fetch_latest_pay_date(orders) - REDEMPTION_PERIOD)

@@ -2,7 +2,7 @@
 
 Comparing subsidised with other orders would mostly measure which deals get subsidies. The sale
 calendar offers a cleaner experiment: on sale days, promoted deals switch to their full cap while
-the same shop's ordinary deals do not. The estimate is a difference in differences, in ratios:
+ordinary deals do not. The estimate is a difference in differences, in ratios:
 
 1. Without the subsidy, promoted deals would have grown on sale days as the shop's exposure did,
    times whatever else sale days do to ordinary deals across the platform.
@@ -32,10 +32,6 @@ from voucherbook.sources.scratch import materialize
 _OUTCOMES = ("redeemed", "orders")
 
 
-def _ratio_or_one(numerator: Column, denominator: Column) -> Column:
-    return F.coalesce(F.when(denominator > 0, fraction(numerator, denominator)), F.lit(1.0))
-
-
 def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: date, sales: SaleCalendar) -> DataFrame:
     """Per shop: sale-day outcomes, what exposure alone would explain of them, and its ordinary business."""
     on_sale, promoted = F.col("on_sale"), is_set("is_activity_sku")
@@ -83,6 +79,35 @@ def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: da
     )
 
 
+def _with_lifts(evidence: DataFrame, prior_orders: int) -> DataFrame:
+    """Add ``redeemed_lift`` and ``orders_lift``, each shrunk from shop to cuisine to platform."""
+
+    def surplus(kind: str, outcome: str) -> Column:
+        ratio = fraction(F.sum(f"{kind}_{outcome}_sale"), F.sum(f"{kind}_{outcome}_explained"))
+        return F.when(ratio > 0, ratio).otherwise(1.0).alias(f"{kind}_{outcome}")
+
+    platform = evidence.agg(*[surplus(kind, name) for kind in ("promoted", "ordinary") for name in _OUTCOMES]).first()
+
+    def lift(outcome: str, prior_lift: Column) -> Column:
+        def pooled(name: str) -> Column:
+            return F.col(f"promoted_{name}_sale") + F.col(f"promoted_{name}_usual")
+
+        prior = prior_orders * fraction(pooled(outcome), pooled("orders"))
+        observed = F.col(f"promoted_{outcome}_sale") / platform[f"ordinary_{outcome}"]
+        expected = F.col(f"promoted_{outcome}_explained")
+        return F.when(expected > 0, (observed + prior * prior_lift) / (expected + prior)).otherwise(prior_lift)
+
+    overall = {name: F.lit(platform[f"promoted_{name}"] / platform[f"ordinary_{name}"]) for name in _OUTCOMES}
+    cuisines = materialize(
+        evidence.groupBy("biz_type")
+        .agg(*[F.sum(name).alias(name) for name in evidence.columns if name.startswith("promoted_")])
+        .select("biz_type", *[lift(name, overall[name]).alias(f"{name}_lift") for name in _OUTCOMES])
+    )
+    return lookup(evidence, cuisines, ["biz_type"], spread_by=["shop_id"]).withColumns(
+        {f"{name}_lift": lift(name, F.col(f"{name}_lift")) for name in _OUTCOMES}
+    )
+
+
 def subsidy_uplift(
     orders: DataFrame,
     shop: DataFrame,
@@ -96,8 +121,13 @@ def subsidy_uplift(
     """For every shop, the effect of subsidising all its deals up to their caps for 30 ordinary days.
 
     Only orders paid up to ``through`` are used; it should leave them time to be redeemed. A shop's
-    own lift gets half the weight once ``prior_orders`` sale-day orders are expected of it. A subsidy is
-    ``recommended`` if each unit of it adds at least ``required_return`` in redeemed sales.
+    own lift gets half the weight once ``prior_orders`` sale-day orders are expected of it.
+
+    Returns:
+        ``promoted_orders``: the shop's own evidence; with few, its lift is mostly its cuisine's.
+        ``baseline_redeemed_30d``, ``redeemed_lift``: its usual redeemed sales, and the factor on them.
+        ``extra_redeemed_30d``, ``extra_subsidy_30d``: gain and cost; 0 if its caps leave no room.
+        ``return_on_subsidy``, ``recommended``: gain over cost, and whether that reaches ``required_return``.
     """
     evidence = materialize(
         shop.select("shop_id", folded("biz_type"))
@@ -105,52 +135,22 @@ def subsidy_uplift(
         .fillna(0)
     )
 
-    def surplus(kind: str, outcome: str) -> Column:
-        return _ratio_or_one(F.sum(f"{kind}_{outcome}_sale"), F.sum(f"{kind}_{outcome}_explained"))
-
-    platform = evidence.agg(
-        *[surplus(kind, name).alias(f"{kind}_{name}") for kind in ("promoted", "ordinary") for name in _OUTCOMES]
-    ).first()
-    sale_day_effect = {name: platform[f"ordinary_{name}"] or 1.0 for name in _OUTCOMES}
-
-    def lift(outcome: str, prior_lift: Column) -> Column:
-        def pooled(name: str) -> Column:
-            return F.col(f"promoted_{name}_sale") + F.col(f"promoted_{name}_usual")
-
-        prior = prior_orders * fraction(pooled(outcome), pooled("orders"))
-        observed = F.col(f"promoted_{outcome}_sale") / sale_day_effect[outcome]
-        expected = F.col(f"promoted_{outcome}_explained")
-        return F.when(expected > 0, (observed + prior * prior_lift) / (expected + prior)).otherwise(prior_lift)
-
-    cuisines = (
-        evidence.groupBy("biz_type")
-        .agg(*[F.sum(name).alias(name) for name in evidence.columns if name.startswith("promoted_")])
-        .select(
-            "biz_type",
-            *[
-                lift(name, F.lit(platform[f"promoted_{name}"] / sale_day_effect[name])).alias(f"{name}_lift")
-                for name in _OUTCOMES
-            ],
-        )
-    )
-
     def per_30_days(amount: Column) -> Column:
         return F.coalesce(30 * fraction(amount, "usual_days"), F.lit(0.0))
 
     baseline = per_30_days(F.col("promoted_redeemed_usual") + F.col("ordinary_redeemed_usual"))
     has_room = F.col("full_subsidy") > F.col("usual_subsidy")
-    gain = F.when(has_room, baseline * (F.col("redeemed_lift") - 1)).otherwise(0.0)
-    cost = F.col("full_subsidy") * F.greatest("orders_lift", F.lit(1.0)) - F.col("usual_subsidy")
+    gain = baseline * (F.col("redeemed_lift") - 1)
+    cost = per_30_days(F.col("full_subsidy") * F.greatest("orders_lift", F.lit(1.0)) - F.col("usual_subsidy"))
     return (
-        lookup(evidence, materialize(cuisines), ["biz_type"], spread_by=["shop_id"])
-        .withColumns({f"{name}_lift": lift(name, F.col(f"{name}_lift")) for name in _OUTCOMES})
+        _with_lifts(evidence, prior_orders)
         .select(
             "shop_id",
             (F.col("promoted_orders_sale") + F.col("promoted_orders_usual")).alias("promoted_orders"),
             baseline.alias("baseline_redeemed_30d"),
             "redeemed_lift",
-            gain.alias("extra_redeemed_30d"),
-            F.when(has_room, per_30_days(cost)).otherwise(0.0).alias("extra_subsidy_30d"),
+            F.when(has_room, gain).otherwise(0.0).alias("extra_redeemed_30d"),
+            F.when(has_room, cost).otherwise(0.0).alias("extra_subsidy_30d"),
         )
         .withColumn("return_on_subsidy", fraction("extra_redeemed_30d", "extra_subsidy_30d"))
         .withColumn("recommended", F.coalesce(F.col("return_on_subsidy") >= required_return, F.lit(False)))

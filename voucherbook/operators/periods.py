@@ -32,7 +32,7 @@ def paid_between(orders: DataFrame, first: date | None, last: date) -> DataFrame
     return until_last if first is None else until_last.where(paid >= F.lit(first).cast(kind))
 
 
-def last_pay_date(orders: DataFrame) -> date:
+def fetch_latest_pay_date(orders: DataFrame) -> date:
     """The latest pay date as a value, for jobs of several steps; any date serves if there are no orders."""
     return orders.agg(F.max(pay_date(orders))).first()[0] or date(1970, 1, 1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherbook.ingest.notices import apply_notices, first_notices
-from voucherbook.operators.periods import last_pay_date
+from voucherbook.operators.periods import fetch_latest_pay_date
 from voucherbook.plans import closing, orders, publishing, refresh, upserts
 from voucherbook.plans.concurrency import run_together
 from voucherbook.pricing.lifecycle import OUTCOMES
@@ -78,7 +78,7 @@ def traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the books three days back, close the last three days one by one, and return the shops' state."""
     paid, shop = read_tables(spark, data_dir, "voucher_order", "shop")
-    warehouse, last = Warehouse.temporary(spark), last_pay_date(paid)
+    warehouse, last = Warehouse.temporary(spark), fetch_latest_pay_date(paid)
     closing.open_books(warehouse, paid, shop, last - timedelta(days=3))
     closing.close_day(warehouse, paid, shop, last)
     return warehouse.read(closing.SHOP_STATE)
