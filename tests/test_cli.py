@@ -8,7 +8,6 @@ from tests.support import texts, write_tables
 from voucherbook.catalog import all_queries
 from voucherbook.cli import main
 from voucherbook.plans import closing
-from voucherbook.settlement.reconcile import reconcile_settlement
 from voucherbook.streaming.vouchers import VOUCHER_STATES
 
 
@@ -22,6 +21,12 @@ def test_unknown_query_is_refused():
         main(["query", "horoscope", "--data", "nowhere"])
 
 
+def test_mistyped_warehouse_does_not_pass_for_a_clean_one(warehouse, capsys):
+    with pytest.raises(SystemExit):
+        main(["reconcile", "--warehouse", warehouse.location])
+    assert "there is no warehouse" in capsys.readouterr().err
+
+
 def test_load_close_restate_and_report(warehouse, tmp_path, capsys):
     source = write_tables(
         tmp_path / "source",
@@ -38,12 +43,13 @@ def test_load_close_restate_and_report(warehouse, tmp_path, capsys):
     main(["merge", "voucher_event", *target, "--data", source])
     main(["repair-outcomes", *target])
     capsys.readouterr()
-    main(["reconcile", *target])
+    with pytest.raises(SystemExit, match="1 mismatches"):
+        main(["reconcile", *target])
     assert "writeoff_gmv" in capsys.readouterr().out
 
     main(["restate", *target])
     assert texts(warehouse.read(closing.ADJUSTMENTS), "stat_date", "adjustment") == [("2025-01-10", "96.90")]
-    assert reconcile_settlement(warehouse.read("shop_metric"), warehouse.read("voucher_order")).isEmpty()
+    main(["reconcile", *target])
 
     main(["reports", "settlement_quality", *target, "--data", warehouse.location, "--run-id", "1"])
     assert texts(warehouse.read("settlement_quality"), "pay_gmv_30d", "writeoff_rate_30d") == [("200.00", "0.5000")]

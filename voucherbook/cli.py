@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from voucherbook.catalog import all_queries
 from voucherbook.plans import closing, orders, publishing, refresh, upserts
 from voucherbook.session import build_session
-from voucherbook.settlement.reconcile import reconcile_settlement
 from voucherbook.sources.csv_files import export_report_csv
 from voucherbook.sources.namespace import create_warehouse, describe_tables, register_tables
+from voucherbook.sources.scratch import materialize
 from voucherbook.sources.tables import read_table, read_tables, stream_table
 from voucherbook.sources.warehouse import Warehouse
 from voucherbook.streaming import bursts, sales, vouchers
@@ -121,8 +121,12 @@ def _restate(warehouse: Warehouse) -> None:
 
 
 def _reconcile(warehouse: Warehouse) -> None:
-    """Show where the stored ledger disagrees with the stored orders."""
-    _show(reconcile_settlement(warehouse.read("shop_metric"), warehouse.read("voucher_order")))
+    """Fail if the stored ledger disagrees with the stored orders, and show where."""
+    mismatches = materialize(closing.reconcile_books(warehouse))
+    if not mismatches.isEmpty():
+        _show(mismatches)
+        raise SystemExit(f"{mismatches.count()} mismatches")
+    print("The ledger agrees with the orders")
 
 
 def _reports(reports: Sequence[str], warehouse: Warehouse, data: str, run_id: str) -> None:
@@ -177,12 +181,14 @@ COMMANDS = {
     "compact": _compact,
     "superseded": _superseded,
 }
+# The commands that may start a new warehouse. For the others, a missing one is a mistyped path.
+FOUNDING_COMMANDS = ("create", "refresh", "reports", "export", "stream")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     parser = argparse.ArgumentParser(prog="voucherbook", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in COMMANDS.items():
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for parameter in inspect.signature(command).parameters:
@@ -190,6 +196,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             options.add_argument(spelling, **settings)
 
     arguments = vars(parser.parse_args(argv))
+    name = arguments.pop("command")
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"])
-    COMMANDS[arguments.pop("command")](**arguments)
+        warehouse = arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"])
+        if name not in FOUNDING_COMMANDS and not warehouse.exists():
+            parser.error(f"there is no warehouse at {warehouse.location}")
+    COMMANDS[name](**arguments)

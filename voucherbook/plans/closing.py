@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voucherbook.functions.money import money_total
 from voucherbook.operators.periods import paid_between
 from voucherbook.settlement.ledger import LEDGER_KEY, post_rebates, settle_days, settlement_ledger, shop_daily_rollup
-from voucherbook.settlement.reconcile import ledger_adjustments
+from voucherbook.settlement.reconcile import ledger_adjustments, reconcile_settlement
 from voucherbook.sources.schemas import SHOP_METRIC
 from voucherbook.sources.warehouse import Load, Warehouse
 
@@ -98,3 +98,9 @@ def restate_ledger(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) ->
             _store_state(load, restated, shop, last)
         adjustments = ledger_adjustments(posted, restated).withColumn("posted_at", F.localtimestamp())
         return load.append(ADJUSTMENTS, adjustments).drop("posted_at")
+
+
+def reconcile_books(warehouse: Warehouse) -> DataFrame:
+    """Where the stored ledger disagrees with the stored orders; days not closed yet are left out."""
+    orders, last = warehouse.read("voucher_order"), closed_through(warehouse)
+    return reconcile_settlement(warehouse.read(LEDGER), paid_between(orders, None, last) if last else orders)

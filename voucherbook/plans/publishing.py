@@ -12,10 +12,10 @@ from voucherbook.functions.money import money_total
 from voucherbook.operators.ordered import POSITION, number_rows
 from voucherbook.plans.concurrency import run_together
 from voucherbook.reports import contribution, conversion, daily, settlement, tiers
-from voucherbook.settlement.ledger import recent_ledger
+from voucherbook.reports.inputs import read_recent_ledger
 from voucherbook.sources.csv_files import read_csv
 from voucherbook.sources.scratch import materialize
-from voucherbook.sources.tables import read_table, read_tables
+from voucherbook.sources.tables import read_table
 from voucherbook.sources.warehouse import Warehouse
 
 REPORT_LEDGER = "report_ledger"
@@ -65,7 +65,8 @@ def run_report_suite(target: Warehouse, source_dir: str, run_id: str, names: Seq
         publish(name, report(*map(source, inputs)))
 
     if target.progress(REPORT_LEDGER) != run_id and any(REPORT_LEDGER in STANDARD_REPORTS[name][1] for name in missing):
-        publish(REPORT_LEDGER, recent_ledger(*read_tables(spark, source_dir, "voucher_order", "shop")))
+        ledger, _ = read_recent_ledger(spark, source_dir)
+        publish(REPORT_LEDGER, ledger)
     run_together(spark, [partial(build, name) for name in missing])
     return missing
 
@@ -90,8 +91,8 @@ def snapshot_name(report: str) -> str:
 
 def export_snapshots(target: Warehouse, source_dir: str) -> dict[str, str]:
     """Replace the CSV snapshots of the shop tiers and of settlement quality; return their folders."""
-    orders, shop = read_tables(target.spark, source_dir, "voucher_order", "shop")
-    ledger = materialize(recent_ledger(orders, shop))
+    recent, _ = read_recent_ledger(target.spark, source_dir)
+    ledger, shop = materialize(recent), read_table(target.spark, source_dir, "shop")
     with target.load() as load:
         return {
             report.__name__: load.replace_csv(snapshot_name(report.__name__), report(ledger, shop))

@@ -1,4 +1,4 @@
-"""The standard reports over a folder of tables. Those on the ledger derive it from the orders."""
+"""The standard reports over a folder of tables."""
 
 from __future__ import annotations
 
@@ -6,16 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherbook.operators.periods import latest_pay_date
 from voucherbook.reports import contribution, conversion, daily, settlement, tiers
-from voucherbook.settlement.ledger import recent_ledger
+from voucherbook.reports.inputs import read_recent_ledger
 from voucherbook.sources.tables import read_table, read_tables
 
 
 def _on_ledger(report: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
-    orders, shop = read_tables(spark, data_dir, "voucher_order", "shop")
-    # The ledger ends on the latest pay date, which is far cheaper to find in the orders.
-    return report(recent_ledger(orders, shop), shop, end=latest_pay_date(orders))
+    ledger, end = read_recent_ledger(spark, data_dir)
+    return report(ledger, read_table(spark, data_dir, "shop"), end=end)
 
 
 def shop_daily_gmv_quality(spark: SparkSession, data_dir: str) -> DataFrame:

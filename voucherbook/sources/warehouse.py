@@ -65,6 +65,10 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, for trial runs of a job."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def exists(self) -> bool:
+        """Whether anything has been published here."""
+        return self._contents()["number"] > 0
+
     def read(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
         """The current rows of a table.
 
