@@ -8,7 +8,6 @@ from tests.support import texts, write_tables
 from voucherbook.catalog import all_queries
 from voucherbook.cli import main
 from voucherbook.plans import closing
-from voucherbook.streaming.vouchers import VOUCHER_STATES
 
 
 def test_list_describes_every_query(capsys):
@@ -55,7 +54,9 @@ def test_load_close_restate_and_report(warehouse, tmp_path, capsys):
     assert texts(warehouse.read("settlement_quality"), "pay_gmv_30d", "writeoff_rate_30d") == [("200.00", "0.5000")]
 
     main(["stream", "voucher_state", *target, "--data", source])
-    assert texts(VOUCHER_STATES.read(warehouse), "state") == ["redeemed"]
+    main(["compact", "voucher_state", *target])
+    main(["show", "voucher_state", *target])
+    assert "|redeemed|" in capsys.readouterr().out
 
     main(["query", "chain_vs_single", "--data", warehouse.location, "--output", str(tmp_path / "out"), "--csv"])
     (file,) = (tmp_path / "out").glob("*.csv")

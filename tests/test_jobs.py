@@ -89,6 +89,15 @@ def test_notice_waits_until_its_order_is_stored(spark, warehouse):
     assert warehouse.read(orders.WAITING_NOTICES).isEmpty()
 
 
+def test_new_order_takes_a_notice_that_came_before_it(spark, warehouse):
+    fill(warehouse, shop=[{}], sku=[{}])
+    refund = {"order_id": 1, "event_type": "refund"}
+    orders.merge_notices(warehouse, table(spark, "voucher_event", refund | {"event_time": "2025-01-11 09:00"}))
+    later = table(spark, "voucher_event", refund | {"event_id": 2, "event_time": "2025-01-12 09:00"})
+    appended = orders.load_orders(warehouse, table(spark, "order_intake", {"order_id": 1}), later)
+    assert texts(appended, "refund_time") == ["2025-01-11 09:00:00"]
+
+
 @pytest.mark.parametrize(
     ("job", "target", "feed", "statement"),
     [

@@ -14,10 +14,10 @@ from tests.odd_data import odd_tables
 from tests.support import arrow_table, assert_matches_sql, stopped_after, table, texts
 from voucherbook.cli import STREAMS
 from voucherbook.sources.files import Folder
-from voucherbook.sources.tables import read_tables, stream_table
+from voucherbook.sources.tables import load_table, read_tables, stream_table
 from voucherbook.sources.warehouse import Warehouse
 from voucherbook.sql_text import load_sql
-from voucherbook.streaming import bursts, sales, vouchers
+from voucherbook.streaming import bursts, ledger, sales, vouchers
 from voucherbook.streaming.sinks import KeyedTable, catch_up
 
 RESULTS = {
@@ -102,13 +102,23 @@ def test_late_order_moves_the_rebate(spark, warehouse, inbox):
 
     def rebates_after(*days: int) -> list[tuple]:
         inbox.receive("voucher_order", *[{"pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} for day in days])
-        catch_up(sales.settlement_ledger(warehouse, inbox.stream("voucher_order"), shop))
+        catch_up(ledger.settlement_ledger(warehouse, inbox.stream("voucher_order"), shop))
         return texts(warehouse.read("shop_metric").where("rebate_amount <> 0"), "stat_date", "rebate_amount")
 
-    assert rebates_after(2, 3) == [("2025-01-03", "1.00")]
+    assert rebates_after(2) == []
+    assert rebates_after(4) == [("2025-01-04", "1.00")]
+    assert rebates_after(5, 6) == [("2025-01-04", "1.00")]
+    assert rebates_after(4) == [("2025-01-04", "1.50")]
     assert rebates_after(1) == [("2025-01-02", "1.00")]
 
 
+def test_ledger_stream_refuses_to_take_over_a_loaded_ledger(spark, warehouse, inbox):
+    load_table(table(spark, "shop_metric", {}), "shop_metric", warehouse)
+    inbox.receive("voucher_order", {})
+    with pytest.raises(ValueError, match="already holds a ledger"):
+        ledger.settlement_ledger(warehouse, inbox.stream("voucher_order"), table(spark, "shop"))
+
+
 def test_late_order_unites_two_bursts(warehouse, inbox):
     def bursts_after(*times: str) -> list[str]:
         inbox.receive("voucher_order", *[{"user_id": 1, "pay_time": f"2025-01-10 {time}"} for time in times])

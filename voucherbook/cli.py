@@ -17,7 +17,7 @@ from voucherbook.sources.namespace import create_warehouse, describe_tables, reg
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.tables import read_table, read_tables, stream_table
 from voucherbook.sources.warehouse import Warehouse
-from voucherbook.streaming import bursts, sales, vouchers
+from voucherbook.streaming import bursts, ledger, sales, vouchers
 from voucherbook.streaming.sinks import catch_up, follow
 
 UPSERTS = {
@@ -31,18 +31,31 @@ UPSERTS = {
 STREAMS = {
     "order_pricing": (sales.order_pricing, ["order_intake"], ["sku"]),
     "channel_gmv": (sales.channel_gmv, ["voucher_order"], []),
-    "settlement_ledger": (sales.settlement_ledger, ["voucher_order"], ["shop"]),
+    "settlement_ledger": (ledger.settlement_ledger, ["voucher_order"], ["shop"]),
     "purchase_bursts": (bursts.purchase_bursts, ["voucher_order"], []),
     "voucher_state": (vouchers.voucher_state, ["voucher_event"], []),
     "refund_alerts": (vouchers.refund_alerts, ["voucher_event"], []),
     "redemption_match": (vouchers.redemption_match, ["order_intake", "voucher_event"], []),
 }
 
+# The tables that streams update by key.
+KEYED_TABLES = {
+    table.name: table
+    for table in (
+        sales.CHANNEL_HOURS,
+        ledger.REBATE_PROGRESS,
+        bursts.BURSTS,
+        vouchers.VOUCHER_STATES,
+        vouchers.REFUND_ALERTS,
+        vouchers.REDEMPTION_MATCHES,
+    )
+}
+
 # How each parameter of a command is spelled on the command line.
 PARAMETERS = {
     "query": ("query", {"choices": all_queries(), "metavar": "QUERY", "help": "a name from the list command"}),
     "feed": ("feed", {"choices": UPSERTS}),
-    "table": ("table", {}),
+    "table": ("table", {"help": "the name of a stored table"}),
     "stream": ("stream", {"choices": STREAMS}),
     "reports": ("reports", {"nargs": "*", "metavar": "REPORT", "help": "default: all twelve"}),
     "data": ("--data", {"required": True, "help": "a folder of NAME.parquet tables, or a warehouse"}),
@@ -56,7 +69,7 @@ PARAMETERS = {
 }
 
 
-def _show(rows: DataFrame) -> None:
+def _print_rows(rows: DataFrame) -> None:
     rows.show(100, truncate=40)
 
 
@@ -70,7 +83,7 @@ def _query(query: str, data: str, output: str | None, csv: bool) -> None:
     """Run one query."""
     result = all_queries()[query](build_session(), data)
     if output is None:
-        _show(result)
+        _print_rows(result)
     elif csv:
         export_report_csv(result, output)
     else:
@@ -80,7 +93,7 @@ def _query(query: str, data: str, output: str | None, csv: bool) -> None:
 def _create(warehouse: Warehouse, namespace: str) -> None:
     """Start over with five empty tables."""
     create_warehouse(warehouse, namespace)
-    _show(describe_tables(warehouse.spark, namespace))
+    _print_rows(describe_tables(warehouse.spark, namespace))
 
 
 def _register(warehouse: Warehouse, namespace: str) -> None:
@@ -91,7 +104,7 @@ def _register(warehouse: Warehouse, namespace: str) -> None:
 def _refresh(warehouse: Warehouse, data: str) -> None:
     """Reload all base tables and derive the ledger."""
     refresh.refresh_warehouse(warehouse, data)
-    _show(refresh.control_totals(warehouse))
+    _print_rows(refresh.control_totals(warehouse))
 
 
 def _load_orders(warehouse: Warehouse, data: str) -> None:
@@ -117,14 +130,14 @@ def _close_day(warehouse: Warehouse, day: date) -> None:
 
 def _restate(warehouse: Warehouse) -> None:
     """Restate the ledger from the stored orders and post the adjustments."""
-    _show(closing.restate_ledger(warehouse, warehouse.read("voucher_order"), warehouse.read("shop")))
+    _print_rows(closing.restate_ledger(warehouse, warehouse.read("voucher_order"), warehouse.read("shop")))
 
 
 def _reconcile(warehouse: Warehouse) -> None:
     """Fail if the stored ledger disagrees with the stored orders, and show where."""
     mismatches = materialize(closing.reconcile_books(warehouse))
     if not mismatches.isEmpty():
-        _show(mismatches)
+        _print_rows(mismatches)
         raise SystemExit(f"{mismatches.count()} mismatches")
     print("The ledger agrees with the orders")
 
@@ -132,7 +145,7 @@ def _reconcile(warehouse: Warehouse) -> None:
 def _reports(reports: Sequence[str], warehouse: Warehouse, data: str, run_id: str) -> None:
     """Publish the standard reports as tables."""
     publishing.run_report_suite(warehouse, data, run_id, reports)
-    _show(publishing.report_totals(warehouse, reports))
+    _print_rows(publishing.report_totals(warehouse, reports))
 
 
 def _export(warehouse: Warehouse, data: str) -> None:
@@ -152,6 +165,11 @@ def _stream(stream: str, warehouse: Warehouse, data: str, every: str | None) ->
         catch_up(writer)
 
 
+def _show(table: str, warehouse: Warehouse) -> None:
+    """Print the first rows of a stored table, such as a quarantine or a stream's result."""
+    _print_rows(KEYED_TABLES[table].read(warehouse) if table in KEYED_TABLES else warehouse.read(table))
+
+
 def _compact(table: str, warehouse: Warehouse) -> None:
     """Rewrite a table that has gathered many small files."""
     warehouse.compact(table)
@@ -178,6 +196,7 @@ COMMANDS = {
     "reports": _reports,
     "export": _export,
     "stream": _stream,
+    "show": _show,
     "compact": _compact,
     "superseded": _superseded,
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import folded
 from voucherbook.operators.lookup import lookup
-from voucherbook.sources.schemas import CREATOR_LEVELS, LISTED_VALUES, MAX_LENGTH
+from voucherbook.sources.schemas import CREATOR_LEVELS, LISTED_VALUES, MAX_LENGTH, TABLES
 from voucherbook.sources.scratch import materialize
 
 
@@ -78,18 +78,25 @@ def check_not_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def check_domains(rows: DataFrame) -> DataFrame:
+def check_domains(rows: DataFrame, table: str) -> DataFrame:
     """For each rule on a column of ``rows``, the number of values that break it, in one pass.
 
     An ``error`` is a value that cannot be stored or priced; a ``warning`` is merely unexpected.
+    Columns that do not have their type in ``table`` yet are also checked for values that would not fit it.
     """
+    present = dict(rows.dtypes)
+    misfits = {
+        name: F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull()
+        for name, data_type in TABLES[table].columns.items()
+        if present.get(name) != data_type
+    }
     rules = [
+        *[(name, "fits_type", "error", broken) for name, broken in misfits.items()],
         *[(name, "max_length", "error", F.length(name) > limit) for name, limit in MAX_LENGTH.items()],
         *[(name, "listed_value", "warning", ~F.col(name).isin(*values)) for name, values in LISTED_VALUES.items()],
         ("creator_level", "range", "warning", ~F.col("creator_level").between(*CREATOR_LEVELS)),
         ("quantity", "range", "error", F.col("quantity") < 1),
     ]
-    present = rows.columns
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -101,5 +108,5 @@ def check_domains(rows: DataFrame) -> DataFrame:
         if name in present
     ]
     if not counts:
-        raise ValueError(f"No domain rule concerns any of {present}")
+        raise ValueError(f"No domain rule concerns any of {list(present)}")
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

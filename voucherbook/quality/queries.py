@@ -61,7 +61,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feed sends text that is too long, or values that are unlisted or out of range."""
     return _stacked(
-        _labelled(constraints.check_domains(read_table(spark, data_dir, name)), table_name=name) for name in TYPED_FEEDS
+        _labelled(constraints.check_domains(feed, name), table_name=name)
+        for name, feed in zip(TYPED_FEEDS, read_tables(spark, data_dir, *TYPED_FEEDS))
     )
 
 

@@ -12,9 +12,7 @@ SELECT stat_date, shop_id, pay_gmv, writeoff_gmv, refund_amount,
        round(coalesce(rebate, 0), 2) AS rebate_amount,
        round(writeoff_gmv * 0.969 - refund_amount + coalesce(rebate, 0), 2) AS settlement_amount,
        try_cast(if(pay_gmv > 0, round(decimal_division(writeoff_gmv::DECIMAL(20, 2), nullif(pay_gmv, 0), 18), 4), 0)
-           AS DECIMAL(5, 4))
-           AS writeoff_rate,
+           AS DECIMAL(5, 4)) AS writeoff_rate,
        try_cast(if(pay_gmv > 0, round(decimal_division(refund_amount::DECIMAL(20, 2), nullif(pay_gmv, 0), 18), 4), 0)
-           AS DECIMAL(5, 4))
-           AS refund_rate
+           AS DECIMAL(5, 4)) AS refund_rate
 FROM days LEFT JOIN rebates USING (shop_id, stat_date)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voucherbook.sources.tables import read_table, stream_table
 from voucherbook.sources.warehouse import Warehouse
-from voucherbook.streaming import bursts, sales, vouchers
+from voucherbook.streaming import bursts, ledger, sales, vouchers
 from voucherbook.streaming.sinks import catch_up
 
 
@@ -27,7 +27,7 @@ def stream_channel_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_settlement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the settlement ledger live, moving rebates when late orders change who reached a target when."""
     warehouse, orders = Warehouse.temporary(spark), stream_table(spark, data_dir, "voucher_order")
-    catch_up(sales.settlement_ledger(warehouse, orders, read_table(spark, data_dir, "shop")))
+    catch_up(ledger.settlement_ledger(warehouse, orders, read_table(spark, data_dir, "shop")))
     return warehouse.read("shop_metric").drop("created_at")
 
 

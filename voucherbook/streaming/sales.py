@@ -1,4 +1,4 @@
-"""Streams over orders: pricing, hourly channel totals and the settlement ledger."""
+"""Streams over orders: pricing and hourly channel totals."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from voucherbook.functions.money import MONEY, PRICE, money_total
 from voucherbook.functions.outcomes import order_count
 from voucherbook.functions.ratios import fraction
 from voucherbook.pricing.prices import PRICED_AMOUNTS, price_orders
-from voucherbook.settlement.ledger import LEDGER_KEY, agreements, settle_days, shop_daily_rollup
-from voucherbook.sources.schemas import ORDER_INTAKE, SHOP_METRIC, TIME
+from voucherbook.sources.schemas import ORDER_INTAKE, TIME
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Load, Warehouse
 from voucherbook.streaming.sinks import KeyedTable, distinct_messages, warehouse_sink
@@ -86,25 +85,3 @@ def channel_gmv(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
         .withColumn("aov", fraction("pay_gmv", "pay_orders"))
     )
     return warehouse_sink(hours, warehouse, "channel_gmv", "update", CHANNEL_HOURS.apply)
-
-
-def settlement_ledger(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) -> DataStreamWriter:
-    """Keep ``shop_metric`` equal to the ledger of all orders seen so far.
-
-    Spark's state holds each shop-day's exact sums and emits those that a batch changes. Only for
-    shops with an agreement can that affect other days, so only their history is settled again.
-    """
-
-    def write(load: Load, batch: DataFrame) -> None:
-        changed = materialize(batch, warehouse.spark)
-        rebate_at_stake = agreements(shop).join(changed, "shop_id", "left_semi")
-        history = (
-            warehouse.read(SHOP_METRIC.name)
-            .join(rebate_at_stake, "shop_id", "left_semi")
-            .join(changed, LEDGER_KEY, "left_anti")
-        )
-        settled = settle_days(changed.unionByName(history.select(changed.columns)), shop)
-        news = settled.join(history, [*LEDGER_KEY, "rebate_amount", "settlement_amount"], "left_anti")
-        load.upsert(SHOP_METRIC.name, news)
-
-    return warehouse_sink(shop_daily_rollup(orders), warehouse, "settlement_ledger", "update", write)
