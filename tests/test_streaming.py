@@ -18,7 +18,7 @@ from voucherbook.sources.tables import load_table, read_tables, stream_table
 from voucherbook.sources.warehouse import Warehouse
 from voucherbook.sql_text import load_sql
 from voucherbook.streaming import bursts, ledger, sales, vouchers
-from voucherbook.streaming.sinks import KeyedTable, catch_up
+from voucherbook.streaming.sinks import KeyedTable, catch_up, follow
 
 RESULTS = {
     "order_pricing": sales.priced_totals,
@@ -40,7 +40,9 @@ class Inbox:
     def receive(self, name: str, *rows: dict) -> None:
         self.files += 1
         (self.folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), self.folder / f"{name}.parquet" / f"{self.files}.parquet")
+        # A file must appear whole, since a stream may be watching the folder.
+        pq.write_table(arrow_table(name, rows), self.folder / "arriving")
+        (self.folder / "arriving").rename(self.folder / f"{name}.parquet" / f"{self.files}.parquet")
 
     def stream(self, name: str):
         return stream_table(self.spark, str(self.folder), name, files_per_batch=1)
@@ -97,6 +99,28 @@ def test_batch_that_was_published_just_before_a_stop_is_not_stored_again(spark,
     assert texts(refused, "status") == ["unpriceable", "unknown_sku", "missing_value"]
 
 
+def test_stream_without_its_checkpoint_refuses_to_start(warehouse, inbox):
+    inbox.receive("voucher_order", {})
+    with warehouse.load() as load:
+        load.record("channel_gmv", 0)
+    with pytest.raises(RuntimeError, match="checkpoint is missing"):
+        sales.channel_gmv(warehouse, inbox.stream("voucher_order"))
+
+
+def test_running_stream_picks_up_new_files(warehouse, inbox):
+    inbox.receive("voucher_order", {})
+    running = follow(sales.channel_gmv(warehouse, inbox.stream("voucher_order")), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        inbox.receive("voucher_order", {"order_id": 2})
+        # The first wait may be ended by a trigger that listed the folder just before the file came.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert texts(sales.CHANNEL_HOURS.read(warehouse), "pay_orders") == ["2"]
+
+
 def test_late_order_moves_the_rebate(spark, warehouse, inbox):
     shop = table(spark, "shop", {"has_agreement": 1, "agreement_target": 150, "agreement_rebate_rate": "0.2"})
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voucherbook.operators.keyed import newest_per_key
+from voucherbook.sources.files import Folder
 from voucherbook.sources.scratch import scratch_scope
 from voucherbook.sources.warehouse import Load, Warehouse
 
@@ -42,11 +43,14 @@ def warehouse_sink(
     After a stop Spark may offer the last batch again; its number shows that it is already in. The
     checkpoint lives inside the warehouse, because the two only make sense together.
     """
+    checkpoints = Folder(warehouse.spark, f"{warehouse.location}/_streams")
+    if warehouse.progress(job) is not None and not checkpoints.holds(job):
+        raise RuntimeError(f"{job} has published rows, but its checkpoint is missing from {checkpoints.address}")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         delivered = warehouse.progress(job)
         if delivered is not None and batch_id < delivered:
-            raise RuntimeError(f"{job} is at batch {batch_id} but has published {delivered}: its checkpoint was lost")
+            raise RuntimeError(f"{job} is at batch {batch_id} but has published {delivered}: its checkpoint is stale")
         if batch_id == delivered:
             # The batch must still be computed, or Spark would not save the state that follows it.
             batch.write.format("noop").mode("append").save()
@@ -55,7 +59,7 @@ def warehouse_sink(
             write(load, batch)
             load.record(job, batch_id)
 
-    checkpoint = f"{warehouse.location}/_streams/{job}"
+    checkpoint = f"{checkpoints.address}/{job}"
     return rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(deliver)
 
 
