@@ -23,6 +23,12 @@ def _hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
     return [key for key, count in candidates if 2 * count * partitions > size]
 
 
+def _counted_hot_keys(table: DataFrame, key_hash: Column, partitions: int, counts: str) -> list[int]:
+    """:func:`_hot_keys`, read from the column of ``table`` that counts each key's rows."""
+    hot = table.where(2 * F.col(counts) * partitions > table.agg(F.sum(counts)).scalar())
+    return [row[0] for row in hot.orderBy(F.desc(counts)).select(key_hash).take(_MAX_HOT_KEYS)]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,13 +36,15 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     source: DataFrame | None = None,
+    counts: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` (``left`` or ``inner``) to a ``table`` that has one or few rows per key.
 
     A small table is broadcast. Otherwise a sketch of the key columns finds the hot keys, null
     included. Their rows are scattered over all partitions by the ``spread_by`` columns, and only
     their few table rows are copied. Pass the stored table from which ``rows`` derive as ``source``
-    to make the sketch cheap; it affects speed, never the result.
+    to make the sketch cheap, or name as ``counts`` a column of ``table`` that holds each key's number
+    of rows to do without it. Both affect speed, never the result.
     """
     keys = list(keys)
     if _is_small(table):
@@ -45,7 +53,10 @@ def lookup(
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in keys])
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_keys(rows if source is None else source, key_hash, lanes)
+    if counts:
+        hot = _counted_hot_keys(table, key_hash, lanes, counts)
+    else:
+        hot = _hot_keys(rows if source is None else source, key_hash, lanes)
     if not hot:
         return rows.join(table, keys, how)
 
