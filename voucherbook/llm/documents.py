@@ -36,8 +36,7 @@ def text_version() -> Column:
 
 def words_of(text: ColumnOrName) -> Column:
     """The words of a text: its longest runs of characters other than ASCII white space."""
-    # Splitting at one fixed character takes half the time of matching every word with a pattern.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def content_hash(content: ColumnOrName) -> Column:

@@ -9,8 +9,9 @@ gibberish and foreign text. Both use the Jensen-Shannon distance, from 0 (alike)
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ from voucherbook.operators.keyed import top_per_key
 from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
 
-# Besides letters that are not capitals, and white space: capitals, digits and the punctuation of prose.
-# Everything else, exclamation marks included, is the last class.
+# Classes of characters: letters that are not capitals, white space, capitals, digits, and the punctuation
+# of prose. Everything else, exclamation marks included, is one more class.
+_LETTERS, _SPACES = r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s"
 _MINOR_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-’“”«»。，、""")
-_LETTERS, _SPACES = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\x20\x09-\x0D"
 _CLASSES = len(_MINOR_CLASSES) + 3
 _SYMBOLS = "#*$%&|<>"
 
@@ -54,16 +55,22 @@ def _count_of(characters: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _class_counts(text: Column, spaces: Column) -> Column:
-    """How many characters are plain letters, white space, of each minor class, and anything else."""
+def _unusual_characters(text: Column) -> Column:
+    """The text without a to z and blanks. Little is left of prose, so counting in it costs little."""
+    return F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
 
-    def count(minor: Column) -> Column:
-        named = [_count_of(characters, minor) for characters in _MINOR_CLASSES]
-        other = F.length(F.regexp_replace(minor, f"[{''.join(_MINOR_CLASSES)}]+", ""))
-        return F.array(F.length(text) - F.length(minor) - spaces, spaces, *named, other)
 
-    # Little is left after the first step, so the others cost next to nothing.
-    return _let(F.regexp_replace(text, f"[{_SPACES}{_LETTERS}]+", ""), count)
+def _class_counts(text: Column, unusual: Column) -> Column:
+    """How many characters are in each class, given the text's :func:`_unusual_characters`."""
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    minor = [_count_of(characters, unusual) for characters in _MINOR_CLASSES]
+    other = F.length(F.regexp_replace(unusual, f"[{''.join(_MINOR_CLASSES)}{_SPACES}{_LETTERS}]+", ""))
+    non_letters = F.array(blanks + _count_of(_SPACES, unusual), *minor, other)
+    return _let(non_letters, lambda counts: F.concat(F.array(F.length(text) - _total(counts)), counts))
+
+
+def _total(values: Column, zero: float = 0) -> Column:
+    return F.aggregate(values, F.lit(zero), lambda total, value: total + value)
 
 
 def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
@@ -79,30 +86,32 @@ def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Co
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """How many words lie in windows that occur more than once; n log n in the length of the text."""
+    """How many words lie in windows that occur more than once; n log n in the length of the text.
 
-    def words_at(start: Column) -> Column:
-        return F.slice(words, start, window)
+    A hash of four of its words rules most windows out, and most texts altogether. The remaining windows
+    are compared in full. They are spelled out word by word, because slice() copies the whole array.
+    """
 
-    # Sorting integers, a hash above a position, rules out most windows. The rest are compared as text.
-    hashed = F.transform(
-        F.sequence(F.lit(1), F.size(words) - window + 1),
-        lambda start: F.shiftleft(F.hash(words_at(start)).cast("bigint"), 32) + start,
-    )
-    suspects = F.transform(
-        _with_equal_neighbour(hashed, lambda entry: F.shiftright(entry, 32)),
-        lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
-    )
-    spelled = F.transform(
-        suspects, lambda start: F.struct(F.concat_ws(" ", words_at(start)).alias("words"), start.alias("start"))
-    )
-    starts = F.sort_array(_with_equal_neighbour(spelled, lambda entry: entry["words"])["start"])
+    def words_at(start: Column, offsets: Iterable[int]) -> list[Column]:
+        return [F.get(words, start + offset) for offset in offsets]
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start, range(window))).alias("words"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(window))))
 
-    def covered(ordered: Column) -> Column:
-        added = F.transform(ordered, lambda start, place: F.least(start - F.get(ordered, place - 1), F.lit(window)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+    def count(hashes: Column) -> Column:
+        entries = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
+        suspects = F.transform(_with_equal_neighbour(entries, lambda entry: F.shiftright(entry, 32)), spelled)
+        starts = F.sort_array(_with_equal_neighbour(suspects, lambda suspect: suspect["words"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(starts, covered)).otherwise(0)
 
-    return F.when(F.size(words) > window, _let(starts, covered)).otherwise(0)
+    probed = sorted({(window - 1) * step // 3 for step in range(4)})
+    all_starts = F.sequence(F.lit(0), F.size(words) - window)
+    hashed = F.transform(all_starts, lambda start: F.hash(F.concat(*words_at(start, probed))))
+    return F.when(F.size(words) > window, _let(hashed, count)).otherwise(0)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
@@ -112,7 +121,10 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
         return F.array_append(each, F.size(words) - F.size(found))
 
-    return _let(F.filter(words, lambda word: F.array_contains(common, word)), count)
+    def among_short_words(longest: Column) -> Column:
+        return F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word))
+
+    return _let(_let(F.array_max(F.transform(common, lambda word: F.octet_length(word))), among_short_words), count)
 
 
 def _distance(counts: Column, total: Column, reference: Column) -> Column:
@@ -123,8 +135,7 @@ def _distance(counts: Column, total: Column, reference: Column) -> Column:
         parts = [F.when(p > 0, p * F.log2(2 * p / (share + expected))).otherwise(0.0) for p in (share, expected)]
         return (parts[0] + parts[1]) / 2
 
-    divergence = F.aggregate(F.zip_with(counts, reference, term), F.lit(0.0), lambda sum_, part: sum_ + part)
-    return F.when(total > 0, F.sqrt(F.abs(divergence)))
+    return F.when(total > 0, F.sqrt(F.abs(_total(F.zip_with(counts, reference, term), 0.0))))
 
 
 def _too_far(distance: str, limit: float, min_words: int, bins: Column) -> Column:
@@ -136,67 +147,78 @@ def _too_far(distance: str, limit: float, min_words: int, bins: Column) -> Colum
     return F.coalesce((F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + noise), F.lit(False))
 
 
-def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
-    """Per ``lang``: its ``documents``, ``class_shares``, ``common_words`` and their ``word_shares``.
-
-    ``docs`` may be a trusted corpus or the one to be filtered, junk included: class shares are medians
-    over documents, and a text's words weigh as much as its vocabulary is varied. Rows without a
-    language or without words add nothing.
-    """
-    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(f"[^{_SPACES}]"))
-
+def _class_references(texts: DataFrame) -> DataFrame:
+    """Per language, its ``documents`` and the median share of each class of characters."""
+    text = F.col("text")
+    counts = _let(_unusual_characters(text), lambda unusual: _class_counts(text, unusual))
+    mixes = texts.select("lang", F.length(text).alias("chars"), F.explode(F.array(counts)).alias("counts"))
     # Shares in thousandths have few distinct values, so their exact median needs little memory.
-    counts = _class_counts(F.col("text"), _count_of(_SPACES, F.col("text")))
-    mixes = texts.select("lang", F.length("text").alias("chars"), F.explode(F.array(counts)).alias("counts"))
     medians = [F.median(F.round(1000.0 * F.col("counts")[place] / F.col("chars"))) + 1 for place in range(_CLASSES)]
-    all_medians = F.aggregate("medians", F.lit(0.0), lambda total, median: total + median)
-    classes = (
-        mixes.groupBy("lang")
-        .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
-        .select("lang", "documents", F.transform("medians", lambda median: median / all_medians).alias("class_shares"))
-    )
+    shares = F.transform("medians", lambda median: median / _total(F.col("medians"), 0.0))
+    languages = mixes.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
+    return languages.select("lang", "documents", shares.alias("class_shares"))
+
+
+def _word_references(texts: DataFrame, common_words: int, max_word_chars: int) -> DataFrame:
+    """Per language, its commonest short words, and their shares followed by that of all other words."""
 
-    # The empty word stands for all of a text's words, which gives each language's total in the same pass.
-    listed = texts.select("lang", F.explode(F.array(words_of("text"))).alias("words"))
-    variety = F.ceil(100.0 * F.size(F.array_distinct("words")) / F.size("words"))
-    weighed = listed.select("lang", "words", F.size("words").alias("size"), variety.alias("weight"))
-    uses = weighed.select("lang", "size", "weight", F.explode(F.array_append("words", "")).alias("word"))
+    def weigh(words: Column) -> Column:
+        variety = F.ceil(100.0 * F.size(F.array_distinct(words)) / F.size(words))
+        # The empty word stands for all of a text's words, which gives each language's total in the same pass.
+        short = F.concat(F.filter(words, lambda word: F.length(word) <= max_word_chars), F.array(F.lit("")))
+        return F.struct(F.size(words).alias("size"), variety.alias("weight"), short.alias("words"))
+
+    uses = texts.select("lang", F.inline(F.array(_let(words_of("text"), weigh)))).withColumn("word", F.explode("words"))
     weight = F.col("weight") * F.when(F.col("word") == "", F.col("size")).otherwise(1)
     totals = uses.groupBy("lang", "word").agg(F.sum(weight).alias("weight"))
-    is_word = F.col("word").rlike(r"^[\p{L}\p{M}]*$")
-    top = top_per_key(totals, ["lang"], [is_word.desc(), F.desc("weight"), "word"], common_words + 1, "place")
-    ranked = top.where(is_word).groupBy("lang").agg(
+    # Ranking by this, rather than filtering, runs the pattern once per distinct word.
+    totals = totals.withColumn("weight", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]*\z"), F.col("weight")))
+    top = top_per_key(totals, ["lang"], [F.desc("weight"), "word"], common_words + 1, "place").where("weight > 0")
+    ranked = top.groupBy("lang").agg(
         F.sort_array(F.collect_list(F.when(F.col("word") != "", F.struct("place", "word", "weight")))).alias("top"),
         F.max("weight").alias("total"),
         (2 * F.max("weight") - F.sum("weight")).alias("others"),
     )
     shares = F.transform(F.array_append("top.weight", F.col("others")), lambda weight: weight / F.col("total"))
-    vocabularies = ranked.select("lang", F.col("top.word").alias("common_words"), shares.alias("word_shares"))
-    return materialize(classes.join(vocabularies, "lang"))
+    return ranked.select("lang", F.col("top.word").alias("common_words"), shares.alias("word_shares"))
+
+
+def language_references(docs: DataFrame, common_words: int = 20, max_word_chars: int = 4) -> DataFrame:
+    """Per ``lang``: its ``documents``, ``class_shares``, ``common_words`` and their ``word_shares``.
+
+    The common words are the most frequent short ones, which are function words whatever the topic.
+    ``docs`` may be a trusted corpus or the one to be filtered, junk included: class shares are medians
+    over documents, and a text's words weigh as much as its vocabulary is varied. Rows without a
+    language or without words add nothing.
+    """
+    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+    return materialize(_class_references(texts).join(_word_references(texts, common_words, max_word_chars), "lang"))
 
 
 def _measures(text: Column, rules: Rules) -> Column:
     """A struct of everything that the rules look at, given the columns of the text's reference."""
 
-    def measure(words: Column, word_chars: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACES}]"))
+    def measure(words: Column, unusual: Column, classes: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         counts = {
             "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": _count_of(_SYMBOLS, text),
+            "word_chars": _total(classes) - classes[1],
+            "n_symbols": _count_of(_SYMBOLS, unusual),
             "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _repeated_words(words, rules.repeat_window),
         }
-        classes = _class_counts(text, F.length(text) - word_chars)
-        common = _common_word_counts(words, F.col("common_words"))
+        common = _let(F.transform("common_words", lambda word: word), lambda known: _common_word_counts(words, known))
         return F.struct(
             *[count.cast("bigint").alias(name) for name, count in counts.items()],
-            _let(F.length(text), lambda chars: _distance(classes, chars, F.col("class_shares"))).alias("char_distance"),
+            _distance(classes, _total(classes), F.col("class_shares")).alias("char_distance"),
             _distance(common, F.size(words), F.col("word_shares")).alias("word_distance"),
         )
 
-    return _let(words_of(text), lambda words: _let(F.length(F.concat_ws("", words)), lambda n: measure(words, n)))
+    def with_classes(words: Column, unusual: Column) -> Column:
+        return _let(_class_counts(text, unusual), lambda classes: measure(words, unusual, classes))
+
+    return _let(words_of(text), lambda words: _let(_unusual_characters(text), lambda rest: with_classes(words, rest)))
 
 
 def judge_documents(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
