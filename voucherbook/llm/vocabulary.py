@@ -52,7 +52,8 @@ def can_cut(text: str, boundary: int) -> bool:
     """Whether the two sides of a pre-token boundary inside ``text`` encode the same when they are apart.
 
     They may not after white space, whose split depends on what follows. Characters that Unicode added
-    late are avoided too, because two pattern engines need not agree on whether they are letters.
+    late are avoided too, as far back as a contraction reaches: two pattern engines need not agree on
+    whether they are letters.
     """
-    before, after = text[boundary - 1], text[boundary]
-    return not before.isspace() and "Cn" not in map(unicodedata.ucd_3_2_0.category, (before, after))
+    nearby = text[max(boundary - 4, 0) : boundary + 1]
+    return not text[boundary - 1].isspace() and "Cn" not in map(unicodedata.ucd_3_2_0.category, nearby)
