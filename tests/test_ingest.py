@@ -66,7 +66,7 @@ def test_upload_line_gets_the_first_status_that_applies(spark):
 
 def test_any_name_written_as_csv_reads_back_unchanged(spark):
     draw = random.Random(4)
-    names = ["".join(draw.choices('a ,"\\\n\r\t#\'店🍜', k=draw.randint(1, 6))) for _ in range(1000)]
+    names = ["".join(draw.choices('a ,"\\\n\r\t#\'店🍜\uffff\x00', k=draw.randint(1, 6))) for _ in range(1000)]
 
     def line(name: str) -> str:
         text = io.StringIO()
@@ -76,6 +76,13 @@ def test_any_name_written_as_csv_reads_back_unchanged(spark):
     assert texts(uploaded(spark, map(line, names)), "sku_name") == names
 
 
+def test_no_line_affects_another_in_any_order(spark):
+    names = ["a\uffffb", "plain", "\uffff", "nul\x00", "last"]
+    for order in (names, names[::-1]):
+        lines = uploaded(spark, [f"1,1,{name},c,10,9,1,0,1,0.1" for name in order])
+        assert texts(lines, "status", "sku_name") == [("ok", name) for name in order]
+
+
 def test_faulty_message_does_not_block_a_later_one_for_its_order(spark):
     messages = [{"order_id": 5, "quantity": 0}, {"order_id": 5}, {"order_id": 5}, {"order_id": 1}]
     intake = table(spark, "order_intake", *messages, {"intake_id": 2, "order_id": 5})

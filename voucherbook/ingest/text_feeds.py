@@ -67,7 +67,11 @@ def _json_field(name: str) -> Column:
 
 
 def conform_traffic_feed(feed: DataFrame) -> DataFrame:
-    """One row per message with its traffic cell. An omitted count is 0; an explicit null stays null."""
+    """One row per message with its traffic cell. An omitted count is 0; an explicit null stays null.
+
+    Spark's parser refuses nesting beyond 1,000 levels and numbers of over 1,000 digits; such a payload
+    is ``malformed``.
+    """
     schema = _as_text((*TRAFFIC_FIELDS, *ALIASES.values(), "_damaged"))
     # Spark stops reading after the first value. As an array's content, anything after it shows.
     is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit(",0]"))).eqNullSafe(2)
@@ -83,15 +87,23 @@ def conform_traffic_feed(feed: DataFrame) -> DataFrame:
     return judged.select(*feed.columns, "status", *TRAFFIC_FIELDS)
 
 
+def _unquoted(field: Column) -> Column:
+    """The value of a CSV field; an empty one is null."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+
 def read_sku_upload(upload: DataFrame) -> DataFrame:
     """One row per uploaded line with its deal. Nothing is trimmed; surplus decimal places are rounded."""
-    shape = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(UPLOAD_FIELDS) - 1}}}\z"
+    line = F.col("csv_line")
+    has_all_fields = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(UPLOAD_FIELDS) - 1}}}\z")
+    # Spark's CSV parser takes U+FFFF for the end of its input and then damages the next line it is given.
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
     unreadable = F.when(F.col("_fields").isNull(), "malformed").when(F.col("sku_id") == "sku_id", "header")
-    parsed = F.from_csv("csv_line", _as_text(UPLOAD_FIELDS), {"escape": '"'})
     lines = (
         upload.distinct()
-        .withColumn("_fields", computed_once(F.when(F.col("csv_line").rlike(shape), parsed)))
-        .withColumns({name: F.col("_fields")[name] for name in UPLOAD_FIELDS})
+        .withColumn("_fields", computed_once(F.when(has_all_fields, F.transform(fields, _unquoted))))
+        .withColumns({name: F.col("_fields")[place] for place, name in enumerate(UPLOAD_FIELDS)})
     )
     return _judged(lines, SKU, UPLOAD_FIELDS, unreadable).select(*upload.columns, "status", *UPLOAD_FIELDS)
 
