@@ -10,8 +10,8 @@ from voucherbook.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session()
+def spark(tmp_path_factory):
+    return local_session(tmp_path_factory.mktemp("scratch"))
 
 
 @pytest.fixture(scope="session")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -55,11 +56,13 @@ USUAL_VALUES = {
 }
 
 
-def local_session() -> SparkSession:
+def local_session(scratch: Path) -> SparkSession:
     """A local session in a zone with daylight saving time, which no result may depend on."""
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": scratch.as_uri(),
+        "spark.sql.warehouse.dir": (scratch / "catalog").as_uri(),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -73,6 +76,8 @@ def local_session() -> SparkSession:
 
 def sample_dir(size: str) -> str:
     """One of the sample data folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -168,3 +173,15 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted by a test")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

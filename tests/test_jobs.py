@@ -19,8 +19,13 @@ from tests.support import (
     write_tables,
 )
 from voucherbook.ingest.intake import ACCEPTED_MESSAGES
+from voucherbook.operators.periods import paid_between
 from voucherbook.plans import closing, orders, publishing, refresh, upserts
+from voucherbook.reports.inputs import read_recent_ledger
+from voucherbook.settlement.ledger import settlement_ledger
+from voucherbook.sources.namespace import create_warehouse
 from voucherbook.sources.schemas import TABLES
+from voucherbook.sources.scratch import scratch_path
 from voucherbook.sources.tables import load_table, read_table, read_tables
 from voucherbook.sources.warehouse import Warehouse
 from voucherbook.sql_text import expand_sql, load_sql
@@ -33,6 +38,21 @@ def fill(warehouse: Warehouse, **tables: list[dict]) -> None:
         load_table(table(warehouse.spark, name, *rows), name, warehouse)
 
 
+def redeemed_on(day: int, **columns) -> dict:
+    return {"pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} | columns
+
+
+def close_and_compare(warehouse: Warehouse, day: int) -> None:
+    """Close a day; ledger and state must then be those of books opened anew on all stored orders."""
+    paid, shop, through = warehouse.read("voucher_order"), warehouse.read("shop"), date(2025, 1, day)
+    closing.close_day(warehouse, paid, shop, through)
+    expected = settlement_ledger(paid_between(paid, None, through), shop)
+    assert_same_rows(warehouse.read("shop_metric").drop("created_at").collect(), expected.collect())
+    fresh = Warehouse.temporary(warehouse.spark)
+    closing.open_books(fresh, paid, shop, through)
+    assert_same_rows(warehouse.read(closing.SHOP_STATE).collect(), fresh.read(closing.SHOP_STATE).collect())
+
+
 def test_refresh_quarantines_bad_rows_and_replaces_earlier_contents(warehouse, tmp_path):
     fill(warehouse, voucher_order=[{"order_id": 99}])
     sales = [{}, {"shop_id": 2}, {"sku_id": 2}, {"pay_time": None}]
@@ -143,6 +163,54 @@ def test_daily_close_resumes_and_ends_equal_to_the_whole_ledger(spark, warehouse
     assert_matches_sql(reopened.read(closing.SHOP_STATE), load_sql("ledger_daily_close"), source)
 
 
+def test_close_restates_late_orders_and_new_terms_and_nothing_else(spark, warehouse):
+    fill(warehouse, shop=[AGREEMENT, {}], voucher_order=[*map(redeemed_on, (2, 4)), redeemed_on(3, shop_id=2)])
+    close_and_compare(warehouse, 4)
+    (untouched,) = [folder for folder in warehouse.folders("shop_metric") if folder.endswith("01-03")]
+
+    late = table(spark, "voucher_order", redeemed_on(1, order_id=7), redeemed_on(5, order_id=8))
+    load_table(late, "voucher_order", warehouse, "append")
+    close_and_compare(warehouse, 5)
+    assert untouched in warehouse.folders("shop_metric")
+    adjustments = warehouse.read(closing.ADJUSTMENTS).orderBy("stat_date")
+    assert texts(adjustments, "shop_id", "adjustment") == [("1", "96.90"), ("1", "1.00"), ("1", "-1.00")]
+
+    fill(warehouse, shop=[{}, AGREEMENT | {"agreement_target": 100}])
+    close_and_compare(warehouse, 5)
+    assert texts(warehouse.read("shop_metric").where("rebate_amount > 0"), "shop_id") == ["2"]
+
+
+def test_reports_never_read_a_ledger_that_lags_the_orders(spark, warehouse):
+    def sales_and_source() -> tuple:
+        ledger, _ = read_recent_ledger(spark, warehouse.location)
+        return ledger.agg(F.sum("pay_gmv")).first()[0], all("shop_metric" in file for file in ledger.inputFiles())
+
+    fill(warehouse, shop=[{}], voucher_order=[redeemed_on(1), redeemed_on(2)])
+    closing.close_day(warehouse, warehouse.read("voucher_order"), warehouse.read("shop"), date(2025, 1, 2))
+    assert sales_and_source() == (200, True)
+    load_table(table(spark, "voucher_order", redeemed_on(1, order_id=3)), "voucher_order", warehouse, "append")
+    assert sales_and_source() == (300, False)
+    closing.close_day(warehouse, warehouse.read("voucher_order"), warehouse.read("shop"), date(2025, 1, 2))
+    assert sales_and_source() == (300, True)
+
+
+def test_close_starts_afresh_in_a_recreated_warehouse(warehouse):
+    tables = {"shop": [AGREEMENT], "voucher_order": list(map(redeemed_on, (1, 2, 3)))}
+    fill(warehouse, **tables)
+    closing.close_day(warehouse, warehouse.read("voucher_order"), warehouse.read("shop"), date(2025, 1, 2))
+    create_warehouse(warehouse, "reopened")
+    assert closing.closed_through(warehouse) is None
+    fill(warehouse, **tables)
+    close_and_compare(warehouse, 3)
+
+
+def test_finished_job_leaves_no_intermediate_table(spark, warehouse, odd_dir):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    refresh.refresh_warehouse(warehouse, odd_dir)
+    assert set(scratch.iterdir()) == before
+
+
 def test_restatement_moves_a_rebate_and_posts_once(spark, warehouse):
     days = [{"pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} for day in (1, 2, 3, 4)]
     shop, restated = table(spark, "shop", AGREEMENT), table(spark, "voucher_order", *days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, stopped_after, table, texts
+from voucherbook.plans.concurrency import run_together
 from voucherbook.sources.conform import conform_table
 from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.namespace import create_warehouse, describe_tables, register_tables
@@ -29,6 +31,10 @@ def stored_ledger(warehouse: Warehouse) -> list[tuple]:
     return sorted((row.stat_date.day, row.shop_id, row.pay_gmv) for row in reopened.collect())
 
 
+def superseded_data(warehouse: Warehouse) -> list[str]:
+    return [path for path in warehouse.superseded() if not path.endswith(".json")]
+
+
 def test_omitted_columns_take_defaults_and_nulls_stay(spark):
     rows = spark.sql("SELECT '2025-01-02' AS date, '7' AS shop_id, NULL AS clicks, 'x' AS surplus")
     conformed = conform_table(rows, "traffic_daily")
@@ -80,7 +86,7 @@ def test_table_is_appended_to_or_replaced(spark, warehouse):
     load_table(ledger(spark, (1, 1, 10)), "shop_metric", warehouse)
     load_table(ledger(spark, (1, 2, 20), (2, 1, 30)), "shop_metric", warehouse, "append")
     assert stored_ledger(warehouse) == [(1, 1, 10), (1, 2, 20), (2, 1, 30)]
-    assert warehouse.superseded() == []
+    assert superseded_data(warehouse) == []
 
     earlier_reader = warehouse.read("shop_metric")
     warehouse.compact("shop_metric")
@@ -90,16 +96,37 @@ def test_table_is_appended_to_or_replaced(spark, warehouse):
     load_table(ledger(spark, (3, 1, 40)), "shop_metric", warehouse)
     assert stored_ledger(warehouse) == [(3, 1, 40)]
     assert earlier_reader.count() == 3
-    assert len(warehouse.superseded()) == 3
+    assert len(superseded_data(warehouse)) == 3
 
 
 def test_upsert_rewrites_only_the_days_that_it_touches(spark, warehouse):
     load_table(ledger(spark, (1, 1, 10), (2, 1, 20), (2, 2, 30)), "shop_metric", warehouse)
-    first_day, _ = warehouse.folders("shop_metric")
+    first_day, second_day = warehouse.folders("shop_metric")
     with warehouse.load() as load:
         load.upsert("shop_metric", ledger(spark, (2, 1, 21), (3, 1, 40)))
     assert stored_ledger(warehouse) == [(1, 1, 10), (2, 1, 21), (2, 2, 30), (3, 1, 40)]
     assert first_day in warehouse.folders("shop_metric")
+    assert superseded_data(warehouse) == [f"{warehouse.location}/shop_metric/{second_day}"]
+
+
+def test_warehouse_is_whole_without_what_it_calls_superseded(spark, warehouse, tmp_path):
+    load_table(ledger(spark, (1, 1, 10), (2, 1, 20)), "shop_metric", warehouse)
+    with warehouse.load() as load:
+        load.upsert("shop_metric", ledger(spark, (2, 1, 21)))
+    for step in range(20):
+        with warehouse.load() as load:
+            load.record("job", step)
+
+    unused = set(warehouse.superseded())
+    shutil.copytree(
+        warehouse.location.removeprefix("file:"),
+        tmp_path / "retained",
+        ignore=lambda folder, names: [name for name in names if f"file:{folder}/{name}" in unused],
+    )
+    retained = Warehouse(spark, str(tmp_path / "retained"))
+    assert len(list((tmp_path / "retained").glob("_published/load-*"))) == 3
+    assert (retained.progress("job"), stored_ledger(retained)) == (19, [(1, 1, 10), (2, 1, 21)])
+    assert retained.superseded() == []
 
 
 def test_stopped_load_changes_nothing(spark, warehouse):
@@ -142,6 +169,25 @@ def test_recreating_empties_the_five_tables_and_leaves_others(spark, warehouse):
     assert spark.table("recreated.bystander").count() == 3
 
 
+def test_registering_refuses_to_drop_a_table_that_is_not_its_own(spark, warehouse):
+    register_tables(warehouse, "shared")
+    register_tables(warehouse, "shared")
+    spark.sql("DROP TABLE shared.sku")
+    spark.range(3).write.saveAsTable("shared.sku")
+    with pytest.raises(ValueError, match="do not belong to .*: sku"):
+        register_tables(warehouse, "shared")
+    assert spark.table("shared.sku").count() == 3
+
+
+def test_csv_without_line_breaks_in_values_is_read_by_several_tasks(spark, odd_dir, tmp_path, configure):
+    traffic, path = read_table(spark, odd_dir, "traffic_daily"), str(tmp_path / "csv")
+    export_report_csv(traffic, path)
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    rows = scan_table(spark, "traffic_daily", path, "csv", multi_line=False)
+    assert rows.rdd.getNumPartitions() > len(rows.inputFiles())
+    assert_same_rows(rows.collect(), traffic.collect())
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
@@ -153,7 +199,8 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path, config
 def test_scope_frees_only_its_own_intermediate_tables(spark):
     earlier = materialize(spark.range(3))
     with scratch_scope(spark):
-        files = [Path(file.removeprefix("file:")) for file in materialize(earlier).inputFiles()]
+        made = [materialize(earlier), *run_together(spark, [lambda: materialize(earlier)])]
+        files = [Path(file.removeprefix("file:")) for rows in made for file in rows.inputFiles()]
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert materialize(earlier).count() == 3

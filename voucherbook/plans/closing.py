@@ -1,6 +1,7 @@
-"""Closing the ledger one day at a time, and restating it when late notices change closed days.
+"""Closing the ledger one day at a time, and restating it when closed days change.
 
-A day's close reads only that day's orders and one row of state per shop, never the history.
+A day's close reads only that day's orders and one row of state per shop, never the history. Late
+orders and notices add the orders of just their pay dates, and the ledger rows of just their shops.
 """
 
 from __future__ import annotations
@@ -11,22 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.functions.money import money_total
-from voucherbook.operators.periods import paid_between
-from voucherbook.settlement.ledger import LEDGER_KEY, post_rebates, settle_days, settlement_ledger, shop_daily_rollup
+from voucherbook.operators.periods import paid_between, pay_date
+from voucherbook.settlement.ledger import (
+    LEDGER_KEY,
+    agreements,
+    post_rebates,
+    settle_days,
+    settlement_ledger,
+    shop_daily_rollup,
+)
 from voucherbook.settlement.reconcile import ledger_adjustments, reconcile_settlement
+from voucherbook.sources.ledger_status import (
+    CLOSED_THROUGH,
+    TERMS,
+    closed_through,
+    mark_rebuilt,
+    mark_settled,
+    unsettled,
+)
 from voucherbook.sources.schemas import SHOP_METRIC
-from voucherbook.sources.warehouse import Load, Warehouse
+from voucherbook.sources.scratch import materialize
+from voucherbook.sources.warehouse import Load, Warehouse, distinct_days, warehouse_job
 
 LEDGER = SHOP_METRIC.name
 SHOP_STATE = "shop_ledger_state"
 ADJUSTMENTS = "ledger_adjustment"
-CLOSED_THROUGH = "ledger_closed_through"
-
-
-def closed_through(warehouse: Warehouse) -> date | None:
-    """The last closed day, or ``None`` if the ledger is not being closed by the day."""
-    day = warehouse.progress(CLOSED_THROUGH)
-    return day and date.fromisoformat(day)
 
 
 def _store_state(load: Load, ledger: DataFrame, shop: DataFrame, day: date, opening: DataFrame | None = None) -> None:
@@ -60,15 +70,34 @@ def _store_state(load: Load, ledger: DataFrame, shop: DataFrame, day: date, open
     load.record(CLOSED_THROUGH, day.isoformat())
 
 
-def open_books(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, through: date) -> None:
-    """Build the ledger and the shops' state for all days up to ``through`` in one go."""
-    with warehouse.load() as load:
-        ledger = load.replace(LEDGER, settlement_ledger(paid_between(orders, None, through), shop))
+def _rebuild(load: Load, orders: DataFrame, shop: DataFrame, through: date | None) -> DataFrame:
+    ledger = load.replace(LEDGER, settlement_ledger(paid_between(orders, None, through) if through else orders, shop))
+    mark_rebuilt(load, through)
+    if through:
         _store_state(load, ledger, shop, through)
+    return ledger
+
+
+def _post_adjustments(load: Load, old: DataFrame, new: DataFrame) -> DataFrame:
+    adjustments = ledger_adjustments(old, new).withColumn("posted_at", F.localtimestamp())
+    return load.append(ADJUSTMENTS, adjustments).drop("posted_at")
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows, in the columns of ``new``, that only one of two tables without repeated rows holds."""
+    return old.select(new.columns).union(new).groupBy(new.columns).count().where("count = 1")
+
+
+@warehouse_job
+def open_books(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, through: date | None = None) -> None:
+    """Build the ledger in one go: of all days, or with the shops' state for closing the days after ``through``."""
+    with warehouse.load() as load:
+        _rebuild(load, orders, shop, through)
 
 
+@warehouse_job
 def close_day(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, day: date) -> None:
-    """Close ``day``, after any earlier days that a stop left unfinished. A closed day stays as it is.
+    """Close ``day``, after restating what changed on closed days and closing any that a stop left unfinished.
 
     Each day's ledger rows and the state after it are published together. The first call opens the books.
     """
@@ -76,28 +105,66 @@ def close_day(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, day: dat
     if last is None:
         open_books(warehouse, orders, shop, day)
         return
+    restate_changes(warehouse, orders, shop)
     while last < day:
         last += timedelta(days=1)
         opening = warehouse.read(SHOP_STATE)
         rows = settle_days(shop_daily_rollup(paid_between(orders, last, last)), shop, opening=opening)
         with warehouse.load() as load:
             _store_state(load, load.append(LEDGER, rows), shop, last, opening)
+            mark_settled(load, [last.isoformat()])
 
 
+@warehouse_job
+def restate_changes(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, all_days: bool = False) -> None:
+    """Carry into the ledger whatever loads have changed in the warehouse's ``orders`` and ``shop`` since.
+
+    The changed pay dates are summed again. Shops whose sums or terms may differ are settled anew from the
+    ledger's own daily sums, since their rebate can move, and only days with a different row are rewritten.
+    Where the ledger is closed by the day, later days wait for their close unless ``all_days`` is set.
+    """
+    last = closed_through(warehouse)
+    changed = unsettled(warehouse, None if all_days else last)
+    if not changed:
+        return
+    days, posted = sorted(changed - {TERMS}), warehouse.read(LEDGER).drop("created_at")
+    is_changed = F.col("stat_date").isin(days)
+    sums = materialize(shop_daily_rollup(orders.where(pay_date(orders).isin(days))))
+
+    shops = _differences(posted.where(is_changed), sums).select("shop_id")
+    if TERMS in changed:
+        rebated = posted.where("rebate_amount <> 0")
+        earned = warehouse.read(SHOP_STATE).where("rebate_date IS NOT NULL") if last else rebated
+        shops = shops.union(agreements(shop).select("shop_id")).union(earned.select("shop_id"))
+    shops = materialize(shops.distinct())
+
+    def of_shops(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(shops, "shop_id", how)
+
+    daily = posted.where(~is_changed).select(sums.columns).union(sums)
+    old, new = of_shops(posted), materialize(settle_days(of_shops(daily), shop))
+    with warehouse.load() as load:
+        if rewritten := distinct_days(_differences(old, new), "stat_date"):
+            merged = of_shops(posted, "left_anti").unionByName(new)
+            load.replace_days(LEDGER, rewritten, merged.where(F.col("stat_date").isin(rewritten)))
+            _post_adjustments(load, old, new)
+        if last:
+            others = of_shops(warehouse.read(SHOP_STATE), "left_anti")
+            _store_state(load, new, shop, max([last, *map(date.fromisoformat, days)]), opening=others)
+        mark_settled(load, changed)
+
+
+@warehouse_job
 def restate_ledger(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) -> DataFrame:
-    """Make the stored ledger agree with ``orders``, and post and return the adjustments.
+    """Derive the whole stored ledger again from ``orders``, and post and return the adjustments.
 
-    A late redemption can move a rebate to any other day, so the whole history is derived again.
+    Unlike :func:`restate_changes`, this also suits orders that are kept outside the warehouse.
     Ledger and adjustments are published together; a rerun finds no difference and posts nothing.
     Where the ledger is closed by the day, only closed days are restated and the state follows.
     """
-    posted, last = warehouse.read(LEDGER), closed_through(warehouse)
+    posted = warehouse.read(LEDGER)
     with warehouse.load() as load:
-        restated = load.replace(LEDGER, settlement_ledger(paid_between(orders, None, last) if last else orders, shop))
-        if last:
-            _store_state(load, restated, shop, last)
-        adjustments = ledger_adjustments(posted, restated).withColumn("posted_at", F.localtimestamp())
-        return load.append(ADJUSTMENTS, adjustments).drop("posted_at")
+        return _post_adjustments(load, posted, _rebuild(load, orders, shop, closed_through(warehouse)))
 
 
 def reconcile_books(warehouse: Warehouse) -> DataFrame:

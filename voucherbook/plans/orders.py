@@ -12,7 +12,7 @@ from voucherbook.pricing.lifecycle import order_lifecycle
 from voucherbook.sources.conform import conform_table, with_missing_columns
 from voucherbook.sources.schemas import VOUCHER_EVENT, VOUCHER_ORDER
 from voucherbook.sources.scratch import materialize
-from voucherbook.sources.warehouse import Warehouse, distinct_days
+from voucherbook.sources.warehouse import Warehouse, distinct_days, warehouse_job
 
 ORDERS = VOUCHER_ORDER.name
 WAITING_NOTICES = "voucher_event_waiting"
@@ -23,6 +23,7 @@ def _with_waiting(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return events.where(is_outcome_notice()).unionByName(warehouse.read(WAITING_NOTICES, VOUCHER_EVENT.columns))
 
 
+@warehouse_job
 def load_orders(warehouse: Warehouse, intake: DataFrame, events: DataFrame) -> DataFrame:
     """Screen, price and resolve incoming orders, append them, and return the new rows as stored.
 
@@ -36,6 +37,7 @@ def load_orders(warehouse: Warehouse, intake: DataFrame, events: DataFrame) -> D
         return load.append(ORDERS, resolved)
 
 
+@warehouse_job
 def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
     """Apply late notices to the stored orders, marking those that take one as ``changed``.
 

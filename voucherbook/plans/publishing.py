@@ -16,7 +16,7 @@ from voucherbook.reports.inputs import read_recent_ledger
 from voucherbook.sources.csv_files import read_csv
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.tables import read_table
-from voucherbook.sources.warehouse import Warehouse
+from voucherbook.sources.warehouse import Warehouse, warehouse_job
 
 REPORT_LEDGER = "report_ledger"
 
@@ -41,6 +41,7 @@ STANDARD_REPORTS = {
 SNAPSHOT_REPORTS = (tiers.shop_fulfillment_quadrant, settlement.settlement_quality)
 
 
+@warehouse_job
 def run_report_suite(target: Warehouse, source_dir: str, run_id: str, names: Sequence[str] = ()) -> list[str]:
     """Publish the named reports, or all twelve, each as its own table; return those that this call built.
 
@@ -89,6 +90,7 @@ def snapshot_name(report: str) -> str:
     return f"{report}_csv"
 
 
+@warehouse_job
 def export_snapshots(target: Warehouse, source_dir: str) -> dict[str, str]:
     """Replace the CSV snapshots of the shop tiers and of settlement quality; return their folders."""
     recent, _ = read_recent_ledger(target.spark, source_dir)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from voucherbook.ingest.quarantine import quarantine_name
 from voucherbook.operators.lookup import lookup
-from voucherbook.plans.closing import CLOSED_THROUGH
 from voucherbook.plans.concurrency import run_together
 from voucherbook.quality.constraints import any_null, check_foreign_key
 from voucherbook.settlement.ledger import settlement_ledger
+from voucherbook.sources.ledger_status import mark_rebuilt
 from voucherbook.sources.schemas import SHOP, SHOP_METRIC, SKU, TRAFFIC_DAILY, VOUCHER_ORDER, WAREHOUSE_TABLES, Table
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.tables import read_table
-from voucherbook.sources.warehouse import Load, Warehouse
+from voucherbook.sources.warehouse import Load, Warehouse, warehouse_job
 
 # The column of each table whose sum shows that a load is complete.
 CONTROL_COLUMNS = {
@@ -57,6 +57,7 @@ def _reload(load: Load, source_dir: str, table: Table, **parents: DataFrame) ->
     return stored
 
 
+@warehouse_job
 def refresh_warehouse(warehouse: Warehouse, source_dir: str) -> None:
     """Replace the four base tables by the valid rows of ``source_dir`` and derive the ledger.
 
@@ -65,7 +66,6 @@ def refresh_warehouse(warehouse: Warehouse, source_dir: str) -> None:
     under way starts afresh, since its state belongs to the ledger being replaced.
     """
     with warehouse.load() as load:
-        load.record(CLOSED_THROUGH, None)
         shop = _reload(load, source_dir, SHOP)
 
         def reload_sales() -> None:
@@ -74,6 +74,7 @@ def refresh_warehouse(warehouse: Warehouse, source_dir: str) -> None:
             load.replace(SHOP_METRIC.name, settlement_ledger(orders, shop))
 
         run_together(warehouse.spark, [reload_sales, lambda: _reload(load, source_dir, TRAFFIC_DAILY, shop=shop)])
+        mark_rebuilt(load)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -27,7 +27,7 @@ from voucherbook.quality.constraints import any_null, any_too_long
 from voucherbook.sources.conform import with_missing_columns
 from voucherbook.sources.schemas import SHOP, SHOP_UPDATE, SKU, SKU_UPLOAD, TRAFFIC_DAILY, TRAFFIC_FEED, Table
 from voucherbook.sources.scratch import materialize
-from voucherbook.sources.warehouse import Load, Warehouse, distinct_days
+from voucherbook.sources.warehouse import Load, Warehouse, distinct_days, warehouse_job
 
 
 def _merge(load: Load, table: Table, messages: DataFrame, version: Sequence[str]) -> None:
@@ -66,6 +66,7 @@ def _sound_messages(load: Load, feed: Table, judged: DataFrame, shop_must_exist:
     return messages.where(F.col("status") == OK)
 
 
+@warehouse_job
 def upsert_shops(warehouse: Warehouse, updates: DataFrame) -> None:
     """Give each shop the attributes of its valid update that took effect last."""
     status = (
@@ -79,6 +80,7 @@ def upsert_shops(warehouse: Warehouse, updates: DataFrame) -> None:
         _merge(load, SHOP, valid.drop("received_at", "status"), ["effective_at", "update_id"])
 
 
+@warehouse_job
 def upsert_skus(warehouse: Warehouse, upload: DataFrame) -> None:
     """Give each deal the fields of its last good catalogue line, and the standard subsidy cap."""
     with warehouse.load() as load:
@@ -87,6 +89,7 @@ def upsert_skus(warehouse: Warehouse, upload: DataFrame) -> None:
         _merge(load, SKU, deals, ["upload_id"])
 
 
+@warehouse_job
 def upsert_traffic(warehouse: Warehouse, feed: DataFrame) -> None:
     """Give each traffic cell the counts of its last good message. Counts are replaced, never added."""
     with warehouse.load() as load:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from voucherbook.operators.periods import latest_day, latest_pay_date, trailing_days
 from voucherbook.settlement.ledger import recent_ledger
-from voucherbook.sources.schemas import SHOP_METRIC
+from voucherbook.sources.ledger_status import unsettled
+from voucherbook.sources.schemas import SHOP_METRIC, VOUCHER_ORDER
 from voucherbook.sources.tables import read_tables
 from voucherbook.sources.warehouse import Warehouse
 
@@ -14,10 +15,12 @@ from voucherbook.sources.warehouse import Warehouse
 def read_recent_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     """The ledger's last 30 days, and a cheap expression for its last date.
 
-    A warehouse's stored ledger is used as posted. Without one, the ledger is derived from the orders.
+    A warehouse's stored ledger is used unless it lags the stored orders or shops. Then, or without one,
+    the ledger is derived from the orders.
     """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.folders(SHOP_METRIC.name):
+    lags = warehouse.folders(VOUCHER_ORDER.name) and unsettled(warehouse)
+    if warehouse.folders(SHOP_METRIC.name) and not lags:
         stored = warehouse.read(SHOP_METRIC.name)
         return trailing_days(stored, "stat_date"), latest_day(stored, "stat_date")
     orders, shop = read_tables(spark, data_dir, "voucher_order", "shop")

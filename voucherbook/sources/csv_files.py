@@ -30,10 +30,10 @@ def export_report_csv(report: DataFrame, path: str) -> None:
     plain.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
     """Read what :func:`export_report_csv` writes; a wrong header or a damaged record fails."""
     # Unquoted empty fields always read as null. Naming a null marker that no value equals stops
     # Spark from reading quoted empty text as null too.
     return spark.read.options(**_DIALECT).csv(
-        path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid4().hex
+        path, schema, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", nullValue=uuid4().hex
     )

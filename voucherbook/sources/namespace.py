@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voucherbook.sources.files import Folder
+from voucherbook.sources.ledger_status import mark_rebuilt
 from voucherbook.sources.schemas import WAREHOUSE_TABLES, Table
 from voucherbook.sources.warehouse import LOAD_ID, Warehouse
 
@@ -24,11 +26,28 @@ def _partition(folder: str) -> str:
     return "PARTITION (" + ", ".join(f"{column} = {_literal(value)}" for column, value in levels) + ")"
 
 
+def _is_foreign(warehouse: Warehouse, namespace: str, table: str) -> bool:
+    """Whether the name is taken by anything but an external table over this warehouse's own folder."""
+    spark, name = warehouse.spark, _identifier(f"{namespace}.{table}")
+    if not spark.catalog.tableExists(name):
+        return False
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    own_folder = f"{warehouse.location}/{table}"
+    return details.get("Type") != "EXTERNAL" or Folder(spark, details["Location"]).address != own_folder
+
+
 def register_tables(warehouse: Warehouse, namespace: str) -> None:
-    """Drop the five tables from ``namespace`` and declare them anew over the current folders.
+    """Declare the five tables in ``namespace`` over the current folders. Call this again after a load.
 
-    They are external tables, so dropping them never touches data. Call this again after a load.
+    They are external tables, so replacing them never touches data. If a name is taken by any other
+    table, nothing is changed.
     """
+    if taken := [table for table in WAREHOUSE_TABLES if _is_foreign(warehouse, namespace, table)]:
+        raise ValueError(f"{namespace} has tables that do not belong to {warehouse.location}: {', '.join(taken)}")
+    _declare_tables(warehouse, namespace)
+
+
+def _declare_tables(warehouse: Warehouse, namespace: str) -> None:
     sql = warehouse.spark.sql
     home = _literal(f"{warehouse.location}/_namespace")
     sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {home}")
@@ -46,11 +65,15 @@ def register_tables(warehouse: Warehouse, namespace: str) -> None:
 
 
 def create_warehouse(warehouse: Warehouse, namespace: str) -> None:
-    """Start over with five empty tables in ``namespace``. Its other tables are left alone."""
+    """Drop the five tables of ``namespace``, whatever they hold, and start over with empty ones.
+
+    A daily close that was under way starts afresh. Other tables are left alone.
+    """
     with warehouse.load() as load:
         for name in WAREHOUSE_TABLES:
             load.truncate(name)
-    register_tables(warehouse, namespace)
+        mark_rebuilt(load)
+    _declare_tables(warehouse, namespace)
 
 
 def describe_tables(spark: SparkSession, namespace: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,6 +15,16 @@ from voucherbook.sources.files import Folder
 _own_folders: dict[str, str] = {}
 _lock = Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Name the folder for sessions on a single machine that have no ``spark.checkpoint.dir``.
+
+    Without this call they use their SQL warehouse folder.
+    """
+    global _local_default
+    _local_default = folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,10 +32,9 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="voucherbook-"))
-    return context.getCheckpointDir()
+    return _local_default or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _own_folder(spark: SparkSession) -> str:
@@ -44,7 +52,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables that this thread makes in the ``with`` block when the block ends.
+    """Free the intermediate tables made in the ``with`` block when the block ends.
 
     Long-running applications need this. Results must be written or collected inside the block.
     """

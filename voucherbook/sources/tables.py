@@ -12,11 +12,19 @@ from voucherbook.sources.files import Folder
 from voucherbook.sources.schemas import TABLES, WAREHOUSE_TABLES
 from voucherbook.sources.warehouse import PUBLISHED, Warehouse
 
+# By default Spark skips, without a word, files that are a week older than the newest it has seen.
+_FOREVER = "3650000d"
 
-def scan_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read Parquet, ORC, JSON or CSV files as the table ``name``; a value of another type fails."""
+
+def scan_table(
+    spark: SparkSession, name: str, path: str, file_format: str = "parquet", multi_line: bool = True
+) -> DataFrame:
+    """Read Parquet, ORC, JSON or CSV files as the table ``name``; a value of another type fails.
+
+    Turn ``multi_line`` off if no CSV value holds a line break, so that many tasks can share a large file.
+    """
     if file_format == "csv":
-        return read_csv(spark, path, TABLES[name].ddl)
+        return read_csv(spark, path, TABLES[name].ddl, multi_line)
     return spark.read.load(path, format=file_format, schema=TABLES[name].ddl, mode="FAILFAST")
 
 
@@ -47,8 +55,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:
-    """Follow ``NAME.parquet``, one file or a folder of arriving files, in batches of bounded size."""
-    reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
+    """Follow ``NAME.parquet``, one file or a folder of arriving files, in batches of bounded size.
+
+    A file counts however old its modification time is. A warehouse cannot be followed, because its
+    jobs rewrite rows that a stream would then count twice.
+    """
+    folder = Folder(spark, str(data_dir))
+    if not folder.holds(f"{name}.parquet"):
+        hint = "; a stream follows arriving files, not a warehouse" if folder.holds(PUBLISHED) else ""
+        raise FileNotFoundError(f"{folder.address} holds no {name}.parquet{hint}")
+    reader = spark.readStream.schema(TABLES[name].ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_FOREVER)
     # The file source takes a single file only through a pattern; the braces match just this name.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,6 +1,6 @@
 """A folder of Parquet tables that jobs change by writing first and publishing afterwards.
 
-Each load writes into folders of its own, ``TABLE/load_id=ID/[DAY=yyyy-MM-dd]``, and ends by adding
+Each load writes into folders of its own, ``TABLE/load_id=ID/[PARTITION=VALUE]``, and ends by adding
 one small numbered file to ``_published`` that lists the folders now current. Hence:
 
 * all tables of a load change together, and a job that stops midway has changed nothing;
@@ -13,8 +13,9 @@ One application writes to a warehouse at a time; its threads and streams may loa
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -26,11 +27,12 @@ from voucherbook.sources.conform import conform_table, no_rows
 from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.files import Folder
 from voucherbook.sources.schemas import VOUCHER_ORDER, WAREHOUSE_TABLES
-from voucherbook.sources.scratch import materialize, scratch_path
+from voucherbook.sources.scratch import materialize, scratch_path, scratch_scope
 
 PUBLISHED = "_published"
 LOAD_ID = "load_id"
 _LOG_PREFIX = "load-"
+_LOG_BITS = 28
 
 _publishing = Lock()
 
@@ -49,6 +51,25 @@ def distinct_days(rows: DataFrame, column: str) -> list[str]:
     return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
+def by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+    """A table's folders under the text of their partition's value, which is empty if it has no partitions."""
+    partitions = {}
+    for folder in folders:
+        partitions.setdefault(_partition_of(folder)[1], []).append(folder)
+    return partitions
+
+
+def warehouse_job(job: Callable) -> Callable:
+    """Free the intermediate tables of a job, whose first argument is its warehouse, when it ends."""
+
+    @wraps(job)
+    def run(warehouse: Warehouse, *arguments, **options):
+        with scratch_scope(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 class Warehouse:
     """The published tables under ``location``."""
 
@@ -56,8 +77,7 @@ class Warehouse:
         self.spark = spark
         self.location = Folder(spark, str(location)).address
         self._log = Folder(spark, f"{self.location}/{PUBLISHED}")
-        newest = self._log.last_name(_LOG_PREFIX)
-        self._number = json.loads(self._log.read_text(newest))["number"] if newest else 0
+        self._number = self._find_newest() if Folder(spark, self.location).holds(PUBLISHED) else 0
         self._last_scans: dict[str, tuple[tuple, DataFrame]] = {}
 
     @classmethod
@@ -69,13 +89,18 @@ class Warehouse:
         """Whether anything has been published here."""
         return self._contents()["number"] > 0
 
-    def read(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
-        """The current rows of a table.
+    def read(
+        self, name: str, columns: Mapping[str, str] | None = None, partitions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The current rows of a table, or of some ``partitions`` of it, in which case no others are listed.
 
         A table that was never loaded is empty if it is declared or its typed ``columns`` are given.
         """
         entry = self._contents()["tables"].get(name)
         if entry is not None:
+            if partitions is not None:
+                stored = by_partition(entry["folders"])
+                entry["folders"] = [folder for value in sorted(set(partitions)) for folder in stored.get(value, [])]
             return self._scan(name, **entry)
         if columns is None and name not in WAREHOUSE_TABLES:
             raise KeyError(f"No table {name!r} has been published in {self.location}")
@@ -90,18 +115,24 @@ class Warehouse:
         return self._contents()["progress"].get(job)
 
     def superseded(self) -> list[str]:
-        """Folders of past or stopped loads from which no current table reads anything."""
-        unused = []
-        for name, entry in self._contents()["tables"].items():
-            used = {folder.split("/")[0] for folder in entry["folders"]}
-            found = Folder(self.spark, f"{self.location}/{name}").names(f"{LOAD_ID}=")
-            unused += [f"{self.location}/{name}/{folder}" for folder in found if folder not in used]
-        return unused
+        """What no current table needs: past or stopped loads, replaced days of other loads, and old log files."""
+        contents, unused = self._contents(), []
+        for name, entry in contents["tables"].items():
+            root, used = f"{self.location}/{name}", set(entry["folders"])
+            used_loads = {folder.split("/")[0] for folder in used}
+            for load in Folder(self.spark, root).names(f"{LOAD_ID}="):
+                parts = [load]
+                if load in used_loads:
+                    parts = [f"{load}/{part}" for part in Folder(self.spark, f"{root}/{load}").names("") if "=" in part]
+                unused += [f"{root}/{part}" for part in parts if part not in used]
+        signposts = {_log_name(contents["number"] >> bit << bit) for bit in range(_LOG_BITS)}
+        return unused + [f"{self._log.address}/{log}" for log in self._log.names(_LOG_PREFIX) if log not in signposts]
 
     def compact(self, name: str) -> None:
         """Rewrite a Parquet table that many small loads have added to as one load of well-sized files."""
+        column, _ = _partition_of(next(iter(self.folders(name)), ""))
         with self.load() as load:
-            load.replace(name, self.read(name).hint("rebalance"))
+            load.replace(name, self.read(name).hint("rebalance"), column)
 
     @contextmanager
     def load(self) -> Iterator[Load]:
@@ -111,6 +142,16 @@ class Warehouse:
         if load.tables or load.progress:
             self._publish(load)
 
+    def _find_newest(self) -> int:
+        """Find the last log file bit by bit, which needs only those that :meth:`superseded` never lists."""
+        number = 0
+        for bit in reversed(range(_LOG_BITS)):
+            if self._log.holds(_log_name(number | 1 << bit)):
+                number |= 1 << bit
+        if number == 0 and (newest := self._log.last_name(_LOG_PREFIX)):
+            return json.loads(self._log.read_text(newest))["number"]
+        return number
+
     def _contents(self) -> dict[str, Any]:
         number = self._number
         while self._log.holds(_log_name(number + 1)):
@@ -162,10 +203,14 @@ class Load:
         """Publish a JSON value together with the rows, such as the last day that a job finished."""
         self.progress[job] = progress
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def folders(self, name: str) -> list[str]:
+        """The table's folders as this load will publish them."""
+        return self._entry(name)["folders"]
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self.tables[name] = {"columns": {}, "folders": []}
-        return self.append(name, rows)
+        return self.append(name, rows, partition_by)
 
     def replace_csv(self, name: str, report: DataFrame) -> str:
         """Make a sorted report the CSV snapshot ``name``, and return the folder of its files."""
@@ -178,10 +223,10 @@ class Load:
         """Make a declared table empty."""
         self.tables[name] = {"columns": WAREHOUSE_TABLES[name].stored_columns, "folders": []}
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return them as stored."""
-        rows = _storable(name, rows)
-        columns, folders, entry = dict(rows.dtypes), self._write(name, rows), self._entry(name)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table and return them as stored. A declared table is partitioned by its day."""
+        rows, entry = _storable(name, rows), self._entry(name)
+        columns, folders = dict(rows.dtypes), self._write(name, rows, partition_by or day_column(name))
         self.tables[name] = {"columns": entry["columns"] | columns, "folders": entry["folders"] + folders}
         return self.warehouse._scan(name, columns, folders)
 
@@ -189,12 +234,28 @@ class Load:
         """Add the rows whose ``key`` the table does not hold yet, so that a rerun adds nothing."""
         return self.append(name, rows.join(self._current(name, rows), key, "left_anti").select(rows.columns))
 
-    def replace_days(self, name: str, days: Iterable[str], rows: DataFrame) -> None:
-        """Make ``rows`` the contents of the given days of a partitioned table; other days keep their files."""
-        replaced, entry = {f"{day_column(name)}={day}" for day in days}, self._entry(name)
-        kept = [folder for folder in entry["folders"] if folder.split("/")[1] not in replaced]
+    def replace_days(self, name: str, days: Iterable[str], rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the contents of the given partitions of a table; the others keep their files."""
+        replaced, entry = set(days), self._entry(name)
+        kept = [folder for folder in entry["folders"] if _partition_of(folder)[1] not in replaced]
         self.tables[name] = entry | {"folders": kept}
-        self.append(name, rows)
+        self.append(name, rows, partition_by)
+
+    def merge_crowded(
+        self, name: str, max_folders: int, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite partitions that have more than ``max_folders`` folders as one folder each.
+
+        Only enough of them are taken to make up for the folders that this load added. The work is
+        thus spread over the batches of a stream, and the list of folders stops growing with them.
+        """
+        entry = self._entry(name)
+        added = len(entry["folders"]) - len(self.base.get(name, {}).get("folders", []))
+        fullest = sorted(by_partition(entry["folders"]).items(), key=lambda part: -len(part[1]))
+        crowded = {value: own for value, own in fullest[: added // max_folders + 1] if len(own) > max_folders}
+        if folders := [folder for own in crowded.values() for folder in own]:
+            rows = rewrite(self.warehouse._scan(name, entry["columns"], folders))
+            self.replace_days(name, crowded, rows.hint("rebalance"), _partition_of(folders[0])[0])
 
     def upsert(self, name: str, changes: DataFrame) -> None:
         """Insert rows into a declared table or replace them by key, rewriting only the days touched."""
@@ -221,15 +282,20 @@ class Load:
         folder = f"{LOAD_ID}={uuid4().hex}"
         return folder, f"{self.warehouse.location}/{name}/{folder}"
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, column: str | None) -> list[str]:
         folder, path = self._new_folder(name)
-        day = day_column(name)
-        if day is None:
+        if column is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers each day into few files but splits a day too large for one task.
-        rows.hint("rebalance", day).write.partitionBy(day).parquet(path)
-        return [f"{folder}/{entry}" for entry in Folder(self.warehouse.spark, path).names(f"{day}=")]
+        # Rebalancing gathers each partition into few files but splits one that is too large for a task.
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        return [f"{folder}/{entry}" for entry in Folder(self.warehouse.spark, path).names(f"{column}=")]
+
+
+def _partition_of(folder: str) -> tuple[str, str]:
+    """The column and the value of a folder's partition, both empty if it has none."""
+    column, _, value = folder.partition("/")[2].partition("=")
+    return column, value
 
 
 def _log_name(number: int) -> str:
