@@ -138,6 +138,17 @@ def test_redemption_forecast_ignores_what_follows_the_cutoff(spark, odd_dir):
     assert all(0 <= row.predicted_redemptions <= row.open_orders for row in with_later)
 
 
+def test_redemption_forecast_learns_from_the_whole_history(spark):
+    long_ago = {"pay_time": "2024-03-01 12:00", "writeoff_time": "2024-03-05 12:00"}
+    orders = table(spark, "voucher_order", *[long_ago] * 50, {"pay_time": "2025-02-28 12:00"})
+    assert forecasts.redemption_load_forecast(orders, CUTOFF).first().predicted_redemptions == pytest.approx(1)
+
+
+def test_refund_model_is_fitted_on_exact_features(spark):
+    examples = spark.range(400).selectExpr("int(id % 2) AS label", "(id % 2) / 100 AS faint_signal")
+    assert refund_risk._fit(examples, {"faint_signal": F.col("faint_signal")}).coefficients[0] > 100
+
+
 def test_adjusted_redemption_equals_fitting_order_by_order(spark, odd_dir):
     orders = frame(odd_dir, "voucher_order")
     redeemed = orders.writeoff_status == 1
@@ -197,3 +208,27 @@ def test_uplift_finds_a_planted_effect_despite_busier_sale_days(spark):
     assert indifferent.redeemed_lift == pytest.approx(1, abs=0.02)
     assert unopened.extra_redeemed_30d == 0
     assert [row.recommended for row in (responsive, indifferent, unopened)] == [True, False, False]
+
+
+def test_uplift_is_in_proportion_to_each_deal_s_room(spark):
+    # On sale days, every 1% of the price that is subsidised sells 5% more. Deals cost 100.
+    caps = {1: 4, 2: 20, 3: 10, 4: "0.01", 5: 0, 6: 10}
+    menus = {1: (1, 2), 2: (3,), 3: (4,), 4: (5,), 5: (3, 5), 6: (6,)}
+    orders = []
+    for day in [date(2025, 1, 1) + timedelta(days=n) for n in range(60)]:
+        for shop_id, sku_id in [(shop_id, sku_id) for shop_id, menu in menus.items() for sku_id in menu]:
+            order = {"shop_id": shop_id, "sku_id": sku_id, "pay_time": f"{day} 12:00", "writeoff_gmv": 100}
+            order["platform_subsidy"] = 6 if sku_id == 6 else 0
+            orders += [order] * (20 + caps[sku_id] if is_sale_day(day) and sku_id <= 2 else 20)
+    estimates = uplift.subsidy_uplift(
+        table(spark, "voucher_order", *orders),
+        table(spark, "shop", *[{}] * len(menus)),
+        table(spark, "sku", *[{"is_activity_sku": int(n <= 2), "platform_subsidy_cap": cap} for n, cap in caps.items()]),
+        table(spark, "traffic_daily"),
+        through=CUTOFF,
+    )
+    rows, one_deal = estimates.orderBy("shop_id").collect(), 30 * 20 * 100
+    expected = [5 * one_deal * room for room in (0.04 + 0.2, 0.1, 0.0001, 0, 0.1, 0.04)]
+    assert [row.extra_redeemed_30d for row in rows] == pytest.approx(expected, rel=0.02)
+    assert rows[2].return_on_subsidy < 2 * rows[1].return_on_subsidy
+    assert (rows[3].extra_subsidy_30d, rows[3].recommended) == (0, False)

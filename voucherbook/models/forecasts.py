@@ -80,32 +80,46 @@ def shop_gmv_forecast(
     )
 
 
-def _open_vouchers(orders: DataFrame, cutoff: date, weeks: int, max_age: int) -> DataFrame:
-    """For the cutoff and each of the ``weeks`` before: vouchers open then, and redeemed within a week."""
-    paid_on, redeemed_on = pay_date(orders), F.to_date("writeoff_time")
+def _open_vouchers(orders: DataFrame, cutoff: date, max_age: int) -> DataFrame:
+    """For the cutoff and every whole week before it: vouchers open then, and redeemed within a week.
+
+    Orders are counted first, and a count is then repeated for just the weeks in which they were open.
+    """
+
+    def weeks_before(day: Column | str) -> Column:
+        return F.floor(F.datediff(F.lit(cutoff), day) / WEEK).cast("int")
+
+    redeemed_on = F.to_date("writeoff_time")
     closed_on = F.least(redeemed_on, F.to_date("refund_time"))
-    day = F.date_sub(F.lit(cutoff), WEEK * F.col("weeks_back"))
-    age = F.least(F.datediff(day, paid_on), F.lit(max_age))
     channel = F.when(folded("channel").isin(*LISTED_VALUES["channel"]), folded("channel")).otherwise("other")
+    age = F.least(F.datediff(F.lit(cutoff), "paid_on") - WEEK * F.col("weeks_back"), F.lit(max_age))
+    redeemed = total(F.when(F.col("redeemed_week") >= F.col("weeks_back") - 1, F.col("count")))
     return (
         paid_between(orders, None, cutoff)
-        .withColumn("weeks_back", F.explode(F.lit(list(range(weeks + 1)))))
-        .where((paid_on <= day) & (closed_on.isNull() | (closed_on > day)))
-        .groupBy("shop_id", "weeks_back", channel.alias("channel"), age.alias("age"))
-        .agg(F.count("*").alias("vouchers"), F.count_if(redeemed_on <= F.date_add(day, WEEK)).alias("redeemed"))
+        .groupBy(
+            "shop_id",
+            channel.alias("channel"),
+            pay_date(orders).alias("paid_on"),
+            F.greatest(weeks_before(closed_on) + 1, F.lit(0)).alias("last_open_week"),
+            weeks_before(redeemed_on).alias("redeemed_week"),
+        )
+        .count()
+        .where(F.col("last_open_week") <= weeks_before("paid_on"))
+        .withColumn("weeks_back", F.explode(F.sequence("last_open_week", weeks_before("paid_on"))))
+        .groupBy("shop_id", "weeks_back", "channel", age.alias("age"))
+        .agg(F.sum("count").alias("vouchers"), redeemed.alias("redeemed"))
     )
 
 
-def redemption_load_forecast(
-    orders: DataFrame, cutoff: date, weeks: int = 8, max_age: int = 21, prior: int = 20
-) -> DataFrame:
+def redemption_load_forecast(orders: DataFrame, cutoff: date, max_age: int = 21, prior: int = 20) -> DataFrame:
     """How many of the vouchers open at ``cutoff`` each shop will have to serve in the next seven days.
 
-    The same question is asked of each of the previous ``weeks``, where the answer is known. That
-    gives a chance per channel and voucher age, and each shop's tendency to beat those chances. Both
-    start from ``prior`` pseudo-observations, so that thin evidence changes little.
+    The same question is asked of every earlier week of the history, where the answer is known. That
+    gives a chance per channel and voucher age (``max_age`` standing for all older ones), and each shop's
+    tendency to beat those chances. Both start from ``prior`` pseudo-observations, so that thin evidence
+    changes little.
     """
-    vouchers = materialize(_open_vouchers(orders, cutoff, weeks, max_age))
+    vouchers = materialize(_open_vouchers(orders, cutoff, max_age))
     past, now = F.col("weeks_back") > 0, F.col("weeks_back") == 0
     same_age = Window.partitionBy("age")
     chance_at_age = F.sum("redeemed").over(same_age) / F.sum("vouchers").over(same_age)

@@ -21,15 +21,13 @@ from voucherbook.functions.outcomes import refunded_unredeemed
 from voucherbook.operators.lookup import lookup
 from voucherbook.sources.schemas import CREATOR_LEVELS, LISTED_VALUES
 from voucherbook.sources.scratch import materialize
-from voucherbook.sources.warehouse import Warehouse
+from voucherbook.sources.warehouse import Warehouse, warehouse_job
 
 WEIGHTS = "refund_risk_weights"
 RECORDS = {"shop_id": "refund_risk_shop_record", "user_id": "refund_risk_user_record"}
 
 # A record counts as if it began with this many orders at the overall refund rate.
 _PRIOR_ORDERS = {"shop_id": 20, "user_id": 5}
-# Features are rounded to multiples of this for training.
-_RESOLUTION = 0.25
 # Keeps every probability strictly between 0 and 1.
 _MAX_LOG_ODDS = 15.0
 
@@ -67,13 +65,13 @@ def _features(base_rate: float, leave_out_own: bool) -> dict[str, Column]:
 
 
 def _fit(examples: DataFrame, features: Mapping[str, Column]) -> LogisticRegressionModel:
-    """Fit on counts of coarsely rounded examples, so that the orders are read once, not once per iteration."""
-    rounded = [(F.rint(value / _RESOLUTION) * _RESOLUTION).alias(name) for name, value in features.items()]
-    counts = materialize(examples.groupBy("label", *rounded).count())
-    weighted = counts.select("label", "count", array_to_vector(F.array(*features)).alias("features"))
-    return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(weighted)
+    """Fit on the exact features, which are stored first so that the joins behind them run once."""
+    stored = materialize(examples.select("label", *[value.alias(name) for name, value in features.items()]))
+    vectors = stored.select("label", array_to_vector(F.array(*features)).alias("features"))
+    return LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors)
 
 
+@warehouse_job
 def train_refund_model(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) -> None:
     """Learn from ``orders``, whose outcomes must be final, and publish the model."""
     labelled = orders.withColumn("label", label())

@@ -6,16 +6,19 @@ ordinary deals do not. The estimate is a difference in differences, in ratios:
 
 1. Without the subsidy, promoted deals would have grown on sale days as the shop's exposure did,
    times whatever else sale days do to ordinary deals across the platform.
-2. What they sold beyond that is the subsidy's lift. A shop with little evidence is pulled towards
-   the lift of its cuisine, and a small cuisine towards the platform's.
-3. The lift is applied to the shop's business on ordinary days, and set against the added subsidy.
-
-It assumes that promoted deals take no sales from ordinary ones and do not merely bring purchases
-forward. Either would make the estimate too high, so confirm large budgets with a trial.
+2. What they sold beyond that is set against their *room*: the share of the price by which the cap
+   exceeds their usual subsidy. That gives a response, the lift per added share of the price. A shop with
+   little evidence is pulled towards the response of its cuisine, and a small cuisine towards the platform's.
+3. The response is applied to each deal's own room and business on ordinary days, and the shop's gains
+   are set against the added subsidy.
+
+It assumes that the lift is proportional to the subsidy, and that promoted deals take no sales from
+ordinary ones and do not merely bring purchases forward. Confirm large budgets with a trial.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,34 +33,59 @@ from voucherbook.sources.scratch import materialize
 
 # The lift in redeemed money gives the gain; the lift in orders gives the cost.
 _OUTCOMES = ("redeemed", "orders")
+# Prior evidence counts as orders of a deal with this much room, that of the standard cap.
+_TYPICAL_ROOM = 0.1
 
 
-def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: date, sales: SaleCalendar) -> DataFrame:
-    """Per shop: sale-day outcomes, what exposure alone would explain of them, and its ordinary business."""
-    on_sale, promoted = F.col("on_sale"), is_set("is_activity_sku")
-    kinds = {"promoted": promoted, "ordinary": ~promoted}
+def _deals(orders: DataFrame, sku: DataFrame, through: date, sales: SaleCalendar) -> DataFrame:
+    """Per shop and deal: outcomes on sale days and usual days, and its ``room`` for more subsidy."""
+    on_sale, redeemed = sales.is_sale_day(pay_date(orders)), F.col("writeoff_gmv").cast("double")
     sold = (
         paid_between(orders, None, through)
-        .groupBy("shop_id", "sku_id", sales.is_sale_day(pay_date(orders)).alias("on_sale"))
+        .groupBy("shop_id", "sku_id")
         .agg(
-            F.count("*").alias("orders"),
-            F.greatest(F.sum(F.col("writeoff_gmv").cast("double")), F.lit(0.0)).alias("redeemed"),
-            F.sum(F.col("platform_subsidy").cast("double")).alias("subsidy"),
-            F.sum("quantity").alias("units"),
+            *[
+                F.greatest(F.sum(F.when(days, amount)), F.lit(0)).alias(f"{outcome}_{period}")
+                for outcome, amount in zip(_OUTCOMES, (redeemed, F.lit(1)))
+                for period, days in (("sale", on_sale), ("usual", ~on_sale))
+            ],
+            total(F.when(~on_sale, F.col("platform_subsidy").cast("double"))).alias("usual_subsidy"),
+            F.greatest(F.sum(F.when(~on_sale, F.col("quantity"))), F.lit(0)).alias("usual_units"),
             F.min(pay_date(orders)).alias("first_sale"),
         )
     )
-    terms = sku.select("sku_id", "is_activity_sku", "platform_subsidy_cap")
-    deals = lookup(sold, terms, ["sku_id"], spread_by=["shop_id"], source=orders)
+    price = F.col("deal_price").cast("double")
+    # No subsidy exceeds the price, and a deal without a cap takes none.
+    cap = F.greatest(F.least(F.coalesce(F.col("platform_subsidy_cap").cast("double"), F.lit(0.0)), price), F.lit(0.0))
+    terms = sku.select("sku_id", "is_activity_sku", price.alias("price"), cap.alias("cap"))
+    added = F.greatest(F.col("full_subsidy") - F.greatest("usual_subsidy", F.lit(0.0)), F.lit(0.0))
+    return (
+        lookup(sold, terms, ["sku_id"], spread_by=["shop_id"], source=orders)
+        .withColumn("full_subsidy", F.col("usual_units") * F.col("cap"))
+        .withColumn("added_subsidy", F.round(added, 2))
+        .withColumn("room", F.coalesce(fraction("added_subsidy", F.col("usual_units") * F.col("price")), F.lit(0.0)))
+    )
+
+
+def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: date, sales: SaleCalendar) -> DataFrame:
+    """Per shop: sale-day outcomes, what exposure alone would explain of them, and its ordinary business.
+
+    The ``dosed`` sums weigh promoted deals by their room and the ``squared`` ones by its square, as least
+    squares needs them.
+    """
+    promoted, room = is_set("is_activity_sku").cast("int"), F.col("room")
+    kinds = {"ordinary": 1 - promoted, "promoted": promoted, "dosed": promoted * room, "squared": promoted * room**2}
+    deals = _deals(orders, sku, through, sales)
     shops = deals.groupBy("shop_id").agg(
         *[
-            total(F.when(is_kind & days, F.col(outcome))).alias(f"{kind}_{outcome}_{period}")
-            for kind, is_kind in kinds.items()
+            F.sum(weight * F.col(f"{outcome}_{period}")).alias(f"{kind}_{outcome}_{period}")
+            for kind, weight in kinds.items()
             for outcome in _OUTCOMES
-            for period, days in (("sale", on_sale), ("usual", ~on_sale))
+            for period in ("sale", "usual")
         ],
-        total(F.when(~on_sale, F.col("subsidy"))).alias("usual_subsidy"),
-        total(F.when(~on_sale, F.col("units") * F.col("platform_subsidy_cap").cast("double"))).alias("full_subsidy"),
+        F.sum("added_subsidy").alias("added_subsidy"),
+        F.sum(room * F.col("redeemed_usual")).alias("redeemed_by_room"),
+        total(room * F.col("full_subsidy")).alias("subsidy_by_room"),
         F.sequence(F.min("first_sale"), F.lit(through)).alias("days"),
     )
     seen, is_sale = F.greatest("exposure", F.lit(0)), sales.is_sale_day("stat_date")
@@ -79,32 +107,31 @@ def _evidence(orders: DataFrame, sku: DataFrame, traffic: DataFrame, through: da
     )
 
 
-def _with_lifts(evidence: DataFrame, prior_orders: int) -> DataFrame:
-    """Add ``redeemed_lift`` and ``orders_lift``, each shrunk from shop to cuisine to platform."""
-
-    def surplus(kind: str, outcome: str) -> Column:
-        ratio = fraction(F.sum(f"{kind}_{outcome}_sale"), F.sum(f"{kind}_{outcome}_explained"))
-        return F.when(ratio > 0, ratio).otherwise(1.0).alias(f"{kind}_{outcome}")
-
-    platform = evidence.agg(*[surplus(kind, name) for kind in ("promoted", "ordinary") for name in _OUTCOMES]).first()
+def _with_responses(evidence: DataFrame, prior_orders: int) -> DataFrame:
+    """Add ``redeemed_response`` and ``orders_response``, each shrunk from shop to cuisine to platform to 0."""
+    sums = [F.sum(name).alias(name) for name in evidence.columns if name.endswith(("_sale", "_usual", "_explained"))]
+    platform = evidence.agg(*sums).first()
 
-    def lift(outcome: str, prior_lift: Column) -> Column:
+    def response(outcome: str, prior_response: Column, value: Callable[[str], Column] = F.col) -> Column:
         def pooled(name: str) -> Column:
-            return F.col(f"promoted_{name}_sale") + F.col(f"promoted_{name}_usual")
+            return value(f"promoted_{name}_sale") + value(f"promoted_{name}_usual")
 
-        prior = prior_orders * fraction(pooled(outcome), pooled("orders"))
-        observed = F.col(f"promoted_{outcome}_sale") / platform[f"ordinary_{outcome}"]
-        expected = F.col(f"promoted_{outcome}_explained")
-        return F.when(expected > 0, (observed + prior * prior_lift) / (expected + prior)).otherwise(prior_lift)
+        sold, explained = platform[f"ordinary_{outcome}_sale"], platform[f"ordinary_{outcome}_explained"]
+        other_causes = sold / explained if sold and explained else 1.0
+        surplus = value(f"dosed_{outcome}_sale") / other_causes - value(f"dosed_{outcome}_explained")
+        information = value(f"squared_{outcome}_explained")
+        prior = prior_orders * _TYPICAL_ROOM**2 * fraction(pooled(outcome), pooled("orders"))
+        shrunk = (surplus + prior * prior_response) / (information + prior)
+        return F.when(information > 0, shrunk).otherwise(prior_response)
 
-    overall = {name: F.lit(platform[f"promoted_{name}"] / platform[f"ordinary_{name}"]) for name in _OUTCOMES}
+    overall = {name: response(name, F.lit(0.0), lambda column: F.lit(platform[column] or 0)) for name in _OUTCOMES}
     cuisines = materialize(
         evidence.groupBy("biz_type")
-        .agg(*[F.sum(name).alias(name) for name in evidence.columns if name.startswith("promoted_")])
-        .select("biz_type", *[lift(name, overall[name]).alias(f"{name}_lift") for name in _OUTCOMES])
+        .agg(*sums)
+        .select("biz_type", *[response(name, overall[name]).alias(f"{name}_response") for name in _OUTCOMES])
     )
     return lookup(evidence, cuisines, ["biz_type"], spread_by=["shop_id"]).withColumns(
-        {f"{name}_lift": lift(name, F.col(f"{name}_lift")) for name in _OUTCOMES}
+        {f"{name}_response": response(name, F.col(f"{name}_response")) for name in _OUTCOMES}
     )
 
 
@@ -121,7 +148,7 @@ def subsidy_uplift(
     """For every shop, the effect of subsidising all its deals up to their caps for 30 ordinary days.
 
     Only orders paid up to ``through`` are used; it should leave them time to be redeemed. A shop's
-    own lift gets half the weight once ``prior_orders`` sale-day orders are expected of it.
+    own response gets half the weight once ``prior_orders`` sale-day orders with typical room are expected.
 
     Returns:
         ``promoted_orders``: the shop's own evidence; with few, its lift is mostly its cuisine's.
@@ -139,18 +166,18 @@ def subsidy_uplift(
         return F.coalesce(30 * fraction(amount, "usual_days"), F.lit(0.0))
 
     baseline = per_30_days(F.col("promoted_redeemed_usual") + F.col("ordinary_redeemed_usual"))
-    has_room = F.col("full_subsidy") > F.col("usual_subsidy")
-    gain = baseline * (F.col("redeemed_lift") - 1)
-    cost = per_30_days(F.col("full_subsidy") * F.greatest("orders_lift", F.lit(1.0)) - F.col("usual_subsidy"))
+    gain = F.greatest(F.col("redeemed_response") * per_30_days(F.col("redeemed_by_room")), -baseline)
+    # The usual buyers get the added subsidy, and the new ones get all of it.
+    new_buyers = F.greatest("orders_response", F.lit(0.0)) * F.col("subsidy_by_room")
     return (
-        _with_lifts(evidence, prior_orders)
+        _with_responses(evidence, prior_orders)
         .select(
             "shop_id",
             (F.col("promoted_orders_sale") + F.col("promoted_orders_usual")).alias("promoted_orders"),
             baseline.alias("baseline_redeemed_30d"),
-            "redeemed_lift",
-            F.when(has_room, gain).otherwise(0.0).alias("extra_redeemed_30d"),
-            F.when(has_room, cost).otherwise(0.0).alias("extra_subsidy_30d"),
+            (1 + F.coalesce(fraction(gain, baseline), F.lit(0.0))).alias("redeemed_lift"),
+            gain.alias("extra_redeemed_30d"),
+            per_30_days(F.col("added_subsidy") + new_buyers).alias("extra_subsidy_30d"),
         )
         .withColumn("return_on_subsidy", fraction("extra_redeemed_30d", "extra_subsidy_30d"))
         .withColumn("recommended", F.coalesce(F.col("return_on_subsidy") >= required_return, F.lit(False)))
