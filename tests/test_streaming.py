@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,15 +18,15 @@ from tests.support import arrow_table, assert_matches_sql, stopped_after, table,
 from voucherbook.cli import STREAMS
 from voucherbook.sources.files import Folder
 from voucherbook.sources.tables import load_table, read_tables, stream_table
-from voucherbook.sources.warehouse import Warehouse
+from voucherbook.sources.warehouse import Warehouse, by_partition
 from voucherbook.sql_text import load_sql
-from voucherbook.streaming import bursts, ledger, sales, vouchers
+from voucherbook.streaming import bursts, ledger, sales, sinks, vouchers
 from voucherbook.streaming.sinks import KeyedTable, catch_up, follow
 
 RESULTS = {
     "order_pricing": sales.priced_totals,
     "channel_gmv": sales.CHANNEL_HOURS.read,
-    "settlement_ledger": lambda warehouse: warehouse.read("shop_metric").drop("created_at"),
+    "settlement_ledger": ledger.LIVE_LEDGER.read,
     "purchase_bursts": bursts.current_bursts,
     "voucher_state": vouchers.VOUCHER_STATES.read,
     "refund_alerts": vouchers.REFUND_ALERTS.read,
@@ -37,11 +40,12 @@ class Inbox:
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.files = spark, folder, 0
 
-    def receive(self, name: str, *rows: dict) -> None:
+    def receive(self, name: str, *rows: dict, days_old: int = 0) -> None:
         self.files += 1
         (self.folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         # A file must appear whole, since a stream may be watching the folder.
         pq.write_table(arrow_table(name, rows), self.folder / "arriving")
+        os.utime(self.folder / "arriving", (time.time() - days_old * 86_400,) * 2)
         (self.folder / "arriving").rename(self.folder / f"{name}.parquet" / f"{self.files}.parquet")
 
     def stream(self, name: str):
@@ -54,16 +58,29 @@ def inbox(spark, tmp_path, configure) -> Inbox:
     return Inbox(spark, tmp_path / "inbox")
 
 
+@pytest.fixture
+def scanned():
+    """The partitions of each table whose folders have been handed to Spark; clear it to start anew."""
+    found, scan = defaultdict(set), Warehouse._scan
+
+    def recording(warehouse, name, columns, folders):
+        found[name] |= by_partition(folders).keys()
+        return scan(warehouse, name, columns, folders)
+
+    with patch.object(Warehouse, "_scan", recording):
+        yield found
+
+
 @pytest.mark.parametrize("name", RESULTS)
-def test_result_is_independent_of_batches_and_restarts(spark, warehouse, inbox, odd_dir, name):
+def test_result_is_independent_of_batches_restarts_and_file_times(spark, warehouse, inbox, odd_dir, name):
     job, followed, looked_up = STREAMS[name]
     tables = odd_tables()
     for rows in tables.values():
         random.Random(6).shuffle(rows)
 
-    def receive(part: int) -> None:
+    def receive(part: int, days_old: int = 0) -> None:
         for feed in followed:
-            inbox.receive(feed, *tables[feed][part::3])
+            inbox.receive(feed, *tables[feed][part::3], days_old=days_old)
 
     def run() -> None:
         reopened = Warehouse(spark, warehouse.location)
@@ -73,7 +90,7 @@ def test_result_is_independent_of_batches_and_restarts(spark, warehouse, inbox,
     receive(1)
     with stopped_after(1):
         run()
-    receive(2)
+    receive(2, days_old=30)
     run()
     assert_matches_sql(RESULTS[name](warehouse), load_sql(f"stream_{name}"), odd_dir)
 
@@ -127,7 +144,7 @@ def test_late_order_moves_the_rebate(spark, warehouse, inbox):
     def rebates_after(*days: int) -> list[tuple]:
         inbox.receive("voucher_order", *[{"pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} for day in days])
         catch_up(ledger.settlement_ledger(warehouse, inbox.stream("voucher_order"), shop))
-        return texts(warehouse.read("shop_metric").where("rebate_amount <> 0"), "stat_date", "rebate_amount")
+        return texts(ledger.LIVE_LEDGER.read(warehouse).where("rebate_amount <> 0"), "stat_date", "rebate_amount")
 
     assert rebates_after(2) == []
     assert rebates_after(4) == [("2025-01-04", "1.00")]
@@ -136,11 +153,85 @@ def test_late_order_moves_the_rebate(spark, warehouse, inbox):
     assert rebates_after(1) == [("2025-01-02", "1.00")]
 
 
-def test_ledger_stream_refuses_to_take_over_a_loaded_ledger(spark, warehouse, inbox):
+def test_late_orders_write_only_the_ledger_rows_that_change(spark, warehouse, inbox, scanned):
+    agreement = {"has_agreement": 1, "agreement_rebate_rate": "0.2"}
+    shop = table(spark, "shop", agreement | {"agreement_target": 800}, agreement | {"agreement_target": 100})
     load_table(table(spark, "shop_metric", {}), "shop_metric", warehouse)
-    inbox.receive("voucher_order", {})
-    with pytest.raises(ValueError, match="already holds a ledger"):
-        ledger.settlement_ledger(warehouse, inbox.stream("voucher_order"), table(spark, "shop"))
+    closed_ledger = warehouse.folders("shop_metric")
+
+    def rows_written_after(*orders: tuple[int, int]) -> int:
+        scanned.clear()
+        rows = [{"shop_id": shop_id, "pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} for shop_id, day in orders]
+        inbox.receive("voucher_order", *rows)
+        catch_up(ledger.settlement_ledger(warehouse, inbox.stream("voucher_order"), shop))
+        return spark.read.parquet(f"{warehouse.location}/{ledger.LIVE_LEDGER.name}").count()
+
+    assert rows_written_after(*[(shop_id, day) for shop_id in range(1, 51) for day in range(1, 10)]) == 450
+    # Ten changed days, and the day that shop 1's rebate leaves.
+    assert rows_written_after((1, 7), *[(shop_id, 2) for shop_id in range(2, 11)]) == 450 + 11
+    assert scanned[ledger.LIVE_LEDGER.name] == {f"2025-01-0{day}" for day in (2, 7, 8, 9)}
+    assert warehouse.folders("shop_metric") == closed_ledger
+
+
+def test_source_that_is_missing_or_a_warehouse_is_refused(spark, warehouse, tmp_path):
+    load_table(table(spark, "voucher_order", {}), "voucher_order", warehouse)
+    with pytest.raises(FileNotFoundError, match="not a warehouse"):
+        stream_table(spark, warehouse.location, "voucher_order")
+    with pytest.raises(FileNotFoundError, match="holds no voucher_order.parquet"):
+        stream_table(spark, str(tmp_path / "mistyped"), "voucher_order")
+
+
+def test_batch_of_matches_reads_only_the_dates_within_reach(warehouse, inbox, scanned):
+    def run(first_id: int, paid: list[str], redeemed: list[str]) -> None:
+        scanned.clear()
+        payment, notice = {"order_id": 1}, {"order_id": 1, "event_type": "writeoff"}
+        inbox.receive("order_intake", *[payment | {"intake_id": n, "pay_time": at} for n, at in enumerate(paid, first_id)])
+        inbox.receive(
+            "voucher_event", *[notice | {"event_id": n, "event_time": at} for n, at in enumerate(redeemed, first_id)]
+        )
+        catch_up(vouchers.redemption_match(warehouse, inbox.stream("order_intake"), inbox.stream("voucher_event")))
+
+    run(1, ["2025-01-01", "2025-03-01", "2025-05-01"], ["2025-02-01", "2025-04-01", "2025-06-01"])
+    run(11, ["2025-01-17", "2025-05-31"], ["2025-01-16", "2025-05-02"])
+    assert scanned[vouchers.SEEN_PAYMENTS] == {"2025-01-01", "2025-05-01", "2025-01-17", "2025-05-31"}
+    assert scanned[vouchers.SEEN_REDEMPTIONS] == {"2025-02-01", "2025-06-01", "2025-01-16", "2025-05-02"}
+    matches = dict(texts(vouchers.REDEMPTION_MATCHES.read(warehouse), "intake_id", "event_id"))
+    assert matches == {"1": "11", "2": None, "3": "12", "11": "1", "12": "3"}
+
+
+def test_batch_of_bursts_reads_only_nearby_days_but_finds_a_burst_of_several(warehouse, inbox, scanned):
+    def run(*times: str) -> None:
+        scanned.clear()
+        inbox.receive("voucher_order", *[{"user_id": 1, "pay_time": f"2025-01-{time}"} for time in times])
+        catch_up(bursts.purchase_bursts(warehouse, inbox.stream("voucher_order")))
+
+    run("01 12:00", "30 12:00", *[f"{day} {n // 2:02}:{n % 2 * 30:02}" for day in (10, 11, 12) for n in range(48)])
+    run("13 00:00")
+    assert scanned[bursts.BURSTS.name] == {"2025-01-10"}
+    assert texts(bursts.current_bursts(warehouse), "pay_orders") == ["145"]
+
+
+def test_folders_of_priced_messages_do_not_grow_with_the_batches(spark, warehouse, inbox):
+    for number in range(7):
+        inbox.receive("order_intake", {"intake_id": number})
+    with patch.object(sinks, "MAX_FOLDERS", 2):
+        catch_up(sales.order_pricing(warehouse, inbox.stream("order_intake"), table(spark, "sku", {})))
+    assert len(warehouse.folders(sales.PRICED_MESSAGES)) <= 2
+    assert warehouse.folders(sales.UNPRICED_MESSAGES) == []
+    assert texts(sales.priced_totals(warehouse), "messages") == ["7"]
+
+
+def test_batch_compacts_only_a_part_of_a_partitioned_table(spark, warehouse):
+    scores = KeyedTable("score", {"id": "bigint", "points": "int"}, key=("id",), partition="id % 5", compact_every=3)
+    for points in range(8):
+        with warehouse.load() as load:
+            scores.apply(load, spark.range(20).selectExpr("id", f"{points} AS points"))
+        depths = [len(folders) for folders in by_partition(warehouse.folders("score")).values()]
+        assert max(depths) <= 5 and (points == 0 or depths.count(1) <= 2)
+    assert sorted(scores.read(warehouse).collect()) == [(number, 7) for number in range(20)]
+    scores.compact(warehouse)
+    assert len(warehouse.folders("score")) == 5
+    assert sorted(scores.read(warehouse).collect()) == [(number, 7) for number in range(20)]
 
 
 def test_late_order_unites_two_bursts(warehouse, inbox):

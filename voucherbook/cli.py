@@ -43,6 +43,7 @@ KEYED_TABLES = {
     table.name: table
     for table in (
         sales.CHANNEL_HOURS,
+        ledger.LIVE_LEDGER,
         ledger.REBATE_PROGRESS,
         bursts.BURSTS,
         vouchers.VOUCHER_STATES,
@@ -124,7 +125,7 @@ def _repair_outcomes(warehouse: Warehouse) -> None:
 
 
 def _close_day(warehouse: Warehouse, day: date) -> None:
-    """Close the ledger up to and including a day."""
+    """Restate what changed on closed days, and close the ledger up to and including a day."""
     closing.close_day(warehouse, warehouse.read("voucher_order"), warehouse.read("shop"), day)
 
 
@@ -172,11 +173,14 @@ def _show(table: str, warehouse: Warehouse) -> None:
 
 def _compact(table: str, warehouse: Warehouse) -> None:
     """Rewrite a table that has gathered many small files."""
-    warehouse.compact(table)
+    if table in KEYED_TABLES:
+        KEYED_TABLES[table].compact(warehouse)
+    else:
+        warehouse.compact(table)
 
 
 def _superseded(warehouse: Warehouse) -> None:
-    """List the folders that no current table reads."""
+    """List the folders and log files that no current table needs."""
     for folder in warehouse.superseded():
         print(folder)
 

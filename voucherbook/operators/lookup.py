@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,3 +65,29 @@ def lookup(
     scattered = rows.withColumn("_lane", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(lanes))).otherwise(0))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return scattered.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join on ``keys`` of equal types in which either side, or both, may have hot keys.
+
+    A hot key's rows are scattered over lanes by their id, and the other side's rows of that key go to
+    every lane. A key that is hot on both sides gets a square grid of lanes.
+    """
+    lanes, key_hash = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys)
+    if _is_small(left):
+        return F.broadcast(left).join(right, list(keys))
+    if _is_small(right):
+        return left.join(F.broadcast(right), list(keys))
+    hot_left, hot_right = (key_hash.isin(_hot_keys(side, key_hash, lanes)) for side in (left, right))
+
+    def lanes_of(is_hot: Column) -> Column:
+        return F.when(hot_left & hot_right, isqrt(lanes - 1) + 1).when(is_hot, lanes).otherwise(1)
+
+    def in_lanes(rows: DataFrame, row_id: str, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
+        scattered = rows.withColumn(own[0], F.pmod(F.hash(row_id), own[1]))
+        return scattered.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1)))
+
+    across, down = ("_left_lane", lanes_of(hot_left)), ("_right_lane", lanes_of(hot_right))
+    grid = [across[0], down[0]]
+    joined = in_lanes(left, left_id, across, down).join(in_lanes(right, right_id, down, across), [*keys, *grid])
+    return joined.drop(*grid)

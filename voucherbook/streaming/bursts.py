@@ -1,7 +1,7 @@
 """Bursts of orders by one user, kept exact under any lateness.
 
 Spark's session windows need a watermark. Here each batch instead merges its orders with the stored
-bursts of the same users, so a late order can extend a burst or unite two.
+bursts of the same users and days, so a late order can extend a burst or unite two.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voucherbook.functions.columns import folded, is_set
+from voucherbook.functions.dates import days_between
 from voucherbook.functions.money import MONEY, money_total
 from voucherbook.sources.schemas import TIME
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Load, Warehouse
-from voucherbook.streaming.sinks import WITHDRAWN, KeyedTable, warehouse_sink
+from voucherbook.streaming.sinks import WITHDRAWN, KeyedTable, days_around, warehouse_sink
 
 # Holds single orders too, since any of them may yet grow into a burst.
 BURSTS = KeyedTable(
@@ -31,7 +32,10 @@ BURSTS = KeyedTable(
         "refund_orders": "bigint",
     },
     key=("user_id", "burst_start"),
+    partition="to_date(burst_start)",
 )
+# The most midnights that any burst has lasted, and so how far back one that matters can have started.
+_LONGEST = "purchase_burst_days"
 
 
 def _combined() -> list[Column]:
@@ -91,10 +95,11 @@ def purchase_bursts(warehouse: Warehouse, orders: DataFrame, gap_minutes: int =
 
     def write(load: Load, batch: DataFrame) -> None:
         fragments = materialize(_fragments(batch, gap_minutes), warehouse.spark)
-        # A burst's end only ever moves later, so one that is recent enough stays so.
-        recent = F.col("burst_end") >= fragments.agg(F.min("burst_start") - gap).scalar()
-        stored = BURSTS.read(warehouse, lambda rows: rows.where(recent).join(fragments, "user_id", "left_semi"))
-        BURSTS.apply(load, _changes(fragments, stored, gap))
+        longest, gap_days = warehouse.progress(_LONGEST) or 0, gap_minutes // (24 * 60) + 1
+        days = days_around(fragments, "burst_start", before=longest + gap_days, after=gap_days)
+        stored = BURSTS.read(warehouse, lambda rows: rows.join(fragments, "user_id", "left_semi"), days)
+        grown = BURSTS.apply(load, _changes(fragments, stored, gap))
+        load.record(_LONGEST, max(longest, grown.agg(F.max(days_between("burst_start", "burst_end"))).first()[0] or 0))
 
     purchases = orders.where(F.col("user_id").isNotNull()).select(
         "user_id", "pay_time", "order_id", "channel", "user_pay", "refund_status"

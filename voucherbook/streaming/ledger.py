@@ -1,8 +1,8 @@
 """The settlement ledger as a stream.
 
-Spark's state holds each shop-day's exact sums and emits those that a batch changes. Such a change
-can move the shop's rebate to or from any later day. Its progress towards the target is therefore
-wound back to the batch's earliest day and replayed from there; older days are never read.
+Spark's state holds each shop-day's exact sums and emits those that a batch changes. Only their rows are
+written, unless the change can move a rebate. Then that shop's progress towards its target is wound back
+to its own earliest changed day and replayed from there; older days are never read.
 """
 
 from __future__ import annotations
@@ -12,60 +12,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voucherbook.functions.money import MONEY, money_total
-from voucherbook.settlement.ledger import LEDGER_KEY, post_rebates, settle_days, shop_daily_rollup
+from voucherbook.settlement.ledger import LEDGER_KEY, agreements, post_rebates, settle_days, shop_daily_rollup
 from voucherbook.sources.schemas import SHOP_METRIC
 from voucherbook.sources.scratch import materialize
-from voucherbook.sources.warehouse import Load, Warehouse
+from voucherbook.sources.warehouse import Load, Warehouse, by_partition, distinct_days
 from voucherbook.streaming.sinks import KeyedTable, warehouse_sink
 
-JOB = "settlement_ledger"
-
+# Kept apart from the ledger that is closed by the day, so that neither disturbs the other.
+LIVE_LEDGER = KeyedTable(
+    "shop_metric_live",
+    {name: data_type for name, data_type in SHOP_METRIC.columns.items() if name != "created_at"},
+    key=SHOP_METRIC.key,
+    partition="stat_date",
+)
+# Progress is kept for every shop, since any of them may sign an agreement between two runs.
 REBATE_PROGRESS = KeyedTable(
-    "rebate_progress", {"shop_id": "bigint", "cum_writeoff_gmv": MONEY, "rebate_date": "date"}, key=("shop_id",)
+    "live_rebate_progress", {"shop_id": "bigint", "cum_writeoff_gmv": MONEY, "rebate_date": "date"}, key=("shop_id",)
 )
 
 
 def _moved(progress: DataFrame, days: DataFrame, redeemed: Column, rebate_date: Column) -> DataFrame:
     """Each shop's progress after adding the ``redeemed`` money and any ``rebate_date`` of its ``days``."""
     return (
-        progress.union(days.select("shop_id", redeemed, rebate_date))
+        progress.select(*REBATE_PROGRESS.columns)
+        .union(days.select("shop_id", redeemed, rebate_date))
         .groupBy("shop_id")
         .agg(money_total("cum_writeoff_gmv").alias("cum_writeoff_gmv"), F.min("rebate_date").alias("rebate_date"))
     )
 
 
+def _touched_shops(warehouse: Warehouse, changed: DataFrame, shop: DataFrame) -> DataFrame:
+    """Each changed shop's progress, and the day to ``replay_from`` if its rebate is open or may move."""
+    starts = changed.groupBy("shop_id").agg(F.min("stat_date").alias("first_day"))
+    progress = REBATE_PROGRESS.read(warehouse, lambda rows: rows.join(starts, "shop_id", "left_semi"))
+    can_move = F.col("agreement_target").isNotNull() & F.col("rebate_date").isNull()
+    return (
+        starts.join(progress, "shop_id", "left")
+        .join(agreements(shop), "shop_id", "left")
+        .withColumn("rebate_date", F.when(F.col("rebate_date") < F.col("first_day"), F.col("rebate_date")))
+        .select(*REBATE_PROGRESS.columns, F.when(can_move, F.col("first_day")).alias("replay_from"))
+    )
+
+
 def _post(load: Load, changed: DataFrame, shop: DataFrame) -> None:
-    """Bring the stored ledger and the rebate progress up to date with ``changed`` daily sums."""
+    """Bring the live ledger and the rebate progress up to date with ``changed`` daily sums."""
     warehouse = load.warehouse
-    first_day = F.lit(changed.agg(F.min("stat_date")).first()[0]).cast("date")
-    # Progress is kept for every shop, since any of them may sign an agreement between two runs.
-    touched = changed.select("shop_id").distinct()
-
-    def of_touched_shops(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "shop_id", "left_semi")
+    shops, days = materialize(_touched_shops(warehouse, changed, shop)), []
+    if stored_days := by_partition(warehouse.folders(LIVE_LEDGER.name)):
+        earliest = shops.agg(F.min("replay_from").cast("string")).first()[0]
+        days = distinct_days(changed, "stat_date") + [day for day in stored_days if earliest and day >= earliest]
+    posted = LIVE_LEDGER.read(warehouse, lambda rows: rows.join(shops, "shop_id", "left_semi"), days)
 
-    posted = of_touched_shops(warehouse.read(SHOP_METRIC.name).where(F.col("stat_date") >= first_day))
-    earned_before = F.when(F.col("rebate_date") < first_day, F.col("rebate_date"))
-    progress = REBATE_PROGRESS.read(warehouse, of_touched_shops).withColumn("rebate_date", earned_before)
-    opening = materialize(_moved(progress, posted, -F.col("writeoff_gmv"), F.lit(None)))
+    replaced = posted.join(changed, LEDGER_KEY, "left_semi")
+    unchanged = posted.join(changed, LEDGER_KEY, "left_anti").join(shops, "shop_id")
+    replayed = unchanged.where(F.col("stat_date") >= F.col("replay_from")).select(posted.columns)
+    opening = materialize(_moved(shops, replaced.unionByName(replayed), -F.col("writeoff_gmv"), F.lit(None)))
 
-    replayed = posted.join(changed, LEDGER_KEY, "left_anti")
     daily = changed.unionByName(replayed.select(changed.columns))
-    settled = settle_days(daily, shop, opening=opening)
     outcome = [*LEDGER_KEY, "rebate_amount", "settlement_amount"]
-    load.upsert(SHOP_METRIC.name, settled.join(replayed, outcome, "left_anti"))
+    LIVE_LEDGER.apply(load, settle_days(daily, shop, opening=opening).join(replayed, outcome, "left_anti"))
 
-    days = post_rebates(daily, shop, opening=opening)
+    steps = post_rebates(daily, shop, opening=opening)
     reached = F.when(F.col("reaches_target"), F.col("stat_date"))
-    REBATE_PROGRESS.apply(load, _moved(opening, days, F.col("writeoff_gmv"), reached))
+    REBATE_PROGRESS.apply(load, _moved(opening, steps, F.col("writeoff_gmv"), reached))
 
 
 def settlement_ledger(warehouse: Warehouse, orders: DataFrame, shop: DataFrame) -> DataStreamWriter:
-    """Keep ``shop_metric`` equal to the ledger of all orders seen so far. The stream must own that table."""
-    if warehouse.progress(JOB) is None and warehouse.folders(SHOP_METRIC.name):
-        raise ValueError(f"{warehouse.location} already holds a ledger that this stream did not write")
+    """Keep ``LIVE_LEDGER`` equal to the ledger of all orders seen so far."""
 
     def write(load: Load, batch: DataFrame) -> None:
         _post(load, materialize(batch, warehouse.spark), shop)
 
-    return warehouse_sink(shop_daily_rollup(orders), warehouse, JOB, "update", write)
+    return warehouse_sink(shop_daily_rollup(orders), warehouse, "live_ledger", "update", write)

@@ -28,7 +28,7 @@ def stream_settlement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the settlement ledger live, moving rebates when late orders change who reached a target when."""
     warehouse, orders = Warehouse.temporary(spark), stream_table(spark, data_dir, "voucher_order")
     catch_up(ledger.settlement_ledger(warehouse, orders, read_table(spark, data_dir, "shop")))
-    return warehouse.read("shop_metric").drop("created_at")
+    return ledger.LIVE_LEDGER.read(warehouse)
 
 
 def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

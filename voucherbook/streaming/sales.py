@@ -15,7 +15,7 @@ from voucherbook.pricing.prices import PRICED_AMOUNTS, price_orders
 from voucherbook.sources.schemas import ORDER_INTAKE, TIME
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Load, Warehouse
-from voucherbook.streaming.sinks import KeyedTable, distinct_messages, warehouse_sink
+from voucherbook.streaming.sinks import KeyedTable, append_by_day, distinct_messages, warehouse_sink
 
 PRICED_MESSAGES = "order_intake_priced"
 UNPRICED_MESSAGES = "order_intake_unpriced"
@@ -52,8 +52,9 @@ def order_pricing(warehouse: Warehouse, intake: DataFrame, sku: DataFrame) -> Da
         # Outside the stream's own session, the join is free to split the partition of a hot deal.
         priced = price_orders(materialize(messages, warehouse.spark), sku)
         has_price = F.col("user_pay").isNotNull()
-        load.append(PRICED_MESSAGES, priced.where(has_price).select(*PRICED_COLUMNS))
-        load.append(UNPRICED_MESSAGES, priced.where(~has_price).select(*ORDER_INTAKE.columns, reason.alias("status")))
+        refused = priced.where(~has_price).select(*ORDER_INTAKE.columns, reason.alias("status"))
+        append_by_day(load, PRICED_MESSAGES, priced.where(has_price).select(*PRICED_COLUMNS), "received_at")
+        append_by_day(load, UNPRICED_MESSAGES, refused, "received_at")
 
     return warehouse_sink(distinct_messages(intake, "intake_id"), warehouse, "order_pricing", "append", write)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from voucherbook.operators.keyed import newest_per_key
 from voucherbook.sources.files import Folder
 from voucherbook.sources.scratch import scratch_scope
-from voucherbook.sources.warehouse import Load, Warehouse
+from voucherbook.sources.warehouse import Load, Warehouse, distinct_days
 
 WITHDRAWN = "withdrawn"
-_VERSION = "_version"
+# A partition that batches have added more folders to is rewritten as one.
+MAX_FOLDERS = 16
+_VERSION, _PART = "_version", "part"
 
 
 def distinct_messages(feed: DataFrame, message_id: str) -> DataFrame:
@@ -73,41 +75,74 @@ def follow(writer: DataStreamWriter, interval: str) -> StreamingQuery:
     return writer.trigger(processingTime=interval).start()
 
 
+def append_by_day(load: Load, name: str, rows: DataFrame, time: str) -> None:
+    """Add rows to a table that is partitioned by the date of ``time``, merging the days' small loads."""
+    day = F.coalesce(F.to_date(time), F.current_date())
+    load.append(name, rows.withColumn(_PART, day), _PART)
+    load.merge_crowded(name, MAX_FOLDERS)
+
+
+def days_around(rows: DataFrame, time: str, before: int, after: int) -> list[str]:
+    """The dates from so many days ``before`` to so many ``after`` that of any row's ``time``."""
+    days = rows.select(F.to_date(time).alias("day")).distinct()
+    nearby = F.explode(F.sequence(F.date_sub("day", before), F.date_add("day", after)))
+    return distinct_days(days.select(nearby.alias("day")), "day")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream updates by key.
 
-    A batch appends only the rows that it changes, and a reader takes each key's newest row. Every
-    ``compact_every`` batches the table is rewritten without the outdated rows.
+    A batch appends only the rows that it changes, and a reader takes each key's newest row. The SQL
+    expression ``partition``, which must never change for a key, divides the table. A partition that
+    more than ``compact_every`` batches have added to is rewritten without its outdated rows.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    compact_every: int = 50
+    partition: str | None = None
+    compact_every: int = MAX_FOLDERS
 
-    def read(self, warehouse: Warehouse, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
+    def read(
+        self,
+        warehouse: Warehouse,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """The current rows, of all or of the given ``partitions``.
 
         ``narrow`` filters the stored rows before the newest are picked, which saves shuffling the
         rest. If it keeps a row, it must keep all later rows of that key.
         """
-        changes = narrow(warehouse.read(self.name, self._stored_columns))
-        if len(warehouse.folders(self.name)) > 1:
-            changes = newest_per_key(changes, self.key, [_VERSION])
-        return changes.where(~F.col(WITHDRAWN)).select(*self.columns)
+        changes = narrow(warehouse.read(self.name, self._stored_columns, partitions))
+        was_updated = (warehouse.progress(self._version_record) or 0) > 1
+        return (self._current(changes) if was_updated else changes.where(~F.col(WITHDRAWN))).select(*self.columns)
+
+    def apply(self, load: Load, changes: DataFrame) -> DataFrame:
+        """Insert or replace one row per key, or remove the key where a ``WITHDRAWN`` column is true.
 
-    def apply(self, load: Load, changes: DataFrame) -> None:
-        """Insert or replace one row per key, or remove the key where a ``WITHDRAWN`` column is true."""
+        Returns the changes as stored.
+        """
         version = (load.warehouse.progress(self._version_record) or 0) + 1
         load.record(self._version_record, version)
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in changes.columns else F.lit(False)
         marked = changes.withColumns({WITHDRAWN: withdrawn, _VERSION: F.lit(version)})
         typed = marked.select([F.col(name).cast(data_type) for name, data_type in self._stored_columns.items()])
-        written = load.append(self.name, typed)
-        if len(load.warehouse.folders(self.name)) >= self.compact_every:
-            everything = load.warehouse.read(self.name).unionByName(written)
-            load.replace(self.name, newest_per_key(everything, self.key, [_VERSION]).where(~F.col(WITHDRAWN)))
+        if self.partition:
+            typed = typed.withColumn(_PART, F.expr(self.partition))
+        written = load.append(self.name, typed, self.partition and _PART)
+        load.merge_crowded(self.name, self.compact_every, self._current)
+        return written
+
+    def compact(self, warehouse: Warehouse) -> None:
+        """Rewrite the whole table without its outdated rows, while its stream is not running."""
+        with warehouse.load() as load:
+            current = self._current(warehouse.read(self.name))
+            load.replace(self.name, current.hint("rebalance"), self.partition and _PART)
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        return newest_per_key(changes, self.key, [_VERSION]).where(~F.col(WITHDRAWN))
 
     @property
     def _stored_columns(self) -> dict[str, str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from voucherbook.functions.dates import seconds_between
 from voucherbook.functions.ratios import fraction
 from voucherbook.ingest.notices import REFUND, WRITEOFF, is_outcome_notice
-from voucherbook.operators.lookup import lookup
+from voucherbook.operators.lookup import spread_join
 from voucherbook.sources.schemas import TIME
 from voucherbook.sources.scratch import materialize
 from voucherbook.sources.warehouse import Load, Warehouse
-from voucherbook.streaming.sinks import WITHDRAWN, KeyedTable, distinct_messages, warehouse_sink
+from voucherbook.streaming.sinks import (
+    WITHDRAWN,
+    KeyedTable,
+    append_by_day,
+    days_around,
+    distinct_messages,
+    warehouse_sink,
+)
 
 VOUCHER_STATES = KeyedTable(
     "voucher_state",
@@ -26,6 +35,8 @@ VOUCHER_STATES = KeyedTable(
         "refund_notices": "bigint",
     },
     key=("order_id",),
+    # No date belongs to a voucher for good. With buckets, a batch compacts at most a part of the table.
+    partition="pmod(hash(order_id), 15)",
 )
 
 REFUND_ALERTS = KeyedTable(
@@ -39,6 +50,7 @@ REFUND_ALERTS = KeyedTable(
         "refund_share": "double",
     },
     key=("shop_id", "period_start"),
+    partition="trunc(to_date(period_start), 'week')",
 )
 
 REDEMPTION_MATCHES = KeyedTable(
@@ -52,6 +64,7 @@ REDEMPTION_MATCHES = KeyedTable(
         "delay_seconds": "bigint",
     },
     key=("intake_id", "event_id"),
+    partition="to_date(pay_time)",
 )
 
 SEEN_PAYMENTS, SEEN_REDEMPTIONS = "redemption_match_payment", "redemption_match_notice"
@@ -113,9 +126,25 @@ def refund_alerts(warehouse: Warehouse, events: DataFrame, min_refunds: int = 3)
     return warehouse_sink(periods, warehouse, "refund_alerts", "update", REFUND_ALERTS.apply)
 
 
-def _timely_pairs(payments: DataFrame, redemptions: DataFrame, allowed: Column) -> DataFrame:
-    pairs = lookup(redemptions, payments, ["order_id"], spread_by=["event_id"], how="inner")
-    return pairs.where(F.col("event_time").between(F.col("pay_time"), F.col("pay_time") + allowed))
+def _reach_in_days(hours: int) -> int:
+    return max(math.ceil(hours / 24), 1)
+
+
+def timely_pairs(payments: DataFrame, redemptions: DataFrame, within_hours: int) -> DataFrame:
+    """Each payment with the redemptions of its order that follow ``within_hours``.
+
+    The calendar is cut into slots at least that long, and a payment meets only the redemptions of its own
+    slot and the next. An order with very many messages of either kind is spread over many tasks.
+    """
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(time)) / _reach_in_days(within_hours))
+
+    paid = payments.withColumn("slot", F.explode(F.array(slot("pay_time"), slot("pay_time") + 1)))
+    redeemed = redemptions.withColumn("slot", slot("event_time"))
+    deadline = F.col("pay_time") + F.make_dt_interval(hours=F.lit(within_hours))
+    pairs = spread_join(paid, redeemed, ["order_id", "slot"], "intake_id", "event_id")
+    return pairs.where(F.col("event_time").between(F.col("pay_time"), deadline)).drop("slot")
 
 
 def redemption_match(
@@ -124,26 +153,26 @@ def redemption_match(
     """Keep in ``REDEMPTION_MATCHES`` each payment with its timely redemptions, or with nulls if it has none.
 
     Spark's outer stream join needs a watermark, and its inner join would hold both feeds in state
-    forever. So both sides are kept as tables, and each batch joins its new rows to the stretch of
-    time on the other side that they can match.
+    forever. So both sides are kept as tables partitioned by date, and each batch joins its new rows
+    to just the dates on the other side that they can match.
     """
-    allowed = F.make_dt_interval(hours=F.lit(within_hours))
-    paid, redeemed = F.col("pay_time"), F.col("event_time")
+    reach, paid, redeemed = _reach_in_days(within_hours), F.col("pay_time"), F.col("event_time")
 
     def write(load: Load, batch: DataFrame) -> None:
         arrived = materialize(batch, warehouse.spark)
-        payments = load.append(SEEN_PAYMENTS, arrived.where(paid.isNotNull()).select(*_PAYMENT))
-        redemptions = load.append(SEEN_REDEMPTIONS, arrived.where(redeemed.isNotNull()).select(*_REDEMPTION))
-        earlier_payments = warehouse.read(SEEN_PAYMENTS, _PAYMENT).where(
-            paid >= redemptions.agg(F.min(redeemed) - allowed).scalar()
-        )
-        earlier_redemptions = warehouse.read(SEEN_REDEMPTIONS, _REDEMPTION).where(
-            redeemed >= payments.agg(F.min(paid)).scalar()
-        )
-        prompt = _timely_pairs(payments, redemptions.unionByName(earlier_redemptions), allowed)
-        late = _timely_pairs(earlier_payments, redemptions, allowed)
+        payments = arrived.where(paid.isNotNull()).select(*_PAYMENT)
+        redemptions = arrived.where(redeemed.isNotNull()).select(*_REDEMPTION)
+        pay_dates = days_around(redemptions, "event_time", before=reach, after=0)
+        notice_dates = days_around(payments, "pay_time", before=0, after=reach)
+        earlier_payments = warehouse.read(SEEN_PAYMENTS, _PAYMENT, pay_dates).select(*_PAYMENT)
+        earlier_redemptions = warehouse.read(SEEN_REDEMPTIONS, _REDEMPTION, notice_dates).select(*_REDEMPTION)
+        append_by_day(load, SEEN_PAYMENTS, payments, "pay_time")
+        append_by_day(load, SEEN_REDEMPTIONS, redemptions, "event_time")
+
+        prompt = timely_pairs(payments, redemptions.unionByName(earlier_redemptions), within_hours)
+        late = timely_pairs(earlier_payments, redemptions, within_hours)
         still_open = payments.join(prompt.select("intake_id").distinct(), "intake_id", "left_anti")
-        no_longer_open = late.select("intake_id").distinct().withColumn(WITHDRAWN, F.lit(True))
+        no_longer_open = late.select("intake_id", "pay_time").distinct().withColumn(WITHDRAWN, F.lit(True))
         changes = (
             prompt.unionByName(late)
             .withColumn("delay_seconds", seconds_between(paid, redeemed))
