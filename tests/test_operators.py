@@ -81,9 +81,10 @@ def test_hot_group_is_spread_evenly_over_the_tasks(scores):
 
 
 def test_dense_rank_leaves_no_gaps(scores):
-    rows = with_dense_rank(scores, ["score"], [F.desc("score")], "rank", row_id="id").collect()
+    rows = with_dense_rank(scores, ["score"], [F.desc("score")], "rank", ties=["id"]).collect()
     levels = sorted({row.score for row in rows}, reverse=True)
     assert len(rows) == 200
+    assert rows == sorted(rows, key=lambda row: (-row.score, row.id))
     assert all(row["rank"] == levels.index(row.score) + 1 for row in rows)
 
 

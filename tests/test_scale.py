@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, sample_dir
+from tests.support import assert_same_rows, executed_plan, jobs_of, sample_dir
 from voucherbook.catalog import all_queries
 from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import recent_orders
@@ -17,6 +17,7 @@ from voucherbook.quality.audits import order_audit_sample, order_consistency_aud
 from voucherbook.quality.constraints import check_foreign_key
 from voucherbook.reports import queries as reports
 from voucherbook.sources.tables import load_table, read_table, read_tables
+from voucherbook.streaming.vouchers import timely_pairs
 
 
 def final_plan(rows) -> str:
@@ -33,6 +34,11 @@ def test_standard_report_needs_no_python_and_no_nested_loop(spark, odd_dir, name
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", executed_plan(all_queries()[name](spark, odd_dir)))
 
 
+@pytest.mark.parametrize(("name", "most"), [("shop_fulfillment_quadrant", 24), ("channel_shop_gmv_contribution", 13)])
+def test_ranking_report_sorts_once(spark, name, most):
+    assert jobs_of(spark, lambda: all_queries()[name](spark, sample_dir("sf0.01")).collect()) <= most
+
+
 def test_report_reads_only_its_columns(spark, odd_dir):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", final_plan(reports.channel_aov(spark, odd_dir)))
     assert re.findall(r"(\w+):", schema) == ["channel", "user_pay", "pay_time", "writeoff_status", "writeoff_gmv"]
@@ -87,3 +93,15 @@ def test_hot_deal_is_spread_when_the_catalogue_is_too_large_to_broadcast(spark,
     skewed = orders.withColumns({"sku_id": hot_deal, "offered_subsidy": F.lit(1)})
     for job in (price_orders, order_consistency_audit):
         assert largest_partition_share(job(skewed, sku)) < 0.15
+
+
+@pytest.mark.parametrize("hot_feeds", [("paid",), ("redeemed",), ("paid", "redeemed")])
+def test_hot_order_of_either_feed_is_spread_when_matching(spark, no_broadcasts, hot_feeds):
+    def feed(kind: str, message_id: str, time: str):
+        order = "if(id % 3 = 0, 0, id)" if kind in hot_feeds else "id"
+        moment = f"timestamp_ntz '2025-01-10 12:00' + make_dt_interval({int(kind == 'redeemed')}) AS {time}"
+        return spark.range(1800).selectExpr(f"id AS {message_id}", f"{order} AS order_id", moment)
+
+    pairs = timely_pairs(feed("paid", "intake_id", "pay_time"), feed("redeemed", "event_id", "event_time"), 360)
+    assert pairs.distinct().count() == pairs.count() == 1200 + 600 ** len(hot_feeds)
+    assert largest_partition_share(pairs) < 0.15

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import ColumnOrName
-from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
 
 POSITION = "_position"
+TASK, _SERIAL = "_task", "_serial"
 
 
 @dataclass(frozen=True)
@@ -36,22 +36,43 @@ def latest(value: Column, where: Column | None = None, lag: int = 0) -> Running:
     return Running(F.max, entry if where is None else F.when(where, entry), lag)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``POSITION``, counting all rows from 1 in ``order``. The result is cheap to read again.
+def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows into shared storage, each marked with the ``TASK`` that sorted it and its place there.
 
     End ``order`` with a unique column: the sort can then split even a long run of equal values.
-    The new column's metadata tells the number of ``rows`` and of the ``tasks`` that sorted them.
     """
-    marks = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(marks))
+    marks = {TASK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(marks))
+
+
+def task_extents() -> list[Column]:
+    """The aggregates from which :func:`number_sorted` learns where each task's rows lie."""
+    return [F.min(_SERIAL).alias("_first"), F.count("*").alias("_rows")]
+
+
+def _of_task(values: Sequence[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col(TASK)]
+
+
+def number_sorted(ordered: DataFrame, extents: DataFrame) -> DataFrame:
+    """Number the result of :func:`sort_rows`, given its :func:`task_extents` per ``TASK`` or finer groups."""
     # One row per sort task.
-    tasks = sorted(ordered.groupBy("_task").agg(F.min("_serial"), F.count("*")).collect())
+    tasks = sorted(extents.groupBy(TASK).agg(F.min("_first"), F.sum("_rows")).collect())
     shifts, count = [0] * (tasks[-1][0] + 1 if tasks else 1), 0
     for task, first_serial, size in tasks:
         shifts[task] = count + 1 - first_serial
         count += size
-    position = F.col("_serial") + F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_task")]
-    return ordered.select(*rows.columns, position.alias(POSITION, metadata={"rows": count, "tasks": len(shifts)}))
+    position = (F.col(_SERIAL) + _of_task(shifts)).alias(POSITION, metadata={"rows": count, "tasks": len(shifts)})
+    return ordered.select("*", position).drop(TASK, _SERIAL)
+
+
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``POSITION``, counting all rows from 1 in ``order``. The result is cheap to read again.
+
+    The new column's metadata tells the number of ``rows`` and of the ``tasks`` that sorted them.
+    """
+    ordered = sort_rows(rows, order)
+    return number_sorted(ordered, ordered.groupBy(TASK).agg(*task_extents()))
 
 
 def with_running(numbered: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
@@ -112,8 +133,21 @@ def with_rank(
 
 
 def with_dense_rank(
-    rows: DataFrame, columns: Sequence[str], order: Sequence[Column], name: str, row_id: str
+    rows: DataFrame, columns: Sequence[str], order: Sequence[Column], name: str, ties: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Rank all rows by an ``order`` over their non-null ``columns``; ties leave no gaps."""
-    levels = number_rows(rows.select(*columns).distinct(), order)
-    return lookup(rows, levels.withColumnRenamed(POSITION, name), columns, spread_by=[row_id])
+    """Rank all rows by an ``order`` over their ``columns``, without gaps, and sort them by it and by ``ties``.
+
+    One sort serves both. Each sort task's rows are ranked on their own and then shifted by the number of
+    different values before them.
+    """
+    ordered, level = sort_rows(rows, [*order, *ties]), F.struct(*columns)
+    levels = F.size(F.collect_set(level)), F.min_by(level, _SERIAL), F.max_by(level, _SERIAL)
+    # One row per sort task.
+    tasks = sorted(ordered.groupBy(TASK).agg(*levels).collect())
+    shifts, rank, previous = [0] * (tasks[-1][0] + 1 if tasks else 1), 0, None
+    for task, count, first, last in tasks:
+        shifts[task] = rank - (first == previous)
+        rank, previous = shifts[task] + count, last
+    within_task = F.dense_rank().over(Window.partitionBy(TASK).orderBy(*order))
+    ranked = ordered.repartitionById(len(shifts), TASK).withColumn(name, within_task + _of_task(shifts))
+    return ranked.sortWithinPartitions(_SERIAL).drop(TASK, _SERIAL)

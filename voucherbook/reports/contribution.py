@@ -13,7 +13,7 @@ from voucherbook.functions.money import money_total
 from voucherbook.functions.ratios import RATIO, ratio_or_zero
 from voucherbook.operators.keyed import top_per_key
 from voucherbook.operators.lookup import lookup
-from voucherbook.operators.ordered import POSITION, Running, number_rows, with_rank
+from voucherbook.operators.ordered import POSITION, TASK, Running, number_sorted, sort_rows, task_extents, with_rank
 from voucherbook.operators.periods import pay_date
 from voucherbook.sources.scratch import materialize
 
@@ -34,9 +34,12 @@ def channel_shop_gmv_contribution(orders: DataFrame, shop: DataFrame) -> DataFra
     :func:`channel_top_n_share` for the concentration itself.
     """
     sales = _shop_sales(orders).join(shop.select("shop_id", "shop_name"), "shop_id")
-    numbered = number_rows(sales, [*CHANNEL_DAY, F.desc("shop_pay_gmv"), "shop_id"])
-    totals = numbered.groupBy(*CHANNEL_DAY).agg(money_total("shop_pay_gmv").alias("channel_pay_gmv"))
-    shares = lookup(numbered, materialize(totals), CHANNEL_DAY, spread_by=["shop_id"]).withColumn(
+    ordered = sort_rows(sales, [*CHANNEL_DAY, F.desc("shop_pay_gmv"), "shop_id"])
+    # About one row per day and channel, however many shops there are. It gives positions and totals alike.
+    parts = ordered.groupBy(TASK, *CHANNEL_DAY).agg(*task_extents(), money_total("shop_pay_gmv").alias("sales"))
+    parts = materialize(parts).coalesce(1)
+    totals = parts.groupBy(*CHANNEL_DAY).agg(money_total("sales").alias("channel_pay_gmv"))
+    shares = lookup(number_sorted(ordered, parts), totals, CHANNEL_DAY, spread_by=["shop_id"]).withColumn(
         "channel_gmv_share", ratio_or_zero("shop_pay_gmv", "channel_pay_gmv")
     )
     trailing = {"trailing_share": Running(F.sum, F.col("channel_gmv_share"), lag=9)}

@@ -44,25 +44,22 @@ def shop_fulfillment_quadrant(
 ) -> DataFrame:
     """Each known shop's quadrant over the ledger's last days, ranked by quadrant and then by sales."""
     tiered = tier_shops(shop_window_totals(ledger, days, end)).join(shop.select(*SHOP_PROFILE), "shop_id")
-    priority = [F.asc("quadrant"), F.desc("pay_gmv_30d")]
-    return (
-        with_dense_rank(tiered, ["quadrant", "pay_gmv_30d"], priority, "priority_rank", row_id="shop_id")
-        .select(
-            *SHOP_PROFILE,
-            "pay_gmv_30d",
-            "writeoff_gmv_30d",
-            F.col("writeoff_rate_30d").cast("decimal(18,4)"),
-            "refund_amount_30d",
-            "settlement_amount_30d",
-            "commission_30d",
-            "payment_fee_30d",
-            "rebate_amount_30d",
-            F.col("pay_gmv_30d_median").cast(RATIO),
-            F.col("writeoff_rate_30d_median").cast("decimal(18,4)"),
-            F.element_at(F.lit(list(labels)), F.col("quadrant")).alias("quadrant"),
-            "priority_rank",
-        )
-        .orderBy("priority_rank", F.desc("writeoff_rate_30d"), "shop_id")
+    printed = tiered.withColumn("writeoff_rate_30d", F.col("writeoff_rate_30d").cast("decimal(18,4)"))
+    priority, ties = [F.asc("quadrant"), F.desc("pay_gmv_30d")], [F.desc("writeoff_rate_30d"), "shop_id"]
+    return with_dense_rank(printed, ["quadrant", "pay_gmv_30d"], priority, "priority_rank", ties).select(
+        *SHOP_PROFILE,
+        "pay_gmv_30d",
+        "writeoff_gmv_30d",
+        "writeoff_rate_30d",
+        "refund_amount_30d",
+        "settlement_amount_30d",
+        "commission_30d",
+        "payment_fee_30d",
+        "rebate_amount_30d",
+        F.col("pay_gmv_30d_median").cast(RATIO),
+        F.col("writeoff_rate_30d_median").cast("decimal(18,4)"),
+        F.element_at(F.lit(list(labels)), F.col("quadrant")).alias("quadrant"),
+        "priority_rank",
     )
 
 
