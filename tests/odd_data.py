@@ -219,6 +219,12 @@ class OddData:
         row["shop_name"] = self.pick([*NAMES, "x" * 256])
         return {name: self.maybe(value, 0.95) for name, value in (row | {"effective_at": self.moment()}).items()}
 
+    def offer(self) -> dict:
+        outcomes = ("platform_subsidy", "writeoff_gmv", "refund_amount")
+        amounts = {name: self.maybe(self.pick(AMOUNTS)) for name in outcomes}
+        arm = self.pick(["control", "half", "full"] * 3 + [None, "", "FULL"])
+        return amounts | {"shop_id": self.maybe(self.random.randint(1, 33)), "arm": arm, "pay_status": self.pick(FLAGS)}
+
     def feed(self, key: str, messages: list[dict]) -> list[dict]:
         """Number the messages, deliver some of them again, and shuffle them."""
         numbered = [message | {key: number} for number, message in enumerate(messages, 1)]
@@ -228,7 +234,7 @@ class OddData:
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all nine tables."""
+    """The rows of all ten tables."""
     data = OddData(seed)
     payments = [data.intake() for _ in range(300)]
     payloads = [*PAYLOADS, *[data.payload() for _ in range(400)]]
@@ -243,6 +249,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "traffic_feed": data.feed("feed_id", [{"payload": payload} for payload in payloads]),
         "sku_upload": data.feed("upload_id", [{"csv_line": line} for line in lines]),
         "shop_update": data.feed("update_id", [data.update() for _ in range(200)]),
+        "subsidy_trial": data.feed("offer_id", [data.offer() for _ in range(60)]),
     }
 
 

@@ -1,16 +1,25 @@
-"""Every query against its DuckDB statement, on sample, hostile and empty tables."""
+"""Every query against its declared result types and its DuckDB statement, on sample, hostile and empty tables."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql
 from voucherbook.catalog import all_queries
+from voucherbook.models.deal_choice import FEATURES
 from voucherbook.sql_text import SQL_FILES, load_sql
 
 QUERIES = all_queries()
+RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
+
+
+def run(spark, name: str, data_dir: str):
+    result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +27,7 @@ def comparisons(request, spark, data_dirs):
     """Start all selected comparisons a few at a time; on small tables each alone leaves most cores idle."""
 
     def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dirs[tables]), load_sql(name), data_dirs[tables])
+        assert_matches_sql(run(spark, name, data_dirs[tables]), load_sql(name), data_dirs[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -34,4 +43,6 @@ def test_query_equals_its_statement(comparisons, name, tables):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL_FILES])
 def test_estimate_of_empty_tables_is_empty(spark, data_dirs, name):
-    assert QUERIES[name](spark, data_dirs["empty"]).collect() == []
+    # The choice model always lists its features.
+    expected = [(feature, 0, None) for feature in FEATURES] if name == "deal_choice_model" else []
+    assert run(spark, name, data_dirs["empty"]).collect() == expected

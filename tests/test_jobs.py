@@ -20,11 +20,11 @@ from tests.support import (
 )
 from voucherbook.ingest.intake import ACCEPTED_MESSAGES
 from voucherbook.operators.periods import paid_between
-from voucherbook.plans import closing, orders, publishing, refresh, upserts
+from voucherbook.plans import closing, expiry, nightly, orders, publishing, refresh, upserts
 from voucherbook.reports.inputs import read_recent_ledger
 from voucherbook.settlement.ledger import settlement_ledger
 from voucherbook.sources.namespace import create_warehouse
-from voucherbook.sources.schemas import TABLES
+from voucherbook.sources.schemas import TABLES, WAREHOUSE_TABLES
 from voucherbook.sources.scratch import scratch_path
 from voucherbook.sources.tables import load_table, read_table, read_tables
 from voucherbook.sources.warehouse import Warehouse
@@ -227,6 +227,50 @@ def test_restatement_moves_a_rebate_and_posts_once(spark, warehouse):
     assert texts(warehouse.read(closing.SHOP_STATE), "last_date", "rebate_date") == [("2025-01-03", "2025-01-02")]
 
 
+def test_nightly_run_resumes_and_a_rerun_changes_nothing(warehouse, tmp_path):
+    fill(warehouse, shop=[{}], sku=[{}], voucher_order=[redeemed_on(1), redeemed_on(2)])
+    closing.close_day(warehouse, warehouse.read("voucher_order"), warehouse.read("shop"), date(2025, 1, 2))
+    # Shop 1 signs an agreement. Shop 2 opens, uploads a deal, sells it and redeems it, all in one night's feeds.
+    feeds = write_tables(
+        tmp_path / "feeds",
+        shop_update=[AGREEMENT | {"effective_at": "2025-01-03"}, {"shop_id": 2, "effective_at": "2025-01-03"}],
+        sku_upload=[{"csv_line": "7,2,new,tea,50,40,0,0,0,0"}, {"csv_line": "cut off"}],
+        order_intake=[{"order_id": 9, "shop_id": 2, "sku_id": 7}],
+        voucher_event=[{"order_id": 9, "event_type": "writeoff", "event_time": "2025-01-11 09:00"}],
+    )
+    with stopped_after(4):
+        nightly.update_warehouse(warehouse, feeds)
+    assert warehouse.folders("settlement_quality") == []
+
+    nightly.update_warehouse(warehouse, feeds)
+    report = warehouse.read("settlement_quality").orderBy("shop_id")
+    assert texts(report, "rebate_amount_30d", "settlement_amount_30d") == [("1.00", "194.80"), ("0.00", "38.76")]
+    assert texts(warehouse.read("sku_upload_quarantine"), "status") == ["malformed"]
+
+    names = [*WAREHOUSE_TABLES, *publishing.STANDARD_REPORTS]
+    folders = list(map(warehouse.folders, names))
+    nightly.update_warehouse(warehouse, feeds)
+    assert list(map(warehouse.folders, names)) == folders
+    close_and_compare(warehouse, 10)
+
+
+def test_expired_vouchers_are_refunded_once_and_reach_the_ledger_after_a_stop(spark, warehouse):
+    paid = [{"pay_time": f"2025-01-{day} 23:59"} for day in ("01", "01", "02", "17")]
+    fill(warehouse, shop=[{}], voucher_order=[*paid, redeemed_on(1)])
+    closing.open_books(warehouse, warehouse.read("voucher_order"), warehouse.read("shop"))
+    events = table(spark, "voucher_event", {"order_id": 2, "event_type": "writeoff", "event_time": "2025-01-30 09:00"})
+    with stopped_after(1):
+        expiry.refund_expired(warehouse, events)
+    refunded = warehouse.folders("voucher_order")
+
+    expiry.refund_expired(warehouse, events)
+    assert warehouse.folders("voucher_order") == refunded
+    assert texts(expiry.expiry_report(warehouse).orderBy("order_id"), "action", "refund_time", "day_settlement") == [
+        ("refunded", "2025-01-17 00:00:00", "-3.10"),
+        ("held", None, "-3.10"),
+    ]
+
+
 def test_restarted_suite_builds_only_the_missing_reports(warehouse, odd_dir):
     with stopped_after(6):
         publishing.run_report_suite(warehouse, odd_dir, "monday")

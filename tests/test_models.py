@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sample_dir, table
-from voucherbook.models import effects, forecasts, queries, refund_risk, segments, uplift
+from voucherbook.models import deal_choice, effects, forecasts, queries, refund_risk, segments, uplift
 from voucherbook.operators.periods import paid_between
 from voucherbook.sources.tables import read_table, read_tables
 from voucherbook.sources.warehouse import Warehouse
@@ -223,7 +223,7 @@ def test_uplift_is_in_proportion_to_each_deal_s_room(spark):
     estimates = uplift.subsidy_uplift(
         table(spark, "voucher_order", *orders),
         table(spark, "shop", *[{}] * len(menus)),
-        table(spark, "sku", *[{"is_activity_sku": int(n <= 2), "platform_subsidy_cap": cap} for n, cap in caps.items()]),
+        table(spark, "sku", *[{"is_activity_sku": int(n <= 2), "platform_subsidy_cap": caps[n]} for n in caps]),
         table(spark, "traffic_daily"),
         through=CUTOFF,
     )
@@ -232,3 +232,42 @@ def test_uplift_is_in_proportion_to_each_deal_s_room(spark):
     assert [row.extra_redeemed_30d for row in rows] == pytest.approx(expected, rel=0.02)
     assert rows[2].return_on_subsidy < 2 * rows[1].return_on_subsidy
     assert (rows[3].extra_subsidy_30d, rows[3].recommended) == (0, False)
+
+
+def test_choice_model_makes_expected_and_chosen_features_agree(spark):
+    data_dir = sample_dir("sf0.01")
+    result = queries.deal_choice_model(spark, data_dir).collect()
+    menu = pd.read_parquet(f"{data_dir}/sku.parquet").astype({"deal_price": float}).query("deal_price > 0")
+    orders = frame(data_dir, "voucher_order")[["shop_id", "sku_id", "pay_time"]].merge(menu[["shop_id", "sku_id"]])
+    weights, score = np.log([row.odds_ratio for row in result]), np.zeros(6)
+    for (shop_id, on_sale), picked in orders.groupby(["shop_id", orders.pay_time.dt.date.map(is_sale_day)]):
+        deals = menu[menu.shop_id == shop_id]
+        flags = deals[["exclusive_flag", "lowest_price_flag", "is_activity_sku"]] == 1
+        discount = 10 * deals.merchant_discount_rate.astype(float).fillna(0)
+        features = np.column_stack([np.log(deals.deal_price), discount, flags, flags.is_activity_sku & on_sale])
+        appeal, picks = np.exp(features @ weights), picked.sku_id.value_counts().reindex(deals.sku_id, fill_value=0)
+        score += (picks.to_numpy() - len(picked) * appeal / appeal.sum()) @ features
+    assert [(row.feature, row.order_cnt) for row in result] == [(name, len(orders)) for name in deal_choice.FEATURES]
+    assert np.abs(score).max() < 1e-9 * len(orders)
+
+
+@pytest.mark.parametrize(
+    ("exclusive_picks", "sale_day", "ratios"),
+    [(4, "01-02", [0.5, 3, 4, 5, 2, 3]), (0, "01-02", None), (4, "01-12", None)],
+    ids=["determined", "never chosen", "no sale day"],
+)
+def test_choice_model_on_menus_that_differ_in_one_feature(spark, exclusive_picks, sale_day, ratios):
+    # Shop n offers the plain deal 10 + n, and deal n with one difference.
+    differences = [{"deal_price": 200}, {"merchant_discount_rate": "0.1"}, {"exclusive_flag": 1}]
+    differences += [{"lowest_price_flag": 1}, {"is_activity_sku": 1}]
+    deals = [more | {"shop_id": n, "sku_id": n} for n, more in enumerate(differences, 1)]
+    deals += [{"shop_id": n, "sku_id": 10 + n} for n in range(1, 6)]
+    picks = {1: 1, 11: 2, 2: 3, 12: 1, 3: exclusive_picks, 13: 1, 4: 5, 14: 1, 5: 2, 15: 1}
+    orders = [{"shop_id": n % 10, "sku_id": n} for n, count in picks.items() for _ in range(count)]
+    orders += [{"shop_id": 5, "sku_id": n, "pay_time": f"2025-{sale_day} 12:00"} for n in (*[5] * 6, 15)]
+    result = deal_choice.deal_choice_model(table(spark, "voucher_order", *orders), table(spark, "sku", *deals))
+    price, *others = [row.odds_ratio for row in result.collect()]
+    if ratios:
+        assert [price ** math.log(2), *others] == pytest.approx(ratios)
+    else:
+        assert {price, *others} == {None}

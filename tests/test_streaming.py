@@ -161,7 +161,7 @@ def test_late_orders_write_only_the_ledger_rows_that_change(spark, warehouse, in
 
     def rows_written_after(*orders: tuple[int, int]) -> int:
         scanned.clear()
-        rows = [{"shop_id": shop_id, "pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} for shop_id, day in orders]
+        rows = [{"shop_id": n, "pay_time": f"2025-01-0{day} 12:00", "writeoff_gmv": 100} for n, day in orders]
         inbox.receive("voucher_order", *rows)
         catch_up(ledger.settlement_ledger(warehouse, inbox.stream("voucher_order"), shop))
         return spark.read.parquet(f"{warehouse.location}/{ledger.LIVE_LEDGER.name}").count()
@@ -184,11 +184,10 @@ def test_source_that_is_missing_or_a_warehouse_is_refused(spark, warehouse, tmp_
 def test_batch_of_matches_reads_only_the_dates_within_reach(warehouse, inbox, scanned):
     def run(first_id: int, paid: list[str], redeemed: list[str]) -> None:
         scanned.clear()
-        payment, notice = {"order_id": 1}, {"order_id": 1, "event_type": "writeoff"}
-        inbox.receive("order_intake", *[payment | {"intake_id": n, "pay_time": at} for n, at in enumerate(paid, first_id)])
-        inbox.receive(
-            "voucher_event", *[notice | {"event_id": n, "event_time": at} for n, at in enumerate(redeemed, first_id)]
-        )
+        payments = [{"intake_id": n, "order_id": 1, "pay_time": at} for n, at in enumerate(paid, first_id)]
+        notices = [{"event_id": n, "order_id": 1, "event_time": at} for n, at in enumerate(redeemed, first_id)]
+        inbox.receive("order_intake", *payments)
+        inbox.receive("voucher_event", *[notice | {"event_type": "writeoff"} for notice in notices])
         catch_up(vouchers.redemption_match(warehouse, inbox.stream("order_intake"), inbox.stream("voucher_event")))
 
     run(1, ["2025-01-01", "2025-03-01", "2025-05-01"], ["2025-02-01", "2025-04-01", "2025-06-01"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -76,7 +77,7 @@ def test_migration_counts_new_and_lost_shops(ask):
 
 
 def test_subsidy_is_wasted_where_vouchers_stay_unredeemed(ask):
-    orders = [row | {"quantity": 2, "platform_subsidy": subsidy} for row, subsidy in zip(four_tiers(1), (10, 30, 0, None))]
+    orders = [row | {"quantity": 2, "platform_subsidy": paid} for row, paid in zip(four_tiers(1), (10, 30, 0, None))]
     assert ask("subsidy_by_quadrant", orders, "quadrant list_value unredeemed_subsidy writeoff_per_subsidy") == [
         "1 300.00 0.00 40.0",
         "2 300.00 30.00 0.0",
@@ -101,7 +102,8 @@ def test_delays_fall_into_bands_by_calendar_day(ask):
 
 def test_cohort_curve_observes_an_order_only_up_to_its_age(ask):
     orders = [order(1, 1, redeemed=2), order(1, 2, redeemed=9, refunded=2), order(1, 3), order(1, 3, redeemed=1)]
-    assert ask("redemption_cohort_curve", orders, "pay_week age_days observed_orders redeemed_share refunded_orders") == [
+    columns = "pay_week age_days observed_orders redeemed_share refunded_orders"
+    assert ask("redemption_cohort_curve", orders, columns) == [
         "2024-12-30 0 4 0.25 1",
         "2024-12-30 1 2 0.5 1",
         "2024-12-30 2 1 1.0 0",
@@ -140,8 +142,8 @@ def test_refund_reasons_are_normalised_and_ranked_per_stage(ask):
 
 
 def test_ring_grows_only_through_three_refunds(ask):
-    refunds = {(7, 5): 3, (7, 6): 3, (5, 6): 4, (5, 7): 2, (6, 7): 3}
-    orders = [order(shop, 1, 10, refunded=1, user_id=user) for (user, shop), times in refunds.items() for _ in range(times)]
+    refunds = Counter({(7, 5): 3, (7, 6): 3, (5, 6): 4, (5, 7): 2, (6, 7): 3})
+    orders = [order(shop, 1, 10, refunded=1, user_id=user) for user, shop in refunds.elements()]
     assert ask("refund_rings", orders, "member_type member_id ring_id ring_users ring_refund_amount") == [
         "shop 5 5 2 100.00",
         "shop 6 5 2 100.00",
@@ -349,3 +351,19 @@ def test_coverage_tells_matched_lone_and_inverted_cells_apart(ask):
     orders = [*[order(1, 10)] * 2, *[order(2, 10)] * 2, order(4, 10, 25)]
     columns = "matched_cells traffic_only_cells order_only_cells uncovered_gmv inverted_cells"
     assert ask("traffic_order_coverage", orders, columns, traffic_daily=traffic) == ["2 1 1 25.00 2"]
+
+
+def test_trial_compares_all_offers_of_an_arm_with_the_control(ask):
+    arms = {"control": (0, 0, 30), "full": (0, 40, 40, 40), "half": (10,), "FULL": (99,)}
+    offers = [{"arm": arm, "writeoff_gmv": amount} for arm, amounts in arms.items() for amount in amounts]
+    offers += [offers[2] | {"offer_id": 3}, {"arm": "half", "shop_id": None}]
+    columns = "segment arm offers gain std_error split_chi2"
+    assert ask("subsidy_trial_readout", [order(1, 1)], columns, shop=[{}], subsidy_trial=offers) == [
+        "Q1 control 3 - - 1.75",
+        "Q1 full 4 20.0 14.1421 1.75",
+        "Q1 half 1 - - 1.75",
+        "all control 3 - - 0.6667",
+        "all full 4 20.0 14.1421 0.6667",
+        "all half 2 -5.0 11.1803 0.6667",
+        "untiered half 1 - - 2.0",
+    ]

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from voucherbook.catalog import all_queries
-from voucherbook.plans import closing, orders, publishing, refresh, upserts
+from voucherbook.plans import closing, expiry, nightly, orders, publishing, refresh, upserts
 from voucherbook.session import build_session
 from voucherbook.sources.csv_files import export_report_csv
 from voucherbook.sources.namespace import create_warehouse, describe_tables, register_tables
@@ -119,6 +119,18 @@ def _merge(feed: str, warehouse: Warehouse, data: str) -> None:
     UPSERTS[feed](warehouse, read_table(warehouse.spark, data, feed))
 
 
+def _nightly(warehouse: Warehouse, data: str) -> None:
+    """Apply all five feeds, bring the ledger up to date and republish the standard reports."""
+    nightly.update_warehouse(warehouse, data)
+    _print_rows(publishing.report_totals(warehouse))
+
+
+def _refund_expired(warehouse: Warehouse, data: str) -> None:
+    """Refund the vouchers that have expired unused, except those with a notice in the feed."""
+    expiry.refund_expired(warehouse, read_table(warehouse.spark, data, "voucher_event"))
+    _print_rows(expiry.expiry_report(warehouse).groupBy("action").count())
+
+
 def _repair_outcomes(warehouse: Warehouse) -> None:
     """Set the stored orders' outcome flags and amounts from their times."""
     orders.repair_outcomes(warehouse)
@@ -193,6 +205,8 @@ COMMANDS = {
     "refresh": _refresh,
     "load-orders": _load_orders,
     "merge": _merge,
+    "nightly": _nightly,
+    "refund-expired": _refund_expired,
     "repair-outcomes": _repair_outcomes,
     "close-day": _close_day,
     "restate": _restate,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherbook.marketing import buyers, deals, funnels, promotions
+from voucherbook.marketing import buyers, deals, funnels, promotions, trials
+from voucherbook.reports.inputs import read_recent_ledger
 from voucherbook.sources.tables import read_table, read_tables
 
 
@@ -46,3 +47,9 @@ def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def subsidy_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each district's 30-day subsidy would be spread if it followed redemptions."""
     return promotions.subsidy_budget_allocation(*read_tables(spark, data_dir, "voucher_order", "shop"))
+
+
+def subsidy_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What half and full subsidies caused in the randomised trial, overall and per shop tier, and how surely."""
+    trial, shop = read_tables(spark, data_dir, "subsidy_trial", "shop")
+    return trials.subsidy_trial_readout(trial, trials.shop_tiers(shop, *read_recent_ledger(spark, data_dir)))

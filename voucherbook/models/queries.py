@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherbook.fulfillment.refunds import REFUND_HORIZON_DAYS
-from voucherbook.models import effects, forecasts, refund_risk, segments, uplift
+from voucherbook.models import deal_choice, effects, forecasts, refund_risk, segments, uplift
 from voucherbook.operators.periods import fetch_latest_pay_date, paid_between, pay_date
 from voucherbook.sources.tables import read_table, read_tables
 from voucherbook.sources.warehouse import Warehouse
@@ -62,3 +62,8 @@ def subsidy_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The redeemed sales that a full subsidy would add at each shop, its cost, and whether it pays."""
     orders, shop, sku, traffic = read_tables(spark, data_dir, "voucher_order", "shop", "sku", "traffic_daily")
     return uplift.subsidy_uplift(orders, shop, sku, traffic, fetch_latest_pay_date(orders) - REDEMPTION_PERIOD)
+
+
+def deal_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How price, discount, exclusivity and promotion sway which of a shop's deals buyers choose."""
+    return deal_choice.deal_choice_model(*read_tables(spark, data_dir, "voucher_order", "sku"))

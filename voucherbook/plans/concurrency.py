@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]], at_once: int = 4) -> list:
-    """Run all steps to their end, in the caller's scratch scope, and return their results, or raise the first failure."""
+    """Run all steps to their end in the caller's scratch scope; return their results or raise the first failure."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

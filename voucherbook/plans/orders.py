@@ -18,7 +18,7 @@ ORDERS = VOUCHER_ORDER.name
 WAITING_NOTICES = "voucher_event_waiting"
 
 
-def _with_waiting(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+def pending_notices(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """The feed's usable notices, plus earlier ones that are still waiting for their order."""
     return events.where(is_outcome_notice()).unionByName(warehouse.read(WAITING_NOTICES, VOUCHER_EVENT.columns))
 
@@ -31,7 +31,7 @@ def load_orders(warehouse: Warehouse, intake: DataFrame, events: DataFrame) -> D
     """
     screened = screen_intake(intake, *map(warehouse.read, (ORDERS, "shop", "sku")))
     accepted = conform_table(screened.where(F.col("verdict") == ACCEPTED), ORDERS)
-    resolved = apply_notices(accepted, first_notices(_with_waiting(warehouse, events))).drop("applied")
+    resolved = apply_notices(accepted, first_notices(pending_notices(warehouse, events))).drop("applied")
     with warehouse.load() as load:
         store_verdicts(load, screened)
         return load.append(ORDERS, resolved)
@@ -45,7 +45,7 @@ def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
     wait in ``voucher_event_waiting`` and are tried again by the next run.
     """
     orders = with_missing_columns(warehouse.read(ORDERS), {"changed": "boolean"})
-    pending = _with_waiting(warehouse, events)
+    pending = pending_notices(warehouse, events)
     notices = materialize(first_notices(pending))
     # A first look at just the ids and times finds the days that have to be rewritten.
     noticed = apply_notices(orders.join(notices, "order_id", "left_semi"), notices)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voucherbook.ingest.notices import apply_notices, first_notices
 from voucherbook.operators.periods import fetch_latest_pay_date
-from voucherbook.plans import closing, orders, publishing, refresh, upserts
+from voucherbook.plans import closing, expiry, nightly, orders, publishing, refresh, upserts
 from voucherbook.plans.concurrency import run_together
 from voucherbook.pricing.lifecycle import OUTCOMES
 from voucherbook.settlement.ledger import settlement_ledger
@@ -103,3 +103,20 @@ def report_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export shop tiers and settlement quality as CSV, and return the records read back in file order."""
     target = Warehouse.temporary(spark)
     return publishing.snapshot_records(target, publishing.export_snapshots(target, data_dir))
+
+
+def nightly_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all five feeds, restate the ledger, republish the reports, and return each shop's control totals."""
+    warehouse = _copy_of(spark, data_dir, "shop", "sku", "voucher_order", "traffic_daily")
+    closing.open_books(warehouse, *read_tables(spark, data_dir, "voucher_order", "shop"))
+    earlier_ledger = warehouse.read(closing.LEDGER)
+    nightly.update_warehouse(warehouse, data_dir)
+    return nightly.shop_control_totals(warehouse, earlier_ledger)
+
+
+def expired_voucher_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund vouchers that stayed unused for 15 days, unless a notice is pending, and restate the ledger."""
+    warehouse = _copy_of(spark, data_dir, "voucher_order", "shop")
+    closing.open_books(warehouse, *read_tables(spark, data_dir, "voucher_order", "shop"))
+    expiry.refund_expired(warehouse, read_table(spark, data_dir, "voucher_event"))
+    return expiry.expiry_report(warehouse)

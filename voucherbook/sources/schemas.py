@@ -1,4 +1,4 @@
-"""The five warehouse tables, the five feeds, and the rules that their columns obey."""
+"""The five warehouse tables, the five feeds, the subsidy trial, and the rules that their columns obey."""
 
 from __future__ import annotations
 
@@ -227,10 +227,24 @@ SHOP_UPDATE = Table(
     required=("shop_id", "shop_name", "district", "biz_type", "effective_at"),
 )
 
+SUBSIDY_TRIAL = Table(
+    "subsidy_trial",
+    {
+        **dict.fromkeys(("offer_id", "shop_id", "sku_id", "user_id"), "bigint"),
+        "channel": "string",
+        "arm": "string",
+        "offered_subsidy": PRICE,
+        "offered_at": TIME,
+        "pay_status": "tinyint",
+        **dict.fromkeys(("platform_subsidy", "user_pay", "writeoff_gmv", "refund_amount"), PRICE),
+    },
+    key=("offer_id",),
+)
+
 # Parents come before their children.
 WAREHOUSE_TABLES = {table.name: table for table in (SHOP, SKU, VOUCHER_ORDER, TRAFFIC_DAILY, SHOP_METRIC)}
 FEEDS = {table.name: table for table in (ORDER_INTAKE, VOUCHER_EVENT, TRAFFIC_FEED, SKU_UPLOAD, SHOP_UPDATE)}
-TABLES = WAREHOUSE_TABLES | FEEDS
+TABLES = WAREHOUSE_TABLES | FEEDS | {SUBSIDY_TRIAL.name: SUBSIDY_TRIAL}
 
 # A column means the same in every table, so the rules below go by its name.
 
