@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherbook.llm.documents import text_or_empty, words_of
+from voucherbook.llm.documents import text_or_empty
 from voucherbook.operators.keyed import top_per_key
 from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
@@ -60,58 +61,78 @@ def _unusual_characters(text: Column) -> Column:
     return F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
 
 
-def _class_counts(text: Column, unusual: Column) -> Column:
+def _class_counts(text: Column, unusual: Column, spaces: Column) -> Column:
     """How many characters are in each class, given the text's :func:`_unusual_characters`."""
-    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     minor = [_count_of(characters, unusual) for characters in _MINOR_CLASSES]
     other = F.length(F.regexp_replace(unusual, f"[{''.join(_MINOR_CLASSES)}{_SPACES}{_LETTERS}]+", ""))
-    non_letters = F.array(blanks + _count_of(_SPACES, unusual), *minor, other)
+    non_letters = F.array(spaces, *minor, other)
     return _let(non_letters, lambda counts: F.concat(F.array(F.length(text) - _total(counts)), counts))
 
 
+def _from_parts(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """Give ``body`` the text's words, its unusual characters and its class counts, each computed once."""
+
+    def take_apart(pieces: Column, unusual: Column) -> Column:
+        filled, classes = F.array_remove(pieces, ""), _class_counts(text, unusual, spaces=F.size(pieces) - 1)
+        return _let(filled, lambda words: _let(classes, lambda counts: body(words, unusual, counts)))
+
+    return _let(F.split(text, _SPACES), lambda pieces: _let(_unusual_characters(text), partial(take_apart, pieces)))
+
+
 def _total(values: Column, zero: float = 0) -> Column:
     return F.aggregate(values, F.lit(zero), lambda total, value: total + value)
 
 
-def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
-    """Sort ``values`` and keep those whose ``key``, which must lead their order, occurs more than once."""
+def _with_later(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with the one so many places on, as far as there is one."""
+
+    def pair(array: Column) -> Column:
+        count = F.greatest(F.size(array) - distance, F.lit(0))
+        return F.zip_with(F.slice(array, 1, count), F.slice(array, distance + 1, count), combine)
+
+    return _let(values, pair)
 
-    def keep(ordered: Column) -> Column:
-        def has_twin(value: Column, place: Column) -> Column:
-            return (key(value) == key(F.get(ordered, place - 1))) | (key(value) == key(F.get(ordered, place + 1)))
 
-        return F.filter(ordered, has_twin)
+def _twins(values: Column, alike: Callable[[Column, Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The ``start`` of each element that is ``alike`` its neighbour once ``values`` are sorted."""
 
-    return _let(F.sort_array(values), keep)
+    def both(first: Column, second: Column) -> Column:
+        return F.when(alike(first, second), F.array(start(first), start(second))).otherwise(F.array())
+
+    return F.array_distinct(F.flatten(_with_later(F.sort_array(values), 1, both)))
 
 
 def _repeated_words(words: Column, window: int) -> Column:
     """How many words lie in windows that occur more than once; n log n in the length of the text.
 
-    A hash of four of its words rules most windows out, and most texts altogether. The remaining windows
+    A hash of four of its words rules most windows out, and many texts altogether. The remaining windows
     are compared in full. They are spelled out word by word, because slice() copies the whole array.
     """
 
-    def words_at(start: Column, offsets: Iterable[int]) -> list[Column]:
-        return [F.get(words, start + offset) for offset in offsets]
-
-    def spelled(entry: Column) -> Column:
-        start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *words_at(start, range(window))).alias("words"), start.alias("start"))
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", *[F.get(words, start + offset) for offset in range(window)])
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(window))))
+        gaps = _with_later(F.sort_array(starts), 1, lambda start, following: F.least(following - start, F.lit(window)))
+        return F.when(F.size(starts) > 0, _total(gaps) + window).otherwise(0)
 
     def count(hashes: Column) -> Column:
-        entries = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
-        suspects = F.transform(_with_equal_neighbour(entries, lambda entry: F.shiftright(entry, 32)), spelled)
-        starts = F.sort_array(_with_equal_neighbour(suspects, lambda suspect: suspect["words"])["start"])
+        # A hash above a position, in one integer, sorts much faster than a struct.
+        positions = F.sequence(F.lit(0), F.size(hashes).cast("bigint") - 1)
+        suspects = _twins(
+            F.zip_with(hashes, positions, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start)),
+            lambda first, second: F.shiftright(first.bitwiseXOR(second), 32) == 0,
+            lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
+        )
+        starts = _twins(F.transform(suspects, spelled), lambda a, b: a.text == b.text, lambda twin: twin.start)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(starts, covered)).otherwise(0)
 
-    probed = sorted({(window - 1) * step // 3 for step in range(4)})
-    all_starts = F.sequence(F.lit(0), F.size(words) - window)
-    hashed = F.transform(all_starts, lambda start: F.hash(F.concat(*words_at(start, probed))))
-    return F.when(F.size(words) > window, _let(hashed, count)).otherwise(0)
+    near = (window - 1) // 3
+    singles = F.transform(words, lambda word: F.xxhash64(word))
+    pairs = _with_later(singles, near, lambda first, second: first.bitwiseXOR(F.shiftright(second, 1)))
+    fours = _with_later(pairs, window - 1 - near, lambda first, second: first.bitwiseXOR(F.shiftright(second, 2)))
+    return F.when(F.size(words) > window, _let(fours, count)).otherwise(0)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
@@ -147,28 +168,35 @@ def _too_far(distance: str, limit: float, min_words: int, bins: Column) -> Colum
     return F.coalesce((F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + noise), F.lit(False))
 
 
-def _class_references(texts: DataFrame) -> DataFrame:
+def _profiles(docs: DataFrame, max_word_chars: int) -> DataFrame:
+    """What each text adds to its language's reference."""
+
+    def profile(words: Column, unusual: Column, classes: Column) -> Column:
+        return F.struct(
+            # Shares in thousandths have few distinct values, so their exact median needs little memory.
+            F.transform(classes, lambda count: F.round(1000.0 * count / _total(classes))).alias("shares"),
+            F.size(words).alias("size"),
+            F.ceil(100.0 * F.size(F.array_distinct(words)) / F.size(words)).alias("weight"),
+            F.filter(words, lambda word: F.length(word) <= max_word_chars).alias("short_words"),
+        )
+
+    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+    return materialize(texts.select("lang", F.inline(F.array(_from_parts(F.col("text"), profile)))))
+
+
+def _class_references(profiles: DataFrame) -> DataFrame:
     """Per language, its ``documents`` and the median share of each class of characters."""
-    text = F.col("text")
-    counts = _let(_unusual_characters(text), lambda unusual: _class_counts(text, unusual))
-    mixes = texts.select("lang", F.length(text).alias("chars"), F.explode(F.array(counts)).alias("counts"))
-    # Shares in thousandths have few distinct values, so their exact median needs little memory.
-    medians = [F.median(F.round(1000.0 * F.col("counts")[place] / F.col("chars"))) + 1 for place in range(_CLASSES)]
+    medians = [F.median(F.col("shares")[place]) + 1 for place in range(_CLASSES)]
     shares = F.transform("medians", lambda median: median / _total(F.col("medians"), 0.0))
-    languages = mixes.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
+    languages = profiles.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
     return languages.select("lang", "documents", shares.alias("class_shares"))
 
 
-def _word_references(texts: DataFrame, common_words: int, max_word_chars: int) -> DataFrame:
+def _word_references(profiles: DataFrame, common_words: int) -> DataFrame:
     """Per language, its commonest short words, and their shares followed by that of all other words."""
-
-    def weigh(words: Column) -> Column:
-        variety = F.ceil(100.0 * F.size(F.array_distinct(words)) / F.size(words))
-        # The empty word stands for all of a text's words, which gives each language's total in the same pass.
-        short = F.concat(F.filter(words, lambda word: F.length(word) <= max_word_chars), F.array(F.lit("")))
-        return F.struct(F.size(words).alias("size"), variety.alias("weight"), short.alias("words"))
-
-    uses = texts.select("lang", F.inline(F.array(_let(words_of("text"), weigh)))).withColumn("word", F.explode("words"))
+    # The empty word stands for all of a text's words, which gives each language's total in the same pass.
+    uses = profiles.withColumn("word", F.explode(F.concat("short_words", F.array(F.lit("")))))
     weight = F.col("weight") * F.when(F.col("word") == "", F.col("size")).otherwise(1)
     totals = uses.groupBy("lang", "word").agg(F.sum(weight).alias("weight"))
     # Ranking by this, rather than filtering, runs the pattern once per distinct word.
@@ -191,9 +219,8 @@ def language_references(docs: DataFrame, common_words: int = 20, max_word_chars:
     over documents, and a text's words weigh as much as its vocabulary is varied. Rows without a
     language or without words add nothing.
     """
-    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
-    return materialize(_class_references(texts).join(_word_references(texts, common_words, max_word_chars), "lang"))
+    profiles = _profiles(docs, max_word_chars)
+    return materialize(_class_references(profiles).join(_word_references(profiles, common_words), "lang"))
 
 
 def _measures(text: Column, rules: Rules) -> Column:
@@ -215,10 +242,7 @@ def _measures(text: Column, rules: Rules) -> Column:
             _distance(common, F.size(words), F.col("word_shares")).alias("word_distance"),
         )
 
-    def with_classes(words: Column, unusual: Column) -> Column:
-        return _let(_class_counts(text, unusual), lambda classes: measure(words, unusual, classes))
-
-    return _let(words_of(text), lambda words: _let(_unusual_characters(text), lambda rest: with_classes(words, rest)))
+    return _from_parts(text, measure)
 
 
 def judge_documents(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
