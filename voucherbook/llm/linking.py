@@ -27,7 +27,7 @@ Linked = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the payloads of a block's members.
 Relation = Callable[[pa.Array], Linked]
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 _PILOTS = 8
 
 
@@ -82,7 +82,7 @@ def _with_labels(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
-def _meetings(labelled: DataFrame, block_members: int) -> DataFrame:
+def _meetings(labelled: DataFrame, payloads: DataFrame, block_members: int) -> DataFrame:
     """Place members in pairs of blocks, so that everyone outside a group's main component meets everyone."""
     parts = labelled.groupBy("group", "label").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))
     totals = parts.groupBy("group").agg(
@@ -104,7 +104,8 @@ def _meetings(labelled: DataFrame, block_members: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + F.col("inside")) - 1)
     pair = F.struct(F.least(own, "partner"), F.greatest(own, "partner"))
     placed = lookup(labelled, materialize(layout), ["group"], spread_by=["node"], how="inner")
-    return placed.withColumn("partner", F.explode(partners)).select("group", "node", "label", pair.alias("block"))
+    loaded = placed.join(payloads.select("node", "payload"), "node")
+    return loaded.withColumn("partner", F.explode(partners)).withColumn("block", pair)
 
 
 def link_within_groups(
@@ -131,7 +132,7 @@ def link_within_groups(
         return components
 
     crowded = lookup(members, split, ["group"], spread_by=["node"], how="inner", counts="count")
-    meetings = _meetings(materialize(_with_labels(crowded.select(members.columns), components)), block_members)
-    merged = connected_components(_links_in_blocks(meetings.join(payloads, "node"), relation))
+    labelled = materialize(_with_labels(crowded.select(members.columns), components))
+    merged = connected_components(_links_in_blocks(_meetings(labelled, payloads, block_members), relation))
     onward = lookup(components, merged.toDF("component", "merged"), ["component"], spread_by=["node"])
     return onward.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merged)

@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.llm.batches import map_partitions
@@ -88,6 +88,10 @@ def permute(ranks: np.ndarray, size: int, seed: int) -> np.ndarray:
     return values.astype(np.int64)
 
 
+def _identity() -> list[Column]:
+    return [doc_id(), text_version().alias("version"), F.col("source").cast("string").alias("source")]
+
+
 @dataclass(frozen=True)
 class Mix:
     """What a mix takes.
@@ -105,8 +109,7 @@ class Mix:
 
         They come in the mix's order. A source's last document is completed beyond the target.
         """
-        key = F.struct(doc_id(), text_version().alias("version"), F.col("source").cast("string").alias("source"))
-        rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+        rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
         starts = self.segments.where("first_word = 0").withColumn("key", F.struct("doc_id", "version", "source"))
         drawn = one_row_per_key(rows).join(starts, "key")
         return drawn.repartition("shard").sortWithinPartitions("shard", "position", "offset").select("row.*")
@@ -122,7 +125,7 @@ class Corpus:
 
     def __init__(self, docs: DataFrame, seed: int = 0):
         size = F.size(words_of(text_or_empty())).cast("bigint").alias("size")
-        sized = materialize(docs.select(doc_id(), text_version().alias("version"), F.col("source").cast("string"), size))
+        sized = materialize(docs.select(*_identity(), size))
         totals = sized.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1)
         if len(totals) > MAX_SOURCES:
             raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
@@ -187,8 +190,9 @@ class Corpus:
                 numbers = np.repeat(np.arange(len(share)), share)
                 yield numbers, np.concatenate(blocks), np.full(len(numbers), shard), positions
 
+        # Unless it is stored, the planner takes the result to be as small as the list of shards.
         all_shards = self._stream.sparkSession.range(shards)
-        return map_partitions(all_shards, deal, "number long, block long, shard long, position long")
+        return materialize(map_partitions(all_shards, deal, "number long, block long, shard long, position long"))
 
 
 def _cut_into_blocks(planned: DataFrame, block_words: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voucherbook.functions.columns import ColumnOrName
 from voucherbook.llm.batches import list_array, map_texts, offsets, run_starts
-from voucherbook.llm.documents import doc_id
+from voucherbook.llm.documents import doc_id, text_or_empty
 from voucherbook.llm.words import Words, gram_hashes
 from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
@@ -183,7 +183,8 @@ def score_quality(
     Repeated rows, and rows without an id, are each scored. Other columns are ignored, and no rows give
     no rows.
     """
-    texts = docs.select(doc_id(), host.cast("string").alias("host"), path.cast("string").alias("path"), "text")
+    site = host.cast("string").alias("host"), path.cast("string").alias("path")
+    texts = docs.select(doc_id(), *site, text_or_empty().alias("text"))
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.avg("quality").alias("label"))
     labelled = materialize(map_texts(texts, _featurise, _FEATURED).join(verdicts, "doc_id", "left"))
     model = _fit(labelled, max_training_rows)

@@ -13,11 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voucherbook.llm.batches import gather, map_partitions, run_starts, text_slices
+from voucherbook.llm.batches import gather, map_partitions, run_starts, shuffle_partitions, text_slices
 from voucherbook.llm.words import scramble
 
+# What a task groups at a time, on either side of the shuffle.
 _ENTRIES_HELD = 1 << 20
-_ENTRIES_PER_SHARD = 1 << 16
+# Smaller shards even out the reducers, as long as each is worth a call to Python.
+_SHARDS_PER_TASK, _MIN_SHARD_ENTRIES = 16, 1 << 12
 _SQL_TYPES = {np.dtype(np.int32): "int", np.dtype(np.int64): "long"}
 
 
@@ -43,7 +45,9 @@ def _parcels(entries: np.ndarray, route: np.ndarray, shards: int, settled: bool)
     shard = (route.view(np.uint64) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     starts = run_starts(shard[order])
-    packed = [part.tobytes() for part in np.split(entries.take(order), starts)[1:]]
+    bounds = (np.append(starts, len(entries)) * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.take(order).view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return shard[order[starts]].astype(np.int64), np.full(len(starts), settled), packed
 
 
@@ -61,7 +65,8 @@ def shared_entries(
     the result's columns. The keys must be uniformly distributed 64-bit integers. ``expected``, roughly
     the number of all entries, only decides into how many shards they are divided.
     """
-    shards = expected // _ENTRIES_PER_SHARD + 1
+    even_spread = min(_SHARDS_PER_TASK * shuffle_partitions(rows), expected // _MIN_SHARD_ENTRIES)
+    shards = max(expected // _ENTRIES_HELD, even_spread) + 1
     slices = text_slices if "text" in rows.columns else iter
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
