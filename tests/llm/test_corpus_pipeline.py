@@ -13,7 +13,8 @@ from tests.llm.support import ODD_TEXTS, documents, plain_tiktoken, prose, with_
 def test_junk_and_copies_go_and_the_rest_is_mixed_and_encoded(spark, tmp_path):
     clean = [(n, prose(n, 100), "en", "abc"[n % 3]) for n in range(60)]
     # Deliberately spoiled and copied texts.
-    planted = [(100, prose(100, 100).upper()), (101, "short"), (102, None), (103, clean[2][1]), (104, clean[5][1] + " end")]
+    planted = [(100, prose(100, 100).upper()), (101, "short"), (102, None)]
+    planted += [(103, clean[2][1]), (104, clean[5][1] + " end")]
     documents(spark, clean + planted).write.parquet(f"{tmp_path}/documents.parquet")
 
     rows = run(spark, str(tmp_path)).collect()

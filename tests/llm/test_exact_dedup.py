@@ -38,7 +38,9 @@ def test_query_equals_its_statement(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("keep", "keeper", "hash_of"), [("smallest", min, content_hash), ("largest", max, F.length)], ids=["sound", "colliding"]
+    ("keep", "keeper", "hash_of"),
+    [("smallest", min, content_hash), ("largest", max, F.length)],
+    ids=["sound", "colliding"],
 )
 def test_odd_rows_under_any_hash(spark, configure, keep, keeper, hash_of):
     configure(AT_SCALE)

@@ -14,6 +14,7 @@ from voucherbook.llm.documents import read_documents
 from voucherbook.llm.quality_classifier import score_quality, url_host, url_section
 
 LABELS = "doc_id long, quality int"
+ODD_LABELS = [(3, 1), (3, 0), (4, None), (None, 1), (5, 7), (9, 1), (10, 0), (0, 1)]
 
 
 def test_held_out_labels_are_predicted_from_a_bounded_sample(spark):
@@ -36,7 +37,8 @@ def test_sites_decide_between_equal_texts_and_sparse_ones_shrink(spark):
     labels = [(n, int(draw.random() < rates.get(site, 0))) for n, site in enumerate(sites)]
     probes = ["good0.example/news", "good0.example/spam", "good5.example/new", "bad0.example/new"]
     probes += ["tiny.example/news", "unknown.example/news"]
-    docs = documents(spark, [(n, "Same text.", "en", f"https://WWW.{site}/{n}") for n, site in enumerate(sites + probes)])
+    urls = [f"https://WWW.{site}/page.html" for site in sites + probes]
+    docs = documents(spark, [(n, "Same text.", "en", url) for n, url in enumerate(urls)])
 
     scores = score_quality(docs, spark.createDataFrame(labels, LABELS), url_host("source"), url_section("source"))
     good, spam, new_in_good, new_in_bad, tiny, unknown = [row.quality_score for row in sorted(scores.collect())[-6:]]
@@ -46,7 +48,7 @@ def test_sites_decide_between_equal_texts_and_sparse_ones_shrink(spark):
     assert unknown == pytest.approx(sum(label for _, label in labels) / len(labels), abs=0.01)
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 1)], [(3, 1), (3, 0), (4, None), (None, 1), (5, 7), (9, 1), (10, 0), (0, 1)]])
+@pytest.mark.parametrize("labels", [[], [(3, 1)], ODD_LABELS])
 def test_odd_rows_and_labels(spark, configure, labels):
     configure(AT_SCALE)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice", None, None), (9, "twice", None, None)]

@@ -34,7 +34,8 @@ def test_query_measures_exactly_agrees_with_labels_and_runs_no_python(spark):
     assert {n: [row[name] for name in BASE] for n, row in rows.items()} == {n: base_measures(texts[n]) for n in texts}
 
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").collect()
-    verdicts = Counter((label.quality, rows[label.doc_id].kept) for label in labels if not rows[label.doc_id].base_failed)
+    compared = [label for label in labels if not rows[label.doc_id].base_failed]
+    verdicts = Counter((label.quality, rows[label.doc_id].kept) for label in compared)
     assert verdicts[1, False] <= 0.005 * verdicts[1, True]
     assert verdicts[0, True] <= 0.25 * verdicts[0, False]
     assert not any(row.kept and row.base_failed for row in rows.values())
@@ -44,7 +45,8 @@ def test_query_measures_exactly_agrees_with_labels_and_runs_no_python(spark):
 def test_odd_rows_and_random_repeats(spark, configure):
     configure(AT_SCALE)
     draw, long_text = random.Random(0), prose(1, 150_000)
-    texts = ["".join(draw.choices(["a ", "a ", "b\n", "ab ", "\r\n", "<|> "], k=draw.randrange(150))) for _ in range(200)]
+    fragments = ["a ", "a ", "b\n", "ab ", "\r\n", "<|> "]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(150))) for _ in range(200)]
     texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "ha " * 50_000, f"{long_text}\n{long_text[:5000]}"]
     rows = [*[(n, text, ["en", None, "rare"][n % 2 + (n == 1)]) for n, text in enumerate(texts)], *[(None, "x")] * 2]
     result = judge_documents(with_clashing_columns(documents(spark, rows))).collect()
@@ -68,7 +70,8 @@ def test_junk_goes_and_prose_stays(spark):
         " ".join(words[:22]).upper(): None,
     }
     docs = with_clashing_columns(documents(spark, [*CLEAN, *enumerate(junk, 100)]))
-    assert {row.document.text: row.reason for row in judge_documents(docs).collect() if row.document.doc_id >= 100} == junk
+    judged = judge_documents(docs).where("document.doc_id >= 100")
+    assert dict(judged.select("document.text", "reason").collect()) == junk
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [*range(len(CLEAN)), 107]

@@ -52,8 +52,8 @@ def test_query_balances_the_sample(spark):
 
 def test_levels_make_up_for_a_heavy_group_and_reruns_agree(spark, configure):
     configure(AT_SCALE)
-    draw = random.Random(1)
-    rows = [(n, "a hot text that is quite long" if n % 3 == 0 else f"{n}" + "x" * draw.randrange(300)) for n in range(6000)]
+    draw, hot_text = random.Random(1), "a hot text that is quite long"
+    rows = [(n, hot_text if n % 3 == 0 else f"{n}" + "x" * draw.randrange(300)) for n in range(6000)]
     first, second = (sorted(assign_shards(documents(spark, rows, n), 8, block_items=512).collect()) for n in (2, 5))
     assert first == second
     assert len({row.shard for row in first if row.doc_id % 3 == 0}) == 1
@@ -64,7 +64,8 @@ def test_levels_make_up_for_a_heavy_group_and_reruns_agree(spark, configure):
 def test_odd_rows_and_a_group_beyond_a_shard(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "word"), (9, "twice"), (9, "twice"), (10, "é" * 10**6)]
     result = assign_shards(with_clashing_columns(documents(spark, rows)), 3, carry=["text"]).collect()
-    assert Counter((row.doc_id, row.size) for row in result) == Counter((n, len((t or "").encode()) + 1) for n, t in rows)
+    sizes = Counter((n, len((text or "").encode()) + 1) for n, text in rows)
+    assert Counter((row.doc_id, row.size) for row in result) == sizes
     assert len({(row.text or "", row.shard) for row in result}) == len({text or "" for _, text in rows})
     assert loads_of(result)[-1] == 2 * 10**6 + 1
 

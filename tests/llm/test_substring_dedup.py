@@ -59,9 +59,11 @@ def test_random_texts_from_few_words(spark, window):
 def test_odd_rows_and_a_passage_in_a_third_of_all_texts(spark, configure):
     configure(AT_SCALE)
     passage, long_text = prose(0, 50), prose(1, 100_000)
-    rows = [(n, f"{prose(n, 30)} {passage if n % 3 == 0 else prose(-n, 49)} {prose(n + 999, 9)}") for n in range(10, 200)]
+    middles = [passage, prose(0, 49), "nothing"]
+    rows = [(n, f"{prose(n, 30)} {middles[n % 3]} {prose(n + 999, 9)}") for n in range(10, 200)]
     rows += [*enumerate(ODD_TEXTS), (None, passage), (8, passage), (8, passage), (300, passage), (300, prose(2, 70))]
-    rows += [(301, long_text), (302, "new " + long_text[1000:]), (303, "ha " * 500), (304, "ha " * 50), (305, "ha " * 49)]
+    rows += [(301, long_text), (302, "new " + long_text[1000:])]
+    rows += [(303, "ha " * 500), (304, "ha " * 50), (305, "ha " * 49)]
     assert_like_brute_force(with_clashing_columns(documents(spark, rows)), rows, 50)
 
 
@@ -85,8 +87,8 @@ def test_sketch_never_counts_too_few_and_rarely_too_many(spark):
     keys = spark.range(20_000).union(spark.range(500)).union(spark.range(100)).union(spark.range(10)).repartition(5)
     sketch = CountMinSketch.of(keys, "id", 20_000)
     estimated = sketch.with_estimate(keys.groupBy("id").count(), "id", spread_by=["id"])
-    truth = F.least("count", F.lit(MAX_COUNT))
-    too_few, too_many = estimated.agg(F.count_if(F.col("estimate") < truth), F.count_if(F.col("estimate") > truth)).first()
+    error = F.col("estimate") - F.least("count", F.lit(MAX_COUNT))
+    too_few, too_many = estimated.agg(F.count_if(error < 0), F.count_if(error > 0)).first()
     assert sketch.tiles > 1
     assert too_few == 0
     assert too_many < 400
@@ -95,5 +97,7 @@ def test_sketch_never_counts_too_few_and_rarely_too_many(spark):
 def test_keys_that_agree_in_their_first_half_are_told_apart(spark):
     layout = np.dtype([("high", "i8"), ("low", "i8"), ("doc_id", "i8")])
     rows = spark.createDataFrame([(7, n % 3, n) for n in range(9)], "high long, low long, doc_id long").coalesce(2)
-    later = shared_entries(rows, lambda batch: np.rec.fromarrays(batch.columns, layout), layout, ["high", "low"], 9, False)
+    later = shared_entries(
+        rows, lambda batch: np.rec.fromarrays(batch.columns, layout), layout, ["high", "low"], 9, with_first=False
+    )
     assert sorted(row.doc_id for row in later.collect()) == [3, 4, 5, 6, 7, 8]

@@ -34,7 +34,8 @@ def with_edits(text, edits):
 
 def test_edits_are_sorted_clipped_and_merged():
     edits = [(8, 99, "end"), (-3, 1, "start"), (2, 5, "first"), (4, 6, "overlapping"), (6, 6, "inserted"), (7, 3, "")]
-    assert disjoint_edits(edits, 10) == [(0, 1, "start"), (2, 6, "first"), (6, 6, "inserted"), (7, 7, ""), (8, 10, "end")]
+    expected = [(0, 1, "start"), (2, 6, "first"), (6, 6, "inserted"), (7, 7, ""), (8, 10, "end")]
+    assert disjoint_edits(edits, 10) == expected
 
 
 @pytest.mark.parametrize("leaf_chars", [1, 5, 64])
@@ -46,7 +47,8 @@ def test_a_tree_stays_exact_through_many_edits(vocabulary, leaf_chars):
         for _ in range(12):
             assert (tree.chars[1], tree.tokens[1]) == (len(text), tokens_in(text))
             starts = [draw.randint(0, len(text)) for _ in range(draw.randrange(5))]
-            edits = [(n, n + draw.choice([0, 1, 3, 50, 999]), tricky_text(draw, draw.choice([0, 1, 20]))) for n in starts]
+            spans = [(start, start + draw.choice([0, 1, 3, 50, 999])) for start in starts]
+            edits = [(*span, tricky_text(draw, draw.choice([0, 1, 20]))) for span in spans]
             expected = with_edits(text, edits)
             text, _ = tree.edit(text, edits, vocabulary, leaf_chars)
             assert text == expected
