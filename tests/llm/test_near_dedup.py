@@ -62,7 +62,7 @@ def test_large_groups_lose_no_link_when_split_into_small_blocks(spark, configure
 def test_odd_texts_and_the_exact_threshold(spark):
     numbers, long_text = [f"w{n}" for n in range(104)], prose(3, 150_000)
     at_threshold, below = " ".join(numbers[:84]), " ".join(numbers[21:])
-    odd = [*ODD_TEXTS, *ODD_TEXTS, "WORD", "é É İ ß x y", "a b c d", "A  B\nC D", "a b c"]
+    odd = [*ODD_TEXTS, *ODD_TEXTS, "WORD", "é É İ ß x y", "a b c d", "A  B\nC D", "a b c", "a b b c"]
     texts = dict(enumerate([*odd, " ".join(numbers), at_threshold, below, long_text, long_text[9000:]]))
     result = near_duplicates(with_clashing_columns(documents(spark, texts.items())))
     assert sorted(map(tuple, result.collect())) == brute_force(texts, 5)

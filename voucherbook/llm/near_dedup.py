@@ -67,7 +67,8 @@ class Similarity:
         shingles, sets = gram_hashes(hashes, self.shingle_words), []
         for first, count in zip(words.firsts.tolist(), words.counts.tolist()):
             if count < self.shingle_words:
-                own = gram_hashes(hashes[first : first + count], count)
+                # Hashes of sequences of different lengths could be built from the same parts.
+                own = gram_hashes(hashes[first : first + count], count) + count
             else:
                 own = shingles[first : first + count - self.shingle_words + 1]
             own = np.sort(own.view(np.int64))
