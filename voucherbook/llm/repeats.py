@@ -64,6 +64,9 @@ def shared_entries(
     ``entries_of`` turns a batch of ``rows`` into a record array of this ``layout``, whose fields become
     the result's columns. The keys must be uniformly distributed 64-bit integers. ``expected``, roughly
     the number of all entries, only decides into how many shards they are divided.
+
+    Each partition of ``rows`` must come in a repeatable order, as a scan or a sort gives it, so that a task
+    that is run again after a failure sends its entries the same ways.
     """
     even_spread = min(_SHARDS_PER_TASK * shuffle_partitions(rows), expected // _MIN_SHARD_ENTRIES)
     shards = max(expected // _ENTRIES_HELD, even_spread) + 1

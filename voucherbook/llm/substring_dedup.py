@@ -107,8 +107,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     expected = suspects.agg(F.sum("windows")).first()[0] or 0
 
     # Both joins keep all texts, so that Spark shuffles them once and reads that shuffle twice.
-    candidates = texts.join(suspects, _DOCUMENT, "left").select(
-        *_DOCUMENT, F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs"
+    candidates = (
+        texts.join(suspects, _DOCUMENT, "left")
+        .select(*_DOCUMENT, F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs")
+        .sortWithinPartitions(*_DOCUMENT)
     )
     fingerprints = partial(_fingerprints, window=window)
     repeated = shared_entries(candidates, fingerprints, _WINDOW, ["high", "low"], expected, with_first=False)
