@@ -77,6 +77,13 @@ def test_junk_goes_and_prose_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(len(CLEAN)), 107]
 
 
+def test_mass_of_copied_junk_does_not_become_the_norm(spark):
+    # One deliberately spoiled text, copied more often than there are clean ones.
+    spam = " | ".join(prose(997, 200).upper().split())
+    kept = drop_low_quality(documents(spark, [*CLEAN, *[(n, spam) for n in range(100, 300)]]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(CLEAN)))
+
+
 def test_distances_are_jensen_shannon_against_a_given_reference(spark):
     def distance(counts, reference):
         pairs = [(count / sum(counts), share) for count, share in zip(counts, reference, strict=True)]

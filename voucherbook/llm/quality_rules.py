@@ -169,20 +169,21 @@ def _too_far(distance: str, limit: float, min_words: int, bins: Column) -> Colum
 
 
 def _profiles(docs: DataFrame, max_word_chars: int) -> DataFrame:
-    """What each text adds to its language's reference."""
+    """What the texts add to their languages' references. Copies count once, so no mass of them sets the norm."""
 
     def profile(words: Column, unusual: Column, classes: Column) -> Column:
+        short_words = F.filter(words, lambda word: F.length(word) <= max_word_chars)
         return F.struct(
             # Shares in thousandths have few distinct values, so their exact median needs little memory.
             F.transform(classes, lambda count: F.round(1000.0 * count / _total(classes))).alias("shares"),
             F.size(words).alias("size"),
             F.ceil(100.0 * F.size(F.array_distinct(words)) / F.size(words)).alias("weight"),
-            F.filter(words, lambda word: F.length(word) <= max_word_chars).alias("short_words"),
+            F.concat_ws(" ", short_words, F.lit("")).alias("short_words"),
         )
 
     texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
-    return materialize(texts.select("lang", F.inline(F.array(_from_parts(F.col("text"), profile)))))
+    return materialize(texts.select("lang", F.inline(F.array(_from_parts(F.col("text"), profile)))).distinct())
 
 
 def _class_references(profiles: DataFrame) -> DataFrame:
@@ -195,8 +196,8 @@ def _class_references(profiles: DataFrame) -> DataFrame:
 
 def _word_references(profiles: DataFrame, common_words: int) -> DataFrame:
     """Per language, its commonest short words, and their shares followed by that of all other words."""
-    # The empty word stands for all of a text's words, which gives each language's total in the same pass.
-    uses = profiles.withColumn("word", F.explode(F.concat("short_words", F.array(F.lit("")))))
+    # The empty word that ends each list stands for all of a text's words, and so gives the language's total.
+    uses = profiles.withColumn("word", F.explode(F.split("short_words", " ")))
     weight = F.col("weight") * F.when(F.col("word") == "", F.col("size")).otherwise(1)
     totals = uses.groupBy("lang", "word").agg(F.sum(weight).alias("weight"))
     # Ranking by this, rather than filtering, runs the pattern once per distinct word.
@@ -215,9 +216,9 @@ def language_references(docs: DataFrame, common_words: int = 20, max_word_chars:
     """Per ``lang``: its ``documents``, ``class_shares``, ``common_words`` and their ``word_shares``.
 
     The common words are the most frequent short ones, which are function words whatever the topic.
-    ``docs`` may be a trusted corpus or the one to be filtered, junk included: class shares are medians
-    over documents, and a text's words weigh as much as its vocabulary is varied. Rows without a
-    language or without words add nothing.
+    ``docs`` may be a trusted corpus or the one to be filtered, junk included: copies count once, class
+    shares are medians over texts, and a text's words weigh as much as its vocabulary is varied. Rows
+    without a language or without words add nothing.
     """
     profiles = _profiles(docs, max_word_chars)
     return materialize(_class_references(profiles).join(_word_references(profiles, common_words), "lang"))
