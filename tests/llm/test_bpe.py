@@ -19,7 +19,7 @@ from tests.llm.support import (
     tricky_text,
     with_clashing_columns,
 )
-from tests.support import sample_dir
+from tests.support import executed_plan, sample_dir
 from voucherbook.llm import queries
 from voucherbook.llm.bpe import decode, encode
 
@@ -36,8 +36,9 @@ def test_query_digests(spark):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
 
-    result = queries.bpe_round_trip(spark, sample_dir("sf0.01")).collect()
-    assert sorted(map(tuple, result)) == sorted(digests(*item) for item in sample_texts("sf0.01").items())
+    result = queries.bpe_round_trip(spark, sample_dir("sf0.01"))
+    assert "to_bytes(to_ids(" in executed_plan(result)
+    assert sorted(result.collect()) == sorted(digests(*item) for item in sample_texts("sf0.01").items())
 
 
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(8, 8), (13, 9), (64, 16)])

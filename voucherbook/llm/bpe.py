@@ -68,17 +68,18 @@ def _in_order(value: str, by: str) -> Column:
 
 
 def _encode_pieces(pieces: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the last column, ``text``, by its ``token_ids``."""
+    """Replace ``text`` by its ``token_ids``."""
 
-    def encode_batch(batch: pa.RecordBatch) -> Sequence:
-        ids, lengths = array("i"), []
-        for text in batch["text"].to_pylist():
-            tokens = vocabulary.encode(text)
-            ids.fromlist(tokens)
-            lengths.append(len(tokens))
-        return *batch.columns[:-1], list_array(np.asarray(ids), np.array(lengths))
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids, lengths = array("i"), []
+            for text in texts:
+                tokens = vocabulary.encode(text.as_py())
+                ids.fromlist(tokens)
+                lengths.append(len(tokens))
+            yield list_array(np.asarray(ids), np.array(lengths))
 
-    return map_texts(pieces, encode_batch, f"{pieces.drop('text').schema.toNullable().toDDL()}, token_ids array<int>")
+    return pieces.withColumn("token_ids", F.arrow_udf(to_ids, "array<int>")("text")).drop("text")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15, overlap: int = 256) -> DataFrame:
@@ -114,28 +115,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15,
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes of the ``token_ids`` one after the other.
+    """Add the two byte forms of ``token_ids``: the ``decoded`` text, and the ``packed_ids`` that trainers read.
 
-    A token may hold part of a character, so only a whole text's bytes are sure to be UTF-8. Null ids
-    give null, and an id that is not in the vocabulary is an error.
+    The first is the tokens' bytes one after the other; a token may hold part of a character, so only a
+    whole text is sure to be UTF-8. The second has a little-endian unsigned 32-bit integer per id.
+    Null ids give null, and an id that is not in the vocabulary is an error.
+
+    If nothing else uses the ids of :func:`encode`, Spark runs both steps in one Python worker.
     """
 
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in vocabulary.ranks().items()}
         by_id = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         for ids in batches:
-            yield concatenated(ids, by_id.take(ids.flatten()))
+            words = pa.array(ids.flatten().to_numpy().astype("<u4")).view(pa.binary(4)).cast(pa.binary())
+            forms = [concatenated(ids, by_id.take(ids.flatten())), concatenated(ids, words)]
+            yield pa.StructArray.from_arrays(forms, ["text", "ids"])
 
     bound_batches(encoded.sparkSession)
-    return encoded.withColumn("decoded", F.arrow_udf(to_bytes, "binary")("token_ids"))
-
-
-def packed_ids(token_ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which trainers map them to memory."""
-
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            values = ids.flatten().to_numpy().astype("<u4")
-            yield concatenated(ids, pa.array(values).view(pa.binary(4)).cast(pa.binary()))
-
-    return F.arrow_udf(pack, "binary")(token_ids)
+    both = encoded.withColumn("decoded", F.arrow_udf(to_bytes, "text binary, ids binary")("token_ids"))
+    return both.withColumns({"decoded": F.col("decoded.text"), "packed_ids": F.col("decoded.ids")})

@@ -44,8 +44,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary(spark)
     return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
