@@ -54,6 +54,9 @@ def exact_medians(rows: DataFrame, measures: Sequence[str], period: str | None =
         .withColumn("_before", F.col("_before") + F.sum("count").over(in_bucket) - F.col("count"))
         .where(_holds_middle(F.col("_before")))
     )
+    if not period:
+        # At most two buckets per measure are left, which is not worth another shuffle.
+        middle_values = middle_values.coalesce(1)
     return middle_values.groupBy(*periods).agg(
         *[F.avg(F.when(F.col("_measure") == name, F.col("_value"))).alias(f"{name}_median") for name in measures]
     )
