@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, sample_texts, with_clashing_columns
 from voucherbook.llm import queries
-from voucherbook.llm.pii import find_personal_data, spans_in
+from voucherbook.llm.pii import find_personal_data, redact, spans_in
 
 DISGUISED = [
     ("email", "jane [at] example [dot] com"),
@@ -95,3 +95,9 @@ def test_odd_rows_and_very_long_runs(spark):
     for row in result:
         assert (row.pii[-1], row.key) == (("email", len(row.text) - 7, len(row.text), False), "extra")
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_redaction_covers_overlapping_spans_and_leaves_the_rest(spark):
+    texts = ["Mail jаne@example.com or 192[.]0[.]2[.]1 today 🙂", "Nothing here.", "", None]
+    redacted = redact(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == ["Mail <EMAIL> or <IP> today 🙂", *texts[1:]]

@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, sample_texts, with_clashing_columns
 from tests.support import sample_dir
 from voucherbook.llm import queries
-from voucherbook.llm.sharding import assign_shards, largest_differencing
+from voucherbook.llm.sharding import assign_shards, largest_differencing, write_shards
 
 
 def loads_of(rows):
@@ -75,3 +76,12 @@ def test_other_groups_and_no_rows(spark):
     placed = assign_shards(docs, 3, group=F.col("source"), carry=["source"]).select("source", "shard").distinct()
     assert sorted(row.shard for row in placed.collect()) == [0, 1, 2]
     assert assign_shards(documents(spark, []), 8).collect() == []
+
+
+def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [*[(n, "x" * (n % 17)) for n in range(60)], (None, None), (5, "x" * 5)]
+    write_shards(with_clashing_columns(documents(spark, rows)), f"{tmp_path}/shards", 2)
+    shards = [pq.read_table(sorted(folder.glob("*.parquet"))).to_pylist() for folder in tmp_path.glob("shards/shard=*")]
+    assert len(shards) == 2 and all([row["slot"] for row in shard] == list(range(len(shard))) for shard in shards)
+    assert Counter((row["doc_id"], row["text"]) for shard in shards for row in shard) == Counter(rows)

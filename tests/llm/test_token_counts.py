@@ -18,8 +18,9 @@ from tests.llm.support import (
 )
 from tests.support import executed_plan, sample_dir
 from voucherbook.llm import queries
+from voucherbook.llm.edits import disjoint_edits
 from voucherbook.llm.pii import spans_in
-from voucherbook.llm.token_counts import TokenTree, apply_edits, count_tokens, disjoint_edits
+from voucherbook.llm.token_counts import TokenTree, apply_edits, count_tokens
 
 
 def tokens_in(text):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from voucherbook.llm.batches import arrow_type, bound_batches
 from voucherbook.llm.deobfuscation import DISGUISE_HINT, Deobfuscated
 from voucherbook.llm.documents import valid_text
+from voucherbook.llm.edits import disjoint_edits, spliced
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
 
@@ -104,3 +105,17 @@ def redactions(spans: Column | str = "pii") -> Column:
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), placeholder.alias("replacement"))
 
     return F.transform(spans, edit)
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """:func:`find_personal_data`, with the :func:`redactions` made in ``text``. Overlapping spans become one."""
+
+    def rewrite(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        rewritten = [
+            text and spliced(text, 0, len(text), disjoint_edits((tuple(edit.values()) for edit in edits), len(text)))
+            for text, edits in zip(texts.to_pylist(), changes.to_pylist())
+        ]
+        return pa.array(rewritten, pa.string())
+
+    redacted = F.arrow_udf(rewrite, "string")(F.when(F.size("pii") > 0, valid_text()), redactions())
+    return find_personal_data(docs).withColumn("text", F.coalesce(redacted, "text"))

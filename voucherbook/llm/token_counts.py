@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from voucherbook.llm.batches import arrow_type, bound_batches
 from voucherbook.llm.documents import valid_text
+from voucherbook.llm.edits import Edit, disjoint_edits, spliced
 from voucherbook.llm.vocabulary import Vocabulary, can_cut
 
-# Start and end in code points, end exclusive, and the text that replaces them.
-Edit = tuple[int, int, str]
-
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _EDITED = f"struct<text: string, token_tree: {_TREE}, reencoded_chars: long>"
 # Pre-token boundaries that depend on just their two neighbours: after letters, digits or other marks.
@@ -39,28 +37,6 @@ def _leaves(text: str, leaf_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-def disjoint_edits(edits: Iterable[Edit], length: int) -> list[Edit]:
-    """Sort edits and fit them into a text. One that starts inside an earlier one only extends that one."""
-    fitted = []
-    for start, end, replacement in sorted(edits):
-        start = min(max(start, 0), length)
-        end = min(max(end, start), length)
-        if fitted and start < fitted[-1][1]:
-            start, earlier_end, replacement = fitted.pop()
-            end = max(end, earlier_end)
-        fitted.append((start, end, replacement))
-    return fitted
-
-
-def _spliced(text: str, begin: int, end: int, edits: Sequence[Edit]) -> str:
-    """``text[begin:end]`` with the disjoint edits that lie in it."""
-    parts = []
-    for start, stop, replacement in edits:
-        parts += text[begin:start], replacement
-        begin = stop
-    return "".join(parts) + text[begin:end]
-
-
 @dataclass
 class TokenTree:
     """Sums in heap order: node 1 is the root, node ``n`` has the children ``2n`` and ``2n + 1``."""
@@ -127,13 +103,13 @@ class TokenTree:
 
         encoded = 0
         for begin, end, own_edits in reversed(regions):
-            region = _spliced(text, begin, end, own_edits)
+            region = spliced(text, begin, end, own_edits)
             (first, _), (last, _) = self.locate(begin), self.locate(end - 1)
             # Leaves may swell to twice their size before the tree has to grow.
             roomy = min(max(leaf_chars, len(region) // (last - first + 1) + 1), 2 * leaf_chars)
             self.replace(first, last, [(len(leaf), len(vocabulary.encode(leaf))) for leaf in _leaves(region, roomy)])
             encoded += len(region)
-        return _spliced(text, 0, len(text), edits), encoded
+        return spliced(text, 0, len(text), edits), encoded
 
 
 def _with_count(counted: DataFrame) -> DataFrame:
