@@ -136,7 +136,9 @@ def _confirmed_components(
     wanted = representatives.join(neighbours.select(F.col("node").alias("doc_id")), "doc_id")
     chosen = texts.join(wanted.select("doc_id", "version", "signature"), ["doc_id", "version"])
     chosen = top_per_key(chosen, ["doc_id", "version"], ["signature"], 1)
-    return link_within_groups(neighbours, materialize(map_texts(chosen, load, _PAYLOADS)), relation, block_members)
+    payloads = materialize(map_texts(chosen, load, _PAYLOADS))
+    # Comparing two sets costs some sixty times as much as comparing two signatures.
+    return link_within_groups(neighbours, payloads, relation, max(block_members // 8, 8))
 
 
 def _components(docs: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
