@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns, words_in
 from tests.support import sample_dir
-from voucherbook.llm import queries
+from voucherbook.llm import linking, queries
 from voucherbook.llm.hamming import HammingIndex
 from voucherbook.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 
@@ -44,8 +44,9 @@ def test_query_equals_brute_force(spark):
     assert result == brute_force(sample_texts("sf0.01"), 2)
 
 
-def test_large_groups_lose_no_link_when_split_into_small_blocks(spark, configure):
+def test_large_groups_lose_no_link_when_split_into_small_blocks(spark, configure, monkeypatch):
     configure(AT_SCALE)
+    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 50)
     draw, original, boilerplate = random.Random(0), prose(0, 120), prose(1, 60)
     crowd = [edited(original, draw.randrange(8), draw) for _ in range(150)]
     chain = [prose(2, 120)]

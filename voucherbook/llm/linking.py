@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherbook.llm.batches import map_partitions, shuffle_partitions
+from voucherbook.llm.batches import gather, map_partitions, shuffle_partitions
 from voucherbook.operators.components import connected_components
 from voucherbook.operators.lookup import lookup
 from voucherbook.sources.scratch import materialize
@@ -29,6 +29,7 @@ Relation = Callable[[pa.Array], Linked]
 
 _BLOCK_BYTES = 2 << 20
 _PILOTS = 8
+_LINKS_PER_TASK = 1 << 20
 
 
 def _flood(labels: np.ndarray, linked: Linked) -> Iterator[tuple[int, int]]:
@@ -68,6 +69,31 @@ def _links_in_blocks(placed: DataFrame, relation: Relation) -> DataFrame:
     return map_partitions(blocks.where("open").select("members"), link, "node long, component long")
 
 
+def _contract(pairs: np.ndarray) -> Sequence:
+    """Replace links by one from each node to the least node that they connect it with."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    least, roots = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(roots := roots[roots[:, 0] != roots[:, 1]]):
+        np.minimum.at(least, roots.max(axis=1), roots.min(axis=1))
+        while (least != least[least]).any():
+            least = least[least]
+        roots = least[roots]
+    moved = np.flatnonzero(nodes[least] != nodes)
+    return nodes[moved], nodes[least[moved]]
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Contract the links in portions of bounded size, and connect the portions if there are several."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        return map(_contract, gather((np.column_stack(batch.columns) for batch in batches), _LINKS_PER_TASK))
+
+    links = materialize(links)
+    portions = links.count() // _LINKS_PER_TASK + 1
+    stars = map_partitions(links.coalesce(portions), contract, "node long, component long")
+    return connected_components(stars) if portions > 1 else materialize(stars)
+
+
 def _blocks_needed(count: Column, size: Column, block_members: int) -> Column:
     return F.least(count, F.greatest(F.ceil(count / block_members), F.ceil(size / _BLOCK_BYTES)))
 
@@ -127,12 +153,12 @@ def link_within_groups(
     visited = F.when(is_pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_draw("blocks")))
     placed = lookup(memberships, split, ["group"], spread_by=["node"], counts="count")
     placed = placed.join(payloads, "node").withColumns({"label": F.col("node"), "block": F.explode(visited)})
-    components = connected_components(_links_in_blocks(placed, relation))
+    components = _components(_links_in_blocks(placed, relation))
     if split.isEmpty():
         return components
 
     crowded = lookup(members, split, ["group"], spread_by=["node"], how="inner", counts="count")
     labelled = materialize(_with_labels(crowded.select(members.columns), components))
-    merged = connected_components(_links_in_blocks(_meetings(labelled, payloads, block_members), relation))
+    merged = _components(_links_in_blocks(_meetings(labelled, payloads, block_members), relation))
     onward = lookup(components, merged.toDF("component", "merged"), ["component"], spread_by=["node"])
     return onward.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merged)
