@@ -11,7 +11,8 @@ import pytest
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns, words_in
 from tests.support import executed_plan, sample_dir
 from voucherbook.llm import queries
-from voucherbook.llm.quality_rules import drop_low_quality, judge_documents, language_references
+from voucherbook.llm.documents import read_documents
+from voucherbook.llm.quality_rules import Rules, drop_low_quality, judge_documents, language_references
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 CLEAN = [(n, prose(n, 20 + 9 * (n % 40), lang), lang) for n, lang in enumerate(["en", "de"] * 40)]
@@ -39,7 +40,8 @@ def test_query_measures_exactly_agrees_with_labels_and_runs_no_python(spark):
     assert verdicts[1, False] <= 0.005 * verdicts[1, True]
     assert verdicts[0, True] <= 0.25 * verdicts[0, False]
     assert not any(row.kept and row.base_failed for row in rows.values())
-    assert not any(node in executed_plan(result) for node in ("Python", "Arrow", "hashpartitioning"))
+    plan = executed_plan(drop_low_quality(read_documents(spark, data_dir)))
+    assert not any(node in plan for node in ("Python", "Arrow", "hashpartitioning"))
 
 
 def test_odd_rows_and_random_repeats(spark, configure):
@@ -49,11 +51,11 @@ def test_odd_rows_and_random_repeats(spark, configure):
     texts = ["".join(draw.choices(fragments, k=draw.randrange(150))) for _ in range(200)]
     texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "ha " * 50_000, f"{long_text}\n{long_text[:5000]}"]
     rows = [*[(n, text, ["en", None, "rare"][n % 2 + (n == 1)]) for n, text in enumerate(texts)], *[(None, "x")] * 2]
-    result = judge_documents(with_clashing_columns(documents(spark, rows))).collect()
+    result = judge_documents(with_clashing_columns(documents(spark, rows)), carry=["text", "lang"]).collect()
     assert len(result) == len(rows)
     for row in result:
-        assert [row[name] for name in BASE] == base_measures(row.document.text)
-        assert row.document.lang == "en" or (row.char_distance, row.kept) == (None, not row.base_failed)
+        assert [row[name] for name in BASE] == base_measures(row.text)
+        assert row.lang == "en" or (row.char_distance, row.kept) == (None, not row.base_failed)
 
 
 def test_junk_goes_and_prose_stays(spark):
@@ -70,8 +72,8 @@ def test_junk_goes_and_prose_stays(spark):
         " ".join(words[:22]).upper(): None,
     }
     docs = with_clashing_columns(documents(spark, [*CLEAN, *enumerate(junk, 100)]))
-    judged = judge_documents(docs).where("document.doc_id >= 100")
-    assert dict(judged.select("document.text", "reason").collect()) == junk
+    judged = judge_documents(docs, carry=["doc_id", "text"]).where("doc_id >= 100")
+    assert dict(judged.select("text", "reason").collect()) == junk
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [*range(len(CLEAN)), 107]
@@ -89,7 +91,7 @@ def test_distances_are_jensen_shannon_against_a_given_reference(spark):
         pairs = [(count / sum(counts), share) for count, share in zip(counts, reference, strict=True)]
         return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2)
 
-    references = language_references(documents(spark, CLEAN), common_words=10)
+    references = language_references(documents(spark, CLEAN), Rules(common_words=10))
     english, text = references.where("lang = 'en'").first(), "The end of the 2 é-ras!\n"
     assert sorted(english.common_words) == sorted("the of and to a in is that it for".split())
     assert sum(english.word_shares) == pytest.approx(1) == sum(english.class_shares)

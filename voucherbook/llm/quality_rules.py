@@ -9,7 +9,7 @@ gibberish and foreign text. Both use the Jensen-Shannon distance, from 0 (alike)
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase
@@ -28,6 +28,8 @@ _LETTERS, _SPACES = r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s"
 _MINOR_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-’“”«»。，、""")
 _CLASSES = len(_MINOR_CLASSES) + 3
 _SYMBOLS = "#*$%&|<>"
+# What a reference takes from a text, besides its number of words.
+_PROFILE = ("class_counts", "short_words", "variety")
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,9 @@ class Rules:
     # No more than this percentage of the words may lie in windows that occur twice in the text.
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    # A language's common words are its most frequent short ones, which are function words whatever the topic.
+    common_words: int = 20
+    max_word_chars: int = 4
     max_char_distance: float = 0.18
     max_word_distance: float = 0.18
     # Texts with fewer words have too noisy a histogram to be judged by it.
@@ -46,16 +51,16 @@ class Rules:
     # So has a language with fewer documents.
     min_reference_documents: int = 10
 
+    def __post_init__(self):
+        if not 1 <= self.common_words <= 255:
+            raise ValueError("common_words must be from 1 to 255")
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. The optimiser would copy a named column into every lambda that uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _count_of(characters: str, text: Column) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
-
-
 def _unusual_characters(text: Column) -> Column:
     """The text without a to z and blanks. Little is left of prose, so counting in it costs little."""
     return F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
@@ -63,10 +68,17 @@ def _unusual_characters(text: Column) -> Column:
 
 def _class_counts(text: Column, unusual: Column, spaces: Column) -> Column:
     """How many characters are in each class, given the text's :func:`_unusual_characters`."""
-    minor = [_count_of(characters, unusual) for characters in _MINOR_CLASSES]
-    other = F.length(F.regexp_replace(unusual, f"[{''.join(_MINOR_CLASSES)}{_SPACES}{_LETTERS}]+", ""))
-    non_letters = F.array(spaces, *minor, other)
-    return _let(non_letters, lambda counts: F.concat(F.array(F.length(text) - _total(counts)), counts))
+
+    def peel(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        without = F.regexp_replace(rest, f"[{classes[0]}]+", "")
+        return _let(without, lambda less: F.concat(F.array(F.length(rest) - F.length(less)), peel(less, classes[1:])))
+
+    def count(minor: Column) -> Column:
+        return F.concat(F.array(F.length(text) - spaces - F.length(minor), spaces), peel(minor, _MINOR_CLASSES))
+
+    return _let(F.regexp_replace(unusual, f"[{_SPACES}{_LETTERS}]+", ""), count)
 
 
 def _from_parts(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
@@ -84,13 +96,8 @@ def _total(values: Column, zero: float = 0) -> Column:
 
 
 def _with_later(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each element with the one so many places on, as far as there is one."""
-
-    def pair(array: Column) -> Column:
-        count = F.greatest(F.size(array) - distance, F.lit(0))
-        return F.zip_with(F.slice(array, 1, count), F.slice(array, distance + 1, count), combine)
-
-    return _let(values, pair)
+    """Combine each element with the one so many places on, or with null near the end."""
+    return _let(values, lambda array: F.zip_with(array, F.slice(array, distance + 1, F.size(array)), combine))
 
 
 def _twins(values: Column, alike: Callable[[Column, Column], Column], start: Callable[[Column], Column]) -> Column:
@@ -114,8 +121,7 @@ def _repeated_words(words: Column, window: int) -> Column:
         return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        gaps = _with_later(F.sort_array(starts), 1, lambda start, following: F.least(following - start, F.lit(window)))
-        return F.when(F.size(starts) > 0, _total(gaps) + window).otherwise(0)
+        return _total(_with_later(F.sort_array(starts), 1, lambda start, later: F.least(later - start, F.lit(window))))
 
     def count(hashes: Column) -> Column:
         # A hash above a position, in one integer, sorts much faster than a struct.
@@ -126,7 +132,9 @@ def _repeated_words(words: Column, window: int) -> Column:
             lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
         )
         starts = _twins(F.transform(suspects, spelled), lambda a, b: a.text == b.text, lambda twin: twin.start)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(starts, covered)).otherwise(0)
+        # The last words start no window, and their nulls count as one more value.
+        all_differ = F.size(F.array_distinct(hashes)) > F.size(hashes) - window + 1
+        return F.when(all_differ, 0).otherwise(covered(starts))
 
     near = (window - 1) // 3
     singles = F.transform(words, lambda word: F.xxhash64(word))
@@ -135,17 +143,47 @@ def _repeated_words(words: Column, window: int) -> Column:
     return F.when(F.size(words) > window, _let(fours, count)).otherwise(0)
 
 
-def _common_word_counts(words: Column, common: Column) -> Column:
-    """How often each ``common`` word occurs, and then all other words together."""
+def _measured(docs: DataFrame, rules: Rules, carried: Column, with_base: bool = True) -> DataFrame:
+    """Each row's ``carried`` value, its ``lang``, the ``_PROFILE`` of its text and its base measures."""
+    text = F.col("text")
 
-    def count(found: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        return F.array_append(each, F.size(words) - F.size(found))
+    def measure(words: Column, unusual: Column, classes: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+        base = {
+            "word_chars": _total(classes) - classes[1],
+            "n_symbols": F.length(F.regexp_replace(unusual, f"[^{_SYMBOLS}]+", "")),
+            "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_repeat_words": _repeated_words(words, rules.repeat_window),
+        }
+
+        def with_profile(short_words: Column) -> Column:
+            return F.struct(
+                classes.alias("class_counts"),
+                F.concat_ws(" ", short_words, F.lit("")).alias("short_words"),
+                F.size(F.array_distinct(short_words)).alias("variety"),
+                F.size(words).cast("bigint").alias("n_words"),
+                *[count.cast("bigint").alias(name) for name, count in base.items() if with_base],
+            )
 
-    def among_short_words(longest: Column) -> Column:
-        return F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word))
+        return _let(F.filter(words, lambda word: F.length(word) <= rules.max_word_chars), with_profile)
+
+    texts = docs.select(carried.alias("carried"), F.col("lang").cast("string"), text_or_empty().alias("text"))
+    # A generator keeps a later filter on the verdict from computing the measures all over again.
+    return texts.select("carried", "lang", F.inline(F.array(_from_parts(text, measure))))
 
-    return _let(_let(F.array_max(F.transform(common, lambda word: F.octet_length(word))), among_short_words), count)
+
+def _common_word_counts() -> Column:
+    """How often each of its reference's common words occurs in a measured text, and then all other words."""
+
+    def count(codes: Column) -> Column:
+        return F.transform("common_words", lambda _, n: F.length(codes) - F.length(F.replace(codes, F.char(n + 1))))
+
+    def code(listed: Column) -> Column:
+        return F.concat_ws("", F.transform(F.split("short_words", " "), lambda one: F.char(F.find_in_set(one, listed))))
+
+    # One character per word tells its place in the list, so each word is looked up only once.
+    common = _let(_let(F.array_join("common_words", ","), code), count)
+    return _let(common, lambda counts: F.concat(counts, F.array(F.col("n_words") - _total(counts))))
 
 
 def _distance(counts: Column, total: Column, reference: Column) -> Column:
@@ -168,27 +206,11 @@ def _too_far(distance: str, limit: float, min_words: int, bins: Column) -> Colum
     return F.coalesce((F.col("n_words") >= min_words) & (F.col(distance) ** 2 > limit**2 + noise), F.lit(False))
 
 
-def _profiles(docs: DataFrame, max_word_chars: int) -> DataFrame:
-    """What the texts add to their languages' references. Copies count once, so no mass of them sets the norm."""
-
-    def profile(words: Column, unusual: Column, classes: Column) -> Column:
-        short_words = F.filter(words, lambda word: F.length(word) <= max_word_chars)
-        return F.struct(
-            # Shares in thousandths have few distinct values, so their exact median needs little memory.
-            F.transform(classes, lambda count: F.round(1000.0 * count / _total(classes))).alias("shares"),
-            F.size(words).alias("size"),
-            F.ceil(100.0 * F.size(F.array_distinct(words)) / F.size(words)).alias("weight"),
-            F.concat_ws(" ", short_words, F.lit("")).alias("short_words"),
-        )
-
-    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
-    return materialize(texts.select("lang", F.inline(F.array(_from_parts(F.col("text"), profile)))).distinct())
-
-
 def _class_references(profiles: DataFrame) -> DataFrame:
     """Per language, its ``documents`` and the median share of each class of characters."""
-    medians = [F.median(F.col("shares")[place]) + 1 for place in range(_CLASSES)]
+    counts = F.col("class_counts")
+    # Shares in thousandths have few distinct values, so their exact median needs little memory.
+    medians = [F.median(F.round(1000.0 * counts[place] / _total(counts))) + 1 for place in range(_CLASSES)]
     shares = F.transform("medians", lambda median: median / _total(F.col("medians"), 0.0))
     languages = profiles.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
     return languages.select("lang", "documents", shares.alias("class_shares"))
@@ -198,7 +220,7 @@ def _word_references(profiles: DataFrame, common_words: int) -> DataFrame:
     """Per language, its commonest short words, and their shares followed by that of all other words."""
     # The empty word that ends each list stands for all of a text's words, and so gives the language's total.
     uses = profiles.withColumn("word", F.explode(F.split("short_words", " ")))
-    weight = F.col("weight") * F.when(F.col("word") == "", F.col("size")).otherwise(1)
+    weight = F.expr("1000 * variety div n_words + 1") * F.when(F.col("word") == "", F.col("n_words")).otherwise(1)
     totals = uses.groupBy("lang", "word").agg(F.sum(weight).alias("weight"))
     # Ranking by this, rather than filtering, runs the pattern once per distinct word.
     totals = totals.withColumn("weight", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]*\z"), F.col("weight")))
@@ -212,74 +234,74 @@ def _word_references(profiles: DataFrame, common_words: int) -> DataFrame:
     return ranked.select("lang", F.col("top.word").alias("common_words"), shares.alias("word_shares"))
 
 
-def language_references(docs: DataFrame, common_words: int = 20, max_word_chars: int = 4) -> DataFrame:
-    """Per ``lang``: its ``documents``, ``class_shares``, ``common_words`` and their ``word_shares``.
+def _references(measured: DataFrame, rules: Rules) -> DataFrame:
+    profiles = measured.where("lang IS NOT NULL AND n_words > 0").select("lang", "n_words", *_PROFILE).distinct()
+    return materialize(_class_references(profiles).join(_word_references(profiles, rules.common_words), "lang"))
 
-    The common words are the most frequent short ones, which are function words whatever the topic.
-    ``docs`` may be a trusted corpus or the one to be filtered, junk included: copies count once, class
-    shares are medians over texts, and a text's words weigh as much as its vocabulary is varied. Rows
-    without a language or without words add nothing.
-    """
-    profiles = _profiles(docs, max_word_chars)
-    return materialize(_class_references(profiles).join(_word_references(profiles, common_words), "lang"))
 
+def _judged(measured: DataFrame, references: DataFrame, rules: Rules, source: DataFrame) -> DataFrame:
+    """Add the distances and the verdict. ``source`` is a cheap way to the languages of the measured rows."""
+    classes, n_words = F.col("class_counts"), F.col("n_words")
+    distances = F.struct(
+        _distance(classes, _total(classes), F.col("class_shares")).alias("char_distance"),
+        _distance(_common_word_counts(), n_words, F.col("word_shares")).alias("word_distance"),
+    )
+    usable = references.where(F.col("documents") >= rules.min_reference_documents)
+    compared = lookup(measured, usable, ["lang"], ["class_counts"], source=source.select(F.col("lang").cast("string")))
+
+    too_short = n_words < rules.min_words
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    odd_characters = _too_far("char_distance", rules.max_char_distance, rules.min_words_for_chars, F.lit(_CLASSES))
+    odd_words = _too_far("word_distance", rules.max_word_distance, rules.min_words_for_words, F.size("word_shares"))
+    reason = (
+        F.when(too_short, "too_short")
+        .when(repetitive, "repetitive")
+        .when(odd_characters, "unusual_characters")
+        .when(odd_words, "unusual_words")
+    )
+    verdicts = {"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason}
+    measures = measured.drop("lang", *_PROFILE).columns
+    placed = compared.select(*measures, "word_shares", F.inline(F.array(distances)))
+    return placed.withColumns(verdicts).drop("word_shares")
 
-def _measures(text: Column, rules: Rules) -> Column:
-    """A struct of everything that the rules look at, given the columns of the text's reference."""
 
-    def measure(words: Column, unusual: Column, classes: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": _total(classes) - classes[1],
-            "n_symbols": _count_of(_SYMBOLS, unusual),
-            "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(words, rules.repeat_window),
-        }
-        common = _let(F.transform("common_words", lambda word: word), lambda known: _common_word_counts(words, known))
-        return F.struct(
-            *[count.cast("bigint").alias(name) for name, count in counts.items()],
-            _distance(classes, _total(classes), F.col("class_shares")).alias("char_distance"),
-            _distance(common, F.size(words), F.col("word_shares")).alias("word_distance"),
-        )
+def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per ``lang``: its ``documents``, ``class_shares``, ``common_words`` and their ``word_shares``.
 
-    return _from_parts(text, measure)
+    ``docs`` may be a trusted corpus or the one to be filtered, junk included: copies count once, class
+    shares are medians over texts, and a text's words weigh as much as its short ones are varied. Rows
+    without a language or without words add nothing.
+    """
+    return _references(_measured(docs, rules, F.lit(0), with_base=False), rules)
 
 
-def judge_documents(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
-    """Give each row of ``docs`` as the struct ``document``, with its measures and the verdict.
+def judge_documents(
+    docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules(), carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Give each row's columns to ``carry``, its measures and the verdict. Each text is read once.
 
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``char_distance`` and ``word_distance``. ``base_failed`` tells whether a base rule rejects the text,
     ``reason`` names the first rule that does, and ``kept`` is true if there is none. ``references``
-    default to the :func:`language_references` of ``docs``. While they are small, no text is shuffled.
+    default to the :func:`language_references` of ``docs``.
 
     A null or empty text is too short, and a long one is measured whole. If the ``lang`` is null or has no
     reference, the distances are null and only the base rules apply. Every row is judged alone, whatever
     its id and other columns, and no rows give no rows.
     """
-    references = language_references(docs) if references is None else references
-    rows = docs.select(F.struct("*").alias("document"), F.col("lang").cast("string"), text_or_empty().alias("text"))
-    usable = references.where(F.col("documents") >= rules.min_reference_documents)
-    # A generator keeps a later filter on the verdict from computing the measures all over again.
-    measured = lookup(rows, usable, ["lang"], spread_by=["text"]).select(
-        "document", F.size("word_shares").alias("word_bins"), F.inline(F.array(_measures(F.col("text"), rules)))
-    )
-
-    too_short = F.col("n_words") < rules.min_words
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    odd_characters = _too_far("char_distance", rules.max_char_distance, rules.min_words_for_chars, F.lit(_CLASSES))
-    odd_words = _too_far("word_distance", rules.max_word_distance, rules.min_words_for_words, F.col("word_bins"))
-    reason = (
-        F.when(too_short, "too_short")
-        .when(repetitive, "repetitive")
-        .when(odd_characters, "unusual_characters")
-        .when(odd_words, "unusual_words")
-    )
-    verdicts = {"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason}
-    return measured.withColumns(verdicts).drop("word_bins")
+    measured = _measured(docs, rules, F.struct(*carry))
+    if references is None:
+        measured = materialize(measured)
+        references = _references(measured, rules)
+    judged = _judged(measured, references, rules, source=docs)
+    return judged.select("carried.*", *judged.columns[1:])
 
 
 def drop_low_quality(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns."""
-    return judge_documents(docs, references, rules).where("kept").select("document.*")
+    """The rows that :func:`judge_documents` keeps, with all their columns.
+
+    Texts are read twice rather than stored, and are not shuffled while the references are small.
+    """
+    references = language_references(docs, rules) if references is None else references
+    judged = _judged(_measured(docs, rules, F.struct("*")), references, rules, source=docs)
+    return judged.where("kept").select("carried.*")

@@ -119,6 +119,6 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language's usual text, and whether it is kept."""
     return judge_documents(read_documents(spark, data_dir)).select(
-        *("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "reason", "char_distance", "word_distance"),
     )
