@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, executed_plan, sample_dir
 from voucherbook.llm import queries
-from voucherbook.llm.documents import content_hash
+from voucherbook.llm.documents import content_hash, keep_documents, text_version
 from voucherbook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from voucherbook.sources.scratch import materialize
 from voucherbook.sql_text import load_sql
 
 LONG = prose(0, 50_000)
@@ -58,3 +59,10 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
 
 def test_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_kept_rows_are_fetched_with_one_shuffle_of_the_texts(spark, configure):
+    configure(AT_SCALE)
+    docs = documents(spark, ROWS)
+    kept = materialize(docs.select("doc_id", text_version().alias("version")))
+    assert executed_plan(keep_documents(docs, kept)).count("Exchange hashpartitioning") == 2

@@ -44,6 +44,14 @@ def content_hash(content: ColumnOrName) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
 
 
+def row_key(*parts: ColumnOrName) -> Column:
+    """Named values as one ``key`` under which nulls match.
+
+    It is text, because Spark shuffles again to join structs whose fields differ in nullability.
+    """
+    return F.to_json(F.struct(*parts)).alias("key")
+
+
 def one_row_per_key(rows: DataFrame) -> DataFrame:
     """Of the ``row`` structs with the same ``key``, keep one. A hash chooses it, so that reruns agree."""
     return top_per_key(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1).select("key", "row")
@@ -51,6 +59,6 @@ def one_row_per_key(rows: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_id`` and :func:`text_version` in ``kept``."""
-    rows = docs.select(F.struct(doc_id(), text_version().alias("version")).alias("key"), F.struct("*").alias("row"))
-    wanted = kept.select(F.struct("doc_id", "version").alias("key")).distinct()
+    rows = docs.select(row_key(doc_id(), text_version().alias("version")), F.struct("*").alias("row"))
+    wanted = kept.select(row_key("doc_id", "version")).distinct()
     return one_row_per_key(rows).join(wanted, "key", "left_semi").select("row.*")

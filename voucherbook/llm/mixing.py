@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherbook.llm.batches import map_partitions
-from voucherbook.llm.documents import doc_id, one_row_per_key, text_or_empty, text_version, words_of
+from voucherbook.llm.documents import doc_id, one_row_per_key, row_key, text_or_empty, text_version, words_of
 from voucherbook.llm.words import random_words, scramble
 from voucherbook.operators.lookup import lookup
 from voucherbook.operators.ordered import POSITION, Running, number_rows, with_running
@@ -109,8 +109,8 @@ class Mix:
 
         They come in the mix's order. A source's last document is completed beyond the target.
         """
-        rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
-        starts = self.segments.where("first_word = 0").withColumn("key", F.struct("doc_id", "version", "source"))
+        rows = docs.select(row_key(*_identity()), F.struct("*").alias("row"))
+        starts = self.segments.where("first_word = 0").withColumn("key", row_key("doc_id", "version", "source"))
         drawn = one_row_per_key(rows).join(starts, "key")
         return drawn.repartition("shard").sortWithinPartitions("shard", "position", "offset").select("row.*")
 
@@ -164,8 +164,8 @@ class Corpus:
                 }
             )
         )
-        plans = materialize(plans.withColumn("key", F.struct("source")).drop("source"))
-        planned = lookup(self._stream.withColumn("key", F.struct("source")), plans, ["key"], spread_by=[POSITION])
+        plans = materialize(plans.withColumn("key", row_key("source")).drop("source"))
+        planned = lookup(self._stream.withColumn("key", row_key("source")), plans, ["key"], spread_by=[POSITION])
 
         placed = _cut_into_blocks(planned, block_words).join(self._deal(quotas, shard_blocks), ["number", "block"])
         segments = materialize(placed.drop("number", "block"))

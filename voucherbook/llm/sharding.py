@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherbook.llm.documents import content_hash, doc_id, one_row_per_key, text_or_empty, text_version
+from voucherbook.llm.documents import content_hash, doc_id, one_row_per_key, row_key, text_or_empty, text_version
 from voucherbook.operators.lookup import lookup
 from voucherbook.operators.ordered import POSITION, number_rows
 from voucherbook.sources.scratch import materialize
@@ -121,7 +121,7 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     ``path`` must be new. Many tasks share a shard, and its files in name order hold its slots in order.
     """
     version = text_version().alias("version")
-    places = assign_shards(docs, shards, carry=[version]).withColumn("key", F.struct("doc_id", "version"))
-    rows = docs.drop("shard", "slot").select(F.struct(doc_id(), version).alias("key"), F.struct("*").alias("row"))
+    places = assign_shards(docs, shards, carry=[version]).withColumn("key", row_key("doc_id", "version"))
+    rows = docs.drop("shard", "slot").select(row_key(doc_id(), version), F.struct("*").alias("row"))
     placed = one_row_per_key(rows).join(places, "key").select("row.*", "shard", "slot")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
