@@ -44,7 +44,8 @@ class Rules:
     common_words: int = 20
     max_word_chars: int = 4
     max_char_distance: float = 0.18
-    max_word_distance: float = 0.18
+    # Wide enough for a text that quotes at length in another language.
+    max_word_distance: float = 0.22
     # Texts with fewer words have too noisy a histogram to be judged by it.
     min_words_for_chars: int = 25
     min_words_for_words: int = 50
