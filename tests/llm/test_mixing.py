@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import cycle
 
 import numpy as np
@@ -23,9 +24,38 @@ ROWS = [
 WEIGHTS = {"big": 2, None: 3, "odd": 1, "long": 3, "wordless": 1}
 
 
-def test_excess_is_shared_again_until_no_target_is_above_its_cap():
-    targets = capped_targets({"a": 10, "b": 100, "c": 890, None: 0}, {"a": 2, "b": 1, "c": 2, None: 5}, 1000, 3)
-    assert targets == {"a": 30, "b": 300, "c": 670, None: 0}
+def standard_targets(sizes):
+    """Exact targets, found by serving the sources in the order in which they run out."""
+    weights = dict(zip(sorted(sizes), cycle((1, 2, 3))))
+    targets, words_left, weight_left = {}, Fraction(sizes.total()), sum(weights.values())
+    for source in sorted(sizes, key=lambda source: Fraction(sizes[source], weights[source])):
+        targets[source] = min(3 * sizes[source], words_left * weights[source] / weight_left)
+        words_left, weight_left = words_left - targets[source], weight_left - weights[source]
+    return targets
+
+
+def assert_meets_standard_targets(rows):
+    sizes, taken = Counter(), Counter()
+    for row in rows:
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    targets = standard_targets(sizes)
+    for row in rows:
+        assert 0 <= row.taken <= 3 * row.size
+        assert (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))
+        assert abs(taken[row.source] - row.target) <= 0.5
+
+
+@pytest.mark.parametrize(
+    ("total", "targets"), [(1000, [30, 300, 670]), (50, [20, 10, 20]), (9000, [30, 300, 2670]), (0, [0, 0, 0])]
+)
+def test_excess_is_shared_again_until_no_target_is_above_its_cap(spark, total, targets):
+    sources = spark.sql(
+        """VALUES ('a', 10, 2), ('b', 100, 1), ('c', 890, 2), (NULL, 0, 5),
+                  ('d', 9, NULL), ('e', 9, -1), ('f', 9, double('NaN')) AS sources(source, source_size, weight)"""
+    )
+    found = dict(capped_targets(sources, total, 3).select("source", "target").collect())
+    assert found == dict(zip("abc", targets)) | dict.fromkeys([None, *"def"], 0)
 
 
 def test_draws_are_multivariate_hypergeometric():
@@ -53,15 +83,16 @@ def test_blocks_are_permuted(size):
 def test_query_meets_every_target_to_a_word(spark):
     rows, texts = queries.source_mix(spark, sample_dir("sf0.01")).collect(), sample_texts("sf0.01")
     assert sorted((row.doc_id, row.size) for row in rows) == sorted((n, len(words_in(t))) for n, t in texts.items())
-    sizes, taken = Counter(), Counter()
-    for row in rows:
-        sizes[row.source] += row.size
-        taken[row.source] += row.taken
-    targets = capped_targets(sizes, dict(zip(sorted(sizes), cycle((1, 2, 3)))), sizes.total(), 3)
-    for row in rows:
-        assert 0 <= row.taken <= 3 * row.size
-        assert (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))
-        assert abs(taken[row.source] - row.target) <= 0.5
+    assert_meets_standard_targets(rows)
+
+
+def test_thousands_of_sources_meet_their_targets_in_blocks_of_their_own(spark):
+    rows = [(n, "word " * (1 + n % 7) ** 3, "en", f"host{n % 3000}") for n in range(4000)]
+    mix = queries.standard_mix(documents(spark, rows))
+    assert_meets_standard_targets(mix.documents.collect())
+    places = {(row.shard, row.position, row.source) for row in mix.segments.collect()}
+    assert len(places) == len({place[:2] for place in places}) == 3000
+    assert np.ptp(list(Counter(place[0] for place in places).values())) <= 1
 
 
 def test_odd_rows_fill_whole_blocks_and_reruns_agree(spark, configure):
@@ -97,5 +128,6 @@ def test_whole_documents_repeat_as_often_as_they_are_drawn(spark):
 
 def test_sources_are_ordered_by_code_point_and_no_rows_give_an_empty_mix(spark):
     sources = ["", "B", "a", "￿", "🙂", None]
-    assert list(Corpus(documents(spark, [(1, "x", "en", source) for source in reversed(sources)])).sizes) == sources
+    corpus = Corpus(documents(spark, [(1, "x", "en", source) for source in reversed(sources)]))
+    assert dict(corpus.sources.select("number", "source").collect()) == dict(enumerate(sources))
     assert queries.standard_mix(documents(spark, [])).documents.collect() == []

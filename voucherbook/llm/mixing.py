@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherbook.llm.batches import map_partitions
@@ -28,21 +28,28 @@ from voucherbook.sources.scratch import materialize
 
 Source = str | None
 
-# Weights are chosen per source by the caller, so the list of sources has to fit the caller's memory.
-MAX_SOURCES = 200_000
+# The tree divides this many quotas at most. Further sources share a band, whose blocks are permuted together;
+# a uniform draw from a band is again hypergeometric in its sources, so the mix has the same distribution.
+_BANDS = 1024
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: int, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight; what exceeds ``max_epochs`` times a source's size goes to the others."""
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets, words_left, weight_left = dict.fromkeys(sizes, Fraction(0)), Fraction(total), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        targets[source] = min(Fraction(max_epochs * sizes[source]), words_left * shares[source] / weight_left)
-        words_left -= targets[source]
-        weight_left -= shares[source]
-    return targets
+def capped_targets(sources: DataFrame, total: int | None, max_epochs: int) -> DataFrame:
+    """Add each source's ``target``: its share by ``weight`` of ``total``, by default the sum of ``source_size``.
+
+    What exceeds ``max_epochs`` times a source's size goes to the others, until no target does. A source
+    whose weight is null, not positive or not finite gets nothing.
+    """
+    given, size = F.col("weight").cast("double"), F.col("source_size")
+    weight, cap = F.when((given > 0) & (given < math.inf), given), max_epochs * size
+    is_capped, n_capped = F.lit(False), -1
+    while True:
+        sums = F.sum(size), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight)), F.count_if(is_capped)
+        all_words, capped_words, weight_left, count = sources.agg(*sums).first()
+        words_left = ((all_words or 0) if total is None else total) - (capped_words or 0)
+        share = weight * words_left / weight_left if weight_left else weight * math.inf
+        if count <= n_capped:
+            return sources.withColumn("target", F.when(weight.isNull(), 0.0).otherwise(F.least(share, cap)))
+        is_capped, n_capped = share > cap, count
 
 
 def hypergeometric(random: np.random.Generator, counts: np.ndarray, draws: int) -> np.ndarray:
@@ -118,6 +125,9 @@ class Mix:
 class Corpus:
     """Documents with a ``source``, measured in words and put in random order, ready to be mixed.
 
+    ``sources`` is a table of any length with each ``source``, its ``source_size`` and its ``number``, which
+    counts from 0 in order of code points, with null last.
+
     A null source is a source of its own. A null or wordless text has size 0 and is never taken; a long
     one spans many blocks. Repeated rows and rows without an id are documents like any other. Other
     columns are ignored, and no rows give an empty mix. The same rows and ``seed`` give the same mix.
@@ -126,11 +136,9 @@ class Corpus:
     def __init__(self, docs: DataFrame, seed: int = 0):
         size = F.size(words_of(text_or_empty())).cast("bigint").alias("size")
         sized = materialize(docs.select(*_identity(), size))
-        totals = sized.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1)
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-        # In order of code points, with null last.
-        self.sizes: dict[Source, int] = dict(sorted(totals, key=lambda row: (row[0] is None, row[0])))
+        totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        numbered = number_rows(totals, [F.asc_nulls_last("source")])
+        self.sources = numbered.select("source", "source_size", (F.col(POSITION) - 1).alias("number"))
         self._seed = seed
 
         order = ["source", F.xxhash64("doc_id", "version", F.lit(seed)), "doc_id", "version"]
@@ -139,7 +147,7 @@ class Corpus:
 
     def mix(
         self,
-        weights: Mapping[Source, float],
+        weights: Mapping[Source, float] | Column,
         total_words: int | None = None,
         max_epochs: int = 3,
         block_words: int = 2048,
@@ -147,52 +155,56 @@ class Corpus:
     ) -> Mix:
         """Take ``total_words``, by default as many as there are, in the proportions of ``weights``.
 
-        Each source gives its target rounded to a whole word, and no document more than ``max_epochs``
-        times its size. Shards hold up to ``shard_blocks`` blocks and differ by at most one.
+        Weights are listed by source, or computed from the columns of ``sources``, as in
+        ``F.pow("source_size", 0.3)``. Each source gives its target rounded to a whole word, and no document
+        more than ``max_epochs`` times its size. Shards hold up to ``shard_blocks`` blocks and differ by at
+        most one.
         """
-        total = sum(self.sizes.values()) if total_words is None else total_words
-        targets = capped_targets(self.sizes, weights, total, max_epochs)
-        quotas = np.array([math.ceil(Fraction(round(target), block_words)) for target in targets.values()], np.int64)
-        plans = self._stream.sparkSession.createDataFrame(
-            pa.table(
-                {
-                    "source": pa.array(targets, pa.string()),
-                    "number": np.arange(len(targets)),
-                    "source_size": pa.array(self.sizes.values(), pa.int64()),
-                    "target": pa.array(map(float, targets.values()), pa.float64()),
-                    "words": pa.array(map(round, targets.values()), pa.int64()),
-                }
-            )
+        earlier = Window.partitionBy("band").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+        plans = materialize(
+            capped_targets(self._weighed(weights), total_words, max_epochs)
+            .withColumns({"words": F.rint("target").cast("bigint"), "band": F.col("number") % _BANDS})
+            .withColumn("quota", F.expr(f"(words + {block_words - 1}) div {block_words}"))
+            .withColumn("first_block", F.coalesce(F.sum("quota").over(earlier), F.lit(0)))
+            .select(row_key("source"), "source_size", "target", "words", "band", "quota", "first_block")
         )
-        plans = materialize(plans.withColumn("key", row_key("source")).drop("source"))
         planned = lookup(self._stream.withColumn("key", row_key("source")), plans, ["key"], spread_by=[POSITION])
+        quotas = np.array([quota for _, quota in sorted(plans.groupBy("band").sum("quota").collect())], np.int64)
 
-        placed = _cut_into_blocks(planned, block_words).join(self._deal(quotas, shard_blocks), ["number", "block"])
-        segments = materialize(placed.drop("number", "block"))
+        placed = _cut_into_blocks(planned, block_words).join(self._deal(quotas, shard_blocks), ["band", "block"])
+        segments = materialize(placed.drop("band", "block"))
         taken = segments.groupBy(POSITION).agg(F.sum("n_words").alias("taken"))
         documents = planned.join(taken, POSITION, "left").select(
             "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
         )
         return Mix(documents, segments.drop(POSITION))
 
+    def _weighed(self, weights: Mapping[Source, float] | Column) -> DataFrame:
+        """The sources with their ``weight``, which is null for one that is not listed."""
+        if isinstance(weights, Column):
+            return self.sources.withColumn("weight", weights)
+        table = pa.table({"listed": pa.array(weights, pa.string()), "weight": np.fromiter(weights.values(), float)})
+        listed = self.sources.sparkSession.createDataFrame(table)
+        return self.sources.join(listed, F.col("source").eqNullSafe(F.col("listed")), "left")
+
     def _deal(self, quotas: np.ndarray, shard_blocks: int) -> DataFrame:
-        """The ``shard`` and ``position`` of each source ``number``'s every ``block``."""
+        """The ``shard`` and ``position`` of each ``band``'s every ``block``."""
         shards, seed = math.ceil(Fraction(int(quotas.sum()), shard_blocks)), self._seed
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 before, share = shard_share(quotas, shards, shard, seed)
                 blocks = [
-                    permute(before[number] + np.arange(share[number]), int(quotas[number]), seed + number)
-                    for number in np.flatnonzero(share).tolist()
+                    permute(before[band] + np.arange(share[band]), int(quotas[band]), seed + band)
+                    for band in np.flatnonzero(share).tolist()
                 ]
                 positions = np.random.default_rng([seed, shard, shard + 1]).permutation(share.sum())
-                numbers = np.repeat(np.arange(len(share)), share)
-                yield numbers, np.concatenate(blocks), np.full(len(numbers), shard), positions
+                bands = np.repeat(np.arange(len(share)), share)
+                yield bands, np.concatenate(blocks), np.full(len(bands), shard), positions
 
         # Unless it is stored, the planner takes the result to be as small as the list of shards.
         all_shards = self._stream.sparkSession.range(shards)
-        return materialize(map_partitions(all_shards, deal, "number long, block long, shard long, position long"))
+        return materialize(map_partitions(all_shards, deal, "band long, block long, shard long, position long"))
 
 
 def _cut_into_blocks(planned: DataFrame, block_words: int) -> DataFrame:
@@ -208,7 +220,8 @@ def _cut_into_blocks(planned: DataFrame, block_words: int) -> DataFrame:
     block_begin = F.col("block") * block_words
     first, last = F.greatest("begin", block_begin), F.least("end", block_begin + block_words)
     return passes.withColumn("block", F.explode(blocks)).select(
-        *(POSITION, "doc_id", "version", "source", "number", "block"),
+        *(POSITION, "doc_id", "version", "source", "band"),
+        (F.col("first_block") + F.col("block")).alias("block"),
         (first - block_begin).alias("offset"),
         (first - F.col("begin")).alias("first_word"),
         (last - first).alias("n_words"),

@@ -5,8 +5,6 @@ Texts, token ids and spans are reported as SHA-256 digests, so that runs can be
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +93,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_mix(docs: DataFrame) -> Mix:
     """As many words as there are, with the sources in order weighing 1, 2, 3, 1, ... and three epochs at most."""
-    corpus = Corpus(docs)
-    return corpus.mix(dict(zip(corpus.sizes, cycle((1, 2, 3)))), max_epochs=3)
+    return Corpus(docs).mix(F.col("number") % 3 + 1, max_epochs=3)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
