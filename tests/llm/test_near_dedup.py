@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,6 +16,7 @@ from tests.support import sample_dir
 from voucherbook.llm import linking, queries
 from voucherbook.llm.hamming import HammingIndex
 from voucherbook.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from voucherbook.llm.rare_shingles import rare_shingle_groups
 
 
 def shingles(text, size):
@@ -60,6 +62,40 @@ def test_large_groups_lose_no_link_when_split_into_small_blocks(spark, configure
     assert sorted(map(tuple, result.collect())) == brute_force(texts, 2)
 
 
+def test_pages_of_one_template_do_not_all_meet_and_lose_no_link(spark, monkeypatch):
+    seats, meetings = [], linking._meetings
+
+    def counted(*arguments):
+        placed = meetings(*arguments)
+        seats.append(placed.count())
+        return placed
+
+    monkeypatch.setattr(linking, "_meetings", counted)
+    monkeypatch.setattr(linking, "_CROWD_BLOCKS", 2)
+    pages = [f"{prose(0, 170)} {prose(n, 30)}" for n in range(10, 410)]
+    pages += [f"{prose(1, 140)} {prose(n, 60)}" for n in range(410, 810)]
+    texts = dict(enumerate([*pages, *[f"{page} once more" for page in pages[::40]]]))
+
+    result = near_duplicates(documents(spark, texts.items()), Similarity(shingle_words=2), block_members=8)
+    assert sorted(map(tuple, result.collect())) == brute_force(texts, 2)
+    assert sum(seats) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_rare_shingles_keep_linked_sets_together_and_set_template_pages_free(spark, threshold):
+    draw, sets = random.Random(1), []
+    for family in range(0, 60_000, 100):
+        pool = range(family, family + draw.randint(1, 24))
+        sets += [set(draw.sample(pool, max(len(pool) - draw.randrange(4), 1))) for _ in range(2)]
+    pages = [{*range(-20, 0), *range(start, start + 15)} for start in range(100_000, 103_000, 15)]
+    table = pa.table({"node": range(len(sets + pages)), "shingles": list(map(list, sets + pages))})
+
+    group = dict(rare_shingle_groups(spark.createDataFrame(table), threshold).collect())
+    for node, one, other in zip(range(0, len(sets), 2), sets[0::2], sets[1::2]):
+        assert len(one & other) < threshold * len(one | other) or group[node] == group[node + 1]
+    assert max(group) < len(sets)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     numbers, long_text = [f"w{n}" for n in range(104)], prose(3, 150_000)
     at_threshold, below = " ".join(numbers[:84]), " ".join(numbers[21:])

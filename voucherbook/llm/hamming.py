@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherbook.llm.linking import Linked, link_within_groups
+from voucherbook.llm.linking import Linked, as_groups, link_within_groups
 from voucherbook.llm.repeats import shared_entries
 from voucherbook.llm.words import random_words, scramble
 from voucherbook.operators.lookup import lookup
@@ -73,13 +73,20 @@ def _buckets(signed: DataFrame, index: HammingIndex) -> DataFrame:
     return materialize(named.select("group", F.col("doc_id").alias("node")).distinct())
 
 
+def _whole_buckets(members: DataFrame) -> DataFrame:
+    """Tie every member of a bucket to its least one."""
+    leaders = materialize(members.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("count")))
+    led = lookup(members, leaders, ["group"], spread_by=["node"], counts="count")
+    return led.select("node", "component").distinct()
+
+
 def neighbourhoods(signed: DataFrame, index: HammingIndex, block_members: int) -> DataFrame:
     """From ``doc_id`` and ``signature``, give ``node`` and ``group`` for every document with a neighbour.
 
-    A group is a connected set of signatures, so it contains both ends of every pair within the radius.
+    A group is a connected set of signatures, so it contains both ends of every pair within the radius. A
+    bucket crowded with mutually distant signatures goes into one group whole instead of being searched.
     """
     signed = signed.select("doc_id", "signature")
     payloads = signed.toDF("node", "payload").withColumn("bytes", F.lit(index.length))
-    linked = link_within_groups(_buckets(signed, index), payloads, index.within_radius, block_members)
-    members = linked.select(F.explode(F.array("node", "component")).alias("node"), F.col("component").alias("group"))
-    return materialize(members.distinct())
+    buckets = _buckets(signed, index)
+    return as_groups(link_within_groups(buckets, payloads, index.within_radius, block_members, _whole_buckets))

@@ -5,7 +5,8 @@ that are connected already are not compared again, so a group of near copies tak
 
 A group too large for one block is split, and a few *pilots* visit all its blocks to tie them together.
 That connects most of a group of copies. Whoever is then still outside the group's largest component
-meets every other member, block by block, so no link is ever lost.
+meets every other member, block by block, so no link is ever lost. Where those outsiders fill many blocks,
+the meetings would take quadratic time, and the caller may link such a *crowd* by what it knows of the relation.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ from voucherbook.sources.scratch import materialize
 Linked = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the payloads of a block's members.
 Relation = Callable[[pa.Array], Linked]
+# Turns the ``group`` and ``node`` of the members of crowds into links from a ``node`` to a ``component``.
+CrowdLinker = Callable[[DataFrame], DataFrame]
 
 _BLOCK_BYTES = 2 << 20
 _PILOTS = 8
+# A group is a crowd if those outside its main component fill more blocks than this.
+_CROWD_BLOCKS = 8
 _LINKS_PER_TASK = 1 << 20
 
 
@@ -82,8 +87,11 @@ def _contract(pairs: np.ndarray) -> Sequence:
     return nodes[moved], nodes[least[moved]]
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Contract the links in portions of bounded size, and connect the portions if there are several."""
+def components_of(links: DataFrame) -> DataFrame:
+    """From two columns of linked ids, give ``node`` and its ``component``, unless it is that component's least.
+
+    The links are contracted in portions of bounded size, which are then connected if there are several.
+    """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         return map(_contract, gather((np.column_stack(batch.columns) for batch in batches), _LINKS_PER_TASK))
@@ -94,6 +102,12 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(stars) if portions > 1 else materialize(stars)
 
 
+def as_groups(components: DataFrame) -> DataFrame:
+    """Every ``node`` of the components, the least ones included, with its component as ``group``."""
+    both_ends = F.explode(F.array("node", "component")).alias("node")
+    return materialize(components.select(both_ends, F.col("component").alias("group")).distinct())
+
+
 def _blocks_needed(count: Column, size: Column, block_members: int) -> Column:
     return F.least(count, F.greatest(F.ceil(count / block_members), F.ceil(size / _BLOCK_BYTES)))
 
@@ -108,8 +122,8 @@ def _with_labels(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
-def _meetings(labelled: DataFrame, payloads: DataFrame, block_members: int) -> DataFrame:
-    """Place members in pairs of blocks, so that everyone outside a group's main component meets everyone."""
+def _layout(labelled: DataFrame, block_members: int) -> DataFrame:
+    """For each group that is not yet connected, how many blocks lie ``inside`` and ``outside`` its main component."""
     parts = labelled.groupBy("group", "label").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))
     totals = parts.groupBy("group").agg(
         F.max(F.struct("count", "bytes", "label")).alias("main"),
@@ -117,32 +131,35 @@ def _meetings(labelled: DataFrame, payloads: DataFrame, block_members: int) -> D
         F.sum("bytes").alias("bytes"),
     )
     main_count, main_bytes = F.col("main.count"), F.col("main.bytes")
-    layout = totals.where(F.col("count") > main_count).select(
+    return totals.where(F.col("count") > main_count).select(
         "group",
         F.col("main.label").alias("main_label"),
         _blocks_needed(F.col("count") - main_count, F.col("bytes") - main_bytes, block_members).alias("outside"),
         _blocks_needed(main_count, main_bytes, block_members).alias("inside"),
     )
 
+
+def _meetings(labelled: DataFrame, layout: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Place members in pairs of blocks, so that everyone outside a group's main component meets everyone."""
     # The outsiders' blocks are numbered first, then those of the main component.
     is_inside, outside = F.col("label") == F.col("main_label"), F.col("outside")
     own = F.when(is_inside, outside + _draw("inside")).otherwise(_draw(outside))
     partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + F.col("inside")) - 1)
     pair = F.struct(F.least(own, "partner"), F.greatest(own, "partner"))
-    placed = lookup(labelled, materialize(layout), ["group"], spread_by=["node"], how="inner")
+    placed = lookup(labelled, layout, ["group"], spread_by=["node"], how="inner")
     loaded = placed.join(payloads.select("node", "payload"), "node")
     return loaded.withColumn("partner", F.explode(partners)).withColumn("block", pair)
 
 
 def link_within_groups(
-    memberships: DataFrame, payloads: DataFrame, relation: Relation, block_members: int
+    memberships: DataFrame, payloads: DataFrame, relation: Relation, block_members: int, crowds: CrowdLinker | None
 ) -> DataFrame:
     """Give ``node`` and ``component``, the least node reachable by links between members of a group.
 
     ``memberships`` has a ``group`` and a ``node``, which may be in several groups. ``payloads`` has the
     ``node``, the ``payload`` that ``relation`` compares and its size in ``bytes``. Both are read more
     than once. The least node of a component gets no row. ``block_members`` bounds the work of one task
-    and has no effect on the result.
+    and loses no link. Without a linker for ``crowds``, their members meet like any others.
     """
     members = memberships.join(payloads.select("node", "bytes"), "node")
     sizes = members.groupBy("group").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))
@@ -153,12 +170,19 @@ def link_within_groups(
     visited = F.when(is_pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_draw("blocks")))
     placed = lookup(memberships, split, ["group"], spread_by=["node"], counts="count")
     placed = placed.join(payloads, "node").withColumns({"label": F.col("node"), "block": F.explode(visited)})
-    components = _components(_links_in_blocks(placed, relation))
+    components = components_of(_links_in_blocks(placed, relation))
     if split.isEmpty():
         return components
 
-    crowded = lookup(members, split, ["group"], spread_by=["node"], how="inner", counts="count")
-    labelled = materialize(_with_labels(crowded.select(members.columns), components))
-    merged = _components(_links_in_blocks(_meetings(labelled, payloads, block_members), relation))
-    onward = lookup(components, merged.toDF("component", "merged"), ["component"], spread_by=["node"])
-    return onward.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merged)
+    divided = lookup(members, split, ["group"], spread_by=["node"], how="inner", counts="count")
+    labelled = materialize(_with_labels(divided.select(members.columns), components))
+    layout = materialize(_layout(labelled, block_members))
+    is_crowd = F.lit(crowds is not None) & (F.col("outside") > _CROWD_BLOCKS)
+    n_crowds, n_others = layout.agg(F.count_if(is_crowd), F.count_if(~is_crowd)).first()
+    links = components
+    if n_others:
+        links = links.unionByName(_links_in_blocks(_meetings(labelled, layout.where(~is_crowd), payloads), relation))
+    if n_crowds:
+        crowded = lookup(labelled, layout.where(is_crowd), ["group"], spread_by=["node"], how="inner")
+        links = links.unionByName(crowds(materialize(crowded.select("group", "node"))))
+    return components_of(links) if n_others or n_crowds else components

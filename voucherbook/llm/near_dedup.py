@@ -4,6 +4,7 @@
 2. Documents with the same shingle set are represented by one of them.
 3. The Hamming join gathers all representatives with close signatures into neighbourhoods.
 4. Within a neighbourhood, links are confirmed on the full sets, and their components are the result.
+   One that is crowded with unlinked texts, such as pages of one template, is first divided by rare shingles.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from voucherbook.llm.batches import list_array, map_texts, offsets, ranges, run_
 from voucherbook.llm.documents import doc_id, keep_documents, text_or_empty, text_version
 from voucherbook.llm.hamming import HammingIndex, neighbourhoods
 from voucherbook.llm.linking import Linked, link_within_groups
+from voucherbook.llm.rare_shingles import rare_shingle_groups
 from voucherbook.llm.words import Words, gram_hashes, random_words
 from voucherbook.operators.keyed import top_per_key
 from voucherbook.operators.lookup import lookup
@@ -138,7 +140,13 @@ def _confirmed_components(
     chosen = top_per_key(chosen, ["doc_id", "version"], ["signature"], 1)
     payloads = materialize(map_texts(chosen, load, _PAYLOADS))
     # Comparing two sets costs some sixty times as much as comparing two signatures.
-    return link_within_groups(neighbours, payloads, relation, max(block_members // 8, 8))
+    block_sets = max(block_members // 8, 8)
+
+    def link_crowds(members: DataFrame) -> DataFrame:
+        sets = payloads.join(members, "node", "left_semi").select("node", "payload.shingles")
+        return link_within_groups(rare_shingle_groups(sets, threshold), payloads, relation, block_sets, None)
+
+    return link_within_groups(neighbours, payloads, relation, block_sets, link_crowds)
 
 
 def _components(docs: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
