@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AT_SCALE, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_matches_sql, executed_plan, sample_dir
+from tests.support import assert_matches_sql, executed_plan, sample_dir, shuffled_bytes
 from voucherbook.llm import queries
 from voucherbook.llm.documents import content_hash, keep_documents, text_version
-from voucherbook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from voucherbook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, lower_ascii
 from voucherbook.sources.scratch import materialize
 from voucherbook.sql_text import load_sql
 
@@ -66,3 +66,28 @@ def test_kept_rows_are_fetched_with_one_shuffle_of_the_texts(spark, configure):
     docs = documents(spark, ROWS)
     kept = materialize(docs.select("doc_id", text_version().alias("version")))
     assert executed_plan(keep_documents(docs, kept)).count("Exchange hashpartitioning") == 2
+
+
+def test_lower_casing_changes_no_other_byte_and_needs_no_python(spark):
+    # Made-up texts; the last two are deliberately not UTF-8.
+    contents = [*[(text or "").encode() for text in [*ODD_TEXTS, "AÉZ@[İIΣ🙂Q\nЖK"]], b"A\xffB", b"A\xc3\x89\xc3Z"]
+    docs = spark.createDataFrame(list(enumerate(contents)), "doc_id int, text binary")
+    lowered = lower_ascii(docs).select("doc_id", F.col("text").cast("binary"))
+    assert dict(lowered.collect()) == {place: content.lower() for place, content in enumerate(contents)}
+    assert "EvalPython" not in executed_plan(lowered)
+
+
+def test_texts_without_a_copy_are_not_shuffled(spark, configure):
+    configure(AT_SCALE)
+    rows = [(n, prose(n % 98, 1000)) for n in range(100)]
+    docs = materialize(documents(spark, rows))
+    moved = shuffled_bytes(spark, lambda: exact_duplicates(docs).select("doc_id", "keep_id").collect())
+    assert 0 < moved < sum(len(text) for _, text in rows) / 8
+
+
+@pytest.mark.parametrize("hash_of", [content_hash, F.length], ids=["sound", "colliding"])
+def test_result_without_texts_has_the_same_groups(spark, hash_of):
+    marked = exact_duplicates(documents(spark, ROWS), hash_of=hash_of, with_text=False)
+    assert marked.columns == ["doc_id", "lang", "source", "keep_id", "group_size", "kept"]
+    expected = Counter((doc_id, *group) for doc_id, _, *group in brute_force(min))
+    assert Counter(map(tuple, marked.drop("lang", "source").collect())) == expected

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, executed_plan, jobs_of, sample_dir
 from voucherbook.catalog import all_queries
 from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import recent_orders
+from voucherbook.operators.sieve import sift
 from voucherbook.plans.publishing import STANDARD_REPORTS
 from voucherbook.pricing.prices import price_orders
 from voucherbook.quality.audits import order_audit_sample, order_consistency_audit
@@ -105,3 +106,13 @@ def test_hot_order_of_either_feed_is_spread_when_matching(spark, no_broadcasts,
     pairs = timely_pairs(feed("paid", "intake_id", "pay_time"), feed("redeemed", "event_id", "event_time"), 360)
     assert pairs.distinct().count() == pairs.count() == 1200 + 600 ** len(hot_feeds)
     assert largest_partition_share(pairs) < 0.15
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["large", "small"])
+def test_sifting_loses_no_named_row_and_lets_few_others_pass(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = spark.range(9000).selectExpr("nullif(id, 0) AS key")
+    table = spark.range(0, 9000, 9).selectExpr("int(nullif(id, 0)) AS key")
+    passed, others = (part.collect() for part in sift(rows, table, ["key"]))
+    assert_same_rows(passed + others, rows.collect())
+    assert set(table.collect()) <= set(passed) and len(passed) < 1200

@@ -3,39 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
+from string import ascii_uppercase
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherbook.llm.batches import bound_batches
 from voucherbook.llm.documents import content_hash, doc_id, keep_documents, text_or_empty, text_version
 from voucherbook.operators.lookup import lookup
+from voucherbook.operators.sieve import sift
 from voucherbook.sources.scratch import materialize
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
 
 
 def lower_ascii(docs: DataFrame) -> DataFrame:
-    """Lower-case A to Z, and no other letter, in ``text``; null becomes empty."""
-
-    def lower(texts: pa.Array) -> pa.Array:
-        return pc.ascii_lower(texts)
+    """Lower-case A to Z, and no other letter, in ``text``; null becomes empty.
 
+    The texts stay in the JVM: a task that streams them to a Python worker and back whole can stall.
+    """
+    text = text_or_empty()
     # Spark's own lower() changes other alphabets too, and translate() looks every character up in a map.
-    bound_batches(docs.sparkSession)
-    return docs.withColumn("text", F.arrow_udf(lower, "string")(text_or_empty()))
+    runs = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}+"), 0)
+    by_run = F.array_join(F.transform(runs, lambda run: F.when(F.ascii(run) < 128, F.lower(run)).otherwise(run)), "")
+    # A pattern would turn all bytes that are not UTF-8 into the same character.
+    by_letter = reduce(lambda done, upper: F.replace(done, F.lit(upper), F.lit(upper.lower())), ascii_uppercase, text)
+    return docs.withColumn("text", F.when(F.is_valid_utf8(text), by_run).otherwise(by_letter))
 
 
 def exact_duplicates(
-    docs: DataFrame, keep: str = "smallest", hash_of: Callable[[Column], Column] = content_hash
+    docs: DataFrame,
+    keep: str = "smallest",
+    hash_of: Callable[[Column], Column] = content_hash,
+    with_text: bool = True,
+    normalize: Callable[[DataFrame], DataFrame] = lambda docs: docs,
 ) -> DataFrame:
     """Add ``keep_id``, the ``smallest`` or ``largest`` id with the same text, ``group_size`` and ``kept``.
 
-    Each task folds its copies into one row before the shuffle, and only hashes are joined back, so a
-    text that fills a third of the table is shuffled once per task. Texts whose hashes collide are
-    joined by their bytes instead, so ``hash_of`` affects the speed but never the result.
+    Rows are grouped by their hashes alone. Only texts that share a hash are fetched again and shuffled to
+    compare their bytes, and each task folds its copies into one row first. Texts whose hashes collide are
+    joined by their bytes instead, so ``hash_of`` affects the speed but never the result. Turn ``with_text``
+    off to leave ``text`` out of the result, which saves reading and hashing every text once more.
+    ``normalize``, such as :func:`lower_ascii`, changes each row on its own and keeps its id. The result is that
+    of applying it beforehand, but only the texts that are fetched again go through it twice.
 
     A null text equals the empty one, and texts of any length are compared whole. Repeated rows all count
     and get the same result. A row without an id is kept only if no row of its group has one. Other
@@ -44,27 +54,39 @@ def exact_duplicates(
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     content = text_or_empty().cast("binary")
-    rows = docs.select(F.struct("*").alias("row"), doc_id(), content.alias("content"), hash_of(content).alias("hash"))
-
-    def classes_of(members: DataFrame) -> DataFrame:
-        keeper = _KEEPERS[keep]("doc_id").alias("keep_id")
-        return members.groupBy("hash", "content").agg(keeper, F.count("*").alias("group_size"))
-
-    by_hash = classes_of(rows).groupBy("hash").agg(
-        (F.count("*") > 1).alias("collides"), F.min("keep_id").alias("keep_id"), F.min("group_size").alias("group_size")
-    )
-    by_hash = materialize(by_hash)
-    marked = lookup(rows, by_hash, ["hash"], spread_by=["doc_id"], counts="group_size")
-    if not by_hash.where("collides").isEmpty():
-        mixed = materialize(marked.where("collides").select(*rows.columns))
-        told_apart = lookup(mixed, materialize(classes_of(mixed)), ["hash", "content"], spread_by=["doc_id"])
-        marked = marked.where("NOT collides").drop("collides").unionByName(told_apart)
-
-    passed = [F.col("row")[name].alias(name) for name in docs.drop("keep_id", "group_size", "kept").columns]
+    parts = [F.struct("*").alias("row"), doc_id(), content.alias("content"), hash_of(content).alias("hash")]
+
+    def rows_of(members: DataFrame) -> DataFrame:
+        whole = normalize(members).select(*parts)
+        return whole if with_text else whole.withColumn("row", F.col("row").dropFields("text"))
+
+    def classes_of(members: DataFrame, *keys: str) -> DataFrame:
+        return members.groupBy(*keys).agg(_KEEPERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+
+    rows = rows_of(docs).drop("content")
+    hashed = materialize(rows.drop("row") if with_text else rows)
+    shared = materialize(classes_of(hashed, "hash").where("group_size > 1"))
+    with_class = partial(lookup, table=shared, keys=["hash"], spread_by=["doc_id"], counts="group_size")
+    sharing = materialize(with_class(hashed, how="inner").select("doc_id"))
+    fetched, _ = sift(docs.select(F.struct("*").alias("row"), doc_id()), sharing, ["doc_id"])
+    suspects = rows_of(fetched.select("row.*"))
+    colliding = materialize(suspects.select("hash", "content").distinct().groupBy("hash").count().where("count > 1"))
+
+    marked = with_class(rows if with_text else hashed)
+    if not colliding.isEmpty():
+        mixed = materialize(lookup(suspects, colliding, ["hash"], spread_by=["doc_id"], how="inner", source=hashed))
+        by_bytes = materialize(classes_of(mixed, "hash", "content"))
+        told_apart = lookup(mixed, by_bytes, ["hash", "content"], spread_by=["doc_id"])
+        sound = lookup(marked, colliding, ["hash"], spread_by=["doc_id"], source=hashed).where("count IS NULL")
+        marked = sound.unionByName(told_apart.drop("content"))
+
+    marked = marked.withColumn("keep_id", F.coalesce("keep_id", "doc_id")).fillna({"group_size": 1})
+    names = rows.select("row.*").drop("keep_id", "group_size", "kept").columns
+    passed = [F.col("row")[name].alias(name) for name in names]
     return marked.select(*passed, "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Exactly one row, with all its columns, of each text: one that :func:`exact_duplicates` keeps."""
-    marked = exact_duplicates(docs.select(doc_id(), "text", text_version().alias("version")), keep)
+    marked = exact_duplicates(docs.select(doc_id(), "text", text_version().alias("version")), keep, with_text=False)
     return keep_documents(docs, marked.where("kept"))

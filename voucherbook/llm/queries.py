@@ -31,8 +31,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that differ at most in the case of A to Z; the largest id of each stays."""
     marked = exact_duplicates(
-        lower_ascii(read_documents(spark, data_dir)).select("doc_id", "text", F.sha2("text", 256).alias("text_sha256")),
+        read_documents(spark, data_dir).select("doc_id", "text"),
         keep="largest",
+        with_text=False,
+        normalize=lambda docs: lower_ascii(docs).withColumn("text_sha256", F.sha2(text_or_empty(), 256)),
     )
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

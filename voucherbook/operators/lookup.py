@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _MAX_HOT_KEYS = 200
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
@@ -48,7 +48,7 @@ def lookup(
     of rows to do without it. Both affect speed, never the result.
     """
     keys = list(keys)
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
     types = dict(rows.dtypes)
@@ -74,9 +74,9 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
     every lane. A key that is hot on both sides gets a square grid of lanes.
     """
     lanes, key_hash = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys)
-    if _is_small(left):
+    if is_small(left):
         return F.broadcast(left).join(right, list(keys))
-    if _is_small(right):
+    if is_small(right):
         return left.join(F.broadcast(right), list(keys))
     hot_left, hot_right = (key_hash.isin(_hot_keys(side, key_hash, lanes)) for side in (left, right))
 
