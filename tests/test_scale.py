@@ -7,16 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, jobs_of, sample_dir
+from tests.support import assert_same_rows, executed_plan, jobs_of, sample_dir, shuffled_bytes
 from voucherbook.catalog import all_queries
 from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import recent_orders
 from voucherbook.operators.sieve import sift
+from voucherbook.plans.orders import merge_notices
 from voucherbook.plans.publishing import STANDARD_REPORTS
 from voucherbook.pricing.prices import price_orders
 from voucherbook.quality.audits import order_audit_sample, order_consistency_audit
 from voucherbook.quality.constraints import check_foreign_key
 from voucherbook.reports import queries as reports
+from voucherbook.sources.conform import conform_table
 from voucherbook.sources.tables import load_table, read_table, read_tables
 from voucherbook.streaming.vouchers import timely_pairs
 
@@ -116,3 +118,31 @@ def test_sifting_loses_no_named_row_and_lets_few_others_pass(spark, configure, t
     passed, others = (part.collect() for part in sift(rows, table, ["key"]))
     assert_same_rows(passed + others, rows.collect())
     assert set(table.collect()) <= set(passed) and len(passed) < 1200
+
+
+def many_orders(spark, count: int):
+    paid = "timestamp_ntz '2025-01-10 12:00' + make_dt_interval(int(id % 2)) AS pay_time"
+    columns = ["id AS order_id", "id div 2 AS shop_id", "xxhash64(id) AS user_id", "id % 997 AS user_pay", paid]
+    return conform_table(spark.range(count, numPartitions=2).selectExpr(*columns), "voucher_order")
+
+
+def one_shuffle_of(rows) -> int:
+    return shuffled_bytes(rows.sparkSession, rows.repartition(8).write.format("noop").mode("append").save)
+
+
+def test_merging_notices_does_not_shuffle_the_other_orders(spark, warehouse, no_broadcasts):
+    stored = load_table(many_orders(spark, 50_000), "voucher_order", warehouse)
+    refund = ["id AS event_id", "id AS order_id", "'refund' AS event_type", "timestamp_ntz '2025-02-01' AS event_time"]
+    events = conform_table(spark.range(0, 60_000, 501).selectExpr(*refund), "voucher_event")
+    assert shuffled_bytes(spark, lambda: merge_notices(warehouse, events)) < one_shuffle_of(stored) / 4
+    merged = warehouse.read("voucher_order").groupBy("changed").agg(F.count("*"), F.count("refund_time"))
+    assert sorted(map(tuple, merged.collect())) == [(False, 49_900, 0), (True, 100, 100)]
+    assert warehouse.read("voucher_event_waiting").count() == 20
+
+
+@pytest.mark.parametrize(("count", "files"), [(50_000, 4), (500, 2)])
+def test_copy_is_gathered_by_day_only_if_its_files_would_be_small(spark, warehouse, configure, count, files):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with warehouse.load() as load:
+        stored = load.copy("voucher_order", many_orders(spark, count))
+    assert (stored.count(), len(stored.inputFiles())) == (count, files)

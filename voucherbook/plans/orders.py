@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voucherbook.ingest.intake import ACCEPTED, screen_intake, store_verdicts
 from voucherbook.ingest.notices import apply_notices, first_notices, is_outcome_notice
 from voucherbook.operators.lookup import lookup
+from voucherbook.operators.sieve import sift
 from voucherbook.pricing.lifecycle import order_lifecycle
 from voucherbook.sources.conform import conform_table, with_missing_columns
 from voucherbook.sources.schemas import VOUCHER_EVENT, VOUCHER_ORDER
@@ -41,22 +42,26 @@ def load_orders(warehouse: Warehouse, intake: DataFrame, events: DataFrame) -> D
 def merge_notices(warehouse: Warehouse, events: DataFrame) -> None:
     """Apply late notices to the stored orders, marking those that take one as ``changed``.
 
-    Only pay dates with such an order are rewritten. Notices about orders that are not stored yet
-    wait in ``voucher_event_waiting`` and are tried again by the next run.
+    Only pay dates with such an order are rewritten, and their other orders are not shuffled. Notices about
+    orders that are not stored yet wait in ``voucher_event_waiting`` and are tried again by the next run.
     """
     orders = with_missing_columns(warehouse.read(ORDERS), {"changed": "boolean"})
     pending = pending_notices(warehouse, events)
     notices = materialize(first_notices(pending))
     # A first look at just the ids and times finds the days that have to be rewritten.
-    noticed = apply_notices(orders.join(notices, "order_id", "left_semi"), notices)
+    named, _ = sift(orders, notices, ["order_id"])
+    noticed = apply_notices(named.join(notices, "order_id", "left_semi"), notices)
     matched = materialize(noticed.select("order_id", "pay_date", "applied"))
-    placed = lookup(pending.distinct(), matched, ["order_id"], spread_by=["event_id"], source=pending)
+    placeable, unplaced = sift(pending, matched, ["order_id"])
+    placed = lookup(placeable, matched, ["order_id"], spread_by=["event_id"], source=pending)
+    waiting = placed.where(F.col("pay_date").isNull()).select(pending.columns).union(unplaced)
     with warehouse.load() as load:
-        load.replace(WAITING_NOTICES, placed.where(F.col("pay_date").isNull()).select(pending.columns))
+        load.replace(WAITING_NOTICES, waiting.distinct())
         if days := distinct_days(matched.where("applied"), "pay_date"):
-            merged = apply_notices(orders.where(F.col("pay_date").isin(days)), notices)
-            marked = merged.withColumn("changed", F.col("applied") | F.col("changed").eqNullSafe(True))
-            load.replace_days(ORDERS, days, marked.drop("applied"))
+            stored = orders.where(F.col("pay_date").isin(days)).withColumn("changed", F.col("changed").eqNullSafe(True))
+            touched, kept = sift(stored, matched.where("applied"), ["order_id"])
+            merged = apply_notices(touched, notices).withColumn("changed", F.col("applied") | F.col("changed"))
+            load.revise_days(ORDERS, days, kept, merged.drop("applied"))
 
 
 def repair_outcomes(warehouse: Warehouse) -> None:

@@ -23,7 +23,7 @@ from voucherbook.sources.warehouse import Warehouse
 def _copy_of(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
-        run_together(spark, [partial(load.replace, name, read_table(spark, data_dir, name)) for name in names])
+        run_together(spark, [partial(load.copy, name, read_table(spark, data_dir, name)) for name in names])
     return warehouse
 
 

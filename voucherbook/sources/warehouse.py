@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voucherbook.operators.lookup import is_small
 from voucherbook.sources.conform import conform_table, no_rows
 from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.files import Folder
@@ -33,6 +34,10 @@ PUBLISHED = "_published"
 LOAD_ID = "load_id"
 _LOG_PREFIX = "load-"
 _LOG_BITS = 28
+_CODEC = "zstd"
+# About as many rows as a task sorts in memory, and as few as are worth a file of their own.
+_TASK_ROWS = 1_500_000
+_FILE_ROWS = 10_000
 
 _publishing = Lock()
 
@@ -212,6 +217,15 @@ class Load:
         self.tables[name] = {"columns": {}, "folders": []}
         return self.append(name, rows, partition_by)
 
+    def copy(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`replace` a declared table by ``rows`` that are cheap to read again, such as a scan of files.
+
+        They are shuffled by day only if the tasks that read them would otherwise write many small files.
+        """
+        self.tables[name] = {"columns": {}, "folders": []}
+        column = day_column(name)
+        return self._add(name, _gathered_if_scattered(_storable(name, rows), column), column)
+
     def replace_csv(self, name: str, report: DataFrame) -> str:
         """Make a sorted report the CSV snapshot ``name``, and return the folder of its files."""
         folder, path = self._new_folder(name)
@@ -225,10 +239,8 @@ class Load:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as stored. A declared table is partitioned by its day."""
-        rows, entry = _storable(name, rows), self._entry(name)
-        columns, folders = dict(rows.dtypes), self._write(name, rows, partition_by or day_column(name))
-        self.tables[name] = {"columns": entry["columns"] | columns, "folders": entry["folders"] + folders}
-        return self.warehouse._scan(name, columns, folders)
+        column = partition_by or day_column(name)
+        return self._add(name, _gathered(_storable(name, rows), column), column)
 
     def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose ``key`` the table does not hold yet, so that a rerun adds nothing."""
@@ -236,11 +248,23 @@ class Load:
 
     def replace_days(self, name: str, days: Iterable[str], rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the contents of the given partitions of a table; the others keep their files."""
-        replaced, entry = set(days), self._entry(name)
-        kept = [folder for folder in entry["folders"] if _partition_of(folder)[1] not in replaced]
-        self.tables[name] = entry | {"folders": kept}
+        self._drop_days(name, days)
         self.append(name, rows, partition_by)
 
+    def revise_days(self, name: str, days: Iterable[str], kept: DataFrame, revised: DataFrame) -> None:
+        """:meth:`replace_days` of a declared table by the ``kept`` ones of their rows and the ``revised`` ones.
+
+        ``kept`` comes straight from the table's files, which hold one day each. Unless the table is small, it is
+        written by the tasks that read it, without a shuffle. A day can gain a file each time until it is compacted.
+        """
+        column, kept, revised = day_column(name), _storable(name, kept), _storable(name, revised)
+        if is_small(kept):
+            rows = _gathered(kept.unionByName(revised, allowMissingColumns=True), column)
+        else:
+            rows = kept.unionByName(_gathered(revised, column), allowMissingColumns=True)
+        self._drop_days(name, days)
+        self._add(name, rows, column)
+
     def merge_crowded(
         self, name: str, max_folders: int, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
@@ -282,16 +306,40 @@ class Load:
         folder = f"{LOAD_ID}={uuid4().hex}"
         return folder, f"{self.warehouse.location}/{name}/{folder}"
 
+    def _drop_days(self, name: str, days: Iterable[str]) -> None:
+        dropped, entry = set(days), self._entry(name)
+        kept = [folder for folder in entry["folders"] if _partition_of(folder)[1] not in dropped]
+        self.tables[name] = entry | {"folders": kept}
+
+    def _add(self, name: str, rows: DataFrame, column: str | None) -> DataFrame:
+        entry, columns, folders = self._entry(name), dict(rows.dtypes), self._write(name, rows, column)
+        self.tables[name] = {"columns": entry["columns"] | columns, "folders": entry["folders"] + folders}
+        return self.warehouse._scan(name, columns, folders)
+
     def _write(self, name: str, rows: DataFrame, column: str | None) -> list[str]:
         folder, path = self._new_folder(name)
         if column is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=_CODEC)
             return [folder]
-        # Rebalancing gathers each partition into few files but splits one that is too large for a task.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        rows.write.partitionBy(column).parquet(path, compression=_CODEC)
         return [f"{folder}/{entry}" for entry in Folder(self.warehouse.spark, path).names(f"{column}=")]
 
 
+def _gathered(rows: DataFrame, column: str | None) -> DataFrame:
+    """Shuffle each partition into few files, but split one that is too large for a task."""
+    return rows.hint("rebalance", column) if column else rows
+
+
+def _gathered_if_scattered(rows: DataFrame, column: str | None) -> DataFrame:
+    """:func:`_gathered`, unless the tasks that read ``rows`` hold enough of each partition to write it themselves."""
+    if column and not is_small(rows):
+        count = rows.count()
+        packed = rows.coalesce(max(count // _TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism))
+        if count >= _FILE_ROWS * packed.select(F.spark_partition_id(), column).distinct().count():
+            return packed
+    return _gathered(rows, column)
+
+
 def _partition_of(folder: str) -> tuple[str, str]:
     """The column and the value of a folder's partition, both empty if it has none."""
     column, _, value = folder.partition("/")[2].partition("=")
