@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, jobs_of, sample_dir, shuffled_bytes
+from tests.support import assert_same_rows, executed_plan, jobs_of, sample_dir, shuffled_bytes, texts
+from tests.support import table as table_of
 from voucherbook.catalog import all_queries
+from voucherbook.ingest.intake import screen_intake
 from voucherbook.operators.lookup import lookup
 from voucherbook.operators.periods import recent_orders
 from voucherbook.operators.sieve import sift
 from voucherbook.plans.orders import merge_notices
 from voucherbook.plans.publishing import STANDARD_REPORTS
+from voucherbook.plans.upserts import upsert_traffic
 from voucherbook.pricing.prices import price_orders
 from voucherbook.quality.audits import order_audit_sample, order_consistency_audit
 from voucherbook.quality.constraints import check_foreign_key
@@ -146,3 +150,25 @@ def test_copy_is_gathered_by_day_only_if_its_files_would_be_small(spark, warehou
     with warehouse.load() as load:
         stored = load.copy("voucher_order", many_orders(spark, count))
     assert (stored.count(), len(stored.inputFiles())) == (count, files)
+
+
+def test_traffic_upsert_does_not_shuffle_the_other_cells(spark, warehouse, no_broadcasts):
+    cell = {"stat_date": "2025-01-10", "channel": "search", "account_type": "merchant_self"}
+    cells = spark.range(50_000).selectExpr("id AS shop_id", "1 AS exposure", *[f"'{cell[key]}' {key}" for key in cell])
+    stored = load_table(cells, "traffic_daily", warehouse)
+    load_table(table_of(spark, "shop", {"shop_id": 7}), "shop", warehouse)
+    feed = table_of(spark, "traffic_feed", {"payload": json.dumps(cell | {"shop_id": 7, "exposure": 10})})
+    assert shuffled_bytes(spark, lambda: upsert_traffic(warehouse, feed)) < one_shuffle_of(stored) / 4
+    assert tuple(warehouse.read("traffic_daily").agg(F.count("*"), F.sum("exposure")).first()) == (50_000, 50_009)
+
+
+def test_screening_does_not_shuffle_the_stored_ids(spark, no_broadcasts):
+    stored = spark.range(200_000).toDF("order_id")
+    intake = table_of(spark, "order_intake", *[{"order_id": order} for order in (5, -1, -1, -2)])
+    shop, sku, verdicts = table_of(spark, "shop", {}), table_of(spark, "sku", {}), []
+
+    def screen() -> None:
+        verdicts.extend(texts(screen_intake(intake, stored, shop, sku).orderBy("intake_id"), "verdict"))
+
+    assert shuffled_bytes(spark, screen) < one_shuffle_of(stored) / 4
+    assert verdicts == ["already_stored", "accepted", "repeated_order", "accepted"]

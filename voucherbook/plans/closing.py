@@ -131,7 +131,8 @@ def restate_changes(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, al
     is_changed = F.col("stat_date").isin(days)
     sums = materialize(shop_daily_rollup(orders.where(pay_date(orders).isin(days))))
 
-    shops = _differences(posted.where(is_changed), sums).select("shop_id")
+    resummed = materialize(_differences(posted.where(is_changed), sums).select(LEDGER_KEY))
+    shops = resummed.select("shop_id")
     if TERMS in changed:
         rebated = posted.where("rebate_amount <> 0")
         earned = warehouse.read(SHOP_STATE).where("rebate_date IS NOT NULL") if last else rebated
@@ -143,8 +144,12 @@ def restate_changes(warehouse: Warehouse, orders: DataFrame, shop: DataFrame, al
 
     daily = posted.where(~is_changed).select(sums.columns).union(sums)
     old, new = of_shops(posted), materialize(settle_days(of_shops(daily), shop))
+    # A day with different sums is rewritten anyway, so whole rows are compared only on the others.
+    rewritten = distinct_days(resummed, "stat_date")
+    undecided = ~F.col("stat_date").isin([day for day in rewritten if day])
+    rewritten += distinct_days(_differences(old.where(undecided), new.where(undecided)), "stat_date")
     with warehouse.load() as load:
-        if rewritten := distinct_days(_differences(old, new), "stat_date"):
+        if rewritten:
             merged = of_shops(posted, "left_anti").unionByName(new)
             load.replace_days(LEDGER, rewritten, merged.where(F.col("stat_date").isin(rewritten)))
             _post_adjustments(load, old, new)

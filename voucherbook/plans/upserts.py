@@ -22,6 +22,7 @@ from voucherbook.ingest.text_feeds import (
     refuse_unknown_shops,
 )
 from voucherbook.operators.keyed import newest_per_key
+from voucherbook.operators.sieve import sift
 from voucherbook.pricing.prices import standard_subsidy_cap
 from voucherbook.quality.constraints import any_null, any_too_long
 from voucherbook.sources.conform import with_missing_columns
@@ -35,10 +36,10 @@ def _merge(load: Load, table: Table, messages: DataFrame, version: Sequence[str]
 
     Text in a key matches without case and trailing spaces, and stored rows keep their spelling.
     """
-    types = dict(messages.dtypes)
+    types, newest = dict(messages.dtypes), materialize(newest_per_key(messages, table.key, version))
     stored = with_missing_columns(load.warehouse.read(table.name), {name: types[name] for name in version})
     if table.day:
-        stored = stored.where(F.col(table.day).isin(distinct_days(messages, table.day)))
+        stored = stored.where(F.col(table.day).isin(distinct_days(newest, table.day)))
     match_key = [folded(name) if types[name] == "string" else name for name in table.key]
     old = F.col("_old")
 
@@ -47,13 +48,8 @@ def _merge(load: Load, table: Table, messages: DataFrame, version: Sequence[str]
     merged |= {name: F.coalesce(old[name], name) for name in table.key}
     merged["created_at"] = F.when(old.isNull(), F.localtimestamp()).otherwise(old["created_at"])
     merged["action"] = F.when(old.isNull(), "inserted").otherwise("updated")
-    changes = (
-        newest_per_key(messages, table.key, version)
-        .join(stored.select(*match_key, F.struct("*").alias("_old")), list(table.key), "left")
-        .where(is_newer)
-        .withColumns(merged)
-        .drop("_old")
-    )
+    named, _ = sift(stored.select(*match_key, F.struct("*").alias("_old")), newest, table.key)
+    changes = newest.join(named, list(table.key), "left").where(is_newer).withColumns(merged).drop("_old")
     load.upsert(table.name, changes)
 
 

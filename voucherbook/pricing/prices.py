@@ -45,13 +45,16 @@ def sku_subsidy_cap(sku: DataFrame, rate: Decimal = SUBSIDY_CAP_RATE) -> DataFra
     )
 
 
-def price_orders(orders: DataFrame, sku: DataFrame, sales: SaleCalendar = STANDARD_SALES) -> DataFrame:
+def price_orders(
+    orders: DataFrame, sku: DataFrame, sales: SaleCalendar = STANDARD_SALES, source: DataFrame | None = None
+) -> DataFrame:
     """Add to each paid order its deal's shop (``sku_shop_id``), prices, and the three amounts.
 
     The merchant's discount is rounded per unit. The platform adds the whole cap for a promoted deal
     on a sale day, and otherwise the offered subsidy within 0 and the cap. The user pays the rest,
     but at least a cent. No row is dropped: the amounts are null for an order that cannot be priced,
     having no pay time, an unknown deal, a quantity below 1, or an amount too large to store.
+    ``source`` is the stored table from which ``orders`` derive, in which hot deals are cheaper to find.
     """
     deals = sku.select("sku_id", F.col("shop_id").alias("sku_shop_id"), "original_price", "deal_price", *_DEAL_TERMS)
     quantity = F.col("quantity")
@@ -71,7 +74,7 @@ def price_orders(orders: DataFrame, sku: DataFrame, sales: SaleCalendar = STANDA
 
     row_id = "intake_id" if "intake_id" in orders.columns else "order_id"
     return (
-        lookup(orders.drop("original_price", "deal_price"), deals, ["sku_id"], spread_by=[row_id])
+        lookup(orders.drop("original_price", "deal_price"), deals, ["sku_id"], spread_by=[row_id], source=source)
         .withColumn("quantity", F.coalesce(quantity, F.lit(1)))
         .withColumns({"merchant_discount": unit_discount * quantity, "platform_subsidy": unit_subsidy * quantity})
         .withColumn("user_pay", computed_once(user_pay))

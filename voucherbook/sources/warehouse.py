@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherbook.operators.lookup import is_small
+from voucherbook.operators.sieve import sift
 from voucherbook.sources.conform import conform_table, no_rows
 from voucherbook.sources.csv_files import export_report_csv, read_csv
 from voucherbook.sources.files import Folder
@@ -287,13 +288,17 @@ class Load:
             self.append(name, changes)
             return
         table, changes = WAREHOUSE_TABLES[name], materialize(_storable(name, changes))
-        kept = self._current(name, changes).join(changes, list(table.key), "left_anti")
-        merged = kept.unionByName(changes, allowMissingColumns=True)
+        stored = self._current(name, changes)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.join(changes, list(table.key), "left_anti").unionByName(changes, allowMissingColumns=True)
+
         if table.day is None:
             if not changes.isEmpty():
-                self.replace(name, merged)
+                self.replace(name, merged(stored))
         elif days := distinct_days(changes, table.day):
-            self.replace_days(name, days, merged.where(F.col(table.day).isin(days)))
+            named, kept = sift(stored.where(F.col(table.day).isin(days)), changes, table.key)
+            self.revise_days(name, days, kept, merged(named).where(F.col(table.day).isin(days)))
 
     def _entry(self, name: str) -> dict[str, Any]:
         return self.tables.get(name) or self.base.get(name) or {"columns": {}, "folders": []}
